@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or under ``path``."""
+    fs, located = hadoop_path(spark, path)
+    return fs.getContentSummary(located).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, located = hadoop_path(spark, path)

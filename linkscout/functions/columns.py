@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def named(name: str) -> Column:
@@ -15,13 +16,36 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sortable_columns(rows: DataFrame) -> list[str]:
+    """The columns whose type Spark can put in order."""
+    return [field.name for field in rows.schema if _is_sortable(field.dataType)]
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` bound to a variable instead of being repeated."""
+    return F.transform(F.array(value), use)[0]
+
+
 def or_zero(count: Column | str) -> Column:
     """A count or total that is 0 where an outer join or an empty group left it null."""
     return F.coalesce(count, F.lit(0))
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all ``tables`` by column name, with nulls where a table lacks a column."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not in ``unwanted``; unlike in a plain join, null equals null."""
     renamed = unwanted.select(*[F.col(name).alias(f"_unwanted_{name}") for name in key])
     same = [F.equal_null(name, f"_unwanted_{name}") for name in key]
     return rows.join(renamed, reduce(and_, same), "left_anti")
+
+
+def _is_sortable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_sortable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_sortable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkscout.functions.columns import computed_once
+
 _MARKER = "s"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,8 +31,7 @@ def object_members(text: Column | str) -> Column:
         alone = F.map_contains_key(F.get(objects, 1), "end")
         return F.when(alone, F.map_entries(F.get(objects, 0)))
 
-    # Passing the result through a lambda binds it once, so the text is parsed once.
-    return F.transform(F.array(parsed), members)[0]
+    return computed_once(parsed, members)
 
 
 def member(members: Column | str, key: str) -> Column:
@@ -56,4 +57,4 @@ def as_text_list(value: Column) -> Column:
     def complete(texts: Column) -> Column:
         return F.when(F.forall(texts, F.isnotnull), texts)
 
-    return F.transform(F.array(F.transform(parsed, as_text)), complete)[0]
+    return computed_once(F.transform(parsed, as_text), complete)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkscout.functions.columns import computed_once
+
 
 def items(values: Column | str) -> Column:
     """The non-null items, in order; never null."""
@@ -31,3 +33,9 @@ def dot(first: Column | str, second: Column | str) -> Column:
     """The dot product of two vectors of equal length."""
     products = F.zip_with(first, second, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def unit_vector(vector: Column | str) -> Column:
+    """The vector of length 1 in the same direction."""
+    length = F.sqrt(dot(vector, vector))
+    return computed_once(length, lambda divisor: F.transform(vector, lambda x: x / divisor))

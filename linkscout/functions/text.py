@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkscout.functions.columns import computed_once
+
 
 def words(text: Column | str) -> Column:
     """The lower-case runs of letters and digits in the whole ``text``, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def words_and_phrases(text: Column | str) -> Column:
+    """The distinct ``words`` and pairs of consecutive words."""
+
+    def with_phrases(found: Column) -> Column:
+        following = F.slice(found, 2, F.size(found))
+        phrases = F.zip_with(found, following, lambda word, after: F.concat_ws(" ", word, after))
+        return F.array_union(found, phrases)
+
+    return computed_once(words(text), with_phrases)

@@ -51,13 +51,13 @@ def best_chains(edge_counts: DataFrame, entity: str, max_hops: int = 6) -> DataF
     direct = moves.where(F.col("node") == entity).selectExpr(
         "neighbor AS node", "edges AS strength", "1 AS hops", "1 AS allowed"
     )
-
+    # A chain that beats all shorter ones uses every hop allowed; on a tie, staying wins.
+    hops = F.expr("if(edges IS NULL, hops, allowed + 1)")
+    offer = F.struct((-F.least("strength", "edges")).alias("loss"), hops.alias("hops"))
     with placed(moves.union(stays)) as graph:
 
         def allow_another_hop(chains: DataFrame) -> DataFrame:
-            # A chain that beats all shorter ones uses every hop allowed; on a tie, staying wins.
-            offer = "struct(-least(strength, edges) AS loss, nvl2(edges, allowed + 1, hops) AS hops)"
-            best = graph.send(chains).groupBy("node", "allowed").agg(F.expr(f"min({offer}) AS best"))
+            best = graph.send(chains).groupBy("node", "allowed").agg(F.min(offer).alias("best"))
             return best.selectExpr(
                 "node", "-best.loss AS strength", "best.hops", "allowed + 1 AS allowed"
             )

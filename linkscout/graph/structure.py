@@ -89,7 +89,8 @@ def closure_rates(adjacency: DataFrame) -> DataFrame:
     counts = ends.groupBy("node").agg(
         F.count("*").alias("degree"), F.expr("sum(shared) div 2 AS triangles")
     )
-    return counts.selectExpr("*", "try_divide(triangles, degree / 2 * (degree - 1)) AS closure_rate")
+    possible = F.expr("degree / 2 * (degree - 1)")
+    return counts.withColumn("closure_rate", F.try_divide("triangles", possible))
 
 
 def _name_groups(labels: DataFrame) -> DataFrame:

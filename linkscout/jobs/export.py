@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscout.concurrency import together
 from linkscout.functions.pairs import PAIR, WEIGHT, heaviest_first
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover
 from linkscout.operators.ordering import with_global_rank
@@ -27,7 +28,7 @@ def export_strongest(
     # Narrowing the dictionary to the exported codes first spares shuffling all of it.
     needed = labels.join(top.select(F.explode(F.array(*PAIR)).alias("code")), "code", "left_semi")
     rows = label_endpoints(scale_to_strongest(top), needed)
-    write_export(rows.repartition(1).sortWithinPartitions(*heaviest_first()), output)
+    write_export(strongest(rows, size), output)
 
 
 @scratch_scope()
@@ -40,8 +41,12 @@ def export_top_discoveries(
     caps: Caps = DEFAULT_CAPS,
 ) -> None:
     """Export the strongest novel links of an edge list, labelled from JSON files."""
-    labels = read_dictionary(spark, labels_path, "labels")
-    export_strongest(discover(edges.edge_counts(spark), caps=caps), labels, output, size)
+    novel, labels = together(
+        spark,
+        lambda: discover(edges.edge_counts(spark), caps=caps),
+        lambda: read_dictionary(spark, labels_path, "labels"),
+    )
+    export_strongest(novel, labels, output, size)
 
 
 @scratch_scope()

@@ -1,8 +1,7 @@
 """Keeping stored discoveries current as edges are delivered and withdrawn.
 
-The store holds ``edges`` (edge counts), ``pairs`` (uncapped edges and walks, so that a pair can
-cross a cap in either direction), ``novel``, and the ``changes`` that the last delivery made to it.
-Give a store the same caps every time.
+The store holds ``edges`` (edge counts), ``pairs`` (edges and walks, also of capped pairs, which may
+fall below the cap again), ``novel``, and the ``changes`` that the last delivery made to it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from linkscout.functions.columns import or_zero
 from linkscout.functions.pairs import PAIR, WEIGHT
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.edges import count_edges
-from linkscout.operators.walks import pair_count_changes, pair_counts
+from linkscout.operators.walks import pair_count_changes, pair_counts, saturate
 from linkscout.scratch import materialize, scratch_scope
 from linkscout.sources.store import Change, Replace, TableStore, Upsert
 
@@ -25,7 +24,9 @@ CHANGES = "changes"
 
 
 @scratch_scope()
-def add_edges(store: TableStore, edges: DataFrame, delivery: str, caps: Caps = DEFAULT_CAPS) -> bool:
+def add_edges(
+    store: TableStore, edges: DataFrame, delivery: str, caps: Caps = DEFAULT_CAPS
+) -> bool:
     """Add the edges of a named delivery; ``False`` if the store already has it."""
     return _apply_once(store, edges, f"delivery:{delivery}", +1, caps)
 
@@ -41,14 +42,20 @@ def withdraw_edges(
 def refreshed_tables(
     store: TableStore, delta: DataFrame, caps: Caps = DEFAULT_CAPS
 ) -> dict[str, Change]:
-    """The changes to the store's tables when the signed edge counts ``delta`` are added."""
+    """The changes to the store's tables when the signed edge counts ``delta`` are added.
+
+    Stored rows that the delta does not touch are scanned, but neither shuffled nor written.
+    """
+    store.require_setting("caps", [caps.known, caps.candidate])
+    edges = _edge_counts_before_and_after(store, delta)
+    effective = saturate(edges, caps.highest, "before", "edges").where("edges != before")
+    moved = effective.selectExpr("src", "dst", "edges - before AS edges")
     if EDGES in store:
-        edges = _new_edge_counts(store.read(EDGES), delta)
-        stored = store.read(PAIRS).toDF(*PAIR, "old_edges", "old_walks")
-        touched = pair_count_changes(store.read(EDGES), delta).join(stored, PAIR, "left")
+        moves = materialize(pair_count_changes(saturate(store.read(EDGES), caps.highest), moved))
+        stored = store.read(PAIRS, among=moves.select(*PAIR)).toDF(*PAIR, "old_edges", "old_walks")
+        touched = moves.join(stored, PAIR, "left")
     else:
-        edges = _new_edge_counts(delta.limit(0), delta)
-        touched = pair_counts(delta).selectExpr("*", "0L AS old_edges", "0L AS old_walks")
+        touched = pair_counts(moved).selectExpr("*", "0L AS old_edges", "0L AS old_walks")
     pairs = materialize(
         touched.fillna(0, ["old_edges", "old_walks"]).withColumns(
             {name: F.col(name) + F.col(f"old_{name}") for name in ("edges", "walks")}
@@ -57,7 +64,7 @@ def refreshed_tables(
     changes = _novelty_changes(pairs, caps)
     novel = changes.select(*PAIR, F.col("new_weight").alias(WEIGHT))
     return {
-        EDGES: Upsert(edges, ["src", "dst"], F.col("edges") == 0),
+        EDGES: Upsert(edges.drop("before"), ["src", "dst"], F.col("edges") == 0),
         PAIRS: Upsert(pairs.select(*PAIR, "edges", "walks"), PAIR, F.expr("edges + walks = 0")),
         NOVEL: Upsert(novel, PAIR, F.isnull(WEIGHT)),
         CHANGES: Replace(changes),
@@ -73,12 +80,13 @@ def _apply_once(store: TableStore, edges: DataFrame, source: str, sign: int, cap
     return True
 
 
-def _new_edge_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    total = F.col("edges") + or_zero("stored")
+def _edge_counts_before_and_after(store: TableStore, delta: DataFrame) -> DataFrame:
+    stored = store.read(EDGES, like=delta, among=delta.select("src", "dst"))
+    both = delta.join(stored.withColumnRenamed("edges", "before"), ["src", "dst"], "left")
+    after = F.col("edges") + or_zero("before")
     overdrawn = F.format_string("more edges withdrawn than stored: '%s %s'", "src", "dst")
-    checked = F.when(total >= 0, total).otherwise(F.raise_error(overdrawn))
-    both = delta.join(stored.withColumnRenamed("edges", "stored"), ["src", "dst"], "left")
-    return both.select("src", "dst", checked.alias("edges"))
+    checked = F.when(after >= 0, after).otherwise(F.raise_error(overdrawn))
+    return materialize(both.withColumns({"edges": checked, "before": or_zero("before")}))
 
 
 def _novelty_changes(pairs: DataFrame, caps: Caps) -> DataFrame:

@@ -24,6 +24,7 @@ ACTIONS = "actions"
 
 def seed_relations(store: TableStore, relations: DataFrame, cap: int = DEFAULT_CAP) -> None:
     """Start the store from a relation table, its lists tidied, unless it has relations already."""
+    store.require_setting("cap", cap)
     if RELATIONS in store:
         return
     tidy = relations.withColumns({side: F.sort_array(items(side)) for side in (POSITIVE, NEGATIVE)})
@@ -47,14 +48,15 @@ def merge_observations(
 
     Observations with a null end are ignored. Stored attributes stay, and are null for new pairs.
     """
+    store.require_setting("cap", cap)
     if store.has_applied(delivery):
         return False
     complete = materialize(observations.dropna(subset=[source, target]))
-    counts = complete.groupBy(*canonical_pair(complete, source, target)).count()
+    counts = materialize(complete.groupBy(*canonical_pair(complete, source, target)).count())
     evidence = build_relations(complete, source, target, hooks, cap=cap).select(
         *PAIR, *[F.col(side).alias(f"_new{side}") for side in (POSITIVE, NEGATIVE)]
     )
-    stored = store.read(RELATIONS)
+    stored = store.read(RELATIONS, among=counts.select(*PAIR))
     lists = {
         side: F.sort_array(F.concat(items(side), items(f"_new{side}")))
         for side in (POSITIVE, NEGATIVE)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscout.concurrency import together
 from linkscout.functions.pairs import touches
 from linkscout.jobs.export import export_strongest
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover
@@ -48,18 +49,25 @@ def search_entity(
     A text that matches also refreshes the CSV at ``export``. One that does not is answered with
     the status ``no_match`` before the edge list is touched.
     """
-    match = materialize(match_text(text, read_dictionary(spark, dictionaries.names, "names")))
+    match = match_text(text, read_dictionary(spark, dictionaries.names, "names"))
     found = match.first()
     if found is None:
         miss = "SELECT string(NULL) AS code, 'no_match' AS status, string(NULL) AS report"
         return write_table(spark.sql(miss), output)
 
-    labels = read_dictionary(spark, dictionaries.labels, "labels")
-    descriptions = read_dictionary(spark, dictionaries.descriptions, "descriptions")
-    novel = materialize(discover(edges.edge_counts(spark), caps=caps))
-    export_strongest(novel, labels, export)
+    novel, labels, descriptions = together(
+        spark,
+        lambda: materialize(discover(edges.edge_counts(spark), caps=caps)),
+        lambda: read_dictionary(spark, dictionaries.labels, "labels"),
+        lambda: read_dictionary(spark, dictionaries.descriptions, "descriptions"),
+    )
     links = entity_links(novel.where(touches(found.code))).where(F.col("entity") == found.code)
-    return write_table(with_reports(match, entity_findings(links, descriptions)), output)
+    answer, _ = together(
+        spark,
+        lambda: write_table(with_reports(match, entity_findings(links, descriptions)), output),
+        lambda: export_strongest(novel, labels, export),
+    )
+    return answer
 
 
 @scratch_scope()

@@ -29,7 +29,9 @@ def entity_words(names: DataFrame, descriptions: DataFrame) -> DataFrame:
     return materialize(texts.dropna().select(F.col("code").alias("node"), word).distinct())
 
 
-def fit_word_rules(vocabulary: DataFrame, adjacency: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFrame:
+def fit_word_rules(
+    vocabulary: DataFrame, adjacency: DataFrame, k: int = LINKS_PER_ENTITY
+) -> DataFrame:
     """The ``k`` most confident rules (``word``, ``other``, ``score``) of every word.
 
     No weaker rule can matter: where it is an entity's best rule for a target, its word already
@@ -43,7 +45,9 @@ def fit_word_rules(vocabulary: DataFrame, adjacency: DataFrame, k: int = LINKS_P
     return best.select("word", "other", F.expr(f"count / (holders + {SMOOTHING}) AS score"))
 
 
-def suggest_from_words(vocabulary: DataFrame, rules: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFrame:
+def suggest_from_words(
+    vocabulary: DataFrame, rules: DataFrame, k: int = LINKS_PER_ENTITY
+) -> DataFrame:
     """For each ``node`` of ``vocabulary``, its ``k`` best targets and the ``word`` behind each."""
     best_rule = F.min(F.struct(-F.col("score"), "word"))["word"].alias("word")
     offers = vocabulary.join(rules, "word").groupBy("node", "other")

@@ -2,55 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.lists import items
-from linkscout.functions.text import words
-from linkscout.learning.classifier import fit_classifier, with_probability
+from linkscout.functions.text import words_and_phrases
+from linkscout.learning.classifier import TermModel, classify_terms, fit_terms, steady
 from linkscout.operators.evidence import NEGATIVE, POSITIVE
 
 STANCES = ["supports", "refutes", "neutral"]
 
-WITNESS_BUCKETS = 2**14
-PHRASE_BUCKETS = 2**15
 
-
-def fit_validator(relations: DataFrame) -> LogisticRegressionModel:
+def fit_validator(relations: DataFrame) -> TermModel:
     """Learn from each relation's ``verdict`` how much every witness is worth on either side."""
-    examples = _witness_features(relations.where("verdict IS NOT NULL"), WITNESS_BUCKETS)
-    labelled = examples.withColumn("label", F.col("verdict"))
-    return fit_classifier(labelled, WITNESS_BUCKETS, regParam=0.002, standardization=False)
+    examples = relations.where("verdict IS NOT NULL").withColumn("label", F.col("verdict"))
+    return fit_terms(examples, _testimony(), classes=2, penalty=0.002)
 
 
-def judge_relations(relations: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def predict_verdicts(relations: DataFrame, model: TermModel) -> DataFrame:
     """Add the ``probability`` of a positive verdict, and whether the relation is ``accepted``."""
-    judged = with_probability(_witness_features(relations, model.numFeatures), model)
-    return judged.withColumn("accepted", F.col("probability") >= 0.5)
+    probability = steady(vector_to_array(F.col("probability"))[1])
+    classified = classify_terms(relations, _testimony(), model).drop("prediction")
+    return classified.withColumns({"probability": probability, "accepted": probability >= 0.5})
 
 
-def fit_witness(mentions: DataFrame) -> LogisticRegressionModel:
+def fit_witness(mentions: DataFrame) -> TermModel:
     """Learn the ``stance`` of a ``sentence`` from its words and pairs of words."""
     labelled = mentions.where(F.col("stance").isin(STANCES) & F.isnotnull("sentence"))
-    label = F.array_position(F.lit(STANCES), F.col("stance")) - 1
-    examples = _phrase_features(labelled, PHRASE_BUCKETS).withColumn("label", label)
-    return fit_classifier(
-        examples, PHRASE_BUCKETS, len(STANCES), maxIter=20, regParam=0.01, standardization=False
-    )
+    examples = labelled.withColumn("label", F.array_position(F.lit(STANCES), F.col("stance")) - 1)
+    return fit_terms(examples, words_and_phrases("sentence"), len(STANCES), penalty=0.01)
 
 
-def read_stances(mentions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def read_stances(mentions: DataFrame, model: TermModel) -> DataFrame:
     """Add ``predicted_stance`` to the mentions that have a sentence, for a witness hook to use."""
-    features = _phrase_features(mentions.where("sentence IS NOT NULL"), model.numFeatures)
+    readable = mentions.where("sentence IS NOT NULL")
+    classified = classify_terms(readable, words_and_phrases("sentence"), model)
     stance = F.lit(STANCES)[F.col("prediction").cast("int")]
-    return model.transform(features).select(*mentions.columns, stance.alias("predicted_stance"))
+    return classified.withColumn("predicted_stance", stance).drop("prediction", "probability")
+
 
+def _testimony() -> Column:
+    """Terms for who testifies on each side, for how many do, and for how much they repeat it."""
 
-def _witness_features(relations: DataFrame, buckets: int) -> DataFrame:
     def terms(witnesses: str, side: str) -> Column:
-        voices = F.transform(items(witnesses), lambda it: F.concat(F.lit(side), F.lower(F.trim(it))))
+        voices = F.transform(items(witnesses), lambda w: F.concat(F.lit(side), F.lower(F.trim(w))))
         distinct = F.array_distinct(voices)
         repeats = F.log2(F.size(voices) - F.size(distinct) + 1).cast("int")
         return F.concat(
@@ -59,16 +55,4 @@ def _witness_features(relations: DataFrame, buckets: int) -> DataFrame:
             F.array_repeat(F.lit(f"again {side}"), repeats),
         )
 
-    return _hashed(relations, F.concat(terms(POSITIVE, "+"), terms(NEGATIVE, "-")), buckets)
-
-
-def _phrase_features(mentions: DataFrame, buckets: int) -> DataFrame:
-    following = F.slice("_words", 2, F.size("_words"))
-    phrases = F.zip_with("_words", following, lambda word, after: F.concat_ws(" ", word, after))
-    split = mentions.withColumn("_words", words("sentence"))
-    return _hashed(split, F.array_union("_words", phrases), buckets).drop("_words")
-
-
-def _hashed(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
-    counter = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets)
-    return counter.transform(rows.withColumn("_terms", terms)).drop("_terms")
+    return F.concat(terms(POSITIVE, "+"), terms(NEGATIVE, "-"))

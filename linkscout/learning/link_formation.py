@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.pairs import PAIR
 from linkscout.functions.times import DAY, micros, micros_between
-from linkscout.learning.classifier import feature_vector, fit_classifier, with_probability
+from linkscout.learning.classifier import NumericModel, fit_numeric, probability_of
 from linkscout.operators.edges import from_both_ends
 from linkscout.operators.undirected import link_scores
 from linkscout.scratch import materialize
@@ -39,25 +38,25 @@ def dated_adjacency(
 
 def fit_link_model(
     adjacency: DataFrame, now: datetime, holdout: timedelta = timedelta(weeks=5)
-) -> LogisticRegressionModel:
+) -> NumericModel:
     """Step back by ``holdout``, and learn which candidates of that time have linked since."""
     then = now - holdout
     candidates = _candidates(adjacency.where(F.col("formed_at") < then), then)
     formed = adjacency.where(F.col("formed_at") >= then).toDF(*PAIR, "formed_at")
-    examples = candidates.join(formed, PAIR, "left").withColumn("label", F.isnotnull("formed_at"))
-    return fit_classifier(examples, len(FEATURES))
+    outcomes = candidates.join(formed, PAIR, "left")
+    return fit_numeric(outcomes.withColumn("label", F.isnotnull("formed_at")), FEATURES)
 
 
-def score_candidates(adjacency: DataFrame, now: datetime, model: LogisticRegressionModel) -> DataFrame:
+def score_candidates(adjacency: DataFrame, now: datetime, model: NumericModel) -> DataFrame:
     """Every unlinked pair with ``shared`` neighbours, and the ``probability`` that it will link."""
-    return with_probability(_candidates(adjacency, now), model)
+    probability = probability_of(model, FEATURES).alias("probability")
+    return _candidates(adjacency, now).select(*PAIR, "shared", probability)
 
 
 def _candidates(adjacency: DataFrame, now: datetime) -> DataFrame:
     age = micros_between(F.greatest("a_formed_at", "b_formed_at"), F.lit(now)) / micros(DAY)
-    scores = link_scores(
+    return link_scores(
         adjacency,
         F.min(age).alias("days_since_last_shared"),
         F.max(age).alias("days_since_first_shared"),
     )
-    return scores.select(*PAIR, "shared", feature_vector(*FEATURES))

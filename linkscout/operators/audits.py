@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero
+from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.lists import item_count
 from linkscout.functions.pairs import PAIR
 from linkscout.operators.edges import directed_steps, split_lines
@@ -58,7 +57,7 @@ def dictionary_gaps(
 ) -> DataFrame:
     """The codes that lack edges, a name, a label or a description."""
     ends = F.explode(F.array_distinct(F.array("src", "dst"))).alias("code")
-    sightings = _stack(
+    sightings = stack(
         edge_counts.select(ends, "edges"),
         names.selectExpr("code", "true AS has_name"),
         labels.selectExpr("code", "label IS NOT NULL AS has_label"),
@@ -79,10 +78,6 @@ def conflicting_pairs(**votes: DataFrame) -> DataFrame:
     Each keyword names a source's column of net votes, and gives its rows of pair and ``vote``.
     A net is null where the source has no row for the pair.
     """
-    ballots = _stack(*[rows.select(*PAIR, F.col("vote").alias(net)) for net, rows in votes.items()])
+    ballots = stack(*[rows.select(*PAIR, F.col("vote").alias(net)) for net, rows in votes.items()])
     nets = ballots.groupBy(*PAIR).agg(*[F.sum(net).alias(net) for net in votes])
     return nets.where((F.greatest(*votes) > 0) & (F.least(*votes) < 0))
-
-
-def _stack(*tables: DataFrame) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -14,6 +14,7 @@ from linkscout.operators.walks import (
     entity_counts,
     pair_counts,
     pair_totals,
+    saturate,
     two_step_paths,
     walks_between,
 )
@@ -33,6 +34,11 @@ class Caps:
     known: int | None = DEFAULT_CAP
     candidate: int | None = DEFAULT_CAP
 
+    @property
+    def highest(self) -> int | None:
+        """The count beyond which neither side can tell a difference, if there is one."""
+        return None if None in (self.known, self.candidate) else max(self.known, self.candidate)
+
     def is_novel(self, edges: str = "edges", walks: str = "walks") -> Column:
         """Whether a pair with these counts is a candidate without being known."""
         return within_cap(walks, self.candidate) & ~within_cap(edges, self.known)
@@ -52,7 +58,8 @@ def candidate_relations(
     edge_counts: DataFrame, hooks: Hooks = NO_HOOKS, cap: int | None = DEFAULT_CAP
 ) -> DataFrame:
     """The relations between the ends of two-step walks, weighted by the number of walks."""
-    return counted_relations(pair_totals(two_step_paths(edge_counts), "walks"), "walks", hooks, cap)
+    paths = two_step_paths(saturate(edge_counts, cap))
+    return counted_relations(pair_totals(paths, "walks"), "walks", hooks, cap)
 
 
 def novel_relations(
@@ -76,7 +83,7 @@ def discover(
         candidates = candidate_relations(edge_counts, hooks.for_candidates, caps.candidate)
         return novel_relations(known, candidates, hooks)
     null_pair = F.isnull("a_node") & within_cap("walks", caps.candidate)
-    novel = pair_counts(edge_counts).where(caps.is_novel() | null_pair)
+    novel = pair_counts(saturate(edge_counts, caps.highest)).where(caps.is_novel() | null_pair)
     return novel.select(*PAIR, F.col("walks").alias(WEIGHT))
 
 
@@ -84,13 +91,14 @@ def discover_for(
     edge_counts: DataFrame, entities: DataFrame, caps: Caps = DEFAULT_CAPS
 ) -> DataFrame:
     """The novel links (``entity``, ``other``) of some entities, without discovering the rest."""
-    novel = entity_counts(edge_counts, entities).where(caps.is_novel())
+    novel = entity_counts(saturate(edge_counts, caps.highest), entities).where(caps.is_novel())
     return novel.select("entity", "other", F.col("walks").alias(WEIGHT))
 
 
 def explain_novel_pairs(edge_counts: DataFrame, caps: Caps = DEFAULT_CAPS) -> DataFrame:
     """Each novel pair with its number of ``middles`` and the one that carries the most walks."""
-    both = two_step_paths(edge_counts).unionByName(edge_counts, allowMissingColumns=True)
+    paths = two_step_paths(saturate(edge_counts, caps.candidate))
+    both = paths.unionByName(edge_counts, allowMissingColumns=True)
     by_middle = pair_totals(both, "edges", "walks", by=["middle"])
     pairs = by_middle.groupBy(*PAIR).agg(
         F.sum("edges").alias("edges"),
@@ -108,7 +116,7 @@ def replicated_discoveries(
     """The pairs that several sites discover, each from its own edges; counts are by ``site``."""
     novel = caps.is_novel()
     return (
-        pair_counts(site_counts, by=["site"])
+        pair_counts(saturate(site_counts, caps.highest), by=["site"])
         .groupBy(*PAIR)
         .agg(
             F.count_if(novel).alias("sites"),
@@ -126,7 +134,7 @@ def discover_along_trusted(
 
     ``observed`` marks a discovery that has edges of its own which did not earn trust.
     """
-    paired = edge_counts.select("*", *pair_of("src", "dst"))
+    paired = saturate(edge_counts, cap).select("*", *pair_of("src", "dst"))
     judged = materialize(paired.join(trusted.selectExpr(*PAIR, "1L AS trusted"), PAIR, "left"))
     paths = two_step_paths(judged.where("trusted = 1").select(*edge_counts.columns))
     both = paths.unionByName(judged.drop(*PAIR), allowMissingColumns=True)

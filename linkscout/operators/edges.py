@@ -16,6 +16,12 @@ from linkscout.functions.columns import named
 from linkscout.operators.ordering import with_global_rank
 from linkscout.scratch import materialize
 
+_HAS_EDGE = "contains(line, ' ')"
+_TOKENS = {
+    "src": "substring_index(line, ' ', 1)",
+    "dst": "substring_index(substring_index(line, ' ', 2), ' ', -1)",
+}
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``src`` and ``dst``, the first two tokens of ``line`` split at every space.
@@ -23,20 +29,19 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Nothing is trimmed, so a token may be empty. A line without a space is malformed, and gets null
     ends.
     """
-    head = "if(contains(line, ' '), substring_index(line, ' ', 2), NULL)"
-    return lines.selectExpr(
-        "*", f"substring_index({head}, ' ', 1) AS src", f"substring_index({head}, ' ', -1) AS dst"
-    )
+    ends = [f"if({_HAS_EDGE}, {token}, NULL) AS {end}" for end, token in _TOKENS.items()]
+    return lines.selectExpr("*", *ends)
 
 
 def line_edges(lines: DataFrame) -> DataFrame:
     """The well-formed lines, with their ``src`` and ``dst``."""
-    return split_lines(lines.where(F.col("line").contains(" ")))
+    ends = [f"{token} AS {end}" for end, token in _TOKENS.items()]
+    return lines.where(_HAS_EDGE).selectExpr("*", *ends)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold no edge."""
-    return lines.where(~F.col("line").contains(" ") | F.isnull("line"))
+    return lines.where(f"{_HAS_EDGE} IS NOT TRUE")
 
 
 def node_ids(table: DataFrame, source: str, target: str) -> list[Column]:
@@ -102,11 +107,11 @@ def degrees(adjacency: DataFrame) -> DataFrame:
     return materialize(adjacency.groupBy("node").agg(F.count("*").alias("degree")))
 
 
-def with_degrees(links: DataFrame, node_degrees: DataFrame, **ends: str) -> DataFrame:
-    """Look up degrees; each keyword names a new column and the column that holds its node."""
-    for degree, end in ends.items():
-        links = links.join(node_degrees.toDF(end, degree), end)
-    return links
+def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Look both ends up in a table keyed by ``node``, whose columns get ``a_`` and ``b_``."""
+    for end in "ab":
+        pairs = pairs.join(nodes.toDF(*[f"{end}_{name}" for name in nodes.columns]), f"{end}_node")
+    return pairs
 
 
 def neighbor_lists(adjacency: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero
+from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, heaviest_first, within_cap
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.ordering import top_ranked
-from linkscout.operators.walks import join_steps, pair_counts, pair_totals, two_step_paths
+from linkscout.operators.walks import join_steps, pair_counts, pair_totals, saturate, two_step_paths
 from linkscout.scratch import materialize
 
 
@@ -55,7 +55,8 @@ def discovery_history(
         for i, batch in enumerate(batches)
     ]
     so_far = batch_counts.where(F.col("batch_no") <= max(batches))
-    edges = materialize(so_far.groupBy("src", "dst").agg(*running))
+    totals = so_far.groupBy("src", "dst").agg(*running)
+    edges = materialize(saturate(totals, caps.highest, *totals.columns[2:]))
     paths = join_steps(edges, edges).selectExpr(
         "src", "dst", *[f"first_edges_{i} * second_edges_{i} AS walks_{i}" for i in slots]
     )
@@ -81,9 +82,8 @@ def backtest(
     There is a row for the heaviest ``k`` predictions at each of ``depths``, and one with ``k`` 0
     for all of them. Self pairs are left out.
     """
-    evidence = two_step_paths(earlier).unionByName(earlier, allowMissingColumns=True)
-    future = later.withColumnRenamed("edges", "later")
-    both = evidence.unionByName(future, allowMissingColumns=True).where("src != dst")
+    paths = two_step_paths(saturate(earlier, caps.candidate))
+    both = stack(paths, earlier, later.withColumnRenamed("edges", "later")).where("src != dst")
     judged = materialize(
         pair_totals(both, "edges", "walks", "later").select(
             *PAIR,

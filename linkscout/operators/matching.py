@@ -23,48 +23,16 @@ def search_texts(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.select(F.lower(column).alias("text")).where("text != ''").distinct())
 
 
-def occurrences(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """One row (``text``, ``name``, ``code``) for each place where a name holds one of ``texts``.
-
-    Each position of a name looks up the lengths of the texts that begin with the characters found
-    there, and then the substrings of just those lengths. Both joins are many-to-one, so the work
-    grows with the dictionary and the texts, not with their product.
-    """
-    length = F.length("text")
-    width = F.coalesce(*[F.when(length >= size, size) for size in reversed(ANCHOR_WIDTHS)])
-    anchors = materialize(
-        texts.groupBy(F.left("text", width).alias("anchor")).agg(
-            F.collect_set(length).alias("lengths")
-        )
-    )
-    widths = [size for (size,) in anchors.select(F.length("anchor")).distinct().collect()]
-    places = (
-        searchable_names(names)
-        .selectExpr("name", "code", "length(name) AS size")
-        .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-        .where("width <= size")
-        .selectExpr("*", "explode(sequence(1, size - width + 1)) AS start")
-        .selectExpr("name", "code", "size", "start", "substr(name, start, width) AS anchor")
-    )
-    return (
-        places.join(anchors, "anchor")
-        .selectExpr("name", "code", "size", "start", "explode(lengths) AS length")
-        .where("start + length - 1 <= size")
-        .selectExpr("substr(name, start, length) AS text", "name", "code")
-        .join(texts, "text", "left_semi")
-    )
-
-
 def match_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     """For each ``text`` inside some name: the smallest such ``name``, its ``code``, and how many.
 
-    The result is materialized, ready to be looked up.
+    The result is materialized, ready to be looked up. Substrings are grouped before they meet the
+    texts, so one that every name holds does not gather the dictionary in a single task.
     """
     best = F.min(F.struct("name", "code")).alias("best")
-    found = occurrences(texts, names).distinct().groupBy("text")
-    return materialize(
-        found.agg(best, F.count("*").alias("matches")).select("text", "best.*", "matches")
-    )
+    grouped = _likely_substrings(texts, names).groupBy("text").agg(best, F.count("*").alias("n"))
+    found = grouped.join(texts, "text", "left_semi")
+    return materialize(found.selectExpr("text", "best.*", "n AS matches"))
 
 
 def match_text(text: str | None, names: DataFrame) -> DataFrame:
@@ -89,6 +57,31 @@ def near_spellings(texts: DataFrame, names: DataFrame) -> DataFrame:
     return close.groupBy("text").agg(F.min("name").alias("suggestion"))
 
 
+def _likely_substrings(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct substrings (``text``) of each name that start like a text of their length.
+
+    Each position of a name looks up the lengths of the texts that begin with the characters found
+    there. That join is many-to-one, so the work grows with the dictionary and with the texts, but
+    not with their product.
+    """
+    length = F.length("text")
+    width = F.coalesce(*[F.when(length >= size, size) for size in reversed(ANCHOR_WIDTHS)])
+    by_anchor = texts.groupBy(F.left("text", width).alias("anchor"))
+    anchors = materialize(by_anchor.agg(F.collect_set(length).alias("lengths")))
+    return (
+        searchable_names(names)
+        .selectExpr("name", "code", "length(name) AS size")
+        .withColumn("width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        .where("width <= size")
+        .selectExpr("*", "explode(sequence(1, size - width + 1)) AS start")
+        .selectExpr("name", "code", "size", "start", "substr(name, start, width) AS anchor")
+        .join(anchors, "anchor")
+        .selectExpr("name", "code", "size", "start", "explode(lengths) AS length")
+        .where("start + length - 1 <= size AND instr(name, substr(name, start, length)) = start")
+        .selectExpr("substr(name, start, length) AS text", "name", "code")
+    )
+
+
 def _cuts(strings: DataFrame, column: str) -> DataFrame:
     """Hash the head and tail left by every cut of one character, or of none, out of a string."""
     value, head, gap = F.col(column), F.col("head"), F.col("gap")

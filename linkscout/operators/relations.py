@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from linkscout.functions.columns import named, without_keys
+from linkscout.functions.columns import named, sortable_columns, without_keys
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
 from linkscout.operators.edges import node_ids
 from linkscout.operators.evidence import NEGATIVE, NO_HOOKS, POSITIVE, Hooks, no_witnesses
@@ -159,16 +158,7 @@ def _without_flooded_pairs(rows: DataFrame, cap: int) -> DataFrame:
 
 def _first_row(rows: DataFrame, attributes: Sequence[str]) -> Column:
     values = F.struct(*map(named, attributes))
-    schema = rows.schema
-    comparable = [name for name in attributes if _is_comparable(schema[name].dataType)]
-    if len(comparable) < len(attributes):
-        return F.min_by(values, F.struct("_order", *map(named, comparable)))
+    sortable = [name for name in sortable_columns(rows) if name in attributes]
+    if len(sortable) < len(attributes):
+        return F.min_by(values, F.struct("_order", *map(named, sortable)))
     return F.min(F.struct("_order", values.alias("values")))["values"]
-
-
-def _is_comparable(data_type: DataType) -> bool:
-    if isinstance(data_type, StructType):
-        return all(_is_comparable(field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        return _is_comparable(data_type.elementType)
-    return not isinstance(data_type, (MapType, VariantType))

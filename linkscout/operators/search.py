@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.json_objects import as_text, member, object_members
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover_for
-from linkscout.operators.matching import match_names, near_spellings, occurrences, search_texts
+from linkscout.operators.matching import match_names, near_spellings, search_texts
 from linkscout.operators.ranking import describe_links, top_links
 from linkscout.scratch import materialize
 
@@ -40,14 +40,14 @@ def resolve_entities(requests: DataFrame, names: DataFrame) -> DataFrame:
 def entity_findings(links: DataFrame, descriptions: DataFrame) -> DataFrame:
     """The ``findings`` to report for each ``code``: a weight and description lines per top link.
 
-    A top link without a description is left out, and no weaker link takes its place.
+    A top link without a description is left out, and no weaker link takes its place. The result is
+    materialized, ready to be looked up.
     """
     described = describe_links(top_links(links), descriptions)
     paragraph = F.concat_ws("\n", F.expr("'weight ' || _weight"), "lines").alias("paragraph")
     listed = F.collect_list(F.when(F.size("lines") > 0, F.struct("rank", paragraph)))
-    return described.groupBy(F.col("entity").alias("code")).agg(
-        F.sort_array(listed)["paragraph"].alias("findings")
-    )
+    by_code = described.groupBy(F.col("entity").alias("code"))
+    return materialize(by_code.agg(F.sort_array(listed)["paragraph"].alias("findings")))
 
 
 def with_reports(matches: DataFrame, findings: DataFrame) -> DataFrame:
@@ -72,8 +72,9 @@ def answer_requests(
     links are discovered only for the entities that were asked about.
     """
     matches = match_names(search_texts(requests, "content"), names)
-    links = discover_for(edge_counts, matches.selectExpr("code AS entity").distinct(), caps)
-    return _answer(requests, matches, materialize(entity_findings(links, descriptions)))
+    entities = materialize(matches.selectExpr("code AS entity").distinct())
+    links = discover_for(edge_counts, entities, caps)
+    return _answer(requests, matches, entity_findings(links, descriptions))
 
 
 def answer_from_findings(requests: DataFrame, names: DataFrame, findings: DataFrame) -> DataFrame:
@@ -97,8 +98,7 @@ def unmatched_searches(requests: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy(F.lower("content").alias("text"))
         .agg(F.count("*").alias("requests"), F.max("received_at").alias("last_seen"))
     )
-    matched = occurrences(demand.select("text"), names).select("text").distinct()
-    missed = materialize(demand.join(matched, "text", "left_anti"))
+    missed = materialize(demand.join(match_names(demand, names), "text", "left_anti"))
     report = missed.join(near_spellings(missed, names), "text", "left")
     return report.withColumnRenamed("text", "search_text")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.times import DAY, micros, micros_between, time_slot
 from linkscout.operators.edges import count_edges, from_both_ends
-from linkscout.operators.skew import tiled_join
+from linkscout.operators.skew import Tiling
 from linkscout.operators.walks import join_steps
 from linkscout.scratch import materialize
 
@@ -17,14 +17,25 @@ MAX_TRAJECTORY_GAP = timedelta(days=90)
 
 
 def consecutive_edges(table: DataFrame, sequence: str, position: str, item: str) -> DataFrame:
-    """Edge counts from each item of a sequence to every item at the next position."""
+    """Edge counts from each item of a sequence to every item at the next position.
+
+    Items keep their type, so integer ids stay cheap to join and group.
+    """
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            rows.selectExpr("sequence", "position + 1L AS step", "item AS src", "count AS before"),
+            rows.selectExpr("sequence", "position + 0L AS step", "item AS dst", "count AS after"),
+        )
+
     entries = table.select(sequence, position, item).toDF("sequence", "position", "item").dropna()
-    counted = materialize(entries.groupBy(*entries.columns).count())
-    earlier = counted.selectExpr("sequence", "position + 1L AS step", "item AS src", "count AS a")
-    later = counted.selectExpr("sequence", "bigint(position) AS step", "item AS dst", "count AS b")
-    edges = tiled_join(earlier, later, ["sequence", "step"]).groupBy("src", "dst")
-    totals = edges.agg(F.expr("sum(a * b) AS edges"))
-    return materialize(totals.selectExpr("string(src) AS src", "string(dst) AS dst", "edges"))
+    counted = entries.selectExpr("*", "1L AS count")
+    tiling = Tiling.gauge(*sides(counted), on=["sequence", "step"])
+    if tiling.grid is not None:
+        # Merging repeated entries takes a shuffle, which pays only where a position is crowded.
+        counted = entries.groupBy(*entries.columns).count()
+    edges = tiling.join(*sides(counted)).groupBy("src", "dst")
+    return materialize(edges.agg(F.expr("sum(before * after) AS edges")))
 
 
 def timed_walks(first: DataFrame, second: DataFrame, max_gap: timedelta) -> DataFrame:

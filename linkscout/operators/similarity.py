@@ -1,25 +1,22 @@
-"""How far the neighbourhoods of two nodes overlap, without holding any neighbourhood in a row."""
+"""How far the neighbourhoods of two nodes overlap, without ever holding a hub's in one row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import named
+from linkscout.functions.columns import named, or_zero, sortable_columns
 from linkscout.functions.lists import jaccard
 from linkscout.functions.pairs import PAIR, other_end, pair_of, touches
-from linkscout.operators.edges import (
-    adjacency_of,
-    degrees,
-    from_both_ends,
-    node_ids,
-    with_degrees,
-)
-from linkscout.operators.skew import tiled_join
+from linkscout.operators.edges import adjacency_of, from_both_ends, node_ids, with_both_ends
+from linkscout.operators.skew import hub_degree, tiled_join
 from linkscout.scratch import materialize
 
 SIMILARITY = "jaccard_sim"
 
+# A neighbourhood up to this size is cheaper to carry as a list than to look up row by row.
+LISTED_DEGREE = 128
+
 
 def common_neighbors(sized_pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
     """One row per pair and ``neighbor`` that both its ends have.
@@ -50,11 +47,20 @@ def common_neighbors(sized_pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 
 def neighborhood_overlap(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Add to distinct ``pairs`` of nodes their degrees, ``shared`` neighbours and similarity."""
-    sized = with_degrees(pairs, degrees(adjacency), a_degree="a_node", b_degree="b_node")
-    sized = materialize(sized)
-    shared = common_neighbors(sized, adjacency).groupBy(*PAIR).agg(F.count("*").alias("shared"))
-    counted = sized.join(shared, PAIR, "left").fillna(0, ["shared"])
+    """Add to distinct ``pairs`` of nodes their degrees, ``shared`` neighbours and similarity.
+
+    Two short neighbour lists are intersected in place. All other pairs go to ``common_neighbors``.
+    """
+    lists = _short_lists(adjacency, min(LISTED_DEGREE, hub_degree(adjacency)))
+    both = with_both_ends(pairs, lists)
+    listed = F.isnotnull("a_list") & F.isnotnull("b_list")
+    shared = F.when(listed, F.size(F.array_intersect("a_list", "b_list"))).cast("long")
+    sized = materialize(both.select(*pairs.columns, "a_degree", "b_degree", shared.alias("shared")))
+
+    unlisted = sized.where("shared IS NULL")
+    counts = common_neighbors(unlisted, adjacency).groupBy(*PAIR).count()
+    looked_up = unlisted.join(counts, PAIR, "left").withColumn("shared", or_zero("count"))
+    counted = sized.where("shared IS NOT NULL").unionByName(looked_up.drop("count"))
     return counted.withColumn(SIMILARITY, jaccard("shared", "a_degree", "b_degree"))
 
 
@@ -95,8 +101,12 @@ def attach_pair_scores(table: DataFrame, source: str, target: str, scores: DataF
 
 
 def most_similar_first(scored: DataFrame, *ties: str) -> DataFrame:
-    """Sort by similarity, descending, and then by the columns ``ties``."""
-    return scored.orderBy(F.desc(SIMILARITY), *map(named, ties))
+    """Sort by similarity, descending, and then by the columns ``ties``.
+
+    The remaining columns break further ties, so the rows of one flooded pair can span partitions.
+    """
+    others = [name for name in sortable_columns(scored) if name not in (SIMILARITY, *ties)]
+    return scored.orderBy(F.desc(SIMILARITY), *map(named, [*ties, *others]))
 
 
 def rank_by_jaccard(
@@ -116,3 +126,15 @@ def rank_by_jaccard(
         scores = entity_overlap(links, entity).select(*pair_of("node", F.lit(entity)), SIMILARITY)
     scored = attach_pair_scores(table, source, target, materialize(scores))
     return most_similar_first(scored, source, target)
+
+
+def _short_lists(adjacency: DataFrame, longest: int) -> DataFrame:
+    """Each node with its degree and, unless they are more than ``longest``, its neighbours."""
+    degree = F.count("*").alias("degree")
+    hubs = materialize(adjacency.groupBy("node").agg(degree).where(F.col("degree") > longest))
+    others = adjacency.join(hubs, "node", "left_anti")
+    # Grouping by a wrapped key is a shuffle of its own, which leaves Spark free to split the join.
+    by_node = others.groupBy(F.struct("node").alias("key"))
+    listed = by_node.agg(degree, F.collect_list("neighbor").alias("list"))
+    lists = listed.select("key.node", "degree", "list")
+    return materialize(lists.unionByName(hubs, allowMissingColumns=True))

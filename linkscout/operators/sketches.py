@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.columns import or_zero
 from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
-from linkscout.operators.edges import directed_steps
+from linkscout.operators.edges import directed_steps, with_both_ends
 from linkscout.operators.evaluation import weights_by_side
 from linkscout.operators.ordering import top_per_group
 from linkscout.operators.ranking import entity_links
@@ -17,6 +17,7 @@ from linkscout.operators.walks import join_steps, pair_counts
 from linkscout.scratch import materialize
 
 _GREATEST_HASH = 2**63 - 1
+_COUNTERS_PER_HEAVY_PAIR = 64
 
 
 def estimate_overlap(relations: DataFrame, sketch_size: int = 256) -> DataFrame:
@@ -31,7 +32,7 @@ def estimate_overlap(relations: DataFrame, sketch_size: int = 256) -> DataFrame:
     cutoff = F.when(F.count("*") == sketch_size, F.max("h")).otherwise(_GREATEST_HASH)
     sketches = materialize(
         top_per_group(hashed, ["entity"], ["h"], sketch_size)
-        .groupBy("entity")
+        .groupBy(F.col("entity").alias("node"))
         .agg(F.collect_list("h").alias("hashes"), cutoff.alias("cutoff"))
     )
 
@@ -40,9 +41,7 @@ def estimate_overlap(relations: DataFrame, sketch_size: int = 256) -> DataFrame:
         clipped = F.size(F.filter(f"{own}_hashes", lambda h: h <= limit))
         return F.when(F.col(f"{own}_cutoff") <= limit, F.size(f"{own}_hashes")).otherwise(clipped)
 
-    both = relations
-    for end in "ab":
-        both = both.join(sketches.toDF(f"{end}_node", f"{end}_hashes", f"{end}_cutoff"), f"{end}_node")
+    both = with_both_ends(relations, sketches)
     shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
     estimate = shared / (sampled("a", "b") + sampled("b", "a") - shared)
     return both.select(*relations.columns, estimate.alias("jaccard_estimate"))
@@ -63,16 +62,16 @@ def weight_quantiles(edge_counts: DataFrame, per_milles: list[int]) -> DataFrame
 def heavy_pairs(edges: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs that hold at least one in ``one_in`` of all edges, with their exact ``edges``.
 
-    A frequent-items sketch of ``2 * one_in`` counters names the suspects, and a second pass counts
-    those alone, so no table of all pairs is ever shuffled.
+    A first pass hashes the pairs into a fixed number of counters. A heavy pair makes its counter
+    heavy, and at most ``one_in`` counters can be, so a second pass counts only the pairs in those.
     """
-    pairs = edges.select(*pair_of("src", "dst")).withColumn("digest", F.xxhash64(*PAIR))
-    (suspects,) = pairs.stat.freqItems(["digest"], support=0.5 / one_in).first()
-    is_suspect = F.expr(f"digest IN ({', '.join([*map(str, suspects), 'NULL'])})")
-    counts = materialize(pairs.groupBy(F.when(is_suspect, F.struct(*PAIR)).alias("pair")).count())
-    total = counts.agg(F.sum("count")).scalar()
-    heavy = counts.where(F.isnotnull("pair") & (F.col("count") * one_in >= total))
-    return heavy.select("pair.*", F.col("count").alias("edges"))
+    counter = F.pmod(F.xxhash64(*PAIR), F.lit(_COUNTERS_PER_HEAVY_PAIR * one_in))
+    pairs = edges.select(*pair_of("src", "dst")).withColumn("counter", counter)
+    counters = materialize(pairs.groupBy("counter").agg(F.count("*").alias("edges")))
+    (total,) = counters.agg(or_zero(F.sum("edges"))).first()
+    is_heavy = F.col("edges") * one_in >= total
+    suspects = pairs.join(F.broadcast(counters.where(is_heavy)), "counter", "left_semi")
+    return suspects.groupBy(*PAIR).agg(F.count("*").alias("edges")).where(is_heavy)
 
 
 def discovery_size(group_counts: DataFrame, group: str, min_sample: int = 20_000) -> DataFrame:

@@ -1,14 +1,15 @@
 """Joins whose output, not their input, is what has to be spread over the cluster.
 
-Adaptive execution splits a join by the bytes that go in, which is enough for a lookup. It is not
-enough for a many-to-many join: a key with 100,000 rows on each side is a few megabytes of input
-and ten billion rows of output.
+Adaptive execution splits a join by the bytes that go in, which is enough for a lookup in a
+materialized table. It is not enough for a many-to-many join: a key with 100,000 rows on each side
+is a few megabytes of input and ten billion rows of output.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from linkscout.scratch import materialize
 
 # The session setting for the number of joined rows that one task should produce, and its default.
 TILE_ROWS_SETTING = "spark.linkscout.tileRows"
-TILE_ROWS = 2_000_000
+TILE_ROWS = 1_000_000
 
 MAX_PARTITIONS = 100_000
 MAX_BROADCAST_KEYS = 200_000
 
+# Key sizes are gauged on enough rows that the side of a square tile shows about this many times.
+_SIGHTINGS_PER_BAND = 30
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` shuffles into."""
@@ -33,50 +37,97 @@ def tile_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TILE_ROWS_SETTING, str(TILE_ROWS)))
 
 
+def hub_degree(rows: DataFrame) -> int:
+    """The degree above which the pairs of a node's neighbours would overfill a task."""
+    return math.isqrt(tile_rows(rows))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply, in a way adaptive execution will not merge."""
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner equi-join that cuts the output of each hot key into tiles of bounded size.
+    """The exact inner equi-join, with the output of each hot key cut into tiles of bounded size.
 
-    The left rows of a hot key are dealt into bands and the right rows likewise. Every left band
-    meets every right band in a tile of its own, so each pair of rows still meets exactly once.
-    Other keys are not copied at all. The number of tasks follows the exact size of the output.
+    The keys are read once beforehand, so both sides should be cheap to read again.
+    """
+    return Tiling.gauge(left, right, on).join(left, right)
 
-    The keys are counted first, so both sides should be cheap to read again.
+
+@dataclass(frozen=True)
+class Tiling:
+    """How a join is spread: over how many ``tasks``, and in what ``grid`` for its hot keys.
+
+    The left rows of a hot key are dealt into bands and the right rows likewise. Every left band
+    meets every right band in a tile of its own, so each pair of rows meets exactly once whatever
+    the number of bands. The rows of other keys are not copied at all.
     """
-    keys, budget = list(on), tile_rows(left)
-    sizes = _key_sizes(left, right, keys)
-    is_hot = F.col("_output") > budget
-    work, hot_keys = sizes.agg(F.sum("_work"), F.count_if(is_hot)).first()
-    if hot_keys:
-        grid = sizes.where(is_hot).select(
-            *keys,
-            _bands("_left_rows", "_right_rows", budget).alias("_left_bands"),
-            _bands("_right_rows", "_left_rows", budget).alias("_right_bands"),
+
+    keys: list[str]
+    tasks: int
+    grid: DataFrame | None
+
+    @classmethod
+    def gauge(cls, left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
+        """Lay a join out by estimated key sizes, which affect its balance but never its rows."""
+        keys, budget = list(on), tile_rows(left)
+        sizes = _key_sizes(left, right, keys, max(1, math.sqrt(budget) / _SIGHTINGS_PER_BAND))
+        is_hot = f"_left_rows * _right_rows > {budget}"
+        work, hot_keys = sizes.selectExpr("nvl(sum(_work), 0)", f"count_if({is_hot})").first()
+        tasks = max(shuffle_partitions(left), min(math.ceil(work / budget), MAX_PARTITIONS))
+        if not hot_keys:
+            return cls(keys, tasks, None)
+        grid = materialize(
+            sizes.where(is_hot).select(
+                *keys,
+                _bands("_left_rows", "_right_rows", budget).alias("_left_bands"),
+                _bands("_right_rows", "_left_rows", budget).alias("_right_bands"),
+            )
         )
-        grid = F.broadcast(grid) if hot_keys <= MAX_BROADCAST_KEYS else materialize(grid)
-        left = _deal(left, grid, keys, own="_left", other="_right")
-        right = _deal(right, grid, keys, own="_right", other="_left")
-        keys = [*keys, "_left_band", "_right_band"]
-    tasks = max(shuffle_partitions(left), min(math.ceil((work or 0) / budget), MAX_PARTITIONS))
-    joined = left.repartition(tasks, *keys).join(
-        right.repartition(tasks, *keys).hint("merge"), keys
-    )
-    return joined.drop("_left_band", "_right_band")
+        return cls(keys, tasks, F.broadcast(grid) if hot_keys <= MAX_BROADCAST_KEYS else grid)
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join all rows of the two sides."""
+        keys = self.keys
+        if self.grid is not None:
+            left = self._deal(left, own="_left", other="_right")
+            right = self._deal(right, own="_right", other="_left")
+            keys = [*keys, "_left_band", "_right_band"]
+        left, right = (side.repartition(self.tasks, *keys) for side in (left, right))
+        return left.join(right.hint("merge"), keys).drop("_left_band", "_right_band")
+
+    def _deal(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row in one band of its own side, and copy it to every band of the other."""
+        own_bands = F.coalesce(f"{own}_bands", F.lit(1))
+        other_bands = F.coalesce(f"{other}_bands", F.lit(1))
+        return rows.join(self.grid, self.keys, "left").select(
+            *rows.columns,
+            (F.pmod(F.xxhash64(*rows.columns), own_bands) + 1).alias(f"{own}_band"),
+            F.explode(F.sequence(F.lit(1), other_bands)).alias(f"{other}_band"),
+        )
+
 
+def _key_sizes(left: DataFrame, right: DataFrame, keys: list[str], one_in: float) -> DataFrame:
+    """Each key's rows on either side, erring high, and its ``_work`` in rows read and written."""
 
-def _key_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    sides = left.select(*keys, F.lit(1.0).alias("_is_left")).union(right.select(*keys, F.lit(0.0)))
-    counted = sides.groupBy(*keys).agg(
-        F.sum("_is_left").alias("_left_rows"), F.sum(1 - F.col("_is_left")).alias("_right_rows")
+    def sightings(side: DataFrame, counts_as: str, seed: int) -> DataFrame:
+        keyed = side.selectExpr(*keys, f"double({one_in}) AS {counts_as}")
+        return keyed.sample(fraction=1 / one_in, seed=seed)
+
+    both = sightings(left, "_left", 1).unionByName(
+        sightings(right, "_right", 2**32), allowMissingColumns=True
     )
-    return counted.dropna(subset=keys).selectExpr(
-        "*",
-        "_left_rows * _right_rows AS _output",
-        "_left_rows * _right_rows + _left_rows + _right_rows AS _work",
+    return (
+        both.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(F.expr("nvl(sum(_left), 0) AS _left"), F.expr("nvl(sum(_right), 0) AS _right"))
+        .selectExpr(
+            *keys,
+            f"greatest(_left, {one_in}) AS _left_rows",
+            f"greatest(_right, {one_in}) AS _right_rows",
+            "_left * _right + _left + _right AS _work",
+        )
     )
 
 
@@ -84,14 +135,3 @@ def _bands(own_rows: str, other_rows: str, budget: int) -> Column:
     """Bands for one side: square tiles, or long ones where the other side is short."""
     band_rows = F.greatest(F.lit(math.sqrt(budget)), budget / F.col(other_rows))
     return F.ceil(F.col(own_rows) / band_rows)
-
-
-def _deal(rows: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    """Put each row in one band of its own side, and copy it to every band of the other."""
-    own_bands = F.coalesce(f"{own}_bands", F.lit(1))
-    other_bands = F.coalesce(f"{other}_bands", F.lit(1))
-    return rows.join(grid, keys, "left").select(
-        *rows.columns,
-        (F.pmod(F.xxhash64(*rows.columns), own_bands) + 1).alias(f"{own}_band"),
-        F.explode(F.sequence(F.lit(1), other_bands)).alias(f"{other}_band"),
-    )

@@ -1,12 +1,9 @@
-"""Offering hooks, similarity and validated relations to an analyst's own SQL.
-
-Nothing is registered except under a name that the caller gives, and no name is ever replaced, so
-callers who share a session cannot disturb each other.
-"""
+"""Offering hooks, similarity and validated relations to an analyst's own SQL."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +13,7 @@ from linkscout.operators.evidence import (
     keep_accepted,
     python_validator,
     python_witness,
-    validate,
+    strip_evidence,
 )
 
 _SET_SIMILARITY = """try_divide(
@@ -24,49 +21,54 @@ _SET_SIMILARITY = """try_divide(
     size(array_compact(array_union(coalesce(first, array()), coalesce(second, array())))))"""
 
 
-def offer_witness(
-    spark: SparkSession, name: str, hook: Callable[[Row], Any], evidence_type: str = "string"
-) -> None:
-    """Make a Python witness callable as ``name(struct(...))``."""
-    _require_free(spark, name)
-    spark.udf.register(name, python_witness(hook, evidence_type))
-
-
-def offer_validator(
-    spark: SparkSession, name: str, rule: Callable[[list, list], bool | None] | str
-) -> None:
-    """Make a validator callable as ``name(positive, negative)``.
+class SqlNames(ExitStack):
+    """One caller's functions and views, which last until ``close`` or the end of a ``with`` block.
 
-    ``rule`` is a Python function, or a SQL expression over the text lists ``positive`` and
-    ``negative``, which runs without Python.
+    Only names that the caller gives are registered, and none is ever replaced, so callers who share
+    a session cannot disturb each other. A DataFrame made from SQL outlives the names it used.
     """
-    _require_free(spark, name)
-    if isinstance(rule, str):
-        _define(spark, name, "(positive ARRAY<STRING>, negative ARRAY<STRING>)", "BOOLEAN", rule)
-    else:
-        spark.udf.register(name, python_validator(rule))
-
-
-def offer_similarity(spark: SparkSession, name: str) -> None:
-    """Make the Jaccard similarity of two text lists callable as ``name(first, second)``."""
-    _require_free(spark, name)
-    _define(spark, name, "(first ARRAY<STRING>, second ARRAY<STRING>)", "DOUBLE", _SET_SIMILARITY)
-
-
-def offer_relations(
-    relations: DataFrame, name: str, validator: Validator | None = None, *, evidence: bool = False
-) -> None:
-    """Make the accepted relations the view ``name``, with their witness lists if ``evidence``."""
-    accepted = keep_accepted(relations, validator) if evidence else validate(relations, validator)
-    accepted.createTempView(name)
-
-
-def _require_free(spark: SparkSession, name: str) -> None:
-    if not (name.isascii() and name.isidentifier()):
-        raise ValueError(f"{name!r} is not a plain SQL name")
-    if spark.catalog.functionExists(name):
-        raise ValueError(f"the session already has a function {name!r}")
-
 
-def _define(spark: SparkSession, name: str, parameters: str, result: str, body: str) -> None:
-    spark.sql(f"CREATE TEMPORARY FUNCTION {name}{parameters} RETURNS {result} RETURN {body}")
+    def __init__(self, spark: SparkSession):
+        super().__init__()
+        self._spark = spark
+
+    def witness(self, name: str, hook: Callable[[Row], Any], evidence_type: str = "string") -> None:
+        """Make a Python witness callable as ``name(struct(...))``."""
+        self._claim(name)
+        self._spark.udf.register(name, python_witness(hook, evidence_type))
+
+    def validator(self, name: str, rule: Callable[[list, list], bool | None] | str) -> None:
+        """Make a validator callable as ``name(positive, negative)``.
+
+        ``rule`` is a Python function, or a SQL expression over the text lists ``positive`` and
+        ``negative``, which runs without Python.
+        """
+        self._claim(name)
+        if isinstance(rule, str):
+            self._define(name, "positive ARRAY<STRING>, negative ARRAY<STRING>", "BOOLEAN", rule)
+        else:
+            self._spark.udf.register(name, python_validator(rule))
+
+    def similarity(self, name: str) -> None:
+        """Make the Jaccard similarity of two text lists callable as ``name(first, second)``."""
+        self._claim(name)
+        self._define(name, "first ARRAY<STRING>, second ARRAY<STRING>", "DOUBLE", _SET_SIMILARITY)
+
+    def relations(
+        self, name: str, rows: DataFrame, validator: Validator | None = None, evidence: bool = False
+    ) -> None:
+        """Make the accepted relations a view, which keeps their witness lists if ``evidence``."""
+        accepted = keep_accepted(rows, validator)
+        (accepted if evidence else strip_evidence(accepted)).createTempView(name)
+        self.callback(self._spark.catalog.dropTempView, name)
+
+    def _claim(self, name: str) -> None:
+        if not (name.isascii() and name.isidentifier()):
+            raise ValueError(f"{name!r} is not a plain SQL name")
+        if self._spark.catalog.functionExists(name):
+            raise ValueError(f"the session already has a function {name!r}")
+        self.callback(self._spark.sql, f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
+
+    def _define(self, name: str, parameters: str, result: str, body: str) -> None:
+        signature = f"{name}({parameters}) RETURNS {result}"
+        self._spark.sql(f"CREATE TEMPORARY FUNCTION {signature} RETURN {body}")

@@ -6,7 +6,6 @@ pairs; the other operators return few of them and reach the exact answer without
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 from functools import reduce
 
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 from linkscout.functions.columns import or_zero
 from linkscout.functions.lists import jaccard
 from linkscout.functions.pairs import PAIR, pair_of
-from linkscout.operators.edges import degrees, from_both_ends, with_degrees
+from linkscout.operators.edges import degrees, from_both_ends
 from linkscout.operators.ordering import first_allowed, top_per_group, with_global_rank
 from linkscout.operators.ranking import LINKS_PER_ENTITY
 from linkscout.operators.similarity import SIMILARITY, common_neighbors
-from linkscout.operators.skew import tile_rows, tiled_join
+from linkscout.operators.skew import hub_degree, tiled_join
 from linkscout.scratch import materialize
 
 _SIZED_PAIR = [*PAIR, "a_degree", "b_degree"]
@@ -28,7 +27,8 @@ _SIZED_PAIR = [*PAIR, "a_degree", "b_degree"]
 
 def sized_links(adjacency: DataFrame) -> DataFrame:
     """The adjacency with the ``degree`` of each node and the ``popularity`` of its neighbour."""
-    sized = with_degrees(adjacency, degrees(adjacency), degree="node", popularity="neighbor")
+    sizes = degrees(adjacency)
+    sized = adjacency.join(sizes, "node").join(sizes.toDF("neighbor", "popularity"), "neighbor")
     return materialize(sized)
 
 
@@ -42,6 +42,12 @@ def wedges(links: DataFrame) -> DataFrame:
     return tiled_join(a_side, b_side.drop("popularity"), ["neighbor"]).where("a_node < b_node")
 
 
+def unlinked(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """The ``pairs`` of different nodes that are not neighbours."""
+    linked = adjacency.where("node < neighbor").select("node", "neighbor").toDF(*PAIR)
+    return pairs.join(linked, PAIR, "left_anti")
+
+
 def link_scores(adjacency: DataFrame, *further: Column) -> DataFrame:
     """The standard neighbourhood scores of every unlinked pair that shares a neighbour.
 
@@ -59,7 +65,7 @@ def link_scores(adjacency: DataFrame, *further: Column) -> DataFrame:
             *further,
         )
     )
-    return _unlinked(scores, adjacency).withColumns(
+    return unlinked(scores, adjacency).withColumns(
         {
             "jaccard": jaccard("shared", "a_degree", "b_degree"),
             "degree_product": F.col("a_degree") * F.col("b_degree"),
@@ -71,7 +77,7 @@ def suggest_neighbors(adjacency: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFr
     """For each ``node``, the ``k`` strangers (``other``) with the most ``shared`` neighbours."""
     ordinary, to_hubs = _set_hubs_apart(sized_links(adjacency))
     pairs = wedges(ordinary).groupBy(*PAIR).agg(F.count("*").alias("shared"))
-    candidates = _unlinked(pairs, adjacency).select(
+    candidates = unlinked(pairs, adjacency).select(
         from_both_ends(*PAIR, names=("node", "other")), "shared"
     )
     if not to_hubs.isEmpty():
@@ -79,19 +85,29 @@ def suggest_neighbors(adjacency: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFr
     return top_per_group(candidates, ["node"], [F.desc("shared"), "other"], k)
 
 
-def similar_nodes(adjacency: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
-    """Exactly the pairs, linked or not, with that much similarity and so many shared neighbours."""
+def similar_nodes(
+    adjacency: DataFrame, threshold: float, min_shared: int = 1, involving: DataFrame | None = None
+) -> DataFrame:
+    """Exactly the pairs, linked or not, with that much similarity and so many shared neighbours.
+
+    ``involving`` narrows them to the pairs that have one of its distinct nodes at an end.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    ordinary, to_hubs = _set_hubs_apart(sized_links(adjacency))
-    sightings = wedges(ordinary).selectExpr(*_SIZED_PAIR, "1L AS shared")
-    has_hubs = not to_hubs.isEmpty()
-    if has_hubs:
-        sightings = sightings.unionByName(_similar_by_hubs_alone(to_hubs, ratio, min_shared))
-    pairs = sightings.groupBy(*_SIZED_PAIR).agg(F.sum("shared").alias("shared"))
-    if has_hubs:
-        pairs = materialize(pairs)
+    if involving is None:
+        marked = adjacency.selectExpr("*", "true AS wanted")
+    else:
+        marked = adjacency.join(involving.selectExpr("node", "true AS wanted"), "node", "left")
+    ordinary, to_hubs = _set_hubs_apart(sized_links(marked))
+
+    met = _meetings(ordinary.where("wanted"), ordinary)
+    sightings = _sized_pairs(met.where("x_node < y_node OR y_wanted IS NULL"), shared=1)
+    if to_hubs.isEmpty():
+        pairs = _total_shared(sightings)
+    else:
+        by_hubs_alone = _sized_pairs(_hub_meetings(to_hubs, ratio, min_shared), shared=0)
+        pairs = materialize(_total_shared(sightings.union(by_hubs_alone)))
         hubs = common_neighbors(pairs, to_hubs.select("node", "neighbor")).groupBy(*PAIR).count()
         shared = (F.col("shared") + or_zero("count")).alias("shared")
         pairs = pairs.join(hubs, PAIR, "left").select(*_SIZED_PAIR, shared)
@@ -105,28 +121,26 @@ def grow_links(
     """Link the strangers that are ``similar_nodes``, and repeat on the grown graph.
 
     Returns every added pair, with the ``iteration`` that added it and what it ``shared`` by then.
+    A pair is judged again only if one of its ends has just gained a link.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    additions = []
+    additions, changed = [], None
     for iteration in range(1, iterations + 1):
-        safe = _unlinked(similar_nodes(adjacency, threshold, min_shared), adjacency)
+        safe = unlinked(similar_nodes(adjacency, threshold, min_shared, changed), adjacency)
         added = materialize(safe.select(*PAIR, "shared"))
         additions.append(added.withColumn("iteration", F.lit(iteration)))
         if added.isEmpty():
             break
-        adjacency = adjacency.unionByName(added.select(from_both_ends(*PAIR)))
+        new_links = added.select(from_both_ends(*PAIR))
+        adjacency = adjacency.unionByName(new_links)
+        changed = materialize(new_links.select("node").distinct())
     return reduce(DataFrame.union, additions)
 
 
-def _unlinked(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
-    linked = adjacency.where("node < neighbor").select("node", "neighbor").toDF(*PAIR)
-    return pairs.join(linked, PAIR, "left_anti")
-
-
 def _set_hubs_apart(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links to ordinary nodes, and those to nodes whose wedges would overfill a task."""
-    to_hub = F.col("popularity") > math.isqrt(tile_rows(links))
+    to_hub = F.col("popularity") > hub_degree(links)
     return links.where(~to_hub), links.where(to_hub)
 
 
@@ -152,11 +166,21 @@ def _add_hub_candidates(
     )
     barred = adjacency.selectExpr("node", "neighbor AS other").union(seekers.select("node", "node"))
     drawn = first_allowed(seekers, queue, barred, k).withColumnRenamed("count", "shared")
-    return recounted.unionByName(drawn).groupBy("node", "other").agg(F.max("shared").alias("shared"))
+    offers = recounted.unionByName(drawn)
+    return offers.groupBy("node", "other").agg(F.max("shared").alias("shared"))
 
 
-def _similar_by_hubs_alone(to_hubs: DataFrame, ratio: Fraction, min_shared: int) -> DataFrame:
-    """Every pair that could be similar while sharing only hubs.
+def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Links of two different nodes, prefixed ``x_`` and ``y_``, that lead to the same neighbour."""
+    x_side, y_side = (
+        links.selectExpr("neighbor", *[f"{n} AS {role}_{n}" for n in ("node", "degree", "wanted")])
+        for role, links in (("x", first), ("y", second))
+    )
+    return tiled_join(x_side, y_side, ["neighbor"]).where("x_node != y_node")
+
+
+def _hub_meetings(to_hubs: DataFrame, ratio: Fraction, min_shared: int) -> DataFrame:
+    """A meeting of every wanted pair that could be similar while sharing only hubs.
 
     This is prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate
     detection", 2008): such a pair meets at its least popular shared hub, and only if both nodes
@@ -164,20 +188,26 @@ def _similar_by_hubs_alone(to_hubs: DataFrame, ratio: Fraction, min_shared: int)
     """
     by_popularity = Window.partitionBy("node").orderBy(F.desc("popularity"), "neighbor")
     lists = materialize(to_hubs.withColumn("hubs", F.row_number().over(by_popularity).cast("long")))
+    as_smaller, as_larger = (
+        lists.where(_reaches("hubs", share, "degree", min_shared))
+        for share in (2 * ratio / (1 + ratio), ratio)
+    )
+    return _meetings(as_smaller, as_larger).where("x_degree <= y_degree AND (x_wanted OR y_wanted)")
 
-    def able(share: Fraction, role: str) -> DataFrame:
-        enough = lists.where(_reaches("hubs", share, "degree", min_shared))
-        return enough.selectExpr("neighbor", f"node AS {role}", f"degree AS {role}_degree")
 
-    met = tiled_join(able(2 * ratio / (1 + ratio), "small"), able(ratio, "large"), ["neighbor"])
-    return met.where("small != large AND small_degree <= large_degree").select(
-        *pair_of("small", "large"),
-        F.expr("if(small < large, small_degree, large_degree) AS a_degree"),
-        F.expr("if(small < large, large_degree, small_degree) AS b_degree"),
-        F.expr("0L AS shared"),
+def _sized_pairs(meetings: DataFrame, shared: int) -> DataFrame:
+    return meetings.select(
+        *pair_of("x_node", "y_node"),
+        F.expr("if(x_node < y_node, x_degree, y_degree) AS a_degree"),
+        F.expr("if(x_node < y_node, y_degree, x_degree) AS b_degree"),
+        F.lit(shared).alias("shared"),
     )
 
 
+def _total_shared(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_SIZED_PAIR).agg(F.sum("shared").alias("shared"))
+
+
 def _reaches(part: str, share: Fraction, whole: str, minimum: int) -> Column:
     """``part >= max(share * whole, minimum)`` in integers, which no float error can tip."""
     count = F.col(part)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.pairs import PAIR, pair_of
-from linkscout.operators.edges import degrees, directed_steps, from_both_ends, with_degrees
+from linkscout.operators.edges import (
+    degrees,
+    directed_steps,
+    from_both_ends,
+    nodes_of,
+    with_both_ends,
+)
 from linkscout.operators.similarity import common_neighbors
 from linkscout.operators.skew import tiled_join
 from linkscout.scratch import materialize
@@ -34,6 +40,18 @@ def join_steps(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> D
     return tiled_join(leg(first, "first_", "dst"), leg(second, "second_", "src"), [*by, "middle"])
 
 
+def saturate(edge_counts: DataFrame, cap: int | None, *columns: str) -> DataFrame:
+    """Count ``edges``, or the given columns, no higher than ``cap``.
+
+    Whatever such an edge is part of reaches the cap either way, so no capped result changes, and
+    the product of two flooded edges cannot overflow.
+    """
+    if cap is None:
+        return edge_counts
+    limited = {name: F.least(name, F.lit(cap)) for name in columns or ["edges"]}
+    return edge_counts.withColumns(limited)
+
+
 def two_step_paths(
     edge_counts: DataFrame, then: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,8 +85,9 @@ def pair_count_changes(edge_counts: DataFrame, delta: DataFrame) -> DataFrame:
     A walk that changes either starts with a changed edge and goes on along any edge, or starts with
     an old edge and ends with a changed one. Old edges that touch no changed edge are left alone.
     """
-    after = edge_counts.join(delta.selectExpr("dst AS src").distinct(), "src", "left_semi")
-    before = edge_counts.join(delta.selectExpr("src AS dst").distinct(), "dst", "left_semi")
+    ends = materialize(directed_steps(delta).select("neighbor", "forward").distinct())
+    after = edge_counts.join(ends.where("forward").toDF("src", "forward"), "src", "left_semi")
+    before = edge_counts.join(ends.where("NOT forward").toDF("dst", "forward"), "dst", "left_semi")
 
     def in_case(steps: DataFrame, case: str, is_first: bool) -> DataFrame:
         return steps.select("src", "dst", "edges", F.lit(case), F.lit(is_first))
@@ -107,29 +126,31 @@ def entity_counts(edge_counts: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def paths_between(pairs: DataFrame, edge_table: DataFrame) -> DataFrame:
+def steps_around(pairs: DataFrame, edge_table: DataFrame) -> DataFrame:
+    """The ``directed_steps`` that start at an end of one of the ``pairs``."""
+    ends = nodes_of(pairs.select(*PAIR).toDF("src", "dst"))
+    return directed_steps(edge_table).join(ends, "node", "left_semi")
+
+
+def paths_between(pairs: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per two-step route that joins one of the given ``pairs``, in either direction.
 
-    ``edge_table`` has one row per ``src`` and ``dst``; its other columns appear once for each
-    step, prefixed ``near_`` and ``far_`` in no particular order. The middles from u to v are what
-    the targets of u and the sources of v have in common, so a hub's walks to the rest of the graph
-    are never followed.
+    ``steps`` are the distinct ``steps_around`` them; their other columns appear once for each step
+    of a route, prefixed ``near_`` and ``far_`` in no particular order. The middles from u to v are
+    what the targets of u and the sources of v have in common, so a hub's walks to the rest of the
+    graph are never followed.
     """
-    carried = [name for name in edge_table.columns if name not in ("src", "dst")]
-    sides = directed_steps(edge_table).select(
-        F.struct("node", "forward").alias("node"), "neighbor", *carried
-    )
+    sides = materialize(steps.withColumn("node", F.struct("node", "forward")).drop("forward"))
     directed = pairs.select(from_both_ends(*PAIR)).distinct()
     wanted = directed.selectExpr(
         "struct(node, true AS forward) AS a_node",
         "struct(neighbor AS node, false AS forward) AS b_node",
     )
-    sized = materialize(with_degrees(wanted, degrees(sides), a_degree="a_node", b_degree="b_node"))
-    routes = common_neighbors(sized, sides)
+    routes = common_neighbors(materialize(with_both_ends(wanted, degrees(sides))), sides)
     return routes.select(*pair_of("a_node.node", "b_node.node"), *routes.columns[2:])
 
 
 def walks_between(pairs: DataFrame, edge_counts: DataFrame) -> DataFrame:
     """The uncapped ``walks`` of those given ``pairs`` that have any."""
-    walks = F.sum(F.col("near_edges") * F.col("far_edges")).alias("walks")
-    return paths_between(pairs, edge_counts).groupBy(*PAIR).agg(walks)
+    routes = paths_between(pairs, steps_around(pairs, edge_counts))
+    return routes.groupBy(*PAIR).agg(F.expr("sum(near_edges * far_edges) AS walks"))

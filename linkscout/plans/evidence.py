@@ -1,4 +1,4 @@
-"""Plans that gather evidence with witness hooks and judge it with validators."""
+"""Plans that gather evidence with witness hooks and weigh it with validators."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from linkscout.operators.evidence import (
     validate,
 )
 from linkscout.operators.relations import build_relations, sample_witnesses
-from linkscout.operators.sql import offer_relations, offer_similarity, offer_validator, offer_witness
+from linkscout.operators.sql import SqlNames
 from linkscout.plans import inputs
 from linkscout.plans.inputs import DIAGNOSIS_ENDS, MENTION_ENDS
 from linkscout.sources.tables import read_table
@@ -85,16 +85,20 @@ def validator_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(curated, python_validator(rules.two_unopposed)).select(*PAIR, WEIGHT)
 
 
-def sql_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up an analyst's SQL names, and sum up the validated relations by curator with them."""
+def sql_surface(spark: SparkSession, data_dir: str, statement: str = CURATOR_SUMMARY) -> DataFrame:
+    """Run an analyst's SQL with the hooks and validated relations at hand under ``{prefix}``.
+
+    The default statement sums up the validated relations by curator.
+    """
     prefix = f"analyst_{uuid.uuid4().hex}"
     curated = read_table(spark, data_dir, "curated_relations")
-    offer_witness(spark, f"{prefix}_marker_for", rules.note_marker("+"))
-    offer_witness(spark, f"{prefix}_marker_against", rules.note_marker("-"))
-    offer_validator(spark, f"{prefix}_majority", rules.MAJORITY_SQL)
-    offer_similarity(spark, f"{prefix}_overlap")
-    offer_relations(curated, f"{prefix}_validated", rules.majority, evidence=True)
-    return spark.sql(CURATOR_SUMMARY.format(prefix=prefix))
+    with SqlNames(spark) as names:
+        names.witness(f"{prefix}_marker_for", rules.note_marker("+"))
+        names.witness(f"{prefix}_marker_against", rules.note_marker("-"))
+        names.validator(f"{prefix}_majority", rules.MAJORITY_SQL)
+        names.similarity(f"{prefix}_overlap")
+        names.relations(f"{prefix}_validated", curated, rules.majority, evidence=True)
+        return spark.sql(statement.format(prefix=prefix))
 
 
 def _clinical_relations(spark: SparkSession, data_dir: str, hooks: Hooks) -> DataFrame:

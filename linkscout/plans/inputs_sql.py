@@ -33,7 +33,8 @@ def items(values: str) -> str:
 def set_similarity(first: str, second: str) -> str:
     """The Jaccard similarity of two lists taken as sets."""
     left, right = items(first), items(second)
-    return f"len(list_intersect({left}, {right})) / nullif(len(list_distinct({left} || {right})), 0)"
+    either = f"len(list_distinct({left} || {right}))"
+    return f"len(list_intersect({left}, {right})) / nullif({either}, 0)"
 
 
 EDGES = """

@@ -69,5 +69,5 @@ def top_links_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_all_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every novel pair with its labels, score and rank."""
-    labels = read_table(spark, data_dir, "disease_labels")
-    return publish_ranking(inputs.novel_pairs(spark, data_dir), labels, new_folder(spark, "ranking"))
+    labels, output = read_table(spark, data_dir, "disease_labels"), new_folder(spark, "ranking")
+    return publish_ranking(inputs.novel_pairs(spark, data_dir), labels, output)

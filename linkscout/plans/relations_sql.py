@@ -7,7 +7,8 @@ _ATTRIBUTES = "obs_id, patient_id, site, finding, gap_days, cost, note, observed
 
 def _per_pair(aggregates: str, cap: int = 10000) -> str:
     return f"""WITH {DIAGNOSES}
-SELECT a_node, b_node, {aggregates} FROM diagnoses GROUP BY a_node, b_node HAVING count(*) < {cap}"""
+SELECT a_node, b_node, {aggregates} FROM diagnoses
+GROUP BY a_node, b_node HAVING count(*) < {cap}"""
 
 
 TABLE_EDGE_SOURCE = "SELECT subject_code AS src, object_code AS dst FROM paper_mentions"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,12 @@ from linkscout.scratch import materialize
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``: its address as ``file_id`` and its text as ``body``."""
-    texts = spark.read.text(path, wholetext=True)
-    files = texts.selectExpr("_metadata.file_path AS file_id", "value AS body")
-    # Spark reads no row from an empty file, which would then be neither loaded nor rejected.
-    listing = F.split(F.lit("\n".join(texts.inputFiles())), "\n")
-    listed = spark.range(1).select(F.explode(F.array_remove(listing, "")).alias("file_id"))
-    addresses = listed.select(F.regexp_replace("file_id", "^file:/+", "file:/").alias("file_id"))
-    return addresses.join(files, "file_id", "full").fillna("", ["body"])
+    contents = spark.read.format("binaryFile").load(path)
+    files = contents.selectExpr("_metadata.file_path AS file_id", "string(content) AS body")
+    # Spark lists an empty file but reads no row from it, which would leave it out of quarantine.
+    addresses = [address.replace(":///", ":/", 1) for address in contents.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_id": pa.array(addresses, pa.string())}))
+    return files.union(listed.join(files, "file_id", "left_anti").selectExpr("file_id", "''"))
 
 
 def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,4 +89,4 @@ def read_dictionary(spark: SparkSession, path: str, kind: str) -> DataFrame:
     entries = ENTRY_READERS[kind](members)
     if kind != "names":
         entries = top_per_group(entries, ["code"], [F.desc("file_id")], 1)
-    return entries.drop("file_id", "spellings", "rank")
+    return materialize(entries.drop("file_id", "spellings", "rank"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkscout.operators.edges import count_edges, line_edges, malformed_lines
+from linkscout.operators.edges import count_edges, line_edges, malformed_lines, split_lines
 from linkscout.sources.tables import write_table
 
 
@@ -16,8 +16,8 @@ class EdgeList:
 
     Attributes:
         path: a UTF-8 text file or a folder of them, plain or gzipped.
-        quarantine: the table that gets each malformed ``line`` and its ``file``; ``None`` only
-            skips them.
+        quarantine: the table that reading replaces with each malformed ``line``, its ``file`` and
+            the number of ``lines`` that the row stands for; ``None`` only skips them.
         strict: fail on a malformed line instead, before any output is touched.
     """
 
@@ -26,16 +26,26 @@ class EdgeList:
     strict: bool = False
 
     def edges(self, spark: SparkSession) -> DataFrame:
-        """Replace the quarantine, and return every other ``line`` with its ``src`` and ``dst``."""
-        lines = spark.read.text(self.path).selectExpr("value AS line", "_metadata.file_path AS file")
+        """Every well-formed ``line`` with its ``src`` and ``dst``."""
+        lines = self._lines(spark)
+        self._set_aside(malformed_lines(lines).selectExpr("line", "file", "1L AS lines"))
+        return line_edges(lines.drop("file"))
+
+    def edge_counts(self, spark: SparkSession) -> DataFrame:
+        """The edge counts. Malformed lines are counted along, so the text is read only once."""
+        if_malformed = [f"if(src IS NULL, {name}, NULL) AS {name}" for name in ("line", "file")]
+        lines = split_lines(self._lines(spark)).selectExpr("src", "dst", *if_malformed)
+        counts = count_edges(lines, by=["line", "file"])
+        self._set_aside(counts.where("src IS NULL").selectExpr("line", "file", "edges AS lines"))
+        return counts.where("src IS NOT NULL").drop("line", "file")
+
+    def _lines(self, spark: SparkSession) -> DataFrame:
+        return spark.read.text(self.path).selectExpr("value AS line", "_metadata.file_path AS file")
+
+    def _set_aside(self, malformed: DataFrame) -> None:
         if self.strict:
-            first = malformed_lines(lines).first()
+            first = malformed.first()
             if first is not None:
                 raise ValueError(f"malformed edge line {first.line!r} in {first.file}")
         elif self.quarantine is not None:
-            write_table(malformed_lines(lines), self.quarantine)
-        return line_edges(lines.drop("file"))
-
-    def edge_counts(self, spark: SparkSession) -> DataFrame:
-        """The edge counts of ``edges``."""
-        return count_edges(self.edges(spark))
+            write_table(malformed, self.quarantine)

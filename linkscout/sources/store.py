@@ -2,7 +2,7 @@
 
 Every change is written to a new folder, and a small commit file then names the folders that make
 up each table. A run that stops before its commit leaves the previous state readable. An upsert
-writes only the changed rows; readers apply them until a later commit folds them in.
+writes only the changed rows, and readers take the last version of each key.
 
 Nothing is ever deleted here, and a store has one writer at a time.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from linkscout import filesystem
 from linkscout.functions.columns import named, without_keys
 from linkscout.operators.ordering import top_per_group
 
-# A table that is spread over this many folders is rewritten as one by its next change.
+# When a table is spread over this many folders, its next change first merges the newer ones.
 MAX_FOLDERS = 32
 
 
@@ -36,7 +36,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table that is never upserted."""
+    """Add ``rows`` to a table that has no key."""
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
@@ -58,9 +58,8 @@ Change = Replace | Append | Upsert
 @dataclass(frozen=True)
 class _Table:
     schema: dict
-    key: list[str] = field(default_factory=list)
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    key: list[str]
+    folders: list[str]
 
 
 class TableStore:
@@ -70,10 +69,11 @@ class TableStore:
         self.spark = spark
         self.path = path
         self.version = self._latest_version()
-        commit = {"applied": {}, "tables": {}}
+        commit = {"applied": {}, "settings": {}, "tables": {}}
         if self.version:
             commit = json.loads(filesystem.read_text(spark, self._commit_file(self.version)))
         self._applied: dict[str, int] = commit["applied"]
+        self._settings: dict[str, object] = commit["settings"]
         self._tables = {name: _Table(**table) for name, table in commit["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -83,65 +83,93 @@ class TableStore:
         """Whether the delivery ``source``, or its part number ``sequence``, is committed."""
         return self._applied.get(source, -1) >= sequence
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table ``name``; before its first commit, no rows with the columns of ``like``."""
-        if name in self._tables:
-            return self._rows(name, self._tables[name])
-        if like is None:
-            raise KeyError(f"no table {name!r} is committed under {self.path}")
-        return like.limit(0)
+    def require_setting(self, name: str, value: object) -> None:
+        """Tie the store to a JSON value that its tables depend on; a different one is an error."""
+        stored = self._settings.setdefault(name, value)
+        if stored != value:
+            raise ValueError(f"{self.path} was built with {name} {stored}, not {value}")
+
+    def read(
+        self, name: str, like: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The table ``name``; before its first commit, no rows with the columns of ``like``.
+
+        ``among`` keeps only the rows that match one of its own on its columns, which must be part
+        of the key if there is one. It is applied at the scan, so a small update does not shuffle a
+        large table.
+        """
+        if name not in self._tables:
+            if like is None:
+                raise KeyError(f"no table {name!r} is committed under {self.path}")
+            return like.limit(0)
+        table = self._tables[name]
+        rows = self._merged(name, table, table.folders, among).where("_deleted IS NOT TRUE")
+        return rows.drop("_version", "_deleted")
 
     def folders_in_use(self) -> list[str]:
         """The folders that make up the current tables; a retention job may clear older ones."""
-        return [
-            f"{self.path}/{name}/{folder}"
-            for name, table in self._tables.items()
-            for folder in table.base + table.patches
-        ]
+        tables = self._tables.values()
+        return [f"{self.path}/{folder}" for table in tables for folder in table.folders]
 
     def commit(
         self, changes: Mapping[str, Change], source: str | None = None, sequence: int = 0
     ) -> None:
         """Apply all ``changes`` or none, and remember ``source`` for ``has_applied``."""
-        tables = self._tables | {name: self._apply(name, it) for name, it in changes.items()}
+        changed = {name: self._apply(name, change) for name, change in changes.items()}
+        tables = self._tables | changed
         applied = self._applied if source is None else self._applied | {source: sequence}
-        commit = {"applied": applied, "tables": {name: asdict(it) for name, it in tables.items()}}
+        layout = {name: asdict(table) for name, table in tables.items()}
+        commit = {"applied": applied, "settings": self._settings, "tables": layout}
         filesystem.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(commit))
         self.version, self._tables, self._applied = self.version + 1, tables, applied
 
     def _apply(self, name: str, change: Change) -> _Table:
-        def write(rows: DataFrame) -> list[str]:
-            folder = f"_write={self.version + 1}-{uuid.uuid4().hex}"
-            rows.write.partitionBy(*change.partition_by).parquet(f"{self.path}/{name}/{folder}")
-            return [folder]
-
-        table = self._tables.get(name)
-        if table is None or isinstance(change, Replace):
-            table = _Table(change.rows.schema.jsonValue())
-        elif len(table.base + table.patches) >= MAX_FOLDERS:
-            table = replace(table, base=write(self._rows(name, table)), patches=[])
-        if not isinstance(change, Upsert):
-            return replace(table, base=table.base + write(change.rows))
-        deleted = F.lit(False) if change.delete is None else change.delete.eqNullSafe(True)
-        if not table.base:
-            return replace(table, base=write(change.rows.where(~deleted)))
-        patch = change.rows.withColumns({"_version": F.lit(self.version + 1), "_deleted": deleted})
-        return replace(table, key=list(change.key), patches=table.patches + write(patch))
-
-    def _rows(self, name: str, table: _Table) -> DataFrame:
-        def scan(folders: list[str], schema: StructType) -> DataFrame:
+        def write(rows: DataFrame) -> str:
+            folder = f"{name}/_write={self.version + 1}-{uuid.uuid4().hex}"
+            rows.write.partitionBy(*change.partition_by).parquet(f"{self.path}/{folder}")
+            return folder
+
+        rows, key, folders = change.rows, [], []
+        if isinstance(change, Upsert):
+            deleted = F.lit(False) if change.delete is None else change.delete
+            rows = rows.withColumns({"_version": F.lit(self.version + 1), "_deleted": deleted})
+            key = list(change.key)
+        if name in self._tables and not isinstance(change, Replace):
+            table = self._tables[name]
+            _require_fit(name, table, change.rows.schema, key)
+            folders = table.folders
+            if len(folders) >= MAX_FOLDERS:
+                kept = self._folders_to_keep(folders)
+                folders = [*folders[:kept], write(self._merged(name, table, folders[kept:]))]
+        return _Table(change.rows.schema.jsonValue(), key, [*folders, write(rows)])
+
+    def _merged(
+        self, name: str, table: _Table, folders: list[str], among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of consecutive folders; with a key, the last of each, deletions included."""
+        schema = StructType.fromJson(table.schema)
+        schema.add("_version", "integer").add("_deleted", "boolean")
+
+        def scan(some: list[str]) -> DataFrame:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
-            rows = reader.parquet(*[f"{self.path}/{name}/{folder}" for folder in folders])
+            rows = reader.parquet(*[f"{self.path}/{folder}" for folder in some])
+            if among is not None:
+                rows = rows.join(among, among.columns, "left_semi")
             return rows.select(*map(named, schema.names))
 
-        base = scan(table.base, StructType.fromJson(table.schema))
-        if not table.patches:
-            return base
-        marked = StructType.fromJson(table.schema).add("_version", "integer")
-        patches = scan(table.patches, marked.add("_deleted", "boolean"))
-        latest = top_per_group(patches, table.key, [F.desc("_version")], 1, rank="_rank")
-        current = latest.where("NOT _deleted").drop("_version", "_deleted", "_rank")
-        return without_keys(base, patches, table.key).unionByName(current)
+        if not table.key or len(folders) == 1:
+            return scan(folders)
+        oldest, newer = scan(folders[:1]), scan(folders[1:])
+        latest = top_per_group(newer, table.key, [F.desc("_version")], 1, rank="_rank")
+        return without_keys(oldest, newer, table.key).union(latest.drop("_rank"))
+
+    def _folders_to_keep(self, folders: list[str]) -> int:
+        """How many of the oldest folders outweigh all after them, and are not worth rewriting."""
+        sizes = [filesystem.size(self.spark, f"{self.path}/{folder}") for folder in folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
 
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
@@ -155,3 +183,11 @@ class TableStore:
             else:
                 stride //= 2
         return version
+
+
+def _require_fit(name: str, table: _Table, schema: StructType, key: list[str]) -> None:
+    stored, given = StructType.fromJson(table.schema).simpleString(), schema.simpleString()
+    if stored != given:
+        raise ValueError(f"table {name!r} holds {stored}, not {given}")
+    if table.key != key and (table.key or len(table.folders) > 1):
+        raise ValueError(f"table {name!r} has the key {table.key}, not {key}")

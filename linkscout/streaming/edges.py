@@ -10,7 +10,7 @@ from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within
 from linkscout.jobs.refresh import refreshed_tables
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.edges import count_edges, line_edges, malformed_lines
-from linkscout.operators.walks import paths_between
+from linkscout.operators.walks import paths_between, steps_around
 from linkscout.scratch import materialize
 from linkscout.sources.store import Append, Change, TableStore, Upsert
 from linkscout.streaming.runner import start_into_store, stream_writer
@@ -45,7 +45,8 @@ def start_known_relations(
         return {KNOWN: Upsert(changed, PAIR, ~within_cap(WEIGHT, cap))}
 
     set_aside = stream_writer(malformed_lines(lines), quarantine, interval).format("parquet")
-    return [start_into_store(totals, output, upsert, interval, "update"), set_aside.start(quarantine)]
+    keeping = start_into_store(totals, output, upsert, interval, "update")
+    return [keeping, set_aside.start(quarantine)]
 
 
 def start_novel_pairs(
@@ -82,17 +83,21 @@ def start_confirmations(
 
 def _confirmations(logged: DataFrame, arrived: DataFrame) -> DataFrame:
     """The pairs that are new in ``arrived``, with their walks over edges of earlier batches."""
-    seen = arrived.groupBy(*pair_of("src", "dst")).agg(F.min("batch_no").alias("confirmed_batch"))
-    fresh = materialize(seen.join(logged.select(*pair_of("src", "dst")), PAIR, "left_anti"))
+    first_batch = F.min("batch_no").alias("confirmed_batch")
+    seen = materialize(arrived.groupBy(*pair_of("src", "dst")).agg(first_batch))
+    seen_before = logged.select(*pair_of("src", "dst")).join(seen, PAIR, "left_semi")
+    fresh = materialize(seen.join(seen_before, PAIR, "left_anti"))
 
     # All that precedes this micro-batch is equally old, which keeps an edge's timeline short.
     long_ago = arrived.agg(F.min("batch_no").cast("long") - 1).scalar()
-    timelines = materialize(
-        logged.unionByName(arrived)
+    step = ["node", "neighbor", "forward"]
+    timelines = (
+        steps_around(fresh, logged.unionByName(arrived))
         .withColumn("batch_no", F.greatest("batch_no", long_ago))
-        .groupBy("src", "dst", "batch_no")
+        .repartition(*step)
+        .groupBy(*step, "batch_no")
         .agg(F.sum("edges").alias("edges"))
-        .groupBy("src", "dst")
+        .groupBy(*step)
         .agg(F.collect_list(F.struct("batch_no", "edges")).alias("timeline"))
     )
     walks = _edges_before("near_timeline") * _edges_before("far_timeline")

@@ -32,8 +32,9 @@ def start_verdicts(
 
     A copy may come after any time, so the state holds every id; on a cluster, keep it in RocksDB.
     """
+    pair = pair_of("first_code", "second_code")
     tallies = (
-        observations.select("obs_id", *pair_of("first_code", "second_code"), "finding", "observed_at")
+        observations.select("obs_id", *pair, "finding", "observed_at")
         .dropDuplicates(["obs_id"])
         .groupBy(*PAIR)
         .agg(
@@ -77,8 +78,9 @@ def start_weekly_relations(
         if WEEKS in store:
             weekly = materialize(weekly)
             (first_week,) = weekly.agg(F.min("week_start")).first()
-            open_weeks = store.read(WEEKS).where(F.col("week_start") >= F.lit(first_week))
-            weekly = _add_up(weekly.unionByName(open_weeks.join(weekly, key, "left_semi")), key)
+            stored = store.read(WEEKS, among=weekly.select(*key))
+            open_weeks = stored.where(F.col("week_start") >= F.lit(first_week))
+            weekly = _add_up(weekly.unionByName(open_weeks), key)
         return {
             WEEKS: Upsert(weekly.hint("rebalance", "week_start"), key, partition_by=["week_start"]),
             SET_ASIDE: Append(arrived.where("reason IS NOT NULL")),
@@ -99,13 +101,15 @@ def start_patient_walks(
 ) -> list[StreamingQuery]:
     """Append to the store's ``walks`` each two-step walk of a patient, once both steps are in.
 
-    A micro-batch reads only the stored steps that lie within ``max_gap`` of its own.
+    A micro-batch meets only those stored steps of its own patients that are recent enough.
     """
 
     def connect(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
         earliest = F.min(F.unix_micros("observed_at")) - micros(max_gap)
         horizon = F.timestamp_micros(F.lit(arrived.agg(earliest).first()[0]).cast("long"))
-        recent = store.read(STEPS, like=arrived).where(F.col("observed_at") >= horizon)
+        patients = materialize(arrived.select("patient_id").distinct())
+        stored = store.read(STEPS, like=arrived, among=patients)
+        recent = stored.where(F.col("observed_at") >= horizon)
         new = materialize(arrived.distinct().join(recent, "obs_id", "left_anti"))
         walks = timed_walks(new, new.unionByName(recent), max_gap)
         if STEPS in store:

@@ -46,7 +46,7 @@ def start_search_service(
     at the start, so a micro-batch only resolves its texts and looks their findings up.
     """
     links = entity_links(discover(edge_counts, caps=caps))
-    findings = materialize(entity_findings(links, descriptions))
+    findings = entity_findings(links, descriptions)
 
     def answer(parsed: DataFrame, store: TableStore) -> dict[str, Change]:
         valid = parsed.where("status = 'ok'").select("post_id", "recipient", "content")
@@ -58,7 +58,8 @@ def start_search_service(
             QUARANTINE: Append(invalid),
         }
 
-    return [start_into_store(parse_posts(posts.dropDuplicates(["post_id"])), output, answer, interval)]
+    once = posts.dropDuplicates(["post_id"])
+    return [start_into_store(parse_posts(once), output, answer, interval)]
 
 
 def start_sessions(
@@ -80,10 +81,10 @@ def start_sessions(
                 F.count("*").alias("requests"),
             )
         )
-        people = activity.select("recipient").distinct()
-        earlier = store.read(ACTIVITY, like=activity).join(people, "recipient", "left_semi")
+        people = materialize(activity.select("recipient").distinct())
+        earlier = store.read(ACTIVITY, like=activity, among=people)
         sessions = materialize(_sessions(activity.unionByName(earlier), gap))
-        stored = store.read(SESSIONS, like=sessions).join(people, "recipient", "left_semi")
+        stored = store.read(SESSIONS, like=sessions, among=people)
         changed = sessions.join(stored, sessions.columns, "left_anti")
         absorbed = stored.select(*key).join(sessions, key, "left_anti")
         patch = changed.unionByName(absorbed, allowMissingColumns=True)
@@ -104,8 +105,8 @@ def start_trending(
     def recount(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
         asked = materialize(arrived.groupBy("search_day", "content").count())
         added = resolve_entities(asked, names).where("code IS NOT NULL").select(*key, "count")
-        days = asked.select("search_day").distinct()
-        stored = store.read(DEMAND, like=added).join(days, "search_day", "left_semi")
+        days = materialize(asked.select("search_day").distinct())
+        stored = store.read(DEMAND, like=added, among=days)
         demand = materialize(
             added.withColumn("is_new", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)

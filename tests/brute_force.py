@@ -100,7 +100,7 @@ def area_under_curve(scores: Iterable[float], outcomes: Iterable[bool]) -> float
 def random_edges(seed: int, nodes: int = 30, size: int = 120, hubs: int = 1) -> list[tuple]:
     """A multigraph with loops, awkward ids, and hubs at an end of a third of its edges."""
     rng = random.Random(seed)
-    ids = [*map(str, range(nodes)), "", "007", "é", "～", "\U0001f912"]
+    ids = [*map(str, range(nodes)), "", "007", "é", "\uff5e", "\U0001f912"]
     edges = []
     for _ in range(size):
         ends = [rng.choice(ids[:hubs] if rng.random() < 1 / 3 else ids), rng.choice(ids)]

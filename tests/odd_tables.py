@@ -14,8 +14,9 @@ from tests.brute_force import pair, random_edges
 from tests.support import arrow_table
 
 START = datetime(2025, 1, 6, tzinfo=timezone.utc)
-CODES = ["17", "12", "9", "10", "007", "7", "", "é", "a_b", "～", "\U0001f912"]
+CODES = ["17", "12", "9", "10", "007", "7", "", "é", "a_b", "\uff5e", "\U0001f912"]
 SITES = ["north_quay", "NORTH_QUAY", " north_quay ", "fen", ""]
+PEOPLE = ["a@x", " A@X ", "b@x", " "]
 TEXTS = ["lantern", "LANTERN FEVER", "fever", "e", "%", "_", " ", "", "ödem", "rsh", "rasho", "z"]
 BROKEN_JSON = ["", "null", "[{}]", '{"1": "x"', '{"1": "x"} tail', '{"1": "x"}{}', "{'1': 'x'}"]
 
@@ -45,7 +46,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "dictionary_files": _dictionary_files(rng),
         "search_requests": [
-            (n, _moment(rng, 15, 300), _maybe(rng, ["a@x", " A@X ", "b@x", " "]), _maybe(rng, TEXTS))
+            (n, _moment(rng, 15, 300), _maybe(rng, PEOPLE), _maybe(rng, TEXTS))
             for n in range(150)
         ],
         "request_posts": _posts(),
@@ -74,7 +75,7 @@ def _moment(rng: random.Random, minutes: int, steps: int) -> datetime:
 
 def _edge_lines(rng: random.Random) -> list[tuple]:
     lines = [" ".join(edge) for edge in random_edges(rng.random(), size=260)]
-    lines += ["", "lone", "1\t2", "1 2", " ", "1  2", " 1 2", "1 2 3", "# note", '"1" "2"']
+    lines += ["", "lone", "1\t2", "1\xa02", " ", "1  2", " 1 2", "1 2 3", "# note", '"1" "2"']
     lines += ["p q"] * 10_000 + ["p r", "r q"] + ["s t"] * 9_999 + ["t u"] + ["island island"]
     return [(n, rng.randint(15, 21), rng.choice(SITES), line) for n, line in enumerate(lines)]
 

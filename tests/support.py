@@ -89,8 +89,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _describe(actual.schema) == _describe(expected.schema)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_exact_columns_first(actual), _exact_columns_first(expected)):
-        assert found == wanted or all(map(_close, found, wanted)), f"{found} != {wanted}"
+    actual, expected = _without(actual, expected), _without(expected, actual)
+    for found, wanted in zip(*map(_exact_columns_first, (actual, expected)), strict=True):
+        assert all(map(_close, found, wanted)), f"{found} != {wanted}"
+
+
+def _without(rows: pa.Table, others: pa.Table) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.register("these", rows)
+        connection.register("those", others)
+        return pa.table(connection.sql("FROM these EXCEPT ALL FROM those"))
 
 
 def _describe(schema: pa.Schema) -> list[tuple[str, str]]:

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkscout.learning import cold_start
+from linkscout.learning.evidence_models import STANCES
 from linkscout.operators.edges import adjacency_of
+from linkscout.operators.evidence import NEGATIVE, POSITIVE
 from linkscout.plans import estimates, evidence, graph, learning, social
 from linkscout.plans.inputs import FOCUS, LAST_TRAINING_BATCH
 from linkscout.plans.learning import FRIENDSHIP_CUTOFF, LABEL_CUTOFF
@@ -25,7 +27,8 @@ def data_dir():
 
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(table_path(data_dir, name), columns=list(columns)).to_pydict().values()))
+    rows = pq.read_table(table_path(data_dir, name), columns=list(columns))
+    return list(zip(*rows.to_pydict().values()))
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +127,8 @@ def test_witness_samples(spark, data_dir, record_property):
     assert len(rows) == len(ids)
     places = []
     for a, b, positives, negatives, pro, contra in rows:
-        for finding, count, sample in ("confirmed", positives, pro), ("ruled_out", negatives, contra):
+        sides = [("confirmed", positives, pro), ("ruled_out", negatives, contra)]
+        for finding, count, sample in sides:
             full = sorted(ids[a, b][finding])
             assert count == len(full) and len(sample) == min(5, count)
             assert sample == sorted(set(sample) & set(full))
@@ -133,7 +137,7 @@ def test_witness_samples(spark, data_dir, record_property):
     assert 0.45 <= np.mean(places) <= 0.55
 
 
-def test_link_classifier_beats_counting_common_friends(spark, data_dir, friendships, record_property):
+def test_link_classifier_beats_counting_friends(spark, data_dir, friendships, record_property):
     past, later = friendships
     friends = brute_force.neighbors(past)
     wedges = Counter((a, b) for near in friends.values() for a in near for b in near if a < b)
@@ -175,7 +179,7 @@ def test_latent_suggestions_come_true_far_above_chance(spark, data_dir, lines, r
 
 
 def test_learned_validator_beats_counting_witnesses(spark, data_dir, record_property):
-    columns = ["a_node", "b_node", "_positive_witness", "_negative_witness", "curated_on", "verdict"]
+    columns = ["a_node", "b_node", POSITIVE, NEGATIVE, "curated_on", "verdict"]
     held_out = {
         (a, b): (sum(w is not None for w in pro or []) - sum(w is not None for w in con or []), ok)
         for a, b, pro, con, day, ok in table(data_dir, "curated_relations", *columns)
@@ -192,8 +196,9 @@ def test_learned_validator_beats_counting_witnesses(spark, data_dir, record_prop
 
 def test_learned_witness_halves_the_errors_of_guessing(spark, data_dir, record_property):
     columns = ["mention_id", "stance", "published_on", "sentence"]
-    mentions = [row[:3] for row in table(data_dir, "paper_mentions", *columns) if row[3] is not None]
-    stances = {n: stance for n, stance, _ in mentions if stance in ("supports", "refutes", "neutral")}
+    rows = table(data_dir, "paper_mentions", *columns)
+    mentions = [row[:3] for row in rows if row[3] is not None]
+    stances = {n: stance for n, stance, _ in mentions if stance in STANCES}
     training = {n for n, _, day in mentions if n in stances and day and day < LABEL_CUTOFF}
     predicted = keyed(learning.learned_witness(spark, data_dir))
     assert predicted.keys() == {n for n, _, _ in mentions} - training

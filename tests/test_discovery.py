@@ -28,7 +28,8 @@ def test_known_relations_join_both_directions_and_sort_ids_as_text(spark):
 
 def test_candidates_follow_the_direction_of_edges(spark):
     candidates = keyed(discovery.candidate_relations(counts_of(spark, EDGES)), *WEIGHTS)
-    assert candidates == weights("1 10 3, 1 3 2, 10 10 1, 10 2 1, 10 4 1, 2 9 1, 3 4 1, 3 9 1, 9 9 1")
+    expected = "1 10 3, 1 3 2, 10 10 1, 10 2 1, 10 4 1, 2 9 1, 3 4 1, 3 9 1, 9 9 1"
+    assert candidates == weights(expected)
 
 
 def test_novel_pairs_are_the_candidates_that_are_not_known(spark):
@@ -67,7 +68,8 @@ def test_discovery_for_some_entities_is_their_part_of_the_whole(session):
         for entity, other in (ends, ends[::-1])
         if entity in wanted
     }
-    assert keyed(discovery.discover_for(counts_of(session, edges), entities, Caps(3, 9))) == expected
+    found = discovery.discover_for(counts_of(session, edges), entities, Caps(3, 9))
+    assert keyed(found) == expected
 
 
 def test_walks_between_given_pairs(session):
@@ -91,3 +93,10 @@ def test_a_known_pair_that_fails_validation_counts_as_unknown(spark):
     )
     novel = discovery.discover(counts_of(spark, EDGES), HookBundle(known, candidate))
     assert keyed(novel) == weights("1 10 3, 1 3 2")
+
+
+def test_edges_flooded_beyond_any_product_do_not_overflow(spark):
+    rows = [("a", "a", 10**13), ("a", "b", 10**12), ("b", "c", 1), ("c", "d", 2)]
+    edges = frame(spark, rows, "src string, dst string, edges bigint")
+    assert keyed(discovery.discover(edges)) == {("b", "d"): 2}
+    assert keyed(discovery.candidate_relations(edges), *WEIGHTS) == {("b", "d"): 2}

@@ -123,11 +123,13 @@ def test_stored_discoveries_follow_deliveries_and_withdrawals(session, at):
         before = after
 
 
-def test_withdrawing_more_than_was_stored_fails_and_changes_nothing(spark, at):
+def test_overdrawing_a_store_or_changing_its_caps_fails_and_changes_nothing(spark, at):
     store = TableStore(spark, at("store"))
     refresh.add_edges(store, frame(spark, EDGES, "src string, dst string"), "all")
     with pytest.raises(Exception, match="more edges withdrawn than stored: '2 1'"):
         refresh.withdraw_edges(store, frame(spark, [("2", "1")], "src string, dst string"), "bad")
+    with pytest.raises(ValueError, match="built with caps"):
+        refresh.add_edges(TableStore(spark, at("store")), store.read("edges"), "more", Caps(2, 2))
     assert keyed(TableStore(spark, at("store")).read("novel")) == brute_force.novel(EDGES)
 
 

@@ -3,10 +3,10 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
 from linkscout import adjacency_of
 from linkscout.learning import cold_start, evidence_models
+from linkscout.learning.classifier import TermModel
 from linkscout.learning.latent_links import LatentLinkModel
 from linkscout.plans import learning
 from tests import brute_force
@@ -24,16 +24,15 @@ def test_later_rows_and_row_order_change_nothing(spark, tmp_path_factory, plan):
         keyed(plan(spark, write_tables({"friendships": it}, str(tmp_path_factory.mktemp("data")))))
         for it in (rows, later + rows[::-1])
     )
-    assert before.keys() == after.keys()
-    assert all(after[key] == pytest.approx(value, abs=1e-8) for key, value in before.items())
+    assert before and before == after
 
 
 def test_a_saved_validator_knows_whom_to_trust_however_they_are_spelt(spark, tmp_path):
     judged = [(["sound"], ["noisy"], True), (["noisy"], ["sound"], False)] * 20
     evidence_models.fit_validator(frame(spark, judged, WITNESSES)).save(str(tmp_path / "model"))
-    model = LogisticRegressionModel.load(str(tmp_path / "model"))
+    model = TermModel.load(str(tmp_path / "model"))
     new = [(["sound", "x"], [], True), ([None, "X", " SOUND "], None, True), (["noisy"], [], False)]
-    verdicts = evidence_models.judge_relations(frame(spark, new, WITNESSES), model).collect()
+    verdicts = evidence_models.predict_verdicts(frame(spark, new, WITNESSES), model).collect()
     assert [row.accepted for row in verdicts] == [True, True, False]
     assert verdicts[0].probability == verdicts[1].probability
 
@@ -60,13 +59,14 @@ def test_latent_suggestions_fill_every_list_that_can_be_filled(spark, tmp_path):
 
 
 def test_a_specific_word_beats_a_common_one(spark):
-    names = [(f"Fever of the {organ}", f"{organ}{n}") for organ in ("duct", "lobe") for n in range(5)]
+    organs = {f"{organ}{n}": organ for organ in ("duct", "lobe") for n in range(5)}
+    names = [(f"Fever of the {organ}", code) for code, organ in organs.items()]
     names += [("Duct fever", "new"), ("Uncoded", None)]
     vocabulary = cold_start.entity_words(
         frame(spark, names, "name string, code string"),
         frame(spark, [("new", None), ("duct0", [None, ""])], "code string, lines array<string>"),
     )
-    edges = [(f"{organ}{n}", f"{organ} pain") for organ in ("duct", "lobe") for n in range(5)]
+    edges = [(code, f"{organ} pain") for code, organ in organs.items()]
     rules = cold_start.fit_word_rules(vocabulary, adjacency_of(counts_of(spark, edges)))
     offers = cold_start.suggest_from_words(vocabulary.where("node = 'new'"), rules)
     assert rows_of(offers, "rank", "other", "word", "score") == [

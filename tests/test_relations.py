@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from linkscout import Hooks, build_relations, python_validator, python_witness, rules, validate
 from linkscout.functions.lists import set_similarity
-from linkscout.operators import sql
 from linkscout.operators.relations import sample_witnesses
-from tests.support import frame, keyed, rows_of
+from linkscout.operators.sql import SqlNames
+from tests.support import frame, rows_of
 
 PAIR = ("a_node", "b_node")
 LISTS = ("_positive_witness", "_negative_witness")
@@ -117,8 +117,9 @@ def test_witness_lists_need_a_cap(observations):
 def test_samples_do_not_depend_on_row_order(spark):
     rows = [(None, None, n, "confirmed") for n in range(50)] + [("x", None, 99, "ruled_out")]
     schema = "src string, dst string, id bigint, finding string"
+    hooks = rules.clinical_findings("id")
     forward, backward = (
-        rows_of(sample_witnesses(frame(spark, it, schema), "src", "dst", rules.clinical_findings("id")))
+        rows_of(sample_witnesses(frame(spark, it, schema), "src", "dst", hooks))
         for it in (rows, rows[::-1])
     )
     assert forward == backward
@@ -127,26 +128,31 @@ def test_samples_do_not_depend_on_row_order(spark):
 
 
 def test_analysts_reach_hooks_from_sql_under_their_own_names(spark, observations):
-    relations = build_relations(observations, "src", "dst", COLUMN_HOOKS)
-    sql.offer_relations(relations, "ann_all", evidence=True)
-    sql.offer_relations(relations, "bob_valid", rules.majority)
-    sql.offer_validator(spark, "ann_accepts", rules.MAJORITY_SQL)
-    sql.offer_validator(spark, "bob_accepts", lambda positive, negative: not negative)
-    sql.offer_witness(spark, "ann_marker", rules.note_marker("+"))
-    lists = ", ".join(LISTS)
-    counted = f"SELECT count_if(ann_accepts({lists})), count_if(bob_accepts({lists})) FROM ann_all"
-    assert rows_of(spark.sql(counted)) == [(2, 2)]
-    assert keyed(spark.table("bob_valid"), "a_node", "_weight") == {None: 1, "1": 3}
-    assert rows_of(spark.sql("SELECT ann_marker(struct('x +Kelt' AS note))")) == [("kelt",)]
-    with pytest.raises(ValueError, match="already has"):
-        sql.offer_validator(spark, "ann_accepts", "true")
-    with pytest.raises(AnalysisException):
-        sql.offer_relations(relations, "ann_all")
+    relations, lists = build_relations(observations, "src", "dst", COLUMN_HOOKS), ", ".join(LISTS)
+    with SqlNames(spark) as first:
+        first.relations("all_of_first", relations, evidence=True)
+        first.validator("first_accepts", rules.MAJORITY_SQL)
+        first.witness("first_marker", rules.note_marker("+"))
+        with SqlNames(spark) as second:
+            second.relations("valid_for_second", relations, rules.majority)
+            second.validator("second_accepts", lambda positive, negative: not negative)
+            with pytest.raises(ValueError, match="already has"):
+                second.validator("first_accepts", "true")
+            with pytest.raises(AnalysisException):
+                second.relations("all_of_first", relations)
+            valid = spark.sql("SELECT a_node FROM valid_for_second")
+            unopposed = spark.sql(f"SELECT a_node FROM all_of_first WHERE second_accepts({lists})")
+        assert not spark.catalog.functionExists("second_accepts")
+        accepted = spark.sql(f"SELECT a_node FROM all_of_first WHERE first_accepts({lists})")
+        assert rows_of(spark.sql("SELECT first_marker(struct('x +Kelt' AS note))")) == [("kelt",)]
+    assert rows_of(accepted) == rows_of(valid) == [(None,), ("1",)]
+    assert rows_of(unopposed) == [(None,), ("7",)]
 
 
 def test_similarity_is_the_same_from_sql_and_from_columns(spark):
     rows = [(["a", "a", "b", None], ["b", "c", None]), ([], None), (["a"], [])]
     lists = frame(spark, rows, "x array<string>, y array<string>")
-    sql.offer_similarity(spark, "overlap_of")
-    both = lists.select(F.expr("overlap_of(x, y)"), set_similarity("x", "y"))
+    with SqlNames(spark) as names:
+        names.similarity("overlap_of")
+        both = lists.select(F.expr("overlap_of(x, y)"), set_similarity("x", "y"))
     assert rows_of(both) == [(None, None), (0, 0), (1 / 3, 1 / 3)]

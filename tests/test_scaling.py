@@ -1,4 +1,4 @@
-"""The properties that let the jobs grow: bounded tasks, pruned scans and a shared scratch folder."""
+"""What lets the jobs grow: bounded tasks, pruned scans and a shared scratch folder."""
 
 from pathlib import Path
 from types import SimpleNamespace

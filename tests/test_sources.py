@@ -29,7 +29,7 @@ def test_edge_lines_split_at_every_space_and_the_rest_is_set_aside(spark, edge_f
     source = EdgeList(edge_files, quarantine=str(tmp_path / "quarantine"))
     expected = {("a", "b"): 2, ("a", ""): 1, ("", "b"): 1, ("#", "note"): 1, ("é", "b"): 1}
     assert keyed(source.edge_counts(spark)) == expected
-    set_aside = keyed(spark.read.parquet(source.quarantine))
+    set_aside = keyed(spark.read.parquet(source.quarantine), "line", "file")
     assert set_aside.keys() == {"", "a\tb", "lone"} and set_aside["lone"].endswith("plain.txt")
 
 
@@ -72,7 +72,7 @@ def test_json_objects_are_read_as_strictly_as_by_python(spark):
     for _ in range(3000):
         text = rng.choice(seeds)
         at = rng.randrange(len(text) + 1)
-        inserted = rng.choice(["", "", *"\"\\{}[],:0-+.s '/\n\t\0﻿"])
+        inserted = rng.choice(["", "", *"\"\\{}[],:0-+.s '/\n\t\0\ufeff"])
         texts.append(text[:at] + inserted + text[at + rng.choice([0, 0, 1, 3, 99]) :])
 
     def decode(entry):
@@ -80,7 +80,8 @@ def test_json_objects_are_read_as_strictly_as_by_python(spark):
         return F.struct(as_text(entry["key"]), *[read(entry["value"]) for read in readers])
 
     bodies = frame(spark, [(text,) for text in texts], "body string")
-    for body, members in bodies.select("body", F.transform(object_members("body"), decode)).collect():
+    decoded = bodies.select("body", F.transform(object_members("body"), decode))
+    for body, members in decoded.collect():
         assert members == python_members(body), body
 
 
