@@ -30,7 +30,7 @@ def touches(entity: str) -> Column:
     return (F.col("a_node") == entity) | (F.col("b_node") == entity)
 
 
-def other_end(entity: str) -> Column:
+def other_end(entity: Column | str) -> Column:
     """The end of the pair opposite ``entity``; a self pair gives the entity itself."""
     return F.when(F.col("a_node") == entity, F.col("b_node")).otherwise(F.col("a_node"))
 

@@ -10,24 +10,30 @@ from pyspark.sql import functions as F
 from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.lists import item_count
 from linkscout.functions.pairs import PAIR
-from linkscout.operators.edges import directed_steps, split_lines
+from linkscout.operators.edges import directed_steps, line_edges, nodes_of, split_lines
 from linkscout.scratch import materialize
 
 
 def feed_quality(lines: DataFrame, labels: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count the lines of each delivery, and those with each kind of flaw."""
+    """Count the lines of each delivery, and those with each kind of flaw.
+
+    Lines are matched with the codes that lack a label, which are few, not with the dictionary.
+    """
+    unlisted = materialize(
+        nodes_of(line_edges(lines)).join(labels.selectExpr("code AS node"), "node", "left_anti")
+    )
     checked = split_lines(lines).select(
         *by, "src", "dst", (F.size(F.split("line", " ", 3)) > 2).alias("has_more")
     )
     for end in ("src", "dst"):
-        listed = labels.select(F.col("code").alias(end), F.lit(True).alias(f"{end}_listed"))
-        checked = checked.join(listed, end, "left")
+        marks = unlisted.selectExpr(f"node AS {end}", f"true AS {end}_unlisted")
+        checked = checked.join(marks, end, "left")
     flaws = {
         "malformed": "src IS NULL",
         "empty_ids": "src = '' OR dst = ''",
         "extra_tokens": "has_more",
         "loops": "src = dst",
-        "unlisted": "src IS NOT NULL AND (src_listed IS NULL OR dst_listed IS NULL)",
+        "unlisted": "src_unlisted OR dst_unlisted",
     }
     return checked.groupBy(*by).agg(
         F.count("*").alias("line_count"),
@@ -48,7 +54,7 @@ def degree_profile(edge_counts: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "in_edges * out_edges AS walks_through")
     )
-    all_walks = profile.agg(F.sum("walks_through")).scalar()
+    all_walks = profile.agg(F.expr("sum(double(walks_through))")).scalar()
     return profile.withColumn("walk_share", F.try_divide("walks_through", all_walks))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.columns import named
+from linkscout.functions.pairs import PAIR, other_end, pair_of
 from linkscout.operators.ordering import with_global_rank
 from linkscout.scratch import materialize
 
@@ -81,6 +82,12 @@ def from_both_ends(
     return F.inline(F.array(*views))
 
 
+def by_end(pairs: DataFrame, near: str = "node", far: str = "neighbor") -> DataFrame:
+    """Each pair from either end, as the columns ``near`` and ``far``; a self pair only once."""
+    ends = pairs.withColumn(near, F.explode(F.array_distinct(F.array(*PAIR))))
+    return ends.withColumn(far, other_end(F.col(near))).drop(*PAIR)
+
+
 def directed_steps(edge_counts: DataFrame) -> DataFrame:
     """Each edge as a step from ``node`` to ``neighbor``, once ``forward`` and once backward."""
     steps = F.expr(
@@ -99,7 +106,7 @@ def adjacency_of(
     """
     first, second = named(source), named(target)
     linked = first.isNotNull() & second.isNotNull() if loops else first != second
-    return materialize(table.where(linked).select(from_both_ends(first, second)).distinct())
+    return materialize(by_end(table.where(linked).select(*pair_of(first, second)).distinct()))
 
 
 def degrees(adjacency: DataFrame) -> DataFrame:
@@ -128,12 +135,14 @@ def neighbor_pages(adjacency: DataFrame, page_size: int) -> DataFrame:
     """Every node's sorted ``neighbors`` in pages of ``page_size``, numbered from 1 in ``page``."""
     ranked = with_global_rank(adjacency, ["node", "neighbor"])
     starts = materialize(ranked.groupBy("node").agg(F.min("rank").alias("start")))
-    page = F.floor((F.col("rank") - F.col("start")) / page_size) + 1
-    return (
-        ranked.join(starts, "node")
-        .groupBy("node", page.alias("page"))
-        .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
-    )
+    place = F.col("rank") - F.col("start")
+    # A page is keyed by its first rank, not by its node, so a hub's pages go to different tasks.
+    pages = ranked.join(starts, "node").groupBy((F.col("rank") - place % page_size).alias("first"))
+    return pages.agg(
+        F.first("node").alias("node"),
+        F.first(F.floor(place / page_size) + 1).alias("page"),
+        F.sort_array(F.collect_list("neighbor")).alias("neighbors"),
+    ).drop("first")
 
 
 def ego_network(edges: DataFrame, entity: str) -> DataFrame:

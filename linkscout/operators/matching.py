@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.operators.skew import spread
+from linkscout.operators.skew import lookup_side, spread
 from linkscout.scratch import materialize
 
 # A text is looked for by its first characters: as many as the greatest of these that it has.
@@ -52,7 +52,8 @@ def near_spellings(texts: DataFrame, names: DataFrame) -> DataFrame:
     name_sizes = names.select(F.length(F.lower("name")).alias("size")).distinct()
     reachable = name_sizes.selectExpr("explode(array(size - 1, size, size + 1)) AS size")
     fitting = texts.selectExpr("text", "length(text) AS size").join(reachable, "size", "left_semi")
-    met = _cuts(spread(fitting, "text"), "text").join(_cuts(spellings, "name"), "cut")
+    text_cuts, name_cuts = _cuts(spread(fitting, "text"), "text"), _cuts(spellings, "name")
+    met = text_cuts.join(name_cuts.hint("merge"), "cut")
     close = met.where(F.levenshtein("text", "name", 1) == 1)
     return close.groupBy("text").agg(F.min("name").alias("suggestion"))
 
@@ -75,7 +76,7 @@ def _likely_substrings(texts: DataFrame, names: DataFrame) -> DataFrame:
         .where("width <= size")
         .selectExpr("*", "explode(sequence(1, size - width + 1)) AS start")
         .selectExpr("name", "code", "size", "start", "substr(name, start, width) AS anchor")
-        .join(anchors, "anchor")
+        .join(lookup_side(anchors, anchors.count()), "anchor")
         .selectExpr("name", "code", "size", "start", "explode(lengths) AS length")
         .where("start + length - 1 <= size AND instr(name, substr(name, start, length)) = start")
         .selectExpr("substr(name, start, length) AS text", "name", "code")

@@ -44,6 +44,7 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     first_ranks = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    # As JSON the list is one literal, not one expression per partition.
     first_rank = F.from_json(F.lit(str(list(first_ranks))), "array<bigint>")[partition]
     place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return placed.withColumn("rank", first_rank + place).drop("_place")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.lists import items
 from linkscout.functions.pairs import PAIR, WEIGHT, heaviest_first
+from linkscout.operators.edges import by_end
 from linkscout.operators.ordering import top_per_group
 from linkscout.operators.similarity import SIMILARITY, neighborhood_overlap
 
@@ -22,8 +23,7 @@ def strongest(relations: DataFrame, k: int = EXPORT_SIZE) -> DataFrame:
 
 def entity_links(relations: DataFrame) -> DataFrame:
     """Each relation as a link from an ``entity`` to the ``other`` end; a self pair only once."""
-    ends = relations.select("*", F.explode(F.array_distinct(F.array(*PAIR))).alias("entity"))
-    return ends.withColumn("other", F.expr("if(entity = a_node, b_node, a_node)")).drop(*PAIR)
+    return by_end(relations, "entity", "other")
 
 
 def top_links(links: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFrame:

@@ -72,7 +72,7 @@ def partners_of(links: DataFrame, entity: str) -> DataFrame:
 
 def neighborhoods_of(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The adjacency of the pairs ``links``, for the given ``nodes`` only."""
-    return links.select(from_both_ends(*PAIR)).join(nodes, "node", "left_semi").distinct()
+    return links.select(from_both_ends(*PAIR)).distinct().join(nodes, "node", "left_semi")
 
 
 def entity_overlap(links: DataFrame, entity: str) -> DataFrame:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero
+from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
-from linkscout.operators.edges import directed_steps, with_both_ends
+from linkscout.operators.edges import by_end, directed_steps, with_both_ends
 from linkscout.operators.evaluation import weights_by_side
 from linkscout.operators.ordering import top_per_group
-from linkscout.operators.ranking import entity_links
 from linkscout.operators.walks import join_steps, pair_counts
 from linkscout.scratch import materialize
 
@@ -28,11 +25,11 @@ def estimate_overlap(relations: DataFrame, sketch_size: int = 256) -> DataFrame:
     error is at most ``0.5 / sqrt(sketch_size)``, and 0 when both nodes fit.
     """
     relations = materialize(relations)
-    hashed = entity_links(relations.select(*PAIR)).select("entity", F.xxhash64("other").alias("h"))
+    hashed = by_end(relations.select(*PAIR)).select("node", F.xxhash64("neighbor").alias("h"))
     cutoff = F.when(F.count("*") == sketch_size, F.max("h")).otherwise(_GREATEST_HASH)
     sketches = materialize(
-        top_per_group(hashed, ["entity"], ["h"], sketch_size)
-        .groupBy(F.col("entity").alias("node"))
+        top_per_group(hashed, ["node"], ["h"], sketch_size)
+        .groupBy("node")
         .agg(F.collect_list("h").alias("hashes"), cutoff.alias("cutoff"))
     )
 
@@ -75,32 +72,42 @@ def heavy_pairs(edges: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def discovery_size(group_counts: DataFrame, group: str, min_sample: int = 20_000) -> DataFrame:
-    """Per non-null ``group`` of edge counts: exact ``walks``, and estimates of its pairs.
+    """Exact ``walks``, and estimated known and candidate pairs, for each value of ``group``.
 
-    The candidates' relative standard error is about ``1 / sqrt(min_sample)``.
+    One more row, with a null group, is for all edges together. The relative standard error of the
+    candidates is at most about ``1 / sqrt(min_sample)``.
     """
+    overall = group_counts.groupBy("src", "dst").agg(F.sum("edges").alias("edges"))
+    # Inside a struct, the null that stands for all edges is a join key like any other.
+    scope = F.struct(group).alias("scope")
+    counts = materialize(
+        stack(group_counts.dropna(subset=group), overall).select(scope, "src", "dst", "edges")
+    )
     middles = (
-        directed_steps(group_counts)
-        .groupBy(group, "node")
+        directed_steps(counts)
+        .groupBy("scope", "node")
         .agg(
             F.expr("sum(if(forward, edges, 0)) * sum(if(forward, 0, edges)) AS walks"),
             F.expr("count_if(forward) * count_if(NOT forward) AS routes"),
         )
     )
+    pairs = counts.select("scope", F.xxhash64(*pair_of("src", "dst")).alias("pair"))
     totals = materialize(
-        middles.groupBy(group).agg(F.sum("walks").alias("walks"), F.sum("routes").alias("routes"))
-    )
-    pair_sketch = F.hll_sketch_agg(F.xxhash64(*pair_of("src", "dst")), 14)
-    known = group_counts.groupBy(group).agg(
-        F.hll_sketch_estimate(pair_sketch).alias("known_estimate")
+        stack(middles, pairs)
+        .groupBy("scope")
+        .agg(
+            F.sum("walks").alias("walks"),
+            F.sum("routes").alias("routes"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("pair", 14)).alias("known_estimate"),
+        )
     )
-    candidates = _estimate_candidates(group_counts, totals, group, min_sample)
-    return totals.drop("routes").join(known, group).join(candidates, group)
+    sizes = totals.join(_estimate_candidates(counts, totals, min_sample), "scope")
+    even_if_empty = stack(sizes, counts.sparkSession.range(1)).groupBy(f"scope.{group}")
+    figures = ["walks", "known_estimate", "candidate_estimate"]
+    return even_if_empty.agg(*[or_zero(F.max(name)).alias(name) for name in figures])
 
 
-def _estimate_candidates(
-    group_counts: DataFrame, totals: DataFrame, group: str, min_sample: int
-) -> DataFrame:
+def _estimate_candidates(counts: DataFrame, totals: DataFrame, min_sample: int) -> DataFrame:
     """Count a sample of the candidate pairs, without producing the others.
 
     A pair is sampled if the hashes of its ends add up to a multiple of ``rate``. That is a join
@@ -113,19 +120,19 @@ def _estimate_candidates(
         return F.floor(rate).bitwiseOR(1).alias("rate")
 
     estimates = []
-    pending = totals.select(group, odd(F.col("routes") / (4 * min_sample)))
+    pending = totals.select("scope", odd(F.col("routes") / (4 * min_sample)))
     while True:
-        rated = group_counts.join(pending, group)
+        rated = counts.join(pending, "scope")
         first, second = (
-            rated.select(group, "src", "dst", F.pmod(digest, "rate").alias("residue"))
+            rated.select("scope", "src", "dst", F.pmod(digest, "rate").alias("residue"))
             for digest in (F.xxhash64("src"), -F.pmod(F.xxhash64("dst"), "rate"))
         )
-        routes = join_steps(first, second, by=[group, "residue"])
-        sample = routes.select(group, *pair_of("src", "dst")).distinct().groupBy(group).count()
-        tried = materialize(pending.join(sample, group, "left"))
+        routes = join_steps(first, second, by=["scope", "residue"])
+        sample = routes.select("scope", *pair_of("src", "dst")).distinct().groupBy("scope").count()
+        tried = materialize(pending.join(sample, "scope", "left"))
         settled = (or_zero("count") >= min_sample) | (F.col("rate") == 1)
         estimate = (or_zero("count") * F.col("rate")).alias("candidate_estimate")
-        estimates.append(tried.where(settled).select(group, estimate))
-        pending = tried.where(~settled).select(group, odd(F.col("rate") / 8))
+        estimates.append(tried.where(settled).select("scope", estimate))
+        pending = tried.where(~settled).select("scope", odd(F.col("rate") / 8))
         if pending.isEmpty():
-            return reduce(DataFrame.union, estimates)
+            return stack(*estimates)

@@ -21,17 +21,12 @@ TILE_ROWS_SETTING = "spark.linkscout.tileRows"
 TILE_ROWS = 1_000_000
 
 MAX_PARTITIONS = 100_000
-MAX_BROADCAST_KEYS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 
 # Key sizes are gauged on enough rows that the side of a square tile shows about this many times.
 _SIGHTINGS_PER_BAND = 30
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session of ``rows`` shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def tile_rows(rows: DataFrame) -> int:
     """How many rows of one key a single task may handle in the session of ``rows``."""
     return int(rows.sparkSession.conf.get(TILE_ROWS_SETTING, str(TILE_ROWS)))
@@ -42,9 +37,23 @@ def hub_degree(rows: DataFrame) -> int:
     return math.isqrt(tile_rows(rows))
 
 
+def task_count(rows: DataFrame, work: float) -> int:
+    """Enough tasks to use every core, and for each to get about ``tile_rows`` of ``work`` rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(math.ceil(work / tile_rows(rows)), MAX_PARTITIONS))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply, in a way adaptive execution will not merge."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def lookup_side(table: DataFrame, size: int) -> DataFrame:
+    """Have a table of ``size`` narrow rows broadcast if that is safe, and else merged by key.
+
+    Left to itself, Spark might broadcast the other side, since it does not see that rows multiply.
+    """
+    return F.broadcast(table) if size <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -75,7 +84,7 @@ class Tiling:
         sizes = _key_sizes(left, right, keys, max(1, math.sqrt(budget) / _SIGHTINGS_PER_BAND))
         is_hot = f"_left_rows * _right_rows > {budget}"
         work, hot_keys = sizes.selectExpr("nvl(sum(_work), 0)", f"count_if({is_hot})").first()
-        tasks = max(shuffle_partitions(left), min(math.ceil(work / budget), MAX_PARTITIONS))
+        tasks = task_count(left, work)
         if not hot_keys:
             return cls(keys, tasks, None)
         grid = materialize(
@@ -85,7 +94,7 @@ class Tiling:
                 _bands("_right_rows", "_left_rows", budget).alias("_right_bands"),
             )
         )
-        return cls(keys, tasks, F.broadcast(grid) if hot_keys <= MAX_BROADCAST_KEYS else grid)
+        return cls(keys, tasks, lookup_side(grid, hot_keys))
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join all rows of the two sides."""

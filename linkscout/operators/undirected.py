@@ -25,10 +25,14 @@ from linkscout.scratch import materialize
 _SIZED_PAIR = [*PAIR, "a_degree", "b_degree"]
 
 
-def sized_links(adjacency: DataFrame) -> DataFrame:
-    """The adjacency with the ``degree`` of each node and the ``popularity`` of its neighbour."""
+def sized_links(adjacency: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """The adjacency with the ``degree`` of each node and the ``popularity`` of its neighbour.
+
+    ``marks`` holds further columns for some of the nodes.
+    """
     sizes = degrees(adjacency)
-    sized = adjacency.join(sizes, "node").join(sizes.toDF("neighbor", "popularity"), "neighbor")
+    marked = adjacency if marks is None else adjacency.join(marks, "node", "left")
+    sized = marked.join(sizes.toDF("neighbor", "popularity"), "neighbor").join(sizes, "node")
     return materialize(sized)
 
 
@@ -96,10 +100,10 @@ def similar_nodes(
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     if involving is None:
-        marked = adjacency.selectExpr("*", "true AS wanted")
+        links = sized_links(adjacency).selectExpr("*", "true AS wanted")
     else:
-        marked = adjacency.join(involving.selectExpr("node", "true AS wanted"), "node", "left")
-    ordinary, to_hubs = _set_hubs_apart(sized_links(marked))
+        links = sized_links(adjacency, involving.selectExpr("node", "true AS wanted"))
+    ordinary, to_hubs = _set_hubs_apart(links)
 
     met = _meetings(ordinary.where("wanted"), ordinary)
     sightings = _sized_pairs(met.where("x_node < y_node OR y_wanted IS NULL"), shared=1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkscout.graph.reach import circle_sizes
 from linkscout.operators import sketches
@@ -24,11 +23,7 @@ def approx_circle_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_discovery_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large a discovery run would be for each site and, under a null site, for all of them."""
-    scope = F.explode(F.array(F.lit(""), F.concat(F.lit("@"), "site")))
-    counts = count_edges(inputs.edges(spark, data_dir).withColumn("scope", scope), by=["scope"])
-    return sketches.discovery_size(counts, "scope").selectExpr(
-        "if(scope = '', NULL, substr(scope, 2)) AS site", "* EXCEPT (scope)"
-    )
+    return sketches.discovery_size(count_edges(inputs.edges(spark, data_dir), ["site"]), "site")
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscout.filesystem import hadoop_path
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scoped_tables: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar(
     "scoped_tables", default=None
 )
+_tables_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +50,11 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute ``rows`` now and return them as a scan of a written table, in ``session`` if given.
 
     This cuts the lineage, lets several consumers share one computation, and tells Spark the true
-    size of the rows, which is what it checks before it broadcasts a side of a join.
+    size of the rows, which is what it checks before it broadcasts a side of a join. The table
+    lasts until the enclosing ``scratch_scope`` ends or, without one, until the process does.
     """
     spark = session or rows.sparkSession
-    folder = new_folder(spark, "table")
+    folder = f"{_tables_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     scoped = _scoped_tables.get()
     if scoped is not None:
@@ -74,3 +77,18 @@ def scratch_scope() -> Iterator[None]:
         for spark, folder in made:
             fs, located = hadoop_path(spark, folder)
             fs.delete(located, True)
+
+
+def _tables_folder(spark: SparkSession) -> str:
+    """This process's own new folder inside the shared one, which it removes again when it exits."""
+    shared = shared_folder(spark)
+    if shared not in _tables_folders:
+        made = new_folder(spark, "tables")
+        atexit.register(_remove_if_reachable, *hadoop_path(spark, made))
+        _tables_folders[shared] = made
+    return _tables_folders[shared]
+
+
+def _remove_if_reachable(fs, located) -> None:
+    with suppress(Py4JError, ConnectionError):
+        fs.delete(located, True)

@@ -15,15 +15,22 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one lets filters on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes building plans five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# The state of a stream holds every pair or id seen, which on a cluster belongs on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; the master and its resources come from ``spark-submit``."""
-    merged = {**SETTINGS, **(settings or {})}
+    merged = {**SETTINGS, _STATE_STORE: _STATE_ON_DISK, **(settings or {})}
     return SparkSession.builder.appName("linkscout").config(map=merged).getOrCreate()
 
 
@@ -38,6 +45,7 @@ def local_session(
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            _STATE_STORE: _STATE_IN_MEMORY,
             **(settings or {}),
         }
     )

@@ -42,7 +42,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "disease_descriptions": [
             *[("17", ["one", None, "", "two"]), ("12", []), ("9", None), ("10", [None])],
-            *[(str(code), [f"ache of lobe{code % 3}"]) for code in [*range(9), *range(18, 34)]],
+            *[(str(code), [None, f"sore lobe{code % 3}"]) for code in [*range(9), *range(18, 34)]],
         ],
         "dictionary_files": _dictionary_files(rng),
         "search_requests": [

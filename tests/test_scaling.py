@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkscout.operators.ordering import top_per_group, with_global_rank
 from linkscout.operators.ranking import with_labels
-from linkscout.operators.skew import TILE_ROWS_SETTING, tiled_join
+from linkscout.operators.skew import TILE_ROWS_SETTING, lookup_side, tiled_join
 from linkscout.plans import evidence, inputs, relations, search, similarity
 from linkscout.scratch import materialize, scratch_scope, shared_folder
 from tests.support import rows_of, sample_dir, settings
@@ -48,6 +48,12 @@ def test_a_lookup_too_large_to_broadcast_is_split_at_its_hot_key(spark):
         assert "skew=true" in final_plan(with_labels(links, labels, label="node"))
 
 
+def test_a_lookup_side_is_broadcast_only_up_to_its_limit(spark):
+    rows, table = spark.range(5), spark.range(100)
+    assert "BroadcastHashJoin" in final_plan(rows.join(lookup_side(table, 100), "id"))
+    assert "Broadcast" not in final_plan(rows.join(lookup_side(table, 10**9), "id"))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 1000, 1, 4).selectExpr("id % 2 AS parity", "id")
     plan = final_plan(top_per_group(rows, ["parity"], ["id"], 3))
@@ -70,7 +76,8 @@ def test_global_ranks_are_gapless_across_partitions(spark):
         similarity.novel_rerank_by_jaccard,
     ],
 )
-def test_core_plans_have_no_python_no_cross_join_and_no_single_task(spark, plan):
+def test_core_plans_need_no_python_cross_join_single_task_or_broadcast(spark, plan, monkeypatch):
+    monkeypatch.setattr("linkscout.operators.skew.MAX_BROADCAST_ROWS", 0)
     with settings(spark, NO_BROADCASTS):
         executed = final_plan(plan(spark, sample_dir("sf0.001")))
     for unwanted in ("EvalPython", "Cartesian", "NestedLoop", "SinglePartition", "Broadcast"):

@@ -87,5 +87,6 @@ def test_candidates_are_estimated_from_a_sample_even_where_routes_repeat_pairs(s
     rows = [(name, *edge, 1) for name, edges in graphs.items() for edge in set(edges)]
     counts = frame(spark, rows, "graph string, src string, dst string, edges bigint")
     guesses = keyed(discovery_size(counts, "graph", min_sample=1000), "graph", "candidate_estimate")
+    graphs[None] = graphs["sparse"] + graphs["dense"]
     sizes = {name: len(brute_force.walk_weights(edges)) for name, edges in graphs.items()}
     assert guesses != sizes and guesses == pytest.approx(sizes, rel=3 / 1000**0.5)
