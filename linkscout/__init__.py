@@ -20,6 +20,7 @@ from linkscout.operators.ranking import strongest
 from linkscout.operators.relations import build_relations
 from linkscout.operators.search import answer_requests, resolve_entities
 from linkscout.operators.similarity import rank_by_jaccard
+from linkscout.operators.top_discoveries import strongest_discoveries, strongest_links
 from linkscout.session import build_session, local_session
 from linkscout.sources.edge_list import EdgeList
 from linkscout.sources.store import TableStore
@@ -47,6 +48,8 @@ __all__ = [
     "rank_by_jaccard",
     "resolve_entities",
     "strongest",
+    "strongest_discoveries",
+    "strongest_links",
     "table_edges",
     "validate",
 ]

@@ -20,8 +20,9 @@ from linkscout.operators.discovery import (
     novel_relations,
 )
 from linkscout.operators.evidence import DEFAULT_BUNDLE, NO_HOOKS, HookBundle, Hooks
-from linkscout.operators.ranking import describe_links, entity_links, top_links
+from linkscout.operators.ranking import describe_links
 from linkscout.operators.relations import build_relations
+from linkscout.operators.top_discoveries import strongest_links
 from linkscout.scratch import scratch_scope
 from linkscout.sources.edge_list import EdgeList
 from linkscout.sources.tables import write_table
@@ -114,6 +115,5 @@ def write_top_links(
     edge_counts: DataFrame, descriptions: DataFrame, output: str, caps: Caps = DEFAULT_CAPS
 ) -> DataFrame:
     """Write every entity's strongest novel links, described and clustered for lookup by entity."""
-    links = top_links(entity_links(discover(edge_counts, caps=caps)))
-    table = describe_links(links.select("entity", "rank", "other", WEIGHT), descriptions)
+    table = describe_links(strongest_links(edge_counts, caps=caps), descriptions)
     return write_table(table.orderBy("entity", "rank"), output)

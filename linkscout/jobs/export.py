@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from linkscout.concurrency import together
 from linkscout.functions.pairs import PAIR, WEIGHT, heaviest_first
-from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover
+from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.ordering import with_global_rank
 from linkscout.operators.ranking import EXPORT_SIZE, label_endpoints, scale_to_strongest, strongest
+from linkscout.operators.top_discoveries import strongest_discoveries
 from linkscout.scratch import materialize, scratch_scope
 from linkscout.sources.csv_export import write_export
 from linkscout.sources.dictionaries import read_dictionary
@@ -43,7 +44,7 @@ def export_top_discoveries(
     """Export the strongest novel links of an edge list, labelled from JSON files."""
     novel, labels = together(
         spark,
-        lambda: discover(edges.edge_counts(spark), caps=caps),
+        lambda: strongest_discoveries(edges.edge_counts(spark), size, caps),
         lambda: read_dictionary(spark, labels_path, "labels"),
     )
     export_strongest(novel, labels, output, size)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscout.concurrency import together
-from linkscout.functions.pairs import touches
 from linkscout.jobs.export import export_strongest
-from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover
+from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover_for
 from linkscout.operators.matching import match_text
-from linkscout.operators.ranking import entity_links
+from linkscout.operators.ranking import top_links
 from linkscout.operators.search import answer_requests, entity_findings, parse_posts, with_reports
+from linkscout.operators.top_discoveries import strongest_discoveries
 from linkscout.scratch import materialize, scratch_scope
 from linkscout.sources.dictionaries import read_dictionary
 from linkscout.sources.edge_list import EdgeList
@@ -50,24 +50,25 @@ def search_entity(
     the status ``no_match`` before the edge list is touched.
     """
     match = match_text(text, read_dictionary(spark, dictionaries.names, "names"))
-    found = match.first()
-    if found is None:
+    if match.isEmpty():
         miss = "SELECT string(NULL) AS code, 'no_match' AS status, string(NULL) AS report"
         return write_table(spark.sql(miss), output)
 
-    novel, labels, descriptions = together(
+    edge_counts, labels, descriptions = together(
         spark,
-        lambda: materialize(discover(edges.edge_counts(spark), caps=caps)),
+        lambda: edges.edge_counts(spark),
         lambda: read_dictionary(spark, dictionaries.labels, "labels"),
         lambda: read_dictionary(spark, dictionaries.descriptions, "descriptions"),
     )
-    links = entity_links(novel.where(touches(found.code))).where(F.col("entity") == found.code)
-    answer, _ = together(
-        spark,
-        lambda: write_table(with_reports(match, entity_findings(links, descriptions)), output),
-        lambda: export_strongest(novel, labels, export),
-    )
-    return answer
+
+    def answer() -> DataFrame:
+        links = top_links(discover_for(edge_counts, match.selectExpr("code AS entity"), caps))
+        return write_table(with_reports(match, entity_findings(links, descriptions)), output)
+
+    def refresh_export() -> None:
+        export_strongest(strongest_discoveries(edge_counts, caps=caps), labels, export)
+
+    return together(spark, answer, refresh_export)[0]
 
 
 @scratch_scope()

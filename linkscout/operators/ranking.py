@@ -31,7 +31,8 @@ def top_links(links: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFrame:
 
     For one entity, ordering by the other end is the same as ordering by the pair.
     """
-    return top_per_group(links, ["entity"], [F.desc(WEIGHT), "other"], k)
+    best = top_per_group(links, ["entity"], [F.desc(WEIGHT), "other"], k)
+    return best.select("entity", "rank", "other", *best.drop("entity", "rank", "other").columns)
 
 
 def most_specific_links(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.json_objects import as_text, member, object_members
-from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover_for
+from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.matching import match_names, near_spellings, search_texts
-from linkscout.operators.ranking import describe_links, top_links
+from linkscout.operators.ranking import describe_links
+from linkscout.operators.top_discoveries import strongest_links
 from linkscout.scratch import materialize
 
 
@@ -37,13 +38,13 @@ def resolve_entities(requests: DataFrame, names: DataFrame) -> DataFrame:
     return _by_content(requests, matches).fillna(0, ["matches"])
 
 
-def entity_findings(links: DataFrame, descriptions: DataFrame) -> DataFrame:
+def entity_findings(top_links: DataFrame, descriptions: DataFrame) -> DataFrame:
     """The ``findings`` to report for each ``code``: a weight and description lines per top link.
 
     A top link without a description is left out, and no weaker link takes its place. The result is
     materialized, ready to be looked up.
     """
-    described = describe_links(top_links(links), descriptions)
+    described = describe_links(top_links, descriptions)
     paragraph = F.concat_ws("\n", F.expr("'weight ' || _weight"), "lines").alias("paragraph")
     listed = F.collect_list(F.when(F.size("lines") > 0, F.struct("rank", paragraph)))
     by_code = described.groupBy(F.col("entity").alias("code"))
@@ -73,7 +74,7 @@ def answer_requests(
     """
     matches = match_names(search_texts(requests, "content"), names)
     entities = materialize(matches.selectExpr("code AS entity").distinct())
-    links = discover_for(edge_counts, entities, caps)
+    links = strongest_links(edge_counts, caps=caps, entities=entities)
     return _answer(requests, matches, entity_findings(links, descriptions))
 
 

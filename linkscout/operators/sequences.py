@@ -31,7 +31,7 @@ def consecutive_edges(table: DataFrame, sequence: str, position: str, item: str)
     entries = table.select(sequence, position, item).toDF("sequence", "position", "item").dropna()
     counted = entries.selectExpr("*", "1L AS count")
     tiling = Tiling.gauge(*sides(counted), on=["sequence", "step"])
-    if tiling.grid is not None:
+    if tiling.hot_keys is not None:
         # Merging repeated entries takes a shuffle, which pays only where a position is crowded.
         counted = entries.groupBy(*entries.columns).count()
     edges = tiling.join(*sides(counted)).groupBy("src", "dst")

@@ -66,7 +66,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 @dataclass(frozen=True)
 class Tiling:
-    """How a join is spread: over how many ``tasks``, and in what ``grid`` for its hot keys.
+    """How a join is spread: over how many ``tasks``, and in how many bands for its ``hot_keys``.
 
     The left rows of a hot key are dealt into bands and the right rows likewise. Every left band
     meets every right band in a tile of its own, so each pair of rows meets exactly once whatever
@@ -75,7 +75,8 @@ class Tiling:
 
     keys: list[str]
     tasks: int
-    grid: DataFrame | None
+    hot_keys: DataFrame | None = None
+    hot_key_count: int = 0
 
     @classmethod
     def gauge(cls, left: DataFrame, right: DataFrame, on: Sequence[str]) -> Tiling:
@@ -83,23 +84,24 @@ class Tiling:
         keys, budget = list(on), tile_rows(left)
         sizes = _key_sizes(left, right, keys, max(1, math.sqrt(budget) / _SIGHTINGS_PER_BAND))
         is_hot = f"_left_rows * _right_rows > {budget}"
-        work, hot_keys = sizes.selectExpr("nvl(sum(_work), 0)", f"count_if({is_hot})").first()
+        work, hot_count = sizes.selectExpr("nvl(sum(_work), 0)", f"count_if({is_hot})").first()
         tasks = task_count(left, work)
-        if not hot_keys:
-            return cls(keys, tasks, None)
-        grid = materialize(
+        if not hot_count:
+            return cls(keys, tasks)
+        hot_keys = materialize(
             sizes.where(is_hot).select(
                 *keys,
+                "_work",
                 _bands("_left_rows", "_right_rows", budget).alias("_left_bands"),
                 _bands("_right_rows", "_left_rows", budget).alias("_right_bands"),
             )
         )
-        return cls(keys, tasks, lookup_side(grid, hot_keys))
+        return cls(keys, tasks, hot_keys, hot_count)
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join all rows of the two sides."""
         keys = self.keys
-        if self.grid is not None:
+        if self.hot_keys is not None:
             left = self._deal(left, own="_left", other="_right")
             right = self._deal(right, own="_right", other="_left")
             keys = [*keys, "_left_band", "_right_band"]
@@ -110,7 +112,8 @@ class Tiling:
         """Put each row in one band of its own side, and copy it to every band of the other."""
         own_bands = F.coalesce(f"{own}_bands", F.lit(1))
         other_bands = F.coalesce(f"{other}_bands", F.lit(1))
-        return rows.join(self.grid, self.keys, "left").select(
+        grid = lookup_side(self.hot_keys, self.hot_key_count)
+        return rows.join(grid, self.keys, "left").select(
             *rows.columns,
             (F.pmod(F.xxhash64(*rows.columns), own_bands) + 1).alias(f"{own}_band"),
             F.explode(F.sequence(F.lit(1), other_bands)).alias(f"{other}_band"),

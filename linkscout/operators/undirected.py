@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero
+from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.lists import jaccard
 from linkscout.functions.pairs import PAIR, pair_of
-from linkscout.operators.edges import degrees, from_both_ends
-from linkscout.operators.ordering import first_allowed, top_per_group, with_global_rank
+from linkscout.operators.edges import by_end, degrees, from_both_ends
+from linkscout.operators.hubs import best_through_hubs
+from linkscout.operators.ordering import top_per_group
 from linkscout.operators.ranking import LINKS_PER_ENTITY
 from linkscout.operators.similarity import SIMILARITY, common_neighbors
 from linkscout.operators.skew import hub_degree, tiled_join
@@ -80,13 +81,18 @@ def link_scores(adjacency: DataFrame, *further: Column) -> DataFrame:
 def suggest_neighbors(adjacency: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFrame:
     """For each ``node``, the ``k`` strangers (``other``) with the most ``shared`` neighbours."""
     ordinary, to_hubs = _set_hubs_apart(sized_links(adjacency))
-    pairs = wedges(ordinary).groupBy(*PAIR).agg(F.count("*").alias("shared"))
-    candidates = unlinked(pairs, adjacency).select(
-        from_both_ends(*PAIR, names=("node", "other")), "shared"
-    )
-    if not to_hubs.isEmpty():
-        candidates = _add_hub_candidates(candidates, to_hubs, adjacency, k)
-    return top_per_group(candidates, ["node"], [F.desc("shared"), "other"], k)
+    counted = wedges(ordinary).groupBy(*_SIZED_PAIR).agg(F.count("*").alias("shared"))
+    strangers = unlinked(counted, adjacency)
+    if to_hubs.isEmpty():
+        offers = by_end(strangers.select(*PAIR, "shared"), far="other")
+    else:
+        gates = ["neighbor AS leaves", "neighbor AS arrives"]
+        ties = to_hubs.selectExpr("node", "1L AS weight", *gates)
+        drawn = best_through_hubs(ties, adjacency.withColumnRenamed("neighbor", "other"), k)
+        recounted = by_end(_plus_shared_hubs(strangers, to_hubs), far="other")
+        both = stack(recounted, drawn.withColumnRenamed("weight", "shared"))
+        offers = both.groupBy("node", "other").agg(F.max("shared").alias("shared"))
+    return top_per_group(offers, ["node"], [F.desc("shared"), "other"], k)
 
 
 def similar_nodes(
@@ -111,10 +117,7 @@ def similar_nodes(
         pairs = _total_shared(sightings)
     else:
         by_hubs_alone = _sized_pairs(_hub_meetings(to_hubs, ratio, min_shared), shared=0)
-        pairs = materialize(_total_shared(sightings.union(by_hubs_alone)))
-        hubs = common_neighbors(pairs, to_hubs.select("node", "neighbor")).groupBy(*PAIR).count()
-        shared = (F.col("shared") + or_zero("count")).alias("shared")
-        pairs = pairs.join(hubs, PAIR, "left").select(*_SIZED_PAIR, shared)
+        pairs = _plus_shared_hubs(_total_shared(sightings.union(by_hubs_alone)), to_hubs)
     similar = pairs.where(_reaches("shared", ratio, "a_degree + b_degree - shared", min_shared))
     return similar.withColumn(SIMILARITY, jaccard("shared", "a_degree", "b_degree"))
 
@@ -148,30 +151,12 @@ def _set_hubs_apart(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links.where(~to_hub), links.where(to_hub)
 
 
-def _add_hub_candidates(
-    candidates: DataFrame, to_hubs: DataFrame, adjacency: DataFrame, k: int
-) -> DataFrame:
-    """Count shared hubs too, and add the best strangers who share nothing else.
-
-    Nodes that follow the same hubs see the same strangers through them. Each such set of hubs
-    therefore ranks its followers once, in a queue from which all of its nodes draw.
-    """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "neighbor")) for seed in (1, 2)]
-    seekers = materialize(to_hubs.groupBy("node").agg(F.concat_ws(":", *digests).alias("queue")))
-    queue_hubs = materialize(to_hubs.join(seekers, "node").select("queue", "neighbor").distinct())
-    followers = to_hubs.selectExpr("neighbor", "node AS other")
-    entries = tiled_join(queue_hubs, followers, ["neighbor"]).groupBy("queue", "other").count()
-    queue = with_global_rank(entries, ["queue", F.desc("count"), "other"])
-
-    recounted = (
-        candidates.join(seekers, "node", "left")
-        .join(queue, ["queue", "other"], "left")
-        .select("node", "other", (F.col("shared") + or_zero("count")).alias("shared"))
-    )
-    barred = adjacency.selectExpr("node", "neighbor AS other").union(seekers.select("node", "node"))
-    drawn = first_allowed(seekers, queue, barred, k).withColumnRenamed("count", "shared")
-    offers = recounted.unionByName(drawn)
-    return offers.groupBy("node", "other").agg(F.max("shared").alias("shared"))
+def _plus_shared_hubs(pairs: DataFrame, to_hubs: DataFrame) -> DataFrame:
+    """Add the hubs that each pair has in common to its ``shared`` ordinary neighbours."""
+    pairs = materialize(pairs)
+    hubs = common_neighbors(pairs, to_hubs.select("node", "neighbor")).groupBy(*PAIR).count()
+    shared = (F.col("shared") + or_zero("count")).alias("shared")
+    return pairs.join(hubs, PAIR, "left").select(*_SIZED_PAIR, shared)
 
 
 def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.pairs import PAIR, pair_of
-from linkscout.operators.edges import (
-    degrees,
-    directed_steps,
-    from_both_ends,
-    nodes_of,
-    with_both_ends,
-)
+from linkscout.operators.edges import by_end, degrees, directed_steps, nodes_of, with_both_ends
 from linkscout.operators.similarity import common_neighbors
 from linkscout.operators.skew import tiled_join
 from linkscout.scratch import materialize
@@ -133,7 +127,7 @@ def steps_around(pairs: DataFrame, edge_table: DataFrame) -> DataFrame:
 
 
 def paths_between(pairs: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per two-step route that joins one of the given ``pairs``, in either direction.
+    """One row per two-step route that joins one of the distinct ``pairs``, in either direction.
 
     ``steps`` are the distinct ``steps_around`` them; their other columns appear once for each step
     of a route, prefixed ``near_`` and ``far_`` in no particular order. The middles from u to v are
@@ -141,8 +135,7 @@ def paths_between(pairs: DataFrame, steps: DataFrame) -> DataFrame:
     graph are never followed.
     """
     sides = materialize(steps.withColumn("node", F.struct("node", "forward")).drop("forward"))
-    directed = pairs.select(from_both_ends(*PAIR)).distinct()
-    wanted = directed.selectExpr(
+    wanted = by_end(pairs.select(*PAIR)).selectExpr(
         "struct(node, true AS forward) AS a_node",
         "struct(neighbor AS node, false AS forward) AS b_node",
     )
@@ -150,7 +143,12 @@ def paths_between(pairs: DataFrame, steps: DataFrame) -> DataFrame:
     return routes.select(*pair_of("a_node.node", "b_node.node"), *routes.columns[2:])
 
 
+def walks_along(pairs: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``walks`` that the counted ``steps`` make between those ``pairs`` that have any."""
+    routes = paths_between(pairs, steps)
+    return routes.groupBy(*PAIR).agg(F.expr("sum(near_edges * far_edges) AS walks"))
+
+
 def walks_between(pairs: DataFrame, edge_counts: DataFrame) -> DataFrame:
     """The uncapped ``walks`` of those given ``pairs`` that have any."""
-    routes = paths_between(pairs, steps_around(pairs, edge_counts))
-    return routes.groupBy(*PAIR).agg(F.expr("sum(near_edges * far_edges) AS walks"))
+    return walks_along(pairs, steps_around(pairs, edge_counts))

@@ -13,8 +13,9 @@ from linkscout.operators.edges import count_edges, table_edges
 from linkscout.operators.evidence import HookBundle, Hooks, validate
 from linkscout.operators.ordering import top_ranked
 from linkscout.operators.ranking import EXPORT_SIZE
-from linkscout.operators.relations import build_relations, canonical_pair
+from linkscout.operators.relations import build_relations
 from linkscout.operators.sequences import consecutive_edges, unrecorded_trajectories
+from linkscout.operators.top_discoveries import strongest_discoveries
 from linkscout.operators.walks import two_step_paths
 from linkscout.plans import inputs
 from linkscout.plans.inputs import DIAGNOSIS_ENDS, FRIEND_ENDS, MENTION_ENDS
@@ -66,9 +67,8 @@ def table_edge_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_sequence_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5000 pairs of products most often two order lines apart, yet never on adjacent ones."""
     lines = read_table(spark, data_dir, "lineitem")
-    novel = discovery.discover(consecutive_edges(lines, "l_orderkey", "l_linenumber", "l_partkey"))
-    as_text = novel.select(*canonical_pair(novel, *PAIR), WEIGHT)
-    return top_ranked(as_text, heaviest_first(), EXPORT_SIZE)
+    edge_counts = consecutive_edges(lines, "l_orderkey", "l_linenumber", "l_partkey")
+    return top_ranked(strongest_discoveries(edge_counts), heaviest_first(), EXPORT_SIZE)
 
 
 def validated_walk_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

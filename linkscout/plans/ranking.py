@@ -10,6 +10,7 @@ from linkscout.jobs.discovery import write_top_links
 from linkscout.jobs.export import export_strongest, publish_ranking
 from linkscout.operators import ranking
 from linkscout.operators.discovery import discover_for, known_relations
+from linkscout.operators.top_discoveries import strongest_discoveries
 from linkscout.plans import inputs
 from linkscout.plans.inputs import HUB
 from linkscout.scratch import materialize, new_folder
@@ -30,7 +31,7 @@ def opposite_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5000 heaviest novel pairs, in order."""
-    return ranking.strongest(inputs.novel_pairs(spark, data_dir))
+    return strongest_discoveries(inputs.edge_counts(spark, data_dir))
 
 
 def top_for_entity(spark: SparkSession, data_dir: str) -> DataFrame:

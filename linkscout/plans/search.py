@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkscout.jobs.search import QUARANTINE, REQUESTS, answer_backlog, take_in_posts
 from linkscout.operators import search
 from linkscout.operators.matching import searchable_names
-from linkscout.operators.ranking import describe_links, entity_links, top_links
+from linkscout.operators.ranking import describe_links
+from linkscout.operators.top_discoveries import strongest_links
 from linkscout.plans import inputs
 from linkscout.scratch import new_folder
 from linkscout.sources.tables import read_table
@@ -31,14 +32,14 @@ def resolve_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per description line of each code's four heaviest novel links."""
-    best = top_links(entity_links(inputs.novel_pairs(spark, data_dir)))
+    best = strongest_links(inputs.edge_counts(spark, data_dir))
     described = describe_links(best, read_table(spark, data_dir, "disease_descriptions"))
     return described.select("entity", "rank", "other", F.posexplode("lines").alias("pos", "line"))
 
 
 def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report that each dictionary name gives when a search settles on it."""
-    links = entity_links(inputs.novel_pairs(spark, data_dir))
+    links = strongest_links(inputs.edge_counts(spark, data_dir))
     findings = search.entity_findings(links, read_table(spark, data_dir, "disease_descriptions"))
     names = searchable_names(read_table(spark, data_dir, "disease_names"))
     reports = search.with_reports(names.withColumn("matched", F.col("name")), findings)

@@ -10,15 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkscout.functions.times import micros, micros_between, time_slot, utc_day
 from linkscout.jobs.search import OUTBOX, QUARANTINE
-from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover
+from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.ordering import top_per_group
-from linkscout.operators.ranking import entity_links
 from linkscout.operators.search import (
     answer_from_findings,
     entity_findings,
     parse_posts,
     resolve_entities,
 )
+from linkscout.operators.top_discoveries import strongest_links
 from linkscout.scratch import materialize
 from linkscout.sources.store import Append, Change, TableStore, Upsert
 from linkscout.streaming.runner import start_into_store
@@ -45,8 +45,7 @@ def start_search_service(
     An invalid post is answered with ``bad_request`` and kept in ``quarantine``. Discovery runs once
     at the start, so a micro-batch only resolves its texts and looks their findings up.
     """
-    links = entity_links(discover(edge_counts, caps=caps))
-    findings = entity_findings(links, descriptions)
+    findings = entity_findings(strongest_links(edge_counts, caps=caps), descriptions)
 
     def answer(parsed: DataFrame, store: TableStore) -> dict[str, Change]:
         valid = parsed.where("status = 'ok'").select("post_id", "recipient", "content")

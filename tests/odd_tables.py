@@ -77,6 +77,7 @@ def _edge_lines(rng: random.Random) -> list[tuple]:
     lines = [" ".join(edge) for edge in random_edges(rng.random(), size=260)]
     lines += ["", "lone", "1\t2", "1\xa02", " ", "1  2", " 1 2", "1 2 3", "# note", '"1" "2"']
     lines += ["p q"] * 10_000 + ["p r", "r q"] + ["s t"] * 9_999 + ["t u"] + ["island island"]
+    lines += [line for n in range(120) for line in [f"{n} 17", *[f"17 {n}"] * (n % 3 + 1)]]
     return [(n, rng.randint(15, 21), rng.choice(SITES), line) for n, line in enumerate(lines)]
 
 
