@@ -45,6 +45,8 @@ OPTIONS = {
     "source": {"required": True, "help": "one endpoint column"},
     "target": {"required": True, "help": "the other endpoint column"},
     "delivery": {"required": True, "help": "a name under which this change is applied only once"},
+    "store": {"required": True, "help": "folder of a table store"},
+    "store-table": {"required": True, "help": "one of the store's tables, such as novel"},
     "name": {"required": True, "choices": sorted(all_plans()), "metavar": "PLAN"},
     "export": {"required": True, "help": "CSV folder to refresh"},
     "rejected": {"required": True, "help": "table that lists what could not be read"},
@@ -192,6 +194,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     history.backfill_history(spark.read.parquet(args.table), args.output, _caps(args))
 
 
+@command("snapshot", "store", "store-table")
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of a store to plain Parquet, for other tools to read."""
+    write_table(TableStore(spark, args.store).read(args.store_table), args.output)
+
+
 @command("plan", "name", "data-dir")
 def _plan(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made analysis of a data folder, and write its result."""
@@ -269,14 +277,16 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             job.add_argument(f"--{option}", **OPTIONS[option])
         job.add_argument("--output", required=True, help="where the result goes")
+        job.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
+    spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
     with scratch_scope():
-        args.run(build_session(), args)
+        args.run(spark, args)
 
 
 def _edge_list(args: Arguments) -> EdgeList:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkscout.functions.columns import stack
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
 from linkscout.operators.evidence import DEFAULT_BUNDLE, NO_HOOKS, HookBundle, Hooks, validate
 from linkscout.operators.relations import counted_relations
@@ -98,8 +99,7 @@ def discover_for(
 def explain_novel_pairs(edge_counts: DataFrame, caps: Caps = DEFAULT_CAPS) -> DataFrame:
     """Each novel pair with its number of ``middles`` and the one that carries the most walks."""
     paths = two_step_paths(saturate(edge_counts, caps.candidate))
-    both = paths.unionByName(edge_counts, allowMissingColumns=True)
-    by_middle = pair_totals(both, "edges", "walks", by=["middle"])
+    by_middle = pair_totals(stack(paths, edge_counts), "edges", "walks", by=["middle"])
     pairs = by_middle.groupBy(*PAIR).agg(
         F.sum("edges").alias("edges"),
         F.sum("walks").alias(WEIGHT),
@@ -137,8 +137,7 @@ def discover_along_trusted(
     paired = saturate(edge_counts, cap).select("*", *pair_of("src", "dst"))
     judged = materialize(paired.join(trusted.selectExpr(*PAIR, "1L AS trusted"), PAIR, "left"))
     paths = two_step_paths(judged.where("trusted = 1").select(*edge_counts.columns))
-    both = paths.unionByName(judged.drop(*PAIR), allowMissingColumns=True)
-    totals = pair_totals(both, "walks", "edges", "trusted")
+    totals = pair_totals(stack(paths, judged.drop(*PAIR)), "walks", "edges", "trusted")
     return totals.where(within_cap("walks", cap) & (F.col("trusted") == 0)).select(
         *PAIR, F.col("walks").alias(WEIGHT), (F.col("edges") > 0).alias("observed")
     )

@@ -60,7 +60,7 @@ def discovery_history(
     paths = join_steps(edges, edges).selectExpr(
         "src", "dst", *[f"first_edges_{i} * second_edges_{i} AS walks_{i}" for i in slots]
     )
-    both = paths.unionByName(edges, allowMissingColumns=True)
+    both = stack(paths, edges)
 
     def summary(i: int) -> Column:
         known, walks = f"edges_{i}", f"walks_{i}"

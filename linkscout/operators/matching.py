@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from linkscout.operators.skew import lookup_side, spread
 from linkscout.scratch import materialize
 
-# A text is looked for by its first characters: as many as the greatest of these that it has.
+# A text is looked for by its first bytes: as many as the greatest of these that it has.
 ANCHOR_WIDTHS = (1, 4, 8, 16)
 
+# An edit is placed at a single character up to this length, and within a stretch of a longer text.
+EDIT_PLACES = 128
+
 
 def searchable_names(names: DataFrame) -> DataFrame:
     """One row per lower-case ``name`` that has a code, with the smallest ``code`` among them."""
@@ -30,9 +33,9 @@ def match_names(texts: DataFrame, names: DataFrame) -> DataFrame:
     texts, so one that every name holds does not gather the dictionary in a single task.
     """
     best = F.min(F.struct("name", "code")).alias("best")
-    grouped = _likely_substrings(texts, names).groupBy("text").agg(best, F.count("*").alias("n"))
-    found = grouped.join(texts, "text", "left_semi")
-    return materialize(found.selectExpr("text", "best.*", "n AS matches"))
+    by_text = _likely_substrings(texts, names).distinct().groupBy("text")
+    found = by_text.agg(best, F.count("*").alias("matches")).join(texts, "text", "left_semi")
+    return materialize(found.select("text", "best.*", "matches"))
 
 
 def match_text(text: str | None, names: DataFrame) -> DataFrame:
@@ -45,49 +48,57 @@ def match_text(text: str | None, names: DataFrame) -> DataFrame:
 def near_spellings(texts: DataFrame, names: DataFrame) -> DataFrame:
     """For each ``text`` one edit away from some name, the smallest such name as ``suggestion``.
 
-    Two strings are one edit apart when cutting one character or none out of each leaves the same
-    head and tail. A cut of a name is shared by at most one name per letter of the alphabet.
+    Two strings that are one edit apart have the same head before it and the same tail after it, so
+    they are joined on those, and only the pieces in between need an edit distance.
     """
     spellings = searchable_names(names).select("name")
     name_sizes = names.select(F.length(F.lower("name")).alias("size")).distinct()
     reachable = name_sizes.selectExpr("explode(array(size - 1, size, size + 1)) AS size")
     fitting = texts.selectExpr("text", "length(text) AS size").join(reachable, "size", "left_semi")
     text_cuts, name_cuts = _cuts(spread(fitting, "text"), "text"), _cuts(spellings, "name")
-    met = text_cuts.join(name_cuts.hint("merge"), "cut")
-    close = met.where(F.levenshtein("text", "name", 1) == 1)
+    met = text_cuts.join(name_cuts.hint("merge"), ["cut", "place"])
+    patched = "overlay(text PLACING name_piece FROM place + 1 FOR length(text_piece))"
+    close = met.where(f"levenshtein(text_piece, name_piece, 1) = 1 AND name = {patched}")
     return close.groupBy("text").agg(F.min("name").alias("suggestion"))
 
 
 def _likely_substrings(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct substrings (``text``) of each name that start like a text of their length.
+    """The substrings (``text``) of each name that start like a text of their length.
 
-    Each position of a name looks up the lengths of the texts that begin with the characters found
-    there. That join is many-to-one, so the work grows with the dictionary and with the texts, but
-    not with their product.
+    Each position of a name looks up the lengths of the texts that begin with what is found there.
+    That join is many-to-one, so the work grows with the dictionary and with the texts, but not with
+    their product. Positions count bytes, which unlike characters need no scan to be found.
     """
-    length = F.length("text")
+    length = F.length("bytes")
     width = F.coalesce(*[F.when(length >= size, size) for size in reversed(ANCHOR_WIDTHS)])
-    by_anchor = texts.groupBy(F.left("text", width).alias("anchor"))
+    anchor = F.substr("bytes", F.lit(1), width).alias("anchor")
+    by_anchor = texts.selectExpr("binary(text) AS bytes").groupBy(anchor)
     anchors = materialize(by_anchor.agg(F.collect_set(length).alias("lengths")))
     return (
         searchable_names(names)
-        .selectExpr("name", "code", "length(name) AS size")
+        .selectExpr("name", "code", "binary(name) AS bytes")
         .withColumn("width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
-        .where("width <= size")
-        .selectExpr("*", "explode(sequence(1, size - width + 1)) AS start")
-        .selectExpr("name", "code", "size", "start", "substr(name, start, width) AS anchor")
+        .where("width <= length(bytes)")
+        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
+        .selectExpr("*", "substr(bytes, start, width) AS anchor")
         .join(lookup_side(anchors, anchors.count()), "anchor")
-        .selectExpr("name", "code", "size", "start", "explode(lengths) AS length")
-        .where("start + length - 1 <= size AND instr(name, substr(name, start, length)) = start")
-        .selectExpr("substr(name, start, length) AS text", "name", "code")
+        .selectExpr("*", "explode(lengths) AS size")
+        .where("start + size - 1 <= length(bytes)")
+        .selectExpr("string(substr(bytes, start, size)) AS text", "name", "code")
     )
 
 
 def _cuts(strings: DataFrame, column: str) -> DataFrame:
-    """Hash the head and tail left by every cut of one character, or of none, out of a string."""
-    value, head, gap = F.col(column), F.col("head"), F.col("gap")
-    places = strings.select(value, F.explode(F.sequence(F.lit(0), F.length(value))).alias("head"))
-    cuts = places.withColumn("gap", F.explode(F.lit([0, 1]))).where(head + gap <= F.length(value))
-    return cuts.select(
-        value, F.xxhash64(F.left(value, head), F.substr(value, head + gap + 1)).alias("cut")
+    """Cut a piece out at each place where a string might differ from another, and hash the rest.
+
+    Places are counted in the ``longer`` of the two, which is this string or has one more character.
+    """
+    head, tail = f"left({column}, place)", f"right({column}, longer - place - stretch)"
+    piece = f"substr({column}, place + 1, stretch + size - longer) AS {column}_piece"
+    return (
+        strings.selectExpr(column, f"length({column}) AS size")
+        .selectExpr("*", "explode(array(greatest(size, 1), size + 1)) AS longer")
+        .selectExpr("*", f"int(ceil(longer / {EDIT_PLACES})) AS stretch")
+        .selectExpr("*", "explode(sequence(0, longer - 1, stretch)) AS place")
+        .selectExpr(column, "place", piece, f"xxhash64(longer, {head}, {tail}) AS cut")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import named, or_zero, sortable_columns
+from linkscout.functions.columns import named, or_zero, sortable_columns, stack
 from linkscout.functions.lists import jaccard
 from linkscout.functions.pairs import PAIR, other_end, pair_of, touches
 from linkscout.operators.edges import adjacency_of, from_both_ends, node_ids, with_both_ends
@@ -136,5 +136,4 @@ def _short_lists(adjacency: DataFrame, longest: int) -> DataFrame:
     # Grouping by a wrapped key is a shuffle of its own, which leaves Spark free to split the join.
     by_node = others.groupBy(F.struct("node").alias("key"))
     listed = by_node.agg(degree, F.collect_list("neighbor").alias("list"))
-    lists = listed.select("key.node", "degree", "list")
-    return materialize(lists.unionByName(hubs, allowMissingColumns=True))
+    return materialize(stack(listed.select("key.node", "degree", "list"), hubs))

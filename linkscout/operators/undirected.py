@@ -7,7 +7,6 @@ pairs; the other operators return few of them and reach the exact answer without
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,7 +141,7 @@ def grow_links(
         new_links = added.select(from_both_ends(*PAIR))
         adjacency = adjacency.unionByName(new_links)
         changed = materialize(new_links.select("node").distinct())
-    return reduce(DataFrame.union, additions)
+    return stack(*additions)
 
 
 def _set_hubs_apart(links: DataFrame) -> tuple[DataFrame, DataFrame]:

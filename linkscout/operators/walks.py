@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.pairs import PAIR, pair_of
 from linkscout.operators.edges import by_end, degrees, directed_steps, nodes_of, with_both_ends
 from linkscout.operators.similarity import common_neighbors
@@ -59,7 +60,7 @@ def two_step_paths(
 
 def pair_totals(directed: DataFrame, *counts: str, by: Sequence[str] = ()) -> DataFrame:
     """Add up the columns ``counts`` over both directions of each pair; a missing total is 0."""
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    totals = [or_zero(F.sum(name)).alias(name) for name in counts]
     return directed.groupBy(*by, *pair_of("src", "dst")).agg(*totals)
 
 
@@ -68,8 +69,7 @@ def pair_counts(edge_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Both are totalled in one shuffle, so telling known pairs from novel ones needs no join.
     """
-    paths = two_step_paths(edge_counts, by=by)
-    both = paths.unionByName(edge_counts, allowMissingColumns=True)
+    both = stack(two_step_paths(edge_counts, by=by), edge_counts)
     return pair_totals(both, "edges", "walks", by=by)
 
 
@@ -94,7 +94,7 @@ def pair_count_changes(edge_counts: DataFrame, delta: DataFrame) -> DataFrame:
         .toDF("src", "dst", "edges", "kind", "is_first")
     )
     paths = two_step_paths(legs.where("is_first"), legs.where("NOT is_first"), by=["kind"])
-    return pair_totals(paths.unionByName(delta, allowMissingColumns=True), "edges", "walks")
+    return pair_totals(stack(paths, delta), "edges", "walks")
 
 
 def entity_counts(edge_counts: DataFrame, entities: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscout.functions.columns import stack
 from linkscout.jobs.search import QUARANTINE, REQUESTS, answer_backlog, take_in_posts
 from linkscout.operators import search
 from linkscout.operators.matching import searchable_names
@@ -19,7 +20,7 @@ def request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the raw posts into requests and a quarantine, and return what became of each."""
     posts = read_table(spark, data_dir, "request_posts")
     store = take_in_posts(posts, new_folder(spark, "intake"))
-    outcomes = store.read(REQUESTS).unionByName(store.read(QUARANTINE), allowMissingColumns=True)
+    outcomes = stack(store.read(REQUESTS), store.read(QUARANTINE))
     return outcomes.select("post_id", "received_at", "recipient", "content", "status", "deliveries")
 
 

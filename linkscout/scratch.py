@@ -17,6 +17,13 @@ from linkscout.filesystem import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Intermediate tables gain nothing from these extras, and without them their size is more telling.
+_WITHOUT_EXTRAS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scoped_tables: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar(
     "scoped_tables", default=None
 )
@@ -55,7 +62,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     folder = f"{_tables_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.options(**_WITHOUT_EXTRAS).parquet(folder)
     scoped = _scoped_tables.get()
     if scoped is not None:
         scoped.append((spark, folder))

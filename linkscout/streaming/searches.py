@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkscout.functions.columns import stack
 from linkscout.functions.times import micros, micros_between, time_slot, utc_day
 from linkscout.jobs.search import OUTBOX, QUARANTINE
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
@@ -52,10 +53,7 @@ def start_search_service(
         invalid = parsed.where("status != 'ok'").drop("recipient", "content")
         answers = answer_from_findings(valid, names, findings).drop("content")
         refusals = invalid.selectExpr("post_id", "'bad_request' AS status")
-        return {
-            OUTBOX: Append(answers.unionByName(refusals, allowMissingColumns=True)),
-            QUARANTINE: Append(invalid),
-        }
+        return {OUTBOX: Append(stack(answers, refusals)), QUARANTINE: Append(invalid)}
 
     once = posts.dropDuplicates(["post_id"])
     return [start_into_store(parse_posts(once), output, answer, interval)]
@@ -86,7 +84,7 @@ def start_sessions(
         stored = store.read(SESSIONS, like=sessions, among=people)
         changed = sessions.join(stored, sessions.columns, "left_anti")
         absorbed = stored.select(*key).join(sessions, key, "left_anti")
-        patch = changed.unionByName(absorbed, allowMissingColumns=True)
+        patch = stack(changed, absorbed)
         return {SESSIONS: Upsert(patch, key, F.isnull("requests")), ACTIVITY: Append(activity)}
 
     searches = requests.selectExpr(
@@ -107,8 +105,7 @@ def start_trending(
         days = materialize(asked.select("search_day").distinct())
         stored = store.read(DEMAND, like=added, among=days)
         demand = materialize(
-            added.withColumn("is_new", F.lit(True))
-            .unionByName(stored, allowMissingColumns=True)
+            stack(added.withColumn("is_new", F.lit(True)), stored)
             .groupBy(*key)
             .agg(F.sum("count").alias("count"), F.max("is_new").alias("changed"))
         )

@@ -56,3 +56,14 @@ def test_spellings_are_exactly_one_code_point_away(session):
         frame(session, [(name, "code") for name in names], NAMES),
     )
     assert keyed(found) == {text: min(near) for text, near in close.items() if near}
+
+
+def test_very_long_names_and_texts_are_matched_whole(spark):
+    name = "".join(random.Random(5).choices("abé ", k=200_000)) + "end"
+    names = frame(spark, [(name, "1")], NAMES)
+    requests = frame(spark, [("END",), (name[1:],), (name[:-1] + "x",)], "content string")
+    assert rows_of(resolve_entities(requests, names), "code") == [(None,), ("1",), ("1",)]
+    typos = [name[:-1], "x" + name, name[:77_777] + "x" + name[77_778:]]
+    two_edits = name[:500] + "xx" + name[502:]
+    texts = frame(spark, [(text,) for text in [*typos, two_edits]], "text string")
+    assert keyed(near_spellings(texts, names)) == dict.fromkeys(typos, name)
