@@ -21,11 +21,14 @@ SMOOTHING = 3
 
 
 def entity_words(names: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """One row per ``node`` and distinct ``word`` in its names and description lines."""
+    """One row per ``node`` and distinct ``word`` in its names and description lines.
+
+    Every node also has the empty word, whose rules offer the most popular targets as a last resort.
+    """
     texts = names.selectExpr("code", "name AS text").union(
         descriptions.select("code", F.concat_ws(" ", "lines"))
     )
-    word = F.explode(F.array_distinct(words("text"))).alias("word")
+    word = F.explode(F.array_union(words("text"), F.lit([""]))).alias("word")
     return materialize(texts.dropna().select(F.col("code").alias("node"), word).distinct())
 
 

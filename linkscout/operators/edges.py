@@ -58,12 +58,17 @@ def table_edges(table: DataFrame, source: str, target: str) -> DataFrame:
     return table.select(*node_ids(table, source, target))
 
 
-def count_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Materialized edge counts, apart for each value of ``by``.
+def merge_repeats(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Edge counts, apart for each value of ``by``.
 
     Repeats collapse before the first shuffle, so a flooded link costs no more than any other.
     """
-    return materialize(edges.groupBy(*by, "src", "dst").agg(F.count("*").alias("edges")))
+    return edges.groupBy(*by, "src", "dst").agg(F.count("*").alias("edges"))
+
+
+def count_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Edge counts, materialized because most operators read them several times."""
+    return materialize(merge_repeats(edges, by))
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
 from linkscout.jobs.refresh import refreshed_tables
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
-from linkscout.operators.edges import count_edges, line_edges, malformed_lines
+from linkscout.operators.edges import line_edges, malformed_lines, merge_repeats
 from linkscout.operators.walks import paths_between, steps_around
 from linkscout.scratch import materialize
 from linkscout.sources.store import Append, Change, TableStore, Upsert
@@ -54,10 +56,11 @@ def start_novel_pairs(
 ) -> list[StreamingQuery]:
     """Keep the store's ``novel`` table equal to the discoveries of all lines so far."""
 
-    def refresh(edges: DataFrame, store: TableStore) -> dict[str, Change]:
-        return refreshed_tables(store, count_edges(edges), caps)
+    def refresh(edge_counts: DataFrame, store: TableStore) -> dict[str, Change]:
+        return refreshed_tables(store, edge_counts, caps)
 
-    return [start_into_store(line_edges(lines).select("src", "dst"), output, refresh, interval)]
+    edges = line_edges(lines).select("src", "dst")
+    return [start_into_store(edges, output, refresh, interval, condense=merge_repeats)]
 
 
 def start_confirmations(
@@ -68,8 +71,7 @@ def start_confirmations(
     Lines must arrive in order of ``batch_no``, but may be cut into micro-batches anywhere.
     """
 
-    def alert(edges: DataFrame, store: TableStore) -> dict[str, Change]:
-        arrived = count_edges(edges, by=["batch_no"])
+    def alert(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
         confirmed = _confirmations(store.read(EDGE_LOG, like=arrived), arrived)
         return {
             ALERTS: Append(confirmed.where(within_cap("prior_weight", cap))),
@@ -78,7 +80,8 @@ def start_confirmations(
 
     # A walk through a loop needs a direct edge, so loops play no part before a pair's first one.
     edges = line_edges(lines).where("src != dst").select("batch_no", "src", "dst")
-    return [start_into_store(edges, output, alert, interval)]
+    by_batch = partial(merge_repeats, by=["batch_no"])
+    return [start_into_store(edges, output, alert, interval, condense=by_batch)]
 
 
 def _confirmations(logged: DataFrame, arrived: DataFrame) -> DataFrame:

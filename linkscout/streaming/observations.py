@@ -86,10 +86,14 @@ def start_weekly_relations(
             SET_ASIDE: Append(arrived.where("reason IS NOT NULL")),
         }
 
-    once = observations.withWatermark(
-        "received_at", f"{micros(max_delay)} microseconds"
-    ).dropDuplicates(["obs_id", "received_at"])
-    return [start_into_store(once.withColumn("reason", _flaw(max_delay)), output, add, interval)]
+    # A watermark starts at 1970, and would take anything that old for late.
+    checked = (
+        observations.selectExpr("*", "greatest(received_at, timestamp_seconds(1)) AS arrival")
+        .withWatermark("arrival", f"{micros(max_delay)} microseconds")
+        .dropDuplicates(["obs_id", "arrival"])
+        .select(*observations.columns, _flaw(max_delay).alias("reason"))
+    )
+    return [start_into_store(checked, output, add, interval)]
 
 
 def start_patient_walks(
@@ -110,7 +114,7 @@ def start_patient_walks(
         patients = materialize(arrived.select("patient_id").distinct())
         stored = store.read(STEPS, like=arrived, among=patients)
         recent = stored.where(F.col("observed_at") >= horizon)
-        new = materialize(arrived.distinct().join(recent, "obs_id", "left_anti"))
+        new = materialize(arrived.join(recent, "obs_id", "left_anti"))
         walks = timed_walks(new, new.unionByName(recent), max_gap)
         if STEPS in store:
             walks = walks.unionByName(timed_walks(recent, new, max_gap))
@@ -127,7 +131,7 @@ def start_patient_walks(
     steps = observations.where(_flaw(max_delay).isNull() & F.isnotnull("patient_id")).selectExpr(
         "obs_id", "patient_id", "observed_at", "first_code AS src", "second_code AS dst"
     )
-    return [start_into_store(steps, output, connect, interval)]
+    return [start_into_store(steps, output, connect, interval, condense=lambda it: it.distinct())]
 
 
 def _flaw(max_delay: timedelta) -> Column:

@@ -22,10 +22,16 @@ def stream_writer(rows: DataFrame, output: str, interval: str | None) -> DataStr
 
 
 def start_into_store(
-    rows: DataFrame, output: str, handle: BatchHandler, interval: str | None, mode: str = "append"
+    rows: DataFrame,
+    output: str,
+    handle: BatchHandler,
+    interval: str | None,
+    mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Commit the changes that ``handle`` derives from each micro-batch to the store at ``output``.
 
+    ``handle`` gets the batch materialized, after ``condense`` has had the chance to aggregate it.
     Spark replays a batch that it did not see finish. The store records batch numbers along with
     their changes, so a replay of one that did commit changes nothing.
     """
@@ -35,7 +41,7 @@ def start_into_store(
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Even a replay must be computed, for Spark to save its own state. Moving the batch to the
         # caller's session brings back adaptive execution, which stateful streams switch off.
-        arrived = materialize(batch, session=spark)
+        arrived = materialize(condense(batch) if condense else batch, session=spark)
         store = TableStore(spark, output)
         if not store.has_applied(_SOURCE, batch_id) and not (store.version and arrived.isEmpty()):
             store.commit(handle(arrived, store), _SOURCE, batch_id)

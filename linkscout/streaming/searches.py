@@ -69,15 +69,15 @@ def start_sessions(
     """
     key = ["recipient", "started_at"]
 
-    def regroup(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
+    def by_slot(arrived: DataFrame) -> DataFrame:
         slot = time_slot("received_at", gap).alias("slot")
-        activity = materialize(
-            arrived.groupBy("recipient", slot, "text").agg(
-                F.min("received_at").alias("started_at"),
-                F.max("received_at").alias("ended_at"),
-                F.count("*").alias("requests"),
-            )
+        return arrived.groupBy("recipient", slot, "text").agg(
+            F.min("received_at").alias("started_at"),
+            F.max("received_at").alias("ended_at"),
+            F.count("*").alias("requests"),
         )
+
+    def regroup(activity: DataFrame, store: TableStore) -> dict[str, Change]:
         people = materialize(activity.select("recipient").distinct())
         earlier = store.read(ACTIVITY, like=activity, among=people)
         sessions = materialize(_sessions(activity.unionByName(earlier), gap))
@@ -89,8 +89,8 @@ def start_sessions(
 
     searches = requests.selectExpr(
         "lower(trim(recipient)) AS recipient", "received_at", "lower(content) AS text"
-    )
-    return [start_into_store(searches.where("recipient != ''"), output, regroup, interval)]
+    ).where("recipient != ''")
+    return [start_into_store(searches, output, regroup, interval, condense=by_slot)]
 
 
 def start_trending(
@@ -99,8 +99,10 @@ def start_trending(
     """Keep the store's ``trending`` list of the ``size`` most requested codes of each UTC day."""
     key = ["search_day", "code"]
 
-    def recount(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
-        asked = materialize(arrived.groupBy("search_day", "content").count())
+    def by_day(arrived: DataFrame) -> DataFrame:
+        return arrived.groupBy("search_day", "content").count()
+
+    def recount(asked: DataFrame, store: TableStore) -> dict[str, Change]:
         added = resolve_entities(asked, names).where("code IS NOT NULL").select(*key, "count")
         days = materialize(asked.select("search_day").distinct())
         stored = store.read(DEMAND, like=added, among=days)
@@ -118,7 +120,7 @@ def start_trending(
         }
 
     searches = requests.select(utc_day("received_at").alias("search_day"), "content")
-    return [start_into_store(searches, output, recount, interval)]
+    return [start_into_store(searches, output, recount, interval, condense=by_day)]
 
 
 def _sessions(activity: DataFrame, gap: timedelta) -> DataFrame:

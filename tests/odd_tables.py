@@ -112,7 +112,8 @@ def _diagnoses(rng: random.Random) -> list[tuple]:
             1,
         )
         rows += [row] * rng.choice([1, 1, 1, 3])
-    return rows
+    unset_clock = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return [*rows, (-1, "9", "10", *[None] * 6, START, unset_clock, 1)]
 
 
 def _mentions(rng: random.Random) -> list[tuple]:

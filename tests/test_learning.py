@@ -61,15 +61,18 @@ def test_latent_suggestions_fill_every_list_that_can_be_filled(spark, tmp_path):
 def test_a_specific_word_beats_a_common_one(spark):
     organs = {f"{organ}{n}": organ for organ in ("duct", "lobe") for n in range(5)}
     names = [(f"Fever of the {organ}", code) for code, organ in organs.items()]
-    names += [("Duct fever", "new"), ("Uncoded", None)]
+    names += [("Duct fever", "new"), ("Uncoded", None), ("Ache", "ache"), ("Unheard", "odd")]
     vocabulary = cold_start.entity_words(
         frame(spark, names, "name string, code string"),
         frame(spark, [("new", None), ("duct0", [None, ""])], "code string, lines array<string>"),
     )
-    edges = [(code, f"{organ} pain") for code, organ in organs.items()]
+    edges = [(code, f"{organ} pain") for code, organ in organs.items()] + [("ache", "sting")]
     rules = cold_start.fit_word_rules(vocabulary, adjacency_of(counts_of(spark, edges)))
     offers = cold_start.suggest_from_words(vocabulary.where("node = 'new'"), rules)
     assert rows_of(offers, "rank", "other", "word", "score") == [
         (1, "duct pain", "duct", 5 / 8),
         (2, "lobe pain", "fever", 5 / 13),
+        (3, "sting", "", 1 / 14),
     ]
+    last_resort = cold_start.suggest_from_words(vocabulary.where("node = 'odd'"), rules)
+    assert rows_of(last_resort, "rank", "other") == rows_of(offers, "rank", "other")
