@@ -25,6 +25,16 @@ def size(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(located).getLength()
 
 
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Refuse a ``path`` that holds anything but an earlier output, which Spark would wipe too."""
+    fs, located = hadoop_path(spark, path)
+    if not fs.exists(located):
+        return
+    _, own = hadoop_path(spark, f"{path}/{{part-*.{extension},_SUCCESS,_temporary,.*.crc}}")
+    if len(fs.listStatus(located)) > len(fs.globStatus(own) or []):
+        raise FileExistsError(f"{path} holds other files than an earlier {extension} output")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, located = hadoop_path(spark, path)

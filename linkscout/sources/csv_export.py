@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkscout.filesystem import require_replaceable
+
 COLUMNS = ["a_label", "b_label", "score"]
 SCHEMA = "a_label string, b_label string, score double"
 
@@ -18,6 +20,7 @@ DIALECT = {
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path`` with ``rows``, in their order."""
+    require_replaceable(rows.sparkSession, path, "csv")
     rows.select(*COLUMNS).write.mode("overwrite").csv(path, **DIALECT)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkscout.filesystem import require_replaceable
+
 SCHEMAS = {
     "edge_lines": "line_id bigint, batch_no int, site string, line string",
     "friendships": "user_id bigint, friend_id bigint, created_at timestamp",
@@ -55,5 +57,6 @@ def stream_table(
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``, partial or whole, and return what was written."""
+    require_replaceable(rows.sparkSession, path, "parquet")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

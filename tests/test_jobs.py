@@ -7,7 +7,7 @@ import pytest
 
 from linkscout import Caps, EdgeList, TableStore, rules
 from linkscout.cli import main
-from linkscout.jobs import dictionaries, export, history, refresh, relation_store, search
+from linkscout.jobs import dictionaries, discovery, export, history, refresh, relation_store, search
 from linkscout.sources.csv_export import read_export
 from tests import brute_force
 from tests.brute_force import random_edges
@@ -91,6 +91,17 @@ def test_discovery_replaces_its_table_and_strict_failure_leaves_it(spark, at):
     assert rows_of(spark.read.parquet(at("novel.malformed")), "line") == [("malformed",)]
 
 
+def test_a_stopped_output_is_replaced_but_other_files_never_are(spark, at, tmp_path):
+    (tmp_path / "novel" / "_temporary").mkdir(parents=True)
+    (tmp_path / "novel" / "part-00000.snappy.parquet").write_text("cut off")
+    main(["discover", "--edges", at("edges"), "--output", at("novel")])
+    assert keyed(spark.read.parquet(at("novel"))) == brute_force.novel(EDGES)
+    for mistake in (str(tmp_path), at("edges")):
+        with pytest.raises(FileExistsError):
+            discovery.write_novel_pairs(spark, EdgeList(at("edges")), mistake)
+    assert (tmp_path / "edges").is_file()
+
+
 def test_publishing_again_replaces_the_ranking(spark, at):
     labels = frame(spark, LABELS.items(), "code string, label string")
     for rows in ([("x", "y", 9)], [("1", "2", 2), ("1", "10", 2), ("3", "4", 8)]):
