@@ -20,6 +20,8 @@ NEGATIVE = "_negative_witness"
 
 Witness = Callable[[Column], Column]
 Validator = Callable[[Column, Column], Column]
+PythonWitness = Callable[[Row], Any]
+PythonValidator = Callable[[list, list], bool | None]
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,20 @@ class Hooks:
     negative: Witness | None = None
     validator: Validator | None = None
 
+    @classmethod
+    def from_python(
+        cls,
+        positive: PythonWitness | None = None,
+        negative: PythonWitness | None = None,
+        validator: PythonValidator | None = None,
+    ) -> Hooks:
+        """The rules of one side from plain Python functions, whose evidence is kept as text."""
+        return cls(
+            positive and python_witness(positive),
+            negative and python_witness(negative),
+            validator and python_validator(validator),
+        )
+
     @property
     def witnesses(self) -> dict[str, Witness | None]:
         """The witness hooks by the name of the list that each fills."""
@@ -72,7 +88,7 @@ class HookBundle:
 DEFAULT_BUNDLE = HookBundle()
 
 
-def python_witness(hook: Callable[[Row], Any], evidence_type: str = "string") -> Witness:
+def python_witness(hook: PythonWitness, evidence_type: str = "string") -> Witness:
     """Adapt a function of one ``Row``. Its result is kept as text unless a type is named."""
 
     def as_text(row: Row) -> str | None:
@@ -82,7 +98,7 @@ def python_witness(hook: Callable[[Row], Any], evidence_type: str = "string") ->
     return F.udf(as_text if evidence_type == "string" else hook, evidence_type, useArrow=True)
 
 
-def python_validator(rule: Callable[[list, list], bool | None]) -> Validator:
+def python_validator(rule: PythonValidator) -> Validator:
     """Adapt a function of two lists. A null list reaches it as an empty one."""
 
     def accepts(positive: list | None, negative: list | None) -> bool:

@@ -110,7 +110,7 @@ def most_similar_first(scored: DataFrame, *ties: str) -> DataFrame:
 
 
 def rank_by_jaccard(
-    table: DataFrame, source: str, target: str, entity: str | None = None
+    table: DataFrame, source: str, target: str, entity: str | int | None = None
 ) -> DataFrame:
     """Score rows by the overlap of their ends' neighbourhoods, and sort the best first.
 
@@ -123,7 +123,8 @@ def rank_by_jaccard(
         pairs = adjacency.where("node <= neighbor").toDF(*PAIR)
         scores = neighborhood_overlap(pairs, adjacency).select(*PAIR, SIMILARITY)
     else:
-        scores = entity_overlap(links, entity).select(*pair_of("node", F.lit(entity)), SIMILARITY)
+        overlap = entity_overlap(links, str(entity))
+        scores = overlap.select(*pair_of("node", F.lit(str(entity))), SIMILARITY)
     scored = attach_pair_scores(table, source, target, materialize(scores))
     return most_similar_first(scored, source, target)
 

@@ -10,7 +10,8 @@ from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
 from linkscout.operators.edges import by_end, directed_steps, with_both_ends
 from linkscout.operators.evaluation import weights_by_side
 from linkscout.operators.ordering import top_per_group
-from linkscout.operators.walks import join_steps, pair_counts
+from linkscout.operators.skew import tiled_join
+from linkscout.operators.walks import pair_counts
 from linkscout.scratch import materialize
 
 _GREATEST_HASH = 2**63 - 1
@@ -77,12 +78,10 @@ def discovery_size(group_counts: DataFrame, group: str, min_sample: int = 20_000
     One more row, with a null group, is for all edges together. The relative standard error of the
     candidates is at most about ``1 / sqrt(min_sample)``.
     """
-    overall = group_counts.groupBy("src", "dst").agg(F.sum("edges").alias("edges"))
-    # Inside a struct, the null that stands for all edges is a join key like any other.
-    scope = F.struct(group).alias("scope")
-    counts = materialize(
-        stack(group_counts.dropna(subset=group), overall).select(scope, "src", "dst", "edges")
-    )
+    overall = materialize(group_counts.groupBy("src", "dst").agg(F.sum("edges").alias("edges")))
+    # Once hashed, the null that stands for all edges is a join key like any other.
+    scope = F.xxhash64(group).alias("scope")
+    counts = stack(group_counts.dropna(subset=group), overall).select("*", scope)
     middles = (
         directed_steps(counts)
         .groupBy("scope", "node")
@@ -91,18 +90,12 @@ def discovery_size(group_counts: DataFrame, group: str, min_sample: int = 20_000
             F.expr("count_if(forward) * count_if(NOT forward) AS routes"),
         )
     )
-    pairs = counts.select("scope", F.xxhash64(*pair_of("src", "dst")).alias("pair"))
-    totals = materialize(
-        stack(middles, pairs)
-        .groupBy("scope")
-        .agg(
-            F.sum("walks").alias("walks"),
-            F.sum("routes").alias("routes"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("pair", 14)).alias("known_estimate"),
-        )
-    )
+    exact = middles.groupBy("scope").agg(*[F.sum(name).alias(name) for name in ("walks", "routes")])
+    pairs = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*pair_of("src", "dst")), 14))
+    known = counts.groupBy("scope", group).agg(pairs.alias("known_estimate"))
+    totals = materialize(exact.join(known, "scope"))
     sizes = totals.join(_estimate_candidates(counts, totals, min_sample), "scope")
-    even_if_empty = stack(sizes, counts.sparkSession.range(1)).groupBy(f"scope.{group}")
+    even_if_empty = stack(sizes, counts.sparkSession.range(1)).groupBy(group)
     figures = ["walks", "known_estimate", "candidate_estimate"]
     return even_if_empty.agg(*[or_zero(F.max(name)).alias(name) for name in figures])
 
@@ -119,15 +112,14 @@ def _estimate_candidates(counts: DataFrame, totals: DataFrame, min_sample: int)
         # With an even rate, a self pair would be sampled twice as often as the others.
         return F.floor(rate).bitwiseOR(1).alias("rate")
 
+    hashed = counts.selectExpr("scope", "xxhash64(src) AS src", "xxhash64(dst) AS dst")
     estimates = []
     pending = totals.select("scope", odd(F.col("routes") / (4 * min_sample)))
     while True:
-        rated = counts.join(pending, "scope")
-        first, second = (
-            rated.select("scope", "src", "dst", F.pmod(digest, "rate").alias("residue"))
-            for digest in (F.xxhash64("src"), -F.pmod(F.xxhash64("dst"), "rate"))
-        )
-        routes = join_steps(first, second, by=["scope", "residue"])
+        rated = hashed.join(pending, "scope")
+        first = rated.selectExpr("xxhash64(scope, dst, pmod(src, rate)) AS key", "scope", "src")
+        second = rated.selectExpr("xxhash64(scope, src, pmod(-(dst % rate), rate)) AS key", "dst")
+        routes = tiled_join(first, second, ["key"])
         sample = routes.select("scope", *pair_of("src", "dst")).distinct().groupBy("scope").count()
         tried = materialize(pending.join(sample, "scope", "left"))
         settled = (or_zero("count") >= min_sample) | (F.col("rate") == 1)

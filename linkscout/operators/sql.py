@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import ExitStack
-from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkscout.operators.evidence import (
+    PythonValidator,
+    PythonWitness,
     Validator,
     keep_accepted,
     python_validator,
@@ -32,12 +32,12 @@ class SqlNames(ExitStack):
         super().__init__()
         self._spark = spark
 
-    def witness(self, name: str, hook: Callable[[Row], Any], evidence_type: str = "string") -> None:
+    def witness(self, name: str, hook: PythonWitness, evidence_type: str = "string") -> None:
         """Make a Python witness callable as ``name(struct(...))``."""
         self._claim(name)
         self._spark.udf.register(name, python_witness(hook, evidence_type))
 
-    def validator(self, name: str, rule: Callable[[list, list], bool | None] | str) -> None:
+    def validator(self, name: str, rule: PythonValidator | str) -> None:
         """Make a validator callable as ``name(positive, negative)``.
 
         ``rule`` is a Python function, or a SQL expression over the text lists ``positive`` and

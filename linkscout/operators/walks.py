@@ -32,7 +32,7 @@ def join_steps(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> D
             {inner_end: "middle", **{name: prefix + name for name in carried}}
         )
 
-    return tiled_join(leg(first, "first_", "dst"), leg(second, "second_", "src"), [*by, "middle"])
+    return tiled_join(leg(first, "first_", "dst"), leg(second, "second_", "src"), ["middle", *by])
 
 
 def saturate(edge_counts: DataFrame, cap: int | None, *columns: str) -> DataFrame:
@@ -134,13 +134,14 @@ def paths_between(pairs: DataFrame, steps: DataFrame) -> DataFrame:
     what the targets of u and the sources of v have in common, so a hub's walks to the rest of the
     graph are never followed.
     """
-    sides = materialize(steps.withColumn("node", F.struct("node", "forward")).drop("forward"))
-    wanted = by_end(pairs.select(*PAIR)).selectExpr(
-        "struct(node, true AS forward) AS a_node",
-        "struct(neighbor AS node, false AS forward) AS b_node",
-    )
+    # A node's targets and its sources are two neighbourhoods, told apart by a sign before its id.
+    side = F.expr("if(forward, '>', '<') || node")
+    sides = materialize(steps.withColumn("node", side).drop("forward"))
+    directed = by_end(pairs.select(*PAIR))
+    wanted = directed.selectExpr("'>' || node AS a_node", "'<' || neighbor AS b_node")
     routes = common_neighbors(materialize(with_both_ends(wanted, degrees(sides))), sides)
-    return routes.select(*pair_of("a_node.node", "b_node.node"), *routes.columns[2:])
+    ends = [F.substr(end, F.lit(2)) for end in PAIR]
+    return routes.select(*pair_of(*ends), *routes.drop(*PAIR).columns)
 
 
 def walks_along(pairs: DataFrame, steps: DataFrame) -> DataFrame:

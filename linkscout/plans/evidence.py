@@ -14,7 +14,6 @@ from linkscout.operators.evidence import (
     Hooks,
     keep_accepted,
     python_validator,
-    python_witness,
     strip_evidence,
     validate,
 )
@@ -46,7 +45,7 @@ def negative_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def witness_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test markers for and against each pair, read from notes by plain Python hooks."""
-    hooks = Hooks(python_witness(rules.note_marker("+")), python_witness(rules.note_marker("-")))
+    hooks = Hooks.from_python(positive=rules.note_marker("+"), negative=rules.note_marker("-"))
     notes = read_table(spark, data_dir, "co_diagnoses").select(*DIAGNOSIS_ENDS, "note")
     return build_relations(notes, *DIAGNOSIS_ENDS, hooks).drop("note")
 

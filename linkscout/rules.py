@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from linkscout.functions.lists import item_count
-from linkscout.operators.evidence import Hooks, Validator, Witness
+from linkscout.operators.evidence import Hooks, PythonWitness, Validator, Witness
 
 # The Python rules travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,7 +67,7 @@ def repeated(evidence: str, times: int) -> Validator:
     return validator
 
 
-def note_marker(sign: str) -> Callable[[Row], str | None]:
+def note_marker(sign: str) -> PythonWitness:
     """A Python witness that gives the first test marker with this sign, such as ``+kelt``."""
 
     def witness(row: Row) -> str | None:

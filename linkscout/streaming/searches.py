@@ -44,19 +44,25 @@ def start_search_service(
     """Append one answer per ``post_id`` to the store's ``outbox``.
 
     An invalid post is answered with ``bad_request`` and kept in ``quarantine``. Discovery runs once
-    at the start, so a micro-batch only resolves its texts and looks their findings up.
+    at the start, so a micro-batch only resolves its texts and looks their findings up. The outbox
+    itself tells which posts are redelivered, so the stream keeps no state that grows.
     """
     findings = entity_findings(strongest_links(edge_counts, caps=caps), descriptions)
 
+    def parse_once(arrived: DataFrame) -> DataFrame:
+        return parse_posts(arrived.distinct())
+
     def answer(parsed: DataFrame, store: TableStore) -> dict[str, Change]:
+        if OUTBOX in store:
+            answered = store.read(OUTBOX, among=parsed.select("post_id"))
+            parsed = materialize(parsed.join(answered, "post_id", "left_anti"))
         valid = parsed.where("status = 'ok'").select("post_id", "recipient", "content")
-        invalid = parsed.where("status != 'ok'").drop("recipient", "content")
+        invalid = parsed.where("status != 'ok'").select("post_id", "received_at", "body", "status")
         answers = answer_from_findings(valid, names, findings).drop("content")
         refusals = invalid.selectExpr("post_id", "'bad_request' AS status")
         return {OUTBOX: Append(stack(answers, refusals)), QUARANTINE: Append(invalid)}
 
-    once = posts.dropDuplicates(["post_id"])
-    return [start_into_store(parse_posts(once), output, answer, interval)]
+    return [start_into_store(posts, output, answer, interval, condense=parse_once)]
 
 
 def start_sessions(

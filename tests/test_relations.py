@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linkscout import Hooks, build_relations, python_validator, python_witness, rules, validate
+from linkscout import Hooks, build_relations, python_witness, rules, validate
 from linkscout.functions.lists import set_similarity
 from linkscout.operators.relations import sample_witnesses
 from linkscout.operators.sql import SqlNames
@@ -74,10 +74,10 @@ def test_attributes_may_have_awkward_names_and_types(spark):
 def test_witnesses_and_validator(observations, written_in):
     hooks = COLUMN_HOOKS
     if written_in == "python":
-        hooks = Hooks(
-            python_witness(lambda row: row.qty if row.tag == "ok" else None),
-            python_witness(lambda row: row.tag if row.tag == "bad" else None),
-            python_validator(lambda positive, negative: len(positive) > len(negative) or None),
+        hooks = Hooks.from_python(
+            lambda row: row.qty if row.tag == "ok" else None,
+            lambda row: row.tag if row.tag == "bad" else None,
+            lambda positive, negative: len(positive) > len(negative) or None,
         )
     relations = build_relations(observations, "src", "dst", hooks)
     assert rows_of(relations, *PAIR, *LISTS) == [

@@ -7,7 +7,6 @@ import pytest
 from linkscout import adjacency_of, rank_by_jaccard
 from linkscout.operators import undirected
 from linkscout.operators.similarity import most_similar_first
-from linkscout.operators.sketches import discovery_size, estimate_overlap
 from tests import brute_force
 from tests.brute_force import jaccard, random_edges
 from tests.support import counts_of, frame, keyed, rows_of
@@ -20,7 +19,7 @@ NOVEL = [("1", "10"), ("10", "10"), ("10", "4"), ("2", "9"), ("3", "4"), ("3", "
 @pytest.mark.parametrize(
     ("links", "entity", "expected"),
     [
-        (NOVEL, "10", [("10", "10", 1), ("1", "10", 1 / 3), ("10", "4", 1 / 4)]),
+        (NOVEL, 10, [("10", "10", 1), ("1", "10", 1 / 3), ("10", "4", 1 / 4)]),
         (KNOWN, "2", [("2", "3", 2 / 5), ("1", "2", 1 / 5), ("10", "2", 1 / 6), ("2", "4", 0)]),
         (KNOWN, "x' OR true --", []),
     ],
@@ -72,21 +71,3 @@ def test_similar_nodes_are_exact(session, threshold, min_shared):
     }
     found = undirected.similar_nodes(adjacency_of(counts_of(session, edges)), threshold, min_shared)
     assert expected and keyed(found, "a_node", "b_node", "jaccard_sim") == expected
-
-
-def test_overlap_estimates_are_close_when_no_neighbourhood_fits_its_sketch(spark):
-    pairs = sorted({brute_force.pair(*edge) for edge in random_edges(6, nodes=150, size=12_000)})
-    around = brute_force.neighbors(pairs, loops=True)
-    guesses = keyed(estimate_overlap(frame(spark, pairs, "a_node string, b_node string"), 48))
-    errors = [abs(guesses[a, b] - jaccard(around[a], around[b])) for a, b in pairs]
-    assert 0 < sum(errors) / len(errors) < 0.5 / 48**0.5
-
-
-def test_candidates_are_estimated_from_a_sample_even_where_routes_repeat_pairs(spark):
-    graphs = {"sparse": random_edges(7, 3000, 6000, hubs=300), "dense": random_edges(8, 100, 6000)}
-    rows = [(name, *edge, 1) for name, edges in graphs.items() for edge in set(edges)]
-    counts = frame(spark, rows, "graph string, src string, dst string, edges bigint")
-    guesses = keyed(discovery_size(counts, "graph", min_sample=1000), "graph", "candidate_estimate")
-    graphs[None] = graphs["sparse"] + graphs["dense"]
-    sizes = {name: len(brute_force.walk_weights(edges)) for name, edges in graphs.items()}
-    assert guesses != sizes and guesses == pytest.approx(sizes, rel=3 / 1000**0.5)

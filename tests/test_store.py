@@ -31,6 +31,34 @@ def test_upserts_insert_update_and_delete_across_folding(rows, reopen, monkeypat
     assert all(Path(folder).is_dir() for folder in reopen().folders_in_use())
 
 
+def test_a_large_old_folder_is_left_alone_when_newer_ones_are_merged(rows, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    expected = {f"key {n}": n for n in range(20_000)}
+    reopen().commit({"t": Replace(rows(expected))})
+    oldest = reopen().folders_in_use()
+    for n in range(4):
+        reopen().commit({"t": Upsert(rows({f"key {n}": None}), ["key"], F.isnull("value"))})
+        del expected[f"key {n}"]
+    assert reopen().folders_in_use()[:1] == oldest
+    assert keyed(reopen().read("t")) == expected
+
+
+def test_a_partitioned_table_may_start_empty_and_be_merged(rows, reopen, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    expected = {}
+    for added in [{}, {"a": 1, "b": 2}, {}, {"c": 1}]:
+        reopen().commit({"t": Append(rows(added), partition_by=["value"])})
+        expected |= added
+        assert keyed(reopen().read("t")) == expected
+
+
+def test_a_change_must_fit_the_columns_and_key_of_its_table(rows, reopen):
+    reopen().commit({"t": Upsert(rows({"a": 1}), ["key"])})
+    for change in (Upsert(rows({"b": 2}).drop("value"), ["key"]), Append(rows({"b": 2}))):
+        with pytest.raises(ValueError, match="table 't'"):
+            reopen().commit({"t": change})
+
+
 def test_a_run_that_stops_before_its_commit_changes_no_table(rows, reopen):
     reopen().commit({"first": Replace(rows({"a": 1})), "log": Append(rows({"a": 1}))}, "one")
     failing = rows({"b": 2}).withColumn("value", F.raise_error("stopped").cast("int"))
