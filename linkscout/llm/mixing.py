@@ -8,6 +8,8 @@ carry most of a source's change, in either direction.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,8 +135,9 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
     """Round each rate down or up to ``copies``, so that every source stays near its target.
 
     Documents queue for the extra copy by a Pareto draw that favours large fractions. The queue is
-    cut into lots, and each lot that still fits is rounded up; then the smallest of the others, if
-    that comes closer to the target.
+    cut into lots, and each lot that still fits is rounded up. The smallest of the others is then
+    tried on top of those, in place of one of them, and at the head of the queue. The outcome that
+    is closest to the target wins.
     """
     draw = f"((pmod(xxhash64({seed}, key), {2**32}) + 0.5D) / {2**32})"
     fraction = "(rate - floor(rate))"
@@ -149,20 +152,46 @@ def _rounded(rated: DataFrame, seed: int) -> DataFrame:
         F.expr("target - sum(certain) AS unmet"),
         F.expr("sort_array(collect_list(if(lot IS NULL, NULL, struct(lot, tokens)))) AS queue"),
     )
-    chosen = queues.selectExpr(
-        "source",
-        """aggregate(
-            queue,
-            struct(unmet, cast(array() AS array<int>) AS lots,
-                   cast(NULL AS struct<tokens: bigint, lot: int>) AS spare),
-            (s, next) -> if(
-                next.tokens <= s.unmet,
-                struct(s.unmet - next.tokens AS unmet, s.lots || array(next.lot) AS lots, s.spare),
-                struct(s.unmet, s.lots, least(s.spare, struct(next.tokens, next.lot)) AS spare)),
-            s -> if(s.spare.tokens < 2 * s.unmet, s.lots || array(s.spare.lot), s.lots)
-        ) AS lots""",
+    raised = (
+        queues.withColumn("queue", F.expr("transform(queue, it -> struct(it.tokens, it.lot))"))
+        .withColumn("fitting", _fitting(F.col("queue")))
+        .withColumn("spare", F.slice(F.sort_array(F.array_except("queue", "fitting")), 1, 1))
+        .withColumn("excess", _tokens(F.concat("fitting", "spare")) - F.col("unmet"))
+        .select("source", F.explode_outer(_closest_outcome()["lot"]).alias("lot"))
+        .withColumn("extra", F.isnotnull("lot").cast("int"))
     )
-    raised = chosen.selectExpr("source", "explode(lots) AS lot", "1 AS extra")
     return lookup(queued, raised, "source", "lot").selectExpr(
         *rated.columns, "floor(rate) + nvl(extra, 0) AS copies"
     )
+
+
+def _fitting(queue: Column) -> Column:
+    """The lots that, taken in turn, still fit into what is ``unmet``."""
+
+    def offer(state: Column, lot: Column) -> Column:
+        taken = F.struct(
+            (state["left"] - lot["tokens"]).alias("left"),
+            F.concat(state["lots"], F.array(lot)).alias("lots"),
+        )
+        return F.when(lot["tokens"] <= state["left"], taken).otherwise(state)
+
+    no_lots = F.array().cast("array<struct<tokens: bigint, lot: int>>").alias("lots")
+    return F.aggregate(queue, F.struct(F.col("unmet").alias("left"), no_lots), offer)["lots"]
+
+
+def _closest_outcome() -> Column:
+    def closest(options: Column | str, tokens: Callable[[Column], Column], aim: str) -> Column:
+        misses = F.transform(
+            options, lambda it: F.struct(F.abs(tokens(it) - F.col(aim)), it.alias("option"))
+        )
+        return F.array_min(misses)["option"]
+
+    topped_up = F.concat("fitting", "spare")
+    displaced = closest("fitting", lambda lot: lot["tokens"], "excess")
+    swapped = F.array_except(topped_up, F.array(displaced))
+    outcomes = F.array("fitting", topped_up, swapped, _fitting(F.array_union("spare", "queue")))
+    return closest(outcomes, _tokens, "unmet")
+
+
+def _tokens(lots: Column) -> Column:
+    return F.aggregate(lots, F.lit(0).cast("bigint"), lambda total, lot: total + lot["tokens"])
