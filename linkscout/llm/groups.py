@@ -3,7 +3,7 @@
 Every shared bucket elects a pivot, and the buckets of one pivot form its circle. All members are
 first compared with their pivot, which settles a group of near copies in linear work. Only the
 strays, members that this leaves outside their pivot's group, then meet the rest of their circle.
-The groups are exactly those that comparing every pair of every bucket would give.
+No link that comparing every pair of every bucket would give can join two of the groups.
 """
 
 from __future__ import annotations
