@@ -10,8 +10,10 @@ from linkscout.operators.discovery import (
 )
 from linkscout.operators.edges import adjacency_of, count_edges, line_edges, table_edges
 from linkscout.operators.evidence import (
+    CountingValidator,
     HookBundle,
     Hooks,
+    load_hooks,
     python_validator,
     python_witness,
     validate,
@@ -27,6 +29,7 @@ from linkscout.sources.store import TableStore
 
 __all__ = [
     "Caps",
+    "CountingValidator",
     "EdgeList",
     "HookBundle",
     "Hooks",
@@ -41,6 +44,7 @@ __all__ = [
     "discover_for",
     "known_relations",
     "line_edges",
+    "load_hooks",
     "local_session",
     "novel_relations",
     "python_validator",

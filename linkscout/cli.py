@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from linkscout.functions.pairs import DEFAULT_CAP, WEIGHT
-from linkscout.jobs import dictionaries, discovery, export, history, refresh, search
+from linkscout.jobs import dictionaries, discovery, export, history, models, refresh, search
 from linkscout.operators.discovery import Caps, discover
+from linkscout.operators.evidence import DEFAULT_BUNDLE, HookBundle, load_hooks
 from linkscout.operators.ranking import EXPORT_SIZE
 from linkscout.operators.similarity import rank_by_jaccard
 from linkscout.plans import inputs
-from linkscout.plans.catalog import all_plans
+from linkscout.plans.catalog import all_plans, parse_arguments
 from linkscout.scratch import scratch_scope
 from linkscout.session import build_session
 from linkscout.sources.dictionaries import ENTRY_READERS, read_dictionary
@@ -30,6 +32,21 @@ def _cap(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _hooks(address: str) -> HookBundle:
+    try:
+        return load_hooks(address)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+# How each kind of model is trained on a table, and applied to one.
+MODELS = {
+    "links": (models.train_link_model, models.score_links),
+    "latent": (models.train_latent_model, models.suggest_latent_links),
+    "validator": (models.train_validator, models.judge_relations),
+    "witness": (models.train_witness, models.read_mentions),
+}
+
 _CAP = {"type": _cap, "default": DEFAULT_CAP, "metavar": "N"}
 
 OPTIONS = {
@@ -50,6 +67,14 @@ OPTIONS = {
     "name": {"required": True, "choices": sorted(all_plans()), "metavar": "PLAN"},
     "export": {"required": True, "help": "CSV folder to refresh"},
     "rejected": {"required": True, "help": "table that lists what could not be read"},
+    "known": {"required": True, "help": "Parquet table of known relations"},
+    "candidates": {"required": True, "help": "Parquet table of candidate relations"},
+    "model": {"required": True, "help": "folder of a trained model"},
+    "model-kind": {"required": True, "choices": list(MODELS)},
+    "now": {"type": datetime.fromisoformat, "help": "the moment that a link model looks back from"},
+    "hooks": {"type": _hooks, "default": DEFAULT_BUNDLE, "help": "your rules, as module[:name]"},
+    "side": {"choices": ["known", "candidate"], "default": "known", "help": "whose hooks to use"},
+    "argument": {"action": "append", "default": [], "help": "for the plan, such as entity=12"},
     "quarantine": {"help": "table for malformed lines (default: beside the output)"},
     "strict": {"action": "store_true", "help": "fail on a malformed line"},
     "entity": {"help": "rank only the rows that touch this node"},
@@ -64,6 +89,7 @@ OPTIONS = {
 
 _EDGES = ("edges", "quarantine", "strict")
 _CAPS = ("known-cap", "candidate-cap")
+_DICTIONARIES = ("names", "labels", "descriptions")
 _STREAM = ("data-dir", "interval", "files-per-trigger")
 
 Command = Callable[[SparkSession, Arguments], object]
@@ -80,22 +106,24 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("discover", *_EDGES, *_CAPS)
+@command("discover", *_EDGES, *_CAPS, "hooks")
 def _discover(spark: SparkSession, args: Arguments) -> None:
     """Write the novel pairs of an edge list."""
-    discovery.write_novel_pairs(spark, _edge_list(args), args.output, caps=_caps(args))
+    discovery.write_novel_pairs(spark, _edge_list(args), args.output, args.hooks, _caps(args))
 
 
-@command("known", *_EDGES, "cap")
+@command("known", *_EDGES, "cap", "hooks")
 def _known(spark: SparkSession, args: Arguments) -> None:
     """Write the known relations of an edge list."""
-    discovery.write_known_relations(spark, _edge_list(args), args.output, cap=args.cap)
+    hooks = args.hooks.known
+    discovery.write_known_relations(spark, _edge_list(args), args.output, hooks, args.cap)
 
 
-@command("candidates", *_EDGES, "cap")
+@command("candidates", *_EDGES, "cap", "hooks")
 def _candidates(spark: SparkSession, args: Arguments) -> None:
     """Write the candidate relations of an edge list."""
-    discovery.write_candidate_relations(spark, _edge_list(args), args.output, cap=args.cap)
+    hooks = args.hooks.for_candidates
+    discovery.write_candidate_relations(spark, _edge_list(args), args.output, hooks, args.cap)
 
 
 @command("scan-edges", *_EDGES)
@@ -104,12 +132,40 @@ def _scan_edges(spark: SparkSession, args: Arguments) -> None:
     discovery.write_edges(spark, _edge_list(args), args.output)
 
 
-@command("relations", "table", "source", "target", "aggregates", "cap")
+@command("relations", "table", "source", "target", "aggregates", "cap", "hooks", "side")
 def _relations(spark: SparkSession, args: Arguments) -> None:
     """Write one relation per pair of any table."""
     table = spark.read.parquet(args.table)
     observed = discovery.Observations(table, args.source, args.target, args.aggregates)
-    discovery.write_relations(observed, args.output, cap=args.cap)
+    hooks = args.hooks.known if args.side == "known" else args.hooks.for_candidates
+    discovery.write_relations(observed, args.output, hooks, args.cap)
+
+
+@command("discover-tables", "known", "candidates", "hooks")
+def _discover_tables(spark: SparkSession, args: Arguments) -> None:
+    """Write the novel relations of two stored relation tables."""
+    discovery.write_novel_from_tables(spark, args.known, args.candidates, args.output, args.hooks)
+
+
+@command("train", "model-kind", "table", "now")
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Train a model on a table, and save it in the new folder that the output names."""
+    train, _ = MODELS[args.model_kind]
+    train(spark.read.parquet(args.table), args.output, *_moment(args))
+
+
+@command("score", "model-kind", "model", "table", "now")
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Apply a saved model to a table."""
+    _, apply = MODELS[args.model_kind]
+    write_table(apply(spark.read.parquet(args.table), args.model, *_moment(args)), args.output)
+
+
+@command("discover-claims", "model", "table", "known")
+def _discover_claims(spark: SparkSession, args: Arguments) -> None:
+    """Write the unknown pairs that a saved witness finds supported in a table of mentions."""
+    mentions, known = spark.read.parquet(args.table), spark.read.parquet(args.known)
+    models.discover_with_witness(mentions, known, args.model, args.output)
 
 
 @command("rank", "table", "source", "target", "entity")
@@ -119,31 +175,42 @@ def _rank(spark: SparkSession, args: Arguments) -> None:
     write_table(rank_by_jaccard(table, args.source, args.target, args.entity), args.output)
 
 
-@command("export", *_EDGES, "labels", "size", *_CAPS)
+@command("export", *_EDGES, "labels", "size", *_CAPS, "hooks")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the strongest novel links as a labelled CSV."""
-    source, caps = _edge_list(args), _caps(args)
-    export.export_top_discoveries(spark, source, args.labels, args.output, args.size, caps)
+    export.export_top_discoveries(
+        spark, _edge_list(args), args.labels, args.output, args.size, _caps(args), args.hooks
+    )
 
 
-@command("publish", *_EDGES, "labels", *_CAPS)
+@command("publish", *_EDGES, "labels", *_CAPS, "hooks")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the ranking of all novel links."""
-    novel = discover(_edge_list(args).edge_counts(spark), caps=_caps(args))
+    novel = discover(_edge_list(args).edge_counts(spark), args.hooks, _caps(args))
     export.publish_ranking(novel, read_dictionary(spark, args.labels, "labels"), args.output)
 
 
-@command("search", "text", *_EDGES, "names", "labels", "descriptions", "export", *_CAPS)
+@command("search", "text", *_EDGES, *_DICTIONARIES, "export", *_CAPS, "hooks")
 def _search(spark: SparkSession, args: Arguments) -> None:
     """Answer one search, print the report and refresh the export."""
     paths = search.DictionaryPaths(args.names, args.labels, args.descriptions)
     answer = search.search_entity(
-        spark, args.text, _edge_list(args), paths, args.export, args.output, _caps(args)
+        spark, args.text, _edge_list(args), paths, args.export, args.output, _caps(args), args.hooks
     ).first()
     print(answer.report or answer.status)
 
 
-@command("answer", "table", *_EDGES, "names", "descriptions", *_CAPS)
+@command("answer-and-export", "table", *_EDGES, *_DICTIONARIES, "export", *_CAPS, "hooks")
+def _answer_and_export(spark: SparkSession, args: Arguments) -> None:
+    """Answer a table of search requests into an outbox, and refresh the export."""
+    requests = spark.read.parquet(args.table)
+    paths = search.DictionaryPaths(args.names, args.labels, args.descriptions)
+    search.answer_and_export(
+        requests, _edge_list(args), paths, args.export, args.output, _caps(args), args.hooks
+    )
+
+
+@command("answer", "table", *_EDGES, "names", "descriptions", *_CAPS, "hooks")
 def _answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of search requests into an outbox."""
     search.answer_backlog(
@@ -153,6 +220,7 @@ def _answer(spark: SparkSession, args: Arguments) -> None:
         read_dictionary(spark, args.descriptions, "descriptions"),
         args.output,
         _caps(args),
+        args.hooks,
     )
 
 
@@ -200,10 +268,11 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
     write_table(TableStore(spark, args.store).read(args.store_table), args.output)
 
 
-@command("plan", "name", "data-dir")
+@command("plan", "name", "data-dir", "argument")
 def _plan(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made analysis of a data folder, and write its result."""
-    write_table(all_plans()[args.name](spark, args.data_dir), args.output)
+    plan = all_plans()[args.name]
+    write_table(plan(spark, args.data_dir, **parse_arguments(plan, args.argument)), args.output)
 
 
 @command("stream-known", *_STREAM, "rejected", "cap")
@@ -256,13 +325,14 @@ def _stream_trending(spark: SparkSession, args: Arguments) -> None:
     _stream(spark, args, "search_requests", searches.start_trending, names=names)
 
 
-@command("stream-service", *_STREAM, *_CAPS)
+@command("stream-service", *_STREAM, *_CAPS, "hooks")
 def _stream_service(spark: SparkSession, args: Arguments) -> None:
     """Answer raw search posts as they arrive."""
     static = {
         "names": read_table(spark, args.data_dir, "disease_names"),
         "edge_counts": inputs.edge_counts(spark, args.data_dir),
         "descriptions": read_table(spark, args.data_dir, "disease_descriptions"),
+        "hooks": args.hooks,
     }
     _stream(spark, args, "request_posts", searches.start_search_service, caps=_caps(args), **static)
 
@@ -298,6 +368,11 @@ def _caps(args: Arguments) -> Caps:
     return Caps(args.known_cap, args.candidate_cap)
 
 
+def _moment(args: Arguments) -> list[datetime]:
+    """The further argument of the link model's jobs, which the other models do not take."""
+    return [args.now or datetime.now(timezone.utc)] if args.model_kind == "links" else []
+
+
 def _stream(spark: SparkSession, args: Arguments, table: str, start: Callable, **others) -> None:
     rows = stream_table(spark, args.data_dir, table, args.files_per_trigger)
     await_streams(start(rows, output=args.output, interval=args.interval, **others))

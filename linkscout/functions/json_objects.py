@@ -4,27 +4,99 @@
 string, and ignores whatever follows the first value. Both gaps close when every string literal is
 first given a marker character. A parsed value that starts with the marker was a string, and an
 unmarked object appended to the text is one that the text itself cannot have supplied.
+
+That parser gives up on very long keys and numbers and on very deep nesting. ``with_members`` has
+the few long texts that it rejects read again, by a parser without limits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+import re
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.functions.columns import computed_once
+from linkscout.scratch import materialize
+
+# The second parser travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MARKER = "s"
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# No shorter text can reach one of the limits of Spark's parser.
+_LIMITLESS_BYTES = 1000
+
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*(?:
+        (?P<string>"[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*")
+        | (?P<scalar>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)
+        | (?P<mark>[][{}:,]))""",
+    re.VERBOSE,
+)
+
+# For each state within an object or array, the tokens that may follow and where they lead.
+_GRAMMAR = {
+    "start": {"{": "end"},
+    "end": {},
+    "{": {"string": "key", "}": None},
+    "key": {":": "colon"},
+    "colon": dict.fromkeys(["string", "scalar", "{", "["], "member"),
+    "member": {",": "next member", "}": None},
+    "next member": {"string": "key"},
+    "[": dict.fromkeys(["string", "scalar", "{", "["], "item") | {"]": None},
+    "item": {",": "next item", "]": None},
+    "next item": dict.fromkeys(["string", "scalar", "{", "["], "item"),
+}
+
+
+def with_members(rows: DataFrame, keep_valid_bodies: bool = True) -> DataFrame:
+    """Add the ``members`` of each ``body`` as ``object_members`` does, but without any limit.
+
+    The result is materialized. A valid body becomes null unless it is to be kept.
+    """
+    parsed = rows.withColumn("members", object_members("body"))
+    if not keep_valid_bodies:
+        parsed = parsed.withColumn("body", F.when(F.isnull("members"), F.col("body")))
+    parsed = materialize(parsed)
+    doubtful = F.expr(f"members IS NULL AND nvl(octet_length(body), 0) >= {_LIMITLESS_BYTES}")
+    if parsed.where(doubtful).isEmpty():
+        return parsed
+    reread = F.udf(limitless_members, "array<struct<key: string, value: string>>", useArrow=True)
+    settled = parsed.where(doubtful).withColumn("members", reread(_marked("body")))
+    return parsed.where(~doubtful).union(materialize(settled))
+
+
+def limitless_members(text: str) -> list[tuple[str, str | None]] | None:
+    """The keys and values of exactly one JSON object; strings decoded, other values as written."""
+    states, members, at = ["start"], [], 0
+    while token := _TOKEN.match(text, at):
+        kind, at = token["mark"] or token.lastgroup, token.end()
+        state, is_outermost = states.pop(), len(states) == 1
+        if kind not in _GRAMMAR[state]:
+            return None
+        following = _GRAMMAR[state][kind]
+        if is_outermost and following == "key":
+            key = token["string"]
+        elif is_outermost and following == "colon":
+            value_start = at
+        elif is_outermost and state == "member":
+            members.append((_decoded(key), _decoded(text[value_start : token.start()].strip())))
+        states += [following] * (following is not None) + [kind] * (kind in ("{", "["))
+    return members if states == ["end"] and not text[at:].strip(" \t\n\r") else None
+
 
 def object_members(text: Column | str) -> Column:
     """The members of ``text`` in order, repeats kept; null unless it is exactly one JSON object.
 
     Each member is a struct of ``key`` and ``value``, to be decoded with the ``as_`` functions.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARKER}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    wrapped = F.concat(F.lit("["), _marked(text), F.lit(',{"end":0}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
 
     def members(objects: Column) -> Column:
@@ -50,11 +122,23 @@ def as_integer_text(value: Column) -> Column:
     return F.when(value.rlike(r"\A-?[0-9]+\z"), value)
 
 
-def as_text_list(value: Column) -> Column:
-    """The items of a list that holds only strings; null for any other value."""
+def as_text_list(value: Column, skip_nulls: bool = False) -> Column:
+    """The items of a list that holds only strings, or also nulls to skip; else null."""
     parsed = F.from_json(F.when(value.startswith("["), value), "array<string>")
+    if skip_nulls:
+        parsed = F.array_compact(parsed)
 
     def complete(texts: Column) -> Column:
         return F.when(F.forall(texts, F.isnotnull), texts)
 
     return computed_once(F.transform(parsed, as_text), complete)
+
+
+def _marked(text: Column | str) -> Column:
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_MARKER}$1')
+
+
+def _decoded(value: str) -> str | None:
+    if value.startswith('"'):
+        return json.loads(value).encode(errors="replace").decode()
+    return {"null": None, "-0": "0"}.get(value, value)

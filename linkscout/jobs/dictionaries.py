@@ -25,7 +25,7 @@ def load_dictionary_files(
 
     ``kind`` is ``names``, ``labels`` or ``descriptions``. Files do not affect each other.
     """
-    members, rejected = parse_files(read_json_files(spark, path))
+    members, rejected = read_json_files(spark, path)
     write_table(rejected, quarantine)
     return write_table(ENTRY_READERS[kind](members), output)
 

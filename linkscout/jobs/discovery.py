@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkscout.functions.pairs import DEFAULT_CAP, WEIGHT
+from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT
 from linkscout.operators.discovery import (
     DEFAULT_CAPS,
     Caps,
@@ -19,7 +19,14 @@ from linkscout.operators.discovery import (
     known_relations,
     novel_relations,
 )
-from linkscout.operators.evidence import DEFAULT_BUNDLE, NO_HOOKS, HookBundle, Hooks
+from linkscout.operators.evidence import (
+    DEFAULT_BUNDLE,
+    NEGATIVE,
+    NO_HOOKS,
+    POSITIVE,
+    HookBundle,
+    Hooks,
+)
 from linkscout.operators.ranking import describe_links
 from linkscout.operators.relations import build_relations
 from linkscout.operators.top_discoveries import strongest_links
@@ -110,6 +117,27 @@ def write_novel_relations(
     return write_table(novel, output)
 
 
+def read_relations(spark: SparkSession, path: str) -> DataFrame:
+    """A stored relation table, which must have its pair and both witness lists."""
+    relations = spark.read.parquet(path)
+    missing = [name for name in (*PAIR, POSITIVE, NEGATIVE) if name not in relations.columns]
+    if missing:
+        raise ValueError(f"{path} is no relation table: it lacks {', '.join(missing)}")
+    return relations
+
+
+def write_novel_from_tables(
+    spark: SparkSession,
+    known: str,
+    candidates: str,
+    output: str,
+    hooks: HookBundle = DEFAULT_BUNDLE,
+) -> DataFrame:
+    """Write the discoveries of two stored relation tables, without their observations at hand."""
+    tables = read_relations(spark, known), read_relations(spark, candidates)
+    return write_table(novel_relations(*tables, hooks), output)
+
+
 @scratch_scope()
 def write_top_links(
     edge_counts: DataFrame, descriptions: DataFrame, output: str, caps: Caps = DEFAULT_CAPS

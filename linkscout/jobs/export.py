@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkscout.concurrency import together
 from linkscout.functions.pairs import PAIR, WEIGHT, heaviest_first
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
+from linkscout.operators.evidence import DEFAULT_BUNDLE, HookBundle
 from linkscout.operators.ordering import with_global_rank
 from linkscout.operators.ranking import EXPORT_SIZE, label_endpoints, scale_to_strongest, strongest
 from linkscout.operators.top_discoveries import strongest_discoveries
@@ -40,11 +41,12 @@ def export_top_discoveries(
     output: str,
     size: int = EXPORT_SIZE,
     caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> None:
     """Export the strongest novel links of an edge list, labelled from JSON files."""
     novel, labels = together(
         spark,
-        lambda: strongest_discoveries(edges.edge_counts(spark), size, caps),
+        lambda: strongest_discoveries(edges.edge_counts(spark), size, caps, hooks),
         lambda: read_dictionary(spark, labels_path, "labels"),
     )
     export_strongest(novel, labels, output, size)

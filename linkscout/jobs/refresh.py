@@ -1,7 +1,8 @@
 """Keeping stored discoveries current as edges are delivered and withdrawn.
 
-The store holds ``edges`` (edge counts), ``pairs`` (edges and walks, also of capped pairs, which may
-fall below the cap again), ``novel``, and the ``changes`` that the last delivery made to it.
+The store holds ``edges`` (edge counts, and again as ``edges_by_target``), ``pairs`` (edges and
+walks, also of capped pairs, which may fall below the cap again), ``novel``, and the ``changes`` that
+the last delivery made to it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from linkscout.scratch import materialize, scratch_scope
 from linkscout.sources.store import Change, Replace, TableStore, Upsert
 
 EDGES = "edges"
+EDGES_BY_TARGET = "edges_by_target"
 PAIRS = "pairs"
 NOVEL = "novel"
 CHANGES = "changes"
@@ -44,14 +46,17 @@ def refreshed_tables(
 ) -> dict[str, Change]:
     """The changes to the store's tables when the signed edge counts ``delta`` are added.
 
-    Stored rows that the delta does not touch are scanned, but neither shuffled nor written.
+    Stored edges and pairs are looked up by index, so the work follows the size of the delta.
     """
     store.require_setting("caps", [caps.known, caps.candidate])
     edges = _edge_counts_before_and_after(store, delta)
     effective = saturate(edges, caps.highest, "before", "edges").where("edges != before")
     moved = effective.selectExpr("src", "dst", "edges - before AS edges")
     if EDGES in store:
-        moves = materialize(pair_count_changes(saturate(store.read(EDGES), caps.highest), moved))
+        before = store.read(EDGES_BY_TARGET, among=moved.selectExpr("src AS dst").distinct())
+        after = store.read(EDGES, among=moved.selectExpr("dst AS src").distinct())
+        adjoining = (saturate(counts, caps.highest) for counts in (before, after))
+        moves = materialize(pair_count_changes(moved, *adjoining))
         stored = store.read(PAIRS, among=moves.select(*PAIR)).toDF(*PAIR, "old_edges", "old_walks")
         touched = moves.join(stored, PAIR, "left")
     else:
@@ -63,9 +68,11 @@ def refreshed_tables(
     )
     changes = _novelty_changes(pairs, caps)
     novel = changes.select(*PAIR, F.col("new_weight").alias(WEIGHT))
+    counts, totals = edges.drop("before"), pairs.select(*PAIR, "edges", "walks")
     return {
-        EDGES: Upsert(edges.drop("before"), ["src", "dst"], F.col("edges") == 0),
-        PAIRS: Upsert(pairs.select(*PAIR, "edges", "walks"), PAIR, F.expr("edges + walks = 0")),
+        EDGES: Upsert(counts, ["src", "dst"], F.col("edges") == 0, index_by=["src"]),
+        EDGES_BY_TARGET: Upsert(counts, ["src", "dst"], F.col("edges") == 0, index_by=["dst"]),
+        PAIRS: Upsert(totals, PAIR, F.expr("edges + walks = 0"), index_by=PAIR),
         NOVEL: Upsert(novel, PAIR, F.isnull(WEIGHT)),
         CHANGES: Replace(changes),
     }

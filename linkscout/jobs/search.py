@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from linkscout.concurrency import together
 from linkscout.jobs.export import export_strongest
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover_for
+from linkscout.operators.evidence import DEFAULT_BUNDLE, HookBundle
 from linkscout.operators.matching import match_text
 from linkscout.operators.ranking import top_links
 from linkscout.operators.search import answer_requests, entity_findings, parse_posts, with_reports
 from linkscout.operators.top_discoveries import strongest_discoveries
-from linkscout.scratch import materialize, scratch_scope
+from linkscout.scratch import scratch_scope
 from linkscout.sources.dictionaries import read_dictionary
 from linkscout.sources.edge_list import EdgeList
 from linkscout.sources.store import TableStore, Upsert
@@ -43,6 +45,7 @@ def search_entity(
     export: str,
     output: str,
     caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> DataFrame:
     """Answer one search, and write its row of ``code``, ``status`` and ``report`` to ``output``.
 
@@ -62,11 +65,12 @@ def search_entity(
     )
 
     def answer() -> DataFrame:
-        links = top_links(discover_for(edge_counts, match.selectExpr("code AS entity"), caps))
+        entity = match.selectExpr("code AS entity")
+        links = top_links(discover_for(edge_counts, entity, caps, hooks))
         return write_table(with_reports(match, entity_findings(links, descriptions)), output)
 
     def refresh_export() -> None:
-        export_strongest(strongest_discoveries(edge_counts, caps=caps), labels, export)
+        export_strongest(strongest_discoveries(edge_counts, caps=caps, hooks=hooks), labels, export)
 
     return together(spark, answer, refresh_export)[0]
 
@@ -79,20 +83,46 @@ def answer_backlog(
     descriptions: DataFrame,
     output: str,
     caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> DataFrame:
     """Answer a table of requests into the store's ``outbox``, one row per ``request_id``."""
     asked = requests.select("request_id", "recipient", "content")
-    answers = answer_requests(asked, names, edge_counts, descriptions, caps).drop("content")
+    answers = answer_requests(asked, names, edge_counts, descriptions, caps, hooks).drop("content")
     store = TableStore(requests.sparkSession, output)
     store.commit({OUTBOX: Upsert(answers, ["request_id"])})
     return store.read(OUTBOX)
 
 
+@scratch_scope()
+def answer_and_export(
+    requests: DataFrame,
+    edges: EdgeList,
+    dictionaries: DictionaryPaths,
+    export: str,
+    output: str,
+    caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
+) -> DataFrame:
+    """Answer a backlog from files and, if any of its texts matches, refresh the CSV at ``export``.
+
+    The same ``hooks`` decide what reaches the answers and the export.
+    """
+    spark = requests.sparkSession
+    readers = [partial(read_dictionary, spark, at, kind) for kind, at in vars(dictionaries).items()]
+    edge_counts, names, labels, descriptions = together(
+        spark, partial(edges.edge_counts, spark), *readers
+    )
+    outbox = answer_backlog(requests, names, edge_counts, descriptions, output, caps, hooks)
+    if not outbox.where("code IS NOT NULL").join(requests, "request_id", "left_semi").isEmpty():
+        export_strongest(strongest_discoveries(edge_counts, caps=caps, hooks=hooks), labels, export)
+    return outbox
+
+
 @scratch_scope()
 def take_in_posts(posts: DataFrame, output: str) -> TableStore:
     """Sort raw posts into the store's ``requests`` and ``quarantine``, one row per ``post_id``."""
     once = posts.groupBy("post_id", "received_at", "body").agg(F.count("*").alias("deliveries"))
-    parsed = materialize(parse_posts(once))
+    parsed = parse_posts(once)
     valid = parsed.where("status = 'ok'").drop("body")
     invalid = parsed.where("status != 'ok'").drop("recipient", "content")
     store = TableStore(posts.sparkSession, output)

@@ -1,0 +1,103 @@
+"""Cells of nearby unit vectors, and bounds on what a cell can offer to a node.
+
+A cell is a cap around its centre, so the angle to that centre, less the cell's radius, bounds the
+closeness to every member. Nodes meet only the centres, a block of each at a time.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkscout.functions.pairs import PAIR
+from linkscout.learning.embeddings import DIMENSIONS
+from linkscout.operators.edges import with_both_ends
+from linkscout.operators.ordering import top_per_group
+from linkscout.operators.skew import spread
+from linkscout.scratch import materialize
+
+# The bounds travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The least closeness of a member to the centre of its cell.
+CELL_CLOSENESS = 0.9
+
+_BLOCK_ROWS = 16_384
+_NODES_AT_ONCE = 64
+
+# More than rounding can take from a bound on closeness.
+_SLACK = 1e-6
+
+
+def closeness() -> Column:
+    """The dot product of ``a_embedding`` and ``b_embedding``, written out so that it compiles."""
+    return F.expr(" + ".join(f"a_embedding[{i}] * b_embedding[{i}]" for i in range(DIMENSIONS)))
+
+
+def form_cells(traits: DataFrame, adjacency: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``traits`` with their ``cell``, and each cell's ``embedding``, ``reach`` and ``bonus``.
+
+    A node joins the most popular of itself and its close neighbours. A cell's ``reach`` is the
+    least closeness of a member to that centre, and its ``bonus`` the greatest of any member.
+    """
+    links = adjacency.select("node", "neighbor").union(traits.select("node", "node")).toDF(*PAIR)
+    compared = with_both_ends(links, traits).withColumn("reach", closeness())
+    centre = F.max(F.struct("b_degree", F.col("b_node").alias("cell"), "reach")).alias("centre")
+    joined = compared.where(F.col("reach") >= CELL_CLOSENESS).groupBy("a_node").agg(centre)
+    placed = joined.selectExpr("a_node AS node", "centre.cell", "centre.reach")
+    members = materialize(traits.join(placed, "node"))
+    cells = members.groupBy("cell").agg(F.expr("min(reach) AS reach"), F.expr("max(bonus) bonus"))
+    return members, materialize(cells.join(traits.selectExpr("node AS cell", "embedding"), "cell"))
+
+
+def promising_cells(nodes: DataFrame, cells: DataFrame, weight: float, limit: int) -> DataFrame:
+    """Up to ``limit`` cells per ``node``, ranked by a ``bound`` that reaches the node's ``floor``.
+
+    The bound is on ``weight`` times the closeness to a member, plus the bonuses of the two.
+    """
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    size, shards = nodes.count(), max(math.ceil(cells.count() / _BLOCK_ROWS), 1)
+    blocks = max(math.ceil(size / _BLOCK_ROWS), min(cores, size // 1024), 1)
+
+    def deal(rows: DataFrame, key: str, own: str, parts: int, other: str, visits: int):
+        dealt = rows.selectExpr(
+            "*", f"pmod(hash({key}), {parts}) AS {own}", f"explode(sequence(0, {visits - 1})) {other}"
+        )
+        return spread(dealt.toDF(*dealt.columns), "block", "shard").groupBy("block", "shard")
+
+    tiles = deal(nodes, "node", "block", blocks, "shard", shards).cogroup(
+        deal(cells, "cell", "shard", shards, "block", blocks)
+    )
+    id_type = nodes.schema["node"].dataType.simpleString()
+    bounds = tiles.applyInArrow(
+        lambda block, shard: _best_bounds(block, shard, weight, limit),
+        f"node {id_type}, cell {id_type}, bound double",
+    )
+    return top_per_group(bounds, ["node"], [F.desc("bound"), "cell"], limit)
+
+
+def _best_bounds(nodes: pa.Table, cells: pa.Table, weight: float, limit: int) -> pa.Table:
+    vectors, centres = (
+        rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
+        for rows in (nodes, cells)
+    )
+    reach = np.minimum(cells["reach"].to_numpy(), 1)
+    own_bonus, floors = nodes["bonus"].to_numpy(), nodes["floor"].to_numpy()
+    width = min(limit, len(cells))
+    chosen, bounds = np.zeros((len(nodes), width), int), np.zeros((len(nodes), width))
+    for start in range(0, len(nodes) if width else 0, _NODES_AT_ONCE):
+        part = slice(start, start + _NODES_AT_ONCE)
+        cosine = np.clip(math.copysign(1, weight) * vectors[part] @ centres.T, -1, reach)
+        nearest = cosine * reach + np.sqrt((1 - cosine**2) * (1 - reach**2))
+        best = abs(weight) * (nearest + _SLACK) + cells["bonus"].to_numpy() + _SLACK
+        chosen[part] = np.argpartition(-best, width - 1)[:, :width]
+        bounds[part] = np.take_along_axis(best, chosen[part], 1) + own_bonus[part, None]
+    rows, columns = np.nonzero(bounds >= floors[:, None])
+    found = [nodes["node"].take(rows), cells["cell"].take(chosen[rows, columns])]
+    return pa.table([*found, bounds[rows, columns]], names=["node", "cell", "bound"])

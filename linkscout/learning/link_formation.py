@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.pairs import PAIR
 from linkscout.functions.times import DAY, micros, micros_between
-from linkscout.learning.classifier import NumericModel, fit_numeric, probability_of
+from linkscout.learning.classifier import NumericModel, fit_numeric
 from linkscout.operators.edges import from_both_ends
 from linkscout.operators.undirected import link_scores
 from linkscout.scratch import materialize
@@ -49,7 +49,7 @@ def fit_link_model(
 
 def score_candidates(adjacency: DataFrame, now: datetime, model: NumericModel) -> DataFrame:
     """Every unlinked pair with ``shared`` neighbours, and the ``probability`` that it will link."""
-    probability = probability_of(model, FEATURES).alias("probability")
+    probability = model.probability().alias("probability")
     return _candidates(adjacency, now).select(*PAIR, "shared", probability)
 
 

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.columns import stack
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
-from linkscout.operators.evidence import DEFAULT_BUNDLE, NO_HOOKS, HookBundle, Hooks, validate
-from linkscout.operators.relations import counted_relations
+from linkscout.operators.evidence import (
+    DEFAULT_BUNDLE,
+    NO_HOOKS,
+    HookBundle,
+    Hooks,
+    is_accepted,
+    validate,
+)
+from linkscout.operators.relations import counted_relations, with_repeated_witnesses
+from linkscout.operators.skew import Tiling
 from linkscout.operators.walks import (
-    entity_counts,
+    Surroundings,
     pair_counts,
     pair_totals,
     saturate,
@@ -75,24 +83,41 @@ def novel_relations(
     return plausible.join(established, PAIR, "left_anti")
 
 
+def candidate_outcomes(
+    known: DataFrame, candidates: DataFrame, hooks: HookBundle = DEFAULT_BUNDLE
+) -> DataFrame:
+    """Add to every candidate what discovery makes of it: ``rejected``, ``known`` or ``novel``."""
+    established = validate(known, hooks.known.validator).select(*PAIR, F.lit("known").alias("_is"))
+    outcome = F.when(is_accepted(hooks.candidate.validator), F.expr("nvl(_is, 'novel')"))
+    compared = candidates.join(established.distinct(), PAIR, "left")
+    return compared.withColumn("outcome", outcome.otherwise("rejected")).drop("_is")
+
+
 def discover(
-    edge_counts: DataFrame, hooks: HookBundle = DEFAULT_BUNDLE, caps: Caps = DEFAULT_CAPS
+    edge_counts: DataFrame,
+    hooks: HookBundle = DEFAULT_BUNDLE,
+    caps: Caps = DEFAULT_CAPS,
+    tiling: Tiling | None = None,
 ) -> DataFrame:
     """The pairs that are two steps apart but not known to be related, weighted by their walks."""
-    if hooks.known.validator or hooks.candidate.validator:
-        known = known_relations(edge_counts, hooks.known, caps.known)
-        candidates = candidate_relations(edge_counts, hooks.for_candidates, caps.candidate)
-        return novel_relations(known, candidates, hooks)
-    null_pair = F.isnull("a_node") & within_cap("walks", caps.candidate)
-    novel = pair_counts(saturate(edge_counts, caps.highest)).where(caps.is_novel() | null_pair)
-    return novel.select(*PAIR, F.col("walks").alias(WEIGHT))
+    counts = pair_counts(saturate(edge_counts, caps.highest), tiling=tiling)
+    return _novel_counts(counts, hooks, caps).select(*PAIR, F.col("walks").alias(WEIGHT))
 
 
 def discover_for(
-    edge_counts: DataFrame, entities: DataFrame, caps: Caps = DEFAULT_CAPS
+    edge_counts: DataFrame,
+    entities: DataFrame,
+    caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> DataFrame:
     """The novel links (``entity``, ``other``) of some entities, without discovering the rest."""
-    novel = entity_counts(saturate(edge_counts, caps.highest), entities).where(caps.is_novel())
+    return novel_links(Surroundings.of(entities, saturate(edge_counts, caps.highest)), caps, hooks)
+
+
+def novel_links(surroundings: Surroundings, caps: Caps, hooks: HookBundle) -> DataFrame:
+    """The novel links (``entity``, ``other``) that the surroundings of some entities hold."""
+    counts = surroundings.counts().select("*", *pair_of("entity", "other"))
+    novel = _novel_counts(counts, hooks, caps)
     return novel.select("entity", "other", F.col("walks").alias(WEIGHT))
 
 
@@ -158,3 +183,20 @@ def check_hypotheses(
     )
     status = F.when(within_cap("edges", caps.known), "known").when(caps.is_novel(), "novel")
     return counted.withColumn("status", status.otherwise("unsupported"))
+
+
+def _novel_counts(counts: DataFrame, hooks: HookBundle, caps: Caps) -> DataFrame:
+    """The pairs whose ``walks`` make a valid candidate and whose ``edges`` no valid relation."""
+    sides = [("walks", hooks.for_candidates, caps.candidate), ("edges", hooks.known, caps.known)]
+    if hooks.known.needs_lists or hooks.candidate.needs_lists:
+        counts = materialize(counts)
+        plausible, established = (
+            validate(with_repeated_witnesses(counts, count, rules, cap), rules.validator)
+            for count, rules, cap in sides
+        )
+        return plausible.join(established, PAIR, "left_anti")
+    is_plausible, is_established = (
+        within_cap(count, cap) & rules.accepts_repeats(F.struct(*PAIR), F.col(count))
+        for count, rules, cap in sides
+    )
+    return counts.where(is_plausible & (~is_established | F.isnull("a_node")))

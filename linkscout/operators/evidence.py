@@ -8,6 +8,7 @@ columns, so Spark compiles them with the rest of the plan; ``python_witness`` an
 
 from __future__ import annotations
 
+import importlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +16,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from linkscout.functions.lists import items
+
 POSITIVE = "_positive_witness"
 NEGATIVE = "_negative_witness"
 
@@ -24,6 +27,35 @@ PythonWitness = Callable[[Row], Any]
 PythonValidator = Callable[[list, list], bool | None]
 
 
+@dataclass(frozen=True)
+class Tally:
+    """The ``witnesses`` on one side of a relation, each of which stands for ``times`` of itself."""
+
+    witnesses: Column
+    times: Column | int = 1
+
+    def count(self, evidence: object = None) -> Column:
+        """How many witnesses there are, or how many of them equal ``evidence``."""
+        listed = items(self.witnesses)
+        if evidence is not None:
+            listed = F.filter(listed, lambda witness: witness == evidence)
+        return F.size(listed) * self.times
+
+
+@dataclass(frozen=True)
+class CountingValidator:
+    """A validator whose ``rule`` reads two tallies; also serves as a decorator.
+
+    It takes witness lists like any other. Where edges or walks are already counted, it is given
+    the counts, and no list is built.
+    """
+
+    rule: Callable[[Tally, Tally], Column]
+
+    def __call__(self, positive: Column, negative: Column) -> Column:
+        return self.rule(Tally(positive), Tally(negative))
+
+
 @dataclass(frozen=True)
 class Hooks:
     """The rules of one side. Left unset, they give no evidence and accept everything.
@@ -59,6 +91,21 @@ class Hooks:
         """Whether either witness hook is set."""
         return self.positive is not None or self.negative is not None
 
+    @property
+    def needs_lists(self) -> bool:
+        """Whether the validator has to see the witnesses one by one."""
+        return not (self.validator is None or isinstance(self.validator, CountingValidator))
+
+    def accepts_repeats(self, observation: Column, times: Column) -> Column:
+        """The verdict on ``times`` equal observations, for hooks that need no lists."""
+        if self.validator is None:
+            return F.lit(True)
+        tallies = [
+            Tally(F.array(hook(observation)) if hook else no_witnesses(), times)
+            for hook in self.witnesses.values()
+        ]
+        return self.validator.rule(*tallies).eqNullSafe(True)
+
     def require_bounded(self, cap: int | None) -> None:
         """Refuse to list witnesses without a cap, which is all that bounds a list's length."""
         if cap is None and self.gives_evidence:
@@ -75,6 +122,11 @@ class HookBundle:
     known: Hooks = NO_HOOKS
     candidate: Hooks = NO_HOOKS
 
+    @property
+    def validates(self) -> bool:
+        """Whether either side has a validator, without which no hook affects a discovery."""
+        return self.known.validator is not None or self.candidate.validator is not None
+
     @property
     def for_candidates(self) -> Hooks:
         """The candidate rules, with the known side's witnesses in place of unset ones."""
@@ -88,6 +140,33 @@ class HookBundle:
 DEFAULT_BUNDLE = HookBundle()
 
 
+def load_hooks(address: str) -> HookBundle:
+    """The caller's rules, from ``module:name`` or just ``module``.
+
+    The first form names a ``HookBundle``. The second takes the module's functions
+    ``known_positive``, ``known_negative`` and ``known_validator``, and the same three for
+    ``candidate``; at least one of the six must be there.
+    """
+    module_name, _, name = address.partition(":")
+    try:
+        module = importlib.import_module(module_name)
+    except (ImportError, ValueError) as error:
+        raise ValueError(f"cannot load hooks from {address!r}: {error}") from error
+    if name:
+        bundle = getattr(module, name, None)
+        if not isinstance(bundle, HookBundle):
+            raise ValueError(f"cannot load hooks from {address!r}: that is no HookBundle")
+        return bundle
+    roles = ("positive", "negative", "validator")
+    known, candidate = (
+        Hooks(*[getattr(module, f"{side}_{role}", None) for role in roles])
+        for side in ("known", "candidate")
+    )
+    if known == candidate == NO_HOOKS:
+        raise ValueError(f"cannot load hooks from {address!r}: it defines none of the six")
+    return HookBundle(known, candidate)
+
+
 def python_witness(hook: PythonWitness, evidence_type: str = "string") -> Witness:
     """Adapt a function of one ``Row``. Its result is kept as text unless a type is named."""
 
@@ -112,11 +191,14 @@ def no_witnesses() -> Column:
     return F.array().cast("array<string>")
 
 
+def is_accepted(validator: Validator | None) -> Column:
+    """The answer of ``validator`` for a relation; without one, true."""
+    return F.lit(True) if validator is None else validator(F.col(POSITIVE), F.col(NEGATIVE))
+
+
 def keep_accepted(relations: DataFrame, validator: Validator | None) -> DataFrame:
     """The relations that ``validator`` accepts; a null answer rejects."""
-    if validator is None:
-        return relations
-    return relations.where(validator(F.col(POSITIVE), F.col(NEGATIVE)))
+    return relations.where(is_accepted(validator))
 
 
 def strip_evidence(relations: DataFrame) -> DataFrame:

@@ -3,22 +3,36 @@
 Nodes that are tied to the same hubs with the same weights have the same *profile*, and reach any
 other node equally well. So profiles are compared instead of nodes, and each profile ranks its best
 partners once, in a queue that is just long enough for all of its nodes to draw from.
+
+With many hubs nearly every node has a profile of its own. Short, light profiles therefore meet
+through the subsets of their hubs, of which each has a fixed number. Only a long or heavy profile is
+compared with all others that share a hub.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero
+from linkscout.functions.lists import dot
 from linkscout.functions.pairs import within_cap
-from linkscout.operators.ordering import first_allowed, with_global_rank
-from linkscout.operators.skew import tiled_join
+from linkscout.operators.ordering import first_allowed, top_per_group, with_global_rank
+from linkscout.operators.skew import spread, tiled_join
 from linkscout.scratch import materialize
 
 # A long run of ranks is listed in pieces of this size, so that no single array is large.
 _RUN_PIECE = 10_000
 
+# The most hubs of a profile whose subsets are listed.
+SUBSET_HUBS = 10
+
+# A queue up to this length is cut before the shuffle; Spark does that for no greater limit.
+_SHORT_QUEUE = 1000
+
+_REACHED = ["queue", "needed", "first", "size", "head"]
+
 
 def best_through_hubs(
     ties: DataFrame, barred: DataFrame, k: int, cap: int | None = None
@@ -26,15 +40,18 @@ def best_through_hubs(
     """A shortlist (``node``, ``other``, ``weight``) with each node's ``k`` best allowed partners.
 
     Args:
-        ties: ``node``, ``weight``, and the names of the gates that the tie ``leaves`` and
-            ``arrives`` by. One node reaches another where it leaves by the gate that the other
-            arrives by, and the products of their weights add up over all such gates.
+        ties: one row per ``node`` and ``hub``, with equally long lists of ``outward`` and ``inward``
+            weights, one for each way through a hub. One node reaches another by the dot product of
+            its outward and the other's inward weights, added up over all their hubs.
         barred: the (``node``, ``other``) combinations that must not be offered. No node is offered
             itself.
         k: how many partners each node needs, by weight and then by the smaller ``other``.
         cap: partners with this weight or more are passed over.
+
+    The weights of the ``k`` best are exact; those of further entries may be too low.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "leaves", "weight")) for seed in (1, 2)]
+    ties = materialize(ties)
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "hub", "outward", "inward")) for seed in (1, 2)]
     profiles = ties.groupBy("node").agg(F.concat_ws(":", *digests).alias("queue"))
     members = with_global_rank(profiles, ["queue", "node"])
     seekers = members.drop("rank")
@@ -50,30 +67,94 @@ def best_through_hubs(
         )
     )
     models = groups.join(members.selectExpr("node", "rank AS first"), "first")
-    runs = _runs_to_queue(materialize(ties.join(models, "node")), cap)
-    places = materialize(_each_rank(runs))
+    profile_ties = ties.join(models, "node").withColumnRenamed("node", "head")
+    places = materialize(_each_rank(_best_runs(_reached(materialize(profile_ties), cap))))
     entries = places.join(members.selectExpr("rank", "node AS other"), "rank")
     queue = with_global_rank(entries.drop("rank"), ["queue", F.desc("weight"), "other"])
     return first_allowed(seekers, queue, barred, k)
 
 
-def _runs_to_queue(profile_ties: DataFrame, cap: int | None) -> DataFrame:
-    """For each queue, the members ``first`` to ``last`` of the profiles that it reaches best."""
-    leaving = profile_ties.selectExpr("queue", "needed", "leaves AS gate", "weight AS outward")
-    arriving = profile_ties.selectExpr("first", "size", "arrives AS gate", "weight AS inward")
-    reached = (
-        tiled_join(leaving, arriving, ["gate"])
-        .groupBy("queue", "needed", "first", "size")
-        .agg(F.expr("sum(outward * inward) AS weight"))
-        .where(within_cap("weight", cap))
+def _reached(ties: DataFrame, cap: int | None) -> DataFrame:
+    """Profiles (``first``, ``size``, ``head``) that a queue reaches, among them all it needs."""
+    # Two light profiles cannot reach the cap together, by the Cauchy-Schwarz inequality.
+    squares = F.greatest(*[F.sum(dot(side, side)) for side in ("outward", "inward")])
+    is_simple = (F.count("*") <= SUBSET_HUBS) & (squares < (math.inf if cap is None else cap))
+    kinds = ties.groupBy("queue").agg(is_simple.alias("simple"))
+    ties = materialize(ties.join(kinds, "queue"))
+    simple, others = ties.where("simple"), ties.where("NOT simple")
+    reached = _reached_by_subsets(simple)
+    if others.isEmpty():
+        return reached
+    pairwise = _reached_pairwise(others, ties).union(_reached_pairwise(simple, others))
+    return reached.union(pairwise.where(within_cap("weight", cap)))
+
+
+def _reached_pairwise(seeking: DataFrame, sought: DataFrame) -> DataFrame:
+    leaving = seeking.selectExpr("queue", "needed", "hub", "posexplode(outward) AS (way, outward)")
+    arriving = sought.selectExpr("first", "size", "head", "hub", "posexplode(inward) (way, inward)")
+    ways = tiled_join(leaving.where("outward > 0"), arriving.where("inward > 0"), ["hub", "way"])
+    met = ways.groupBy(*_REACHED)
+    return met.agg(F.expr("sum(outward * inward) AS weight"))
+
+
+def _reached_by_subsets(ties: DataFrame) -> DataFrame:
+    """Reach profiles through *classes*: all that have the same inward weights at a set of hubs.
+
+    A seeker with those hubs reaches everyone in a class by at least the same weight, and by exactly
+    that weight if they share no other hub. So it needs only the first few of each class, and
+    nothing of a class that is lighter than one which could fill its queue alone.
+    """
+    own = F.sort_array(F.collect_list(F.struct("hub", "outward", "inward"))).alias("ties")
+    profiles = spread(ties, "queue").groupBy(*_REACHED).agg(own)
+    offers = _subsets(profiles, "inward").select("hubs", "inward", "head", "first", "size")
+    listed = with_global_rank(offers, ["hubs", "inward", "head"])
+    classes = listed.groupBy("hubs", "inward").agg(
+        F.min("rank").alias("first"), F.count("*").alias("profiles"), F.sum("size").alias("nodes")
     )
-    heavier = Window.partitionBy("queue").orderBy(F.desc("weight"))
-    ahead = or_zero(F.sum("size").over(heavier.rangeBetween(Window.unboundedPreceding, -1)))
-    last = F.col("first") + F.least("size", F.col("needed") - ahead) - 1
-    return reached.withColumn("last", last).where("first <= last")
+    wants = _subsets(profiles, "outward").select("queue", "needed", "hubs", "outward")
+    weight = "aggregate(zip_with(outward, inward, (x, y) -> x * y), 0L, (sum, it) -> sum + it)"
+    met = materialize(
+        tiled_join(materialize(wants), materialize(classes), ["hubs"]).selectExpr(
+            "queue",
+            "needed",
+            f"{weight} AS weight",
+            "first",
+            "first + least(profiles, needed) - 1 AS last",
+            "nodes >= needed AS fills",
+        )
+    )
+    floors = met.groupBy("queue").agg(F.expr("greatest(max(if(fills, weight, 0)), 1) AS floor"))
+    runs = met.join(floors, "queue").where("weight >= floor").drop("fills", "floor")
+    drawn = _each_rank(runs).join(listed.select("rank", "first", "size", "head"), "rank")
+    return drawn.groupBy(*_REACHED).agg(F.max("weight").alias("weight"))
+
+
+def _subsets(profiles: DataFrame, direction: str) -> DataFrame:
+    """Each non-empty set of a profile's ``hubs``, with all their weights in one direction."""
+
+    def is_chosen(tie: Column, place: Column) -> Column:
+        return F.getbit("mask", place) == 1
+
+    masked = profiles.selectExpr("*", "explode(sequence(1, shiftleft(1, size(ties)) - 1)) AS mask")
+    return masked.withColumn("ties", F.filter("ties", is_chosen)).withColumns(
+        {"hubs": F.col("ties.hub"), direction: F.flatten(F.col("ties")[direction])}
+    )
+
+
+def _best_runs(reached: DataFrame) -> DataFrame:
+    """For each queue, the members ``first`` to ``last`` of the profiles that it reaches best.
+
+    The ``head`` of a profile is its smallest node, and beats all members of the profiles after it.
+    A long queue ranks each profile alone, which cuts nothing but keeps its rows apart.
+    """
+    alone = reached.withColumn("alone", F.when(F.col("needed") > _SHORT_QUEUE, F.col("first")))
+    ranked = top_per_group(alone, ["queue", "alone"], [F.desc("weight"), "head"], _SHORT_QUEUE)
+    last = "first + least(size, needed - rank + 1) - 1 AS last"
+    return ranked.selectExpr("queue", "weight", "first", last).where("first <= last")
 
 
 def _each_rank(runs: DataFrame) -> DataFrame:
+    """Replace ``first`` and ``last`` by one row for each ``rank`` from the one to the other."""
     pieces = runs.selectExpr("*", f"explode(sequence(first, last, {_RUN_PIECE})) AS start")
     ranks = f"explode(sequence(start, least(start + {_RUN_PIECE - 1}, last))) AS rank"
-    return pieces.selectExpr("queue", "weight", ranks)
+    return pieces.selectExpr("*", ranks).drop("first", "last", "start")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.operators.skew import lookup_side, spread
@@ -62,6 +62,23 @@ def near_spellings(texts: DataFrame, names: DataFrame) -> DataFrame:
     return close.groupBy("text").agg(F.min("name").alias("suggestion"))
 
 
+def leading_anchor(text: Column) -> Column:
+    """The ``anchor`` by which a text, given as bytes, is looked for."""
+    width = F.coalesce(*[F.when(F.length(text) >= size, size) for size in reversed(ANCHOR_WIDTHS)])
+    return F.substr(text, F.lit(1), width).alias("anchor")
+
+
+def name_anchors(names: DataFrame) -> DataFrame:
+    """Each lower-case ``name`` with its ``bytes``, once for every ``start`` of every ``anchor``."""
+    return (
+        names.selectExpr("*", "binary(name) AS bytes")
+        .withColumn("width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
+        .where("width <= length(bytes)")
+        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
+        .selectExpr("*", "substr(bytes, start, width) AS anchor")
+    )
+
+
 def _likely_substrings(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The substrings (``text``) of each name that start like a text of their length.
 
@@ -69,18 +86,10 @@ def _likely_substrings(texts: DataFrame, names: DataFrame) -> DataFrame:
     That join is many-to-one, so the work grows with the dictionary and with the texts, but not with
     their product. Positions count bytes, which unlike characters need no scan to be found.
     """
-    length = F.length("bytes")
-    width = F.coalesce(*[F.when(length >= size, size) for size in reversed(ANCHOR_WIDTHS)])
-    anchor = F.substr("bytes", F.lit(1), width).alias("anchor")
-    by_anchor = texts.selectExpr("binary(text) AS bytes").groupBy(anchor)
-    anchors = materialize(by_anchor.agg(F.collect_set(length).alias("lengths")))
+    by_anchor = texts.selectExpr("binary(text) AS bytes").groupBy(leading_anchor(F.col("bytes")))
+    anchors = materialize(by_anchor.agg(F.collect_set(F.length("bytes")).alias("lengths")))
     return (
-        searchable_names(names)
-        .selectExpr("name", "code", "binary(name) AS bytes")
-        .withColumn("width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
-        .where("width <= length(bytes)")
-        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
-        .selectExpr("*", "substr(bytes, start, width) AS anchor")
+        name_anchors(searchable_names(names))
         .join(lookup_side(anchors, anchors.count()), "anchor")
         .selectExpr("*", "explode(lengths) AS size")
         .where("start + size - 1 <= length(bytes)")

@@ -104,7 +104,15 @@ def build_relations(
 def counted_relations(
     counts: DataFrame, weight: str, hooks: Hooks = NO_HOOKS, cap: int | None = DEFAULT_CAP
 ) -> DataFrame:
-    """Relations for pairs whose observations have no attributes and are already counted.
+    """Relations for pairs whose observations have no attributes and are already counted."""
+    listed = with_repeated_witnesses(counts, weight, hooks, cap)
+    return listed.select(*PAIR, POSITIVE, NEGATIVE, F.col(weight).alias(WEIGHT))
+
+
+def with_repeated_witnesses(
+    counts: DataFrame, weight: str, hooks: Hooks, cap: int | None
+) -> DataFrame:
+    """The counted pairs that are within the cap, with their witness lists added.
 
     All observations of such a pair look alike to a hook, so it is asked once and its answer
     repeated. That is why walks can have witnesses without being listed one by one.
@@ -118,7 +126,7 @@ def counted_relations(
         evidence = hook(F.struct(*PAIR))
         times = F.when(evidence.isNotNull(), F.col(weight).cast("int")).otherwise(0)
         lists.append(F.array_repeat(evidence, times).alias(name))
-    return counts.where(within_cap(weight, cap)).select(*PAIR, *lists, F.col(weight).alias(WEIGHT))
+    return counts.where(within_cap(weight, cap)).select("*", *lists)
 
 
 def sample_witnesses(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.json_objects import as_text, member, object_members
+from linkscout.functions.json_objects import as_text, member, with_members
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
+from linkscout.operators.evidence import DEFAULT_BUNDLE, HookBundle
 from linkscout.operators.matching import match_names, near_spellings, search_texts
 from linkscout.operators.ranking import describe_links
 from linkscout.operators.top_discoveries import strongest_links
@@ -19,14 +20,12 @@ def parse_posts(posts: DataFrame) -> DataFrame:
     The status is ``ok``, ``bad_json`` for anything but one object, or ``bad_member`` unless ``to``
     and ``content`` are both strings. Only an ``ok`` post has a recipient and content.
     """
-    recipient, content = (as_text(member("_members", key)) for key in ("to", "content"))
-    read = posts.withColumn("_members", object_members("body")).withColumns(
-        {"recipient": recipient, "content": content}
-    )
+    recipient, content = (as_text(member("members", key)) for key in ("to", "content"))
+    read = with_members(posts).withColumns({"recipient": recipient, "content": content})
     valid = F.isnotnull("recipient") & F.isnotnull("content")
-    status = F.when(valid, "ok").when(F.isnull("_members"), "bad_json").otherwise("bad_member")
+    status = F.when(valid, "ok").when(F.isnull("members"), "bad_json").otherwise("bad_member")
     kept = {name: F.when(valid, F.col(name)) for name in ("recipient", "content")}
-    return read.withColumns({**kept, "status": status}).drop("_members")
+    return read.withColumns({**kept, "status": status}).drop("members")
 
 
 def resolve_entities(requests: DataFrame, names: DataFrame) -> DataFrame:
@@ -66,6 +65,7 @@ def answer_requests(
     edge_counts: DataFrame,
     descriptions: DataFrame,
     caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> DataFrame:
     """Add ``code``, ``status`` and ``report`` to each request.
 
@@ -74,7 +74,7 @@ def answer_requests(
     """
     matches = match_names(search_texts(requests, "content"), names)
     entities = materialize(matches.selectExpr("code AS entity").distinct())
-    links = strongest_links(edge_counts, caps=caps, entities=entities)
+    links = strongest_links(edge_counts, caps=caps, entities=entities, hooks=hooks)
     return _answer(requests, matches, entity_findings(links, descriptions))
 
 

@@ -72,16 +72,20 @@ def partners_of(links: DataFrame, entity: str) -> DataFrame:
 
 def neighborhoods_of(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The adjacency of the pairs ``links``, for the given ``nodes`` only."""
-    return links.select(from_both_ends(*PAIR)).distinct().join(nodes, "node", "left_semi")
+    return links.select(from_both_ends(*PAIR)).join(nodes, "node", "left_semi").distinct()
 
 
 def entity_overlap(links: DataFrame, entity: str) -> DataFrame:
-    """The overlap of ``entity`` with each of its neighbours, in the graph of the pairs ``links``.
+    """The overlap of ``entity`` with each of its neighbours, in the graph of pairs ``links``."""
+    circle = partners_of(links, entity)
+    return circle_overlap(circle, neighborhoods_of(links, circle))
+
 
-    The entity's neighbourhood is built once and joined, however many neighbours it has.
+def circle_overlap(circle: DataFrame, around: DataFrame) -> DataFrame:
+    """How far an entity's ``circle`` overlaps the adjacency ``around`` each ``node`` in it.
+
+    The circle is built once and joined, however many nodes it has.
     """
-    circle = partners_of(links, entity)
-    around = neighborhoods_of(links, circle)
     marked = around.join(circle.selectExpr("node AS neighbor", "1 AS inside"), "neighbor", "left")
     counts = marked.groupBy("node").agg(
         F.count("*").alias("degree"), F.count("inside").alias("shared")

@@ -83,20 +83,19 @@ class Tiling:
         """Lay a join out by estimated key sizes, which affect its balance but never its rows."""
         keys, budget = list(on), tile_rows(left)
         sizes = _key_sizes(left, right, keys, max(1, math.sqrt(budget) / _SIGHTINGS_PER_BAND))
-        is_hot = f"_left_rows * _right_rows > {budget}"
-        work, hot_count = sizes.selectExpr("nvl(sum(_work), 0)", f"count_if({is_hot})").first()
-        tasks = task_count(left, work)
-        if not hot_count:
-            return cls(keys, tasks)
-        hot_keys = materialize(
-            sizes.where(is_hot).select(
-                *keys,
-                "_work",
-                _bands("_left_rows", "_right_rows", budget).alias("_left_bands"),
-                _bands("_right_rows", "_left_rows", budget).alias("_right_bands"),
-            )
+        hot_key = F.struct(
+            *keys,
+            "_work",
+            _bands("_left_rows", "_right_rows", budget).alias("_left_bands"),
+            _bands("_right_rows", "_left_rows", budget).alias("_right_bands"),
         )
-        return cls(keys, tasks, hot_keys, hot_count)
+        is_hot = F.col("_left_rows") * F.col("_right_rows") > budget
+        # One row for each hot key, and one for all others together.
+        loads = sizes.groupBy(F.when(is_hot, hot_key).alias("hot")).agg(F.expr("sum(_work) work"))
+        loads = materialize(loads)
+        work, hot_count = loads.selectExpr("nvl(sum(work), 0)", "count(hot)").first()
+        hot_keys = loads.where("hot IS NOT NULL").select("hot.*") if hot_count else None
+        return cls(keys, task_count(left, work), hot_keys, hot_count)
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join all rows of the two sides."""

@@ -3,6 +3,8 @@
 A *crossroads* is a node with so many edges both in and out that the pairs through it far outnumber
 the edges of the whole graph. Without one, these operators rank the full discovery. With one, they
 give the very same rows without forming most of its pairs. Edges must have no null ends.
+
+A caller's validators may reject any pair, so with those every pair is formed and shown to them.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.columns import stack
 from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
-from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover, discover_for
+from linkscout.operators.discovery import DEFAULT_CAPS, Caps, discover, novel_links
 from linkscout.operators.edges import by_end, directed_steps, node_ids
+from linkscout.operators.evidence import DEFAULT_BUNDLE, HookBundle
 from linkscout.operators.hubs import best_through_hubs
 from linkscout.operators.ranking import (
     EXPORT_SIZE,
@@ -24,10 +27,17 @@ from linkscout.operators.ranking import (
 )
 from linkscout.operators.relations import canonical_pair
 from linkscout.operators.skew import Tiling
-from linkscout.operators.walks import pair_totals, saturate, two_step_paths, walks_along
+from linkscout.operators.walks import (
+    Surroundings,
+    gauge_middles,
+    pair_totals,
+    saturate,
+    two_step_paths,
+    walks_along,
+)
 from linkscout.scratch import materialize
 
-# A node is a crossroads if it carries more than this many routes for every edge of the graph.
+# The hot middles are crossroads if together they carry more than this many routes per edge.
 CROSSROADS_ROUTES_PER_EDGE = 16
 
 
@@ -36,24 +46,35 @@ def strongest_links(
     k: int = LINKS_PER_ENTITY,
     caps: Caps = DEFAULT_CAPS,
     entities: DataFrame | None = None,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> DataFrame:
     """The ``k`` heaviest novel links of every ``entity``, or of the given ones, with ``rank``."""
-    crossroads = _crossroads(edge_counts)
-    if crossroads is not None:
-        links = top_links(entity_links(_shortlist(edge_counts, crossroads, k, caps)), k)
-        return links if entities is None else links.join(entities, "entity", "left_semi")
     if entities is None:
-        return top_links(entity_links(discover(edge_counts, caps=caps)), k)
-    return top_links(discover_for(edge_counts, entities, caps), k)
+        tiling = gauge_middles(edge_counts, edge_counts)
+        crossroads = _crossroads(tiling, edge_counts, hooks)
+        if crossroads is None:
+            return top_links(entity_links(discover(edge_counts, hooks, caps, tiling)), k)
+        return top_links(entity_links(_shortlist(edge_counts, crossroads, k, caps)), k)
+
+    around = Surroundings.of(entities, saturate(edge_counts, caps.highest))
+    if _crossroads(around.tiling, around.second.where("forward"), hooks) is None:
+        return top_links(novel_links(around, caps, hooks), k)
+    return strongest_links(around.edge_counts(), k, caps).join(entities, "entity", "left_semi")
 
 
 def strongest_discoveries(
-    edge_counts: DataFrame, k: int = EXPORT_SIZE, caps: Caps = DEFAULT_CAPS
+    edge_counts: DataFrame,
+    k: int = EXPORT_SIZE,
+    caps: Caps = DEFAULT_CAPS,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> DataFrame:
     """The ``k`` heaviest novel pairs in order, with ids of any type taken as text."""
-    crossroads = _crossroads(edge_counts)
+    if hooks.validates:
+        edge_counts = edge_counts.select(*node_ids(edge_counts, "src", "dst"), "edges")
+    tiling = gauge_middles(edge_counts, edge_counts)
+    crossroads = _crossroads(tiling, edge_counts, hooks)
     if crossroads is None:
-        novel = discover(edge_counts, caps=caps)
+        novel = discover(edge_counts, hooks, caps, tiling)
         return strongest(novel.select(*canonical_pair(novel, *PAIR), WEIGHT), k)
 
     edges = edge_counts.select(*node_ids(edge_counts, "src", "dst"), "edges")
@@ -62,20 +83,20 @@ def strongest_discoveries(
     # A pair can be missing only if both its ends have a full list of better ones among the best.
     listed = by_end(best).groupBy("node").count()
     full = materialize(listed.where(F.col("count") >= LINKS_PER_ENTITY).select("node"))
-    return strongest(best.union(_novel_among(edges, full, caps)).distinct(), k)
+    return strongest(_heaviest_of_each(best.union(_novel_among(edges, full, caps))), k)
 
 
-def _crossroads(edge_counts: DataFrame) -> DataFrame | None:
-    into, out_of = (edge_counts.selectExpr(f"{end} AS middle") for end in ("dst", "src"))
-    hot = Tiling.gauge(into, out_of, ["middle"]).hot_keys
-    if hot is None:
+def _crossroads(tiling: Tiling, edges: DataFrame, hooks: HookBundle) -> DataFrame | None:
+    """The hot middles of a join of ``edges``, if their pairs are worth avoiding and can be."""
+    if tiling.hot_keys is None or hooks.validates:
         return None
-    busiest = hot.where(F.col("_work") > CROSSROADS_ROUTES_PER_EDGE * edge_counts.count())
-    return None if busiest.isEmpty() else busiest.select("middle")
+    (routes,) = tiling.hot_keys.agg(F.sum("_work")).first()
+    is_crowded = routes > CROSSROADS_ROUTES_PER_EDGE * edges.count()
+    return tiling.hot_keys.select("middle") if is_crowded else None
 
 
 def _shortlist(edge_counts: DataFrame, crossroads: DataFrame, k: int, caps: Caps) -> DataFrame:
-    """Novel pairs with their exact weights, among them the ``k`` heaviest of every node.
+    """Novel pairs, among them the ``k`` heaviest of every node with their exact weights.
 
     They are all pairs joined by an edge or an ordinary middle, and the best of the rest.
     """
@@ -89,15 +110,17 @@ def _shortlist(edge_counts: DataFrame, crossroads: DataFrame, k: int, caps: Caps
     recounted = stack(listed, walks_along(listed, steps)).groupBy(*PAIR)
     counted = materialize(recounted.agg(*[F.sum(it).alias(it) for it in ("edges", "walks")]))
 
-    ties = steps.selectExpr(
-        "node",
-        "edges AS weight",
-        "struct(neighbor, forward) AS leaves",
-        "struct(neighbor, NOT forward AS forward) AS arrives",
+    to_hub, from_hub = (F.expr(f"sum(if({way}, edges, 0))") for way in ("forward", "NOT forward"))
+    ties = steps.groupBy("node", F.col("neighbor").alias("hub")).agg(
+        F.array(to_hub, from_hub).alias("outward"), F.array(from_hub, to_hub).alias("inward")
     )
     barred = by_end(counted.where(~caps.is_novel()), far="other")
     drawn = best_through_hubs(ties, barred, k, caps.candidate)
     offers = _novel(counted, caps).union(drawn.select(*pair_of("node", "other"), "weight"))
+    return _heaviest_of_each(offers)
+
+
+def _heaviest_of_each(offers: DataFrame) -> DataFrame:
     return offers.groupBy(*PAIR).agg(F.max(WEIGHT).alias(WEIGHT))
 
 

@@ -85,8 +85,7 @@ def suggest_neighbors(adjacency: DataFrame, k: int = LINKS_PER_ENTITY) -> DataFr
     if to_hubs.isEmpty():
         offers = by_end(strangers.select(*PAIR, "shared"), far="other")
     else:
-        gates = ["neighbor AS leaves", "neighbor AS arrives"]
-        ties = to_hubs.selectExpr("node", "1L AS weight", *gates)
+        ties = to_hubs.selectExpr("node", "neighbor hub", "array(1L) outward", "array(1L) inward")
         drawn = best_through_hubs(ties, adjacency.withColumnRenamed("neighbor", "other"), k)
         recounted = by_end(_plus_shared_hubs(strangers, to_hubs), far="other")
         both = stack(recounted, drawn.withColumnRenamed("weight", "shared"))

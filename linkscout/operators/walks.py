@@ -7,6 +7,7 @@ operator here joins edge counts and multiplies them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,24 @@ from linkscout.functions.columns import or_zero, stack
 from linkscout.functions.pairs import PAIR, pair_of
 from linkscout.operators.edges import by_end, degrees, directed_steps, nodes_of, with_both_ends
 from linkscout.operators.similarity import common_neighbors
-from linkscout.operators.skew import tiled_join
+from linkscout.operators.skew import Tiling
 from linkscout.scratch import materialize
 
 
-def join_steps(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def gauge_middles(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> Tiling:
+    """How ``join_steps`` spreads the routes through each ``middle``."""
+    into, out_of = first.selectExpr("dst AS middle", *by), second.selectExpr("src AS middle", *by)
+    return Tiling.gauge(into, out_of, ["middle", *by])
+
+
+def join_steps(
+    first: DataFrame, second: DataFrame, by: Sequence[str] = (), tiling: Tiling | None = None
+) -> DataFrame:
     """Continue each row of ``first`` with the rows of ``second`` that start where it ends.
 
     The result has ``src``, ``middle`` and ``dst``. Both steps agree on the columns ``by``; all
-    other columns come along with the prefix ``first_`` or ``second_``.
+    other columns come along with the prefix ``first_`` or ``second_``. A caller that has gauged
+    the middles already passes that ``tiling`` on.
     """
 
     def leg(steps: DataFrame, prefix: str, inner_end: str) -> DataFrame:
@@ -32,7 +42,8 @@ def join_steps(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> D
             {inner_end: "middle", **{name: prefix + name for name in carried}}
         )
 
-    return tiled_join(leg(first, "first_", "dst"), leg(second, "second_", "src"), ["middle", *by])
+    tiling = tiling or gauge_middles(first, second, by)
+    return tiling.join(leg(first, "first_", "dst"), leg(second, "second_", "src"))
 
 
 def saturate(edge_counts: DataFrame, cap: int | None, *columns: str) -> DataFrame:
@@ -48,13 +59,16 @@ def saturate(edge_counts: DataFrame, cap: int | None, *columns: str) -> DataFram
 
 
 def two_step_paths(
-    edge_counts: DataFrame, then: DataFrame | None = None, by: Sequence[str] = ()
+    edge_counts: DataFrame,
+    then: DataFrame | None = None,
+    by: Sequence[str] = (),
+    tiling: Tiling | None = None,
 ) -> DataFrame:
     """One row per route ``src``, ``middle``, ``dst``, with the number of ``walks`` along it.
 
     The second step comes from the edge counts ``then``, if given.
     """
-    joined = join_steps(edge_counts, edge_counts if then is None else then, by)
+    joined = join_steps(edge_counts, edge_counts if then is None else then, by, tiling)
     return joined.selectExpr(*by, "src", "middle", "dst", "first_edges * second_edges AS walks")
 
 
@@ -64,24 +78,24 @@ def pair_totals(directed: DataFrame, *counts: str, by: Sequence[str] = ()) -> Da
     return directed.groupBy(*by, *pair_of("src", "dst")).agg(*totals)
 
 
-def pair_counts(edge_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pair_counts(
+    edge_counts: DataFrame, by: Sequence[str] = (), tiling: Tiling | None = None
+) -> DataFrame:
     """The uncapped ``edges`` and ``walks`` of every pair that has either.
 
     Both are totalled in one shuffle, so telling known pairs from novel ones needs no join.
     """
-    both = stack(two_step_paths(edge_counts, by=by), edge_counts)
+    both = stack(two_step_paths(edge_counts, by=by, tiling=tiling), edge_counts)
     return pair_totals(both, "edges", "walks", by=by)
 
 
-def pair_count_changes(edge_counts: DataFrame, delta: DataFrame) -> DataFrame:
+def pair_count_changes(delta: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """By how much ``pair_counts`` moves when the signed edge counts ``delta`` are added.
 
     A walk that changes either starts with a changed edge and goes on along any edge, or starts with
-    an old edge and ends with a changed one. Old edges that touch no changed edge are left alone.
+    an old edge and ends with a changed one. So the only old edge counts that matter are those
+    ``before`` a changed edge, which end where it starts, and those ``after`` one.
     """
-    ends = materialize(directed_steps(delta).select("neighbor", "forward").distinct())
-    after = edge_counts.join(ends.where("forward").toDF("src", "forward"), "src", "left_semi")
-    before = edge_counts.join(ends.where("NOT forward").toDF("dst", "forward"), "dst", "left_semi")
 
     def in_case(steps: DataFrame, case: str, is_first: bool) -> DataFrame:
         return steps.select("src", "dst", "edges", F.lit(case), F.lit(is_first))
@@ -97,27 +111,46 @@ def pair_count_changes(edge_counts: DataFrame, delta: DataFrame) -> DataFrame:
     return pair_totals(stack(paths, delta), "edges", "walks")
 
 
-def entity_counts(edge_counts: DataFrame, entities: DataFrame) -> DataFrame:
-    """``edges`` and ``walks`` between each ``entity`` and every ``other`` node that has either.
+@dataclass(frozen=True)
+class Surroundings:
+    """The ``first`` and ``second`` steps of all walks that start or end at some entities.
 
-    Only walks that start or end at one of the entities are followed.
+    The rest of the graph is filtered out at the scan, and never enters the join.
     """
-    steps = directed_steps(edge_counts)
-    first = materialize(
-        steps.selectExpr("node AS entity", "neighbor AS middle", "forward", "edges").join(
-            entities, "entity", "left_semi"
+
+    first: DataFrame
+    second: DataFrame
+    tiling: Tiling
+
+    @classmethod
+    def of(cls, entities: DataFrame, edge_counts: DataFrame) -> Surroundings:
+        """The surroundings of each ``entity`` of a table."""
+        steps, via = directed_steps(edge_counts), ["middle", "forward"]
+        first = steps.selectExpr("node AS entity", "neighbor AS middle", "forward", "edges")
+        first = materialize(first.join(entities, "entity", "left_semi"))
+        second = steps.selectExpr("node AS middle", "neighbor AS other", "forward", "edges onward")
+        second = materialize(second.join(first.select(*via).distinct(), via, "left_semi"))
+        return cls(first, second, Tiling.gauge(first, second, via))
+
+    def counts(self) -> DataFrame:
+        """``edges`` and ``walks`` between each ``entity`` and every ``other`` that has either."""
+        walks = self.tiling.join(self.first, self.second).selectExpr(
+            "entity", "other", "forward", "0L AS edges", "edges * onward AS walks"
         )
-    )
-    second = steps.selectExpr("node AS middle", "neighbor AS other", "forward", "edges AS onward")
-    walks = tiled_join(first, second, ["middle", "forward"]).selectExpr(
-        "entity", "other", "forward", "0L AS edges", "edges * onward AS walks"
-    )
-    direct = first.selectExpr("entity", "middle AS other", "forward", "edges", "0L AS walks")
-    # Whatever leads from an entity back to itself is found in both directions, but counts once.
-    counted = walks.union(direct).where("forward OR entity != other")
-    return counted.groupBy("entity", "other").agg(
-        F.sum("edges").alias("edges"), F.sum("walks").alias("walks")
-    )
+        direct = self.first.selectExpr("entity", "middle", "forward", "edges", "0L")
+        # What leads from an entity back to itself is found in both directions, but counts once.
+        counted = walks.union(direct).where("forward OR entity != other")
+        return counted.groupBy("entity", "other").agg(
+            F.sum("edges").alias("edges"), F.sum("walks").alias("walks")
+        )
+
+    def edge_counts(self) -> DataFrame:
+        """The part of the graph that the steps come from."""
+        steps = self.first.selectExpr("entity AS near", "middle AS far", "forward", "edges").union(
+            self.second.select("middle", "other", "forward", "onward")
+        )
+        ends = ["if(forward, near, far) AS src", "if(forward, far, near) AS dst"]
+        return materialize(steps.selectExpr(*ends, "edges").distinct())
 
 
 def steps_around(pairs: DataFrame, edge_table: DataFrame) -> DataFrame:

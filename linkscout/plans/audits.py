@@ -26,10 +26,12 @@ def cap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_caps(inputs.edge_counts(spark, data_dir), caps)
 
 
-def discovery_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links discovered from the first 18 deliveries were reported in later ones."""
+def discovery_backtest(
+    spark: SparkSession, data_dir: str, last_batch: int = LAST_TRAINING_BATCH
+) -> DataFrame:
+    """How many links discovered from the deliveries up to ``last_batch`` were reported later."""
     edges = inputs.edges(spark, data_dir)
-    counts = count_edges(edges.withColumn("past", edges.batch_no <= LAST_TRAINING_BATCH), ["past"])
+    counts = count_edges(edges.withColumn("past", edges.batch_no <= last_batch), ["past"])
     earlier, later = (counts.where(period).drop("past") for period in ("past", "NOT past"))
     return evaluation.backtest(earlier, later, depths=[10, 100, 1000, 5000])
 

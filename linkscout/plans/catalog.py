@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,22 @@ def all_plans() -> dict[str, Plan]:
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parse_arguments(plan: Plan, assignments: Sequence[str]) -> dict[str, object]:
+    """A plan's further arguments from ``NAME=VALUE`` texts, each typed like its default."""
+    _, _, *parameters = inspect.signature(plan).parameters.values()
+    defaults, arguments = {it.name: it.default for it in parameters}, {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{plan.__name__} takes {list(defaults)}, not {name!r}")
+        match defaults[name]:
+            case date() as moment:
+                arguments[name] = moment.fromisoformat(text)
+            case tuple():
+                arguments[name] = tuple(text.split(","))
+            case int():
+                arguments[name] = int(text)
+            case _:
+                arguments[name] = text
+    return arguments

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from linkscout import rules
 from linkscout.functions.pairs import PAIR, WEIGHT, heaviest_first, pair_of
-from linkscout.jobs.discovery import Observations, write_novel_relations
+from linkscout.jobs.discovery import (
+    Observations,
+    read_relations,
+    write_novel_from_tables,
+    write_novel_relations,
+    write_relations,
+)
 from linkscout.operators import discovery
+from linkscout.operators.comorbidity import comorbidity, patient_histories
 from linkscout.operators.edges import count_edges, table_edges
-from linkscout.operators.evidence import HookBundle, Hooks, validate
+from linkscout.operators.evidence import NEGATIVE, POSITIVE, HookBundle, Hooks, validate
+from linkscout.operators.literature import co_mentions
 from linkscout.operators.ordering import top_ranked
 from linkscout.operators.ranking import EXPORT_SIZE
 from linkscout.operators.relations import build_relations
@@ -20,7 +28,7 @@ from linkscout.operators.walks import two_step_paths
 from linkscout.plans import inputs
 from linkscout.plans.inputs import DIAGNOSIS_ENDS, FRIEND_ENDS, MENTION_ENDS
 from linkscout.scratch import materialize, new_folder
-from linkscout.sources.tables import read_table
+from linkscout.sources.tables import read_table, table_path, write_table
 
 
 def edge_line_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +57,31 @@ def evidence_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*PAIR, "sentence", *totals)
 
 
+def relation_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clinical relations, discover against the curated ones, and give every outcome."""
+    hooks, stored = rules.CORROBORATED_FINDINGS, new_folder(spark, "clinical-relations")
+    clinics = Observations(read_table(spark, data_dir, "co_diagnoses"), *DIAGNOSIS_ENDS)
+    candidates = write_relations(clinics, stored, hooks.for_candidates)
+    curated = table_path(data_dir, "curated_relations")
+    write_novel_from_tables(spark, curated, stored, new_folder(spark, "novel-relations"), hooks)
+    outcomes = discovery.candidate_outcomes(read_relations(spark, curated), candidates, hooks)
+    return outcomes.select(*PAIR, POSITIVE, NEGATIVE, WEIGHT, "outcome")
+
+
+def literature_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pairs that sentences of papers name together but the edge list does not know."""
+    tables = (read_table(spark, data_dir, name) for name in ("paper_mentions", "disease_names"))
+    known = discovery.known_relations(inputs.edge_counts(spark, data_dir))
+    novel = discovery.novel_relations(known, co_mentions(*tables))
+    return write_table(novel, new_folder(spark, "literature-pairs"))
+
+
+def novel_pair_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the two ends of each novel pair meet in one patient, against chance."""
+    histories = patient_histories(read_table(spark, data_dir, "co_diagnoses"), *DIAGNOSIS_ENDS)
+    return comorbidity(inputs.novel_pairs(spark, data_dir), histories)
+
+
 def evidence_hook_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discovery in which a single edge makes nothing known and a single walk proposes nothing."""
     hooks = HookBundle(

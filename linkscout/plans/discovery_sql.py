@@ -8,6 +8,8 @@ from linkscout.plans.inputs_sql import (
     MENTIONS,
     RULED_OUT,
     discovery_over,
+    items,
+    sorted_list,
 )
 
 EDGE_LINE_SPLIT = f"WITH {EDGES} SELECT line_id, src, dst FROM edges"
@@ -30,6 +32,37 @@ supported AS (
         > count(DISTINCT paper_id) FILTER (stance = 'refutes'))
 SELECT * FROM supported ANTI JOIN established USING (a_node, b_node)"""
 
+RELATION_TABLE_DISCOVERY = f"""WITH {DIAGNOSES},
+candidates AS (
+    SELECT a_node, b_node, {sorted_list("site", "finding = 'confirmed'")} AS _positive_witness,
+        {sorted_list("site", "finding = 'ruled_out'")} AS _negative_witness, count(*) AS _weight
+    FROM diagnoses GROUP BY ALL HAVING _weight < 10000),
+established AS (
+    SELECT a_node, b_node, true AS is_known FROM curated_relations
+    WHERE len({items("_positive_witness")}) > len({items("_negative_witness")}))
+SELECT candidates.*,
+    CASE WHEN list_unique(_positive_witness || _negative_witness)
+            - list_unique(_negative_witness) < 2 THEN 'rejected'
+        WHEN is_known THEN 'known' ELSE 'novel' END AS outcome
+FROM candidates LEFT JOIN established USING (a_node, b_node)"""
+
+LITERATURE_DISCOVERY = rf"""WITH {DISCOVERY},
+phrases AS (
+    SELECT code, regexp_replace(' ' || lower(name) || ' ', '[^\pL\p{{Nd}}]+', ' ', 'g') AS phrase
+    FROM disease_names WHERE code IS NOT NULL),
+sentences AS (
+    SELECT *, regexp_replace(' ' || lower(sentence) || ' ', '[^\pL\p{{Nd}}]+', ' ', 'g') AS words
+    FROM paper_mentions),
+named AS (
+    SELECT DISTINCT mention_id, paper_id, published_on, code
+    FROM sentences JOIN phrases ON contains(words, phrase) WHERE phrase <> ' '),
+together AS (
+    SELECT x.code AS a_node, y.code AS b_node, count(*) AS _weight,
+        count(DISTINCT x.paper_id) AS papers, min(x.published_on) AS first_published
+    FROM named x JOIN named y ON x.mention_id = y.mention_id AND x.code < y.code GROUP BY ALL)
+SELECT * FROM together ANTI JOIN (FROM edge_totals WHERE _weight < 10000) USING (a_node, b_node)
+WHERE _weight < 10000"""
+
 EVIDENCE_HOOK_BUNDLE = f"""WITH {DISCOVERY}
 SELECT * FROM walk_totals
 ANTI JOIN (FROM edge_totals WHERE _weight BETWEEN 2 AND 9999) USING (a_node, b_node)

@@ -84,12 +84,16 @@ def validator_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(curated, python_validator(rules.two_unopposed)).select(*PAIR, WEIGHT)
 
 
-def sql_surface(spark: SparkSession, data_dir: str, statement: str = CURATOR_SUMMARY) -> DataFrame:
-    """Run an analyst's SQL with the hooks and validated relations at hand under ``{prefix}``.
+def sql_surface(
+    spark: SparkSession, data_dir: str, statement: str | None = None, prefix: str = "analyst"
+) -> DataFrame:
+    """Run an analyst's SQL, untouched, with hooks and validated relations named after ``prefix``.
 
-    The default statement sums up the validated relations by curator.
+    Without a statement, the validated relations are summed up by curator, under names of their own.
     """
-    prefix = f"analyst_{uuid.uuid4().hex}"
+    if statement is None:
+        prefix = f"{prefix}_{uuid.uuid4().hex}"
+        statement = CURATOR_SUMMARY.format(prefix=prefix)
     curated = read_table(spark, data_dir, "curated_relations")
     with SqlNames(spark) as names:
         names.witness(f"{prefix}_marker_for", rules.note_marker("+"))
@@ -97,7 +101,7 @@ def sql_surface(spark: SparkSession, data_dir: str, statement: str = CURATOR_SUM
         names.validator(f"{prefix}_majority", rules.MAJORITY_SQL)
         names.similarity(f"{prefix}_overlap")
         names.relations(f"{prefix}_validated", curated, rules.majority, evidence=True)
-        return spark.sql(statement.format(prefix=prefix))
+        return spark.sql(statement)
 
 
 def _clinical_relations(spark: SparkSession, data_dir: str, hooks: Hooks) -> DataFrame:

@@ -12,24 +12,26 @@ from linkscout.plans.inputs import FOCUS, HUB
 WALK_STARTS = (FOCUS, HUB, "9")
 
 
-def entity_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every code that the focus code leads to, how far away it is and by which route."""
-    return _by_code(reach.circles(inputs.edge_counts(spark, data_dir), FOCUS))
+def entity_circles(spark: SparkSession, data_dir: str, entity: str = FOCUS) -> DataFrame:
+    """Every code that the entity leads to, how far away it is and by which route."""
+    return _by_code(reach.circles(inputs.edge_counts(spark, data_dir), entity))
 
 
-def strongest_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well supported the best chain of up to six steps from the focus code to each code is."""
-    return _by_code(reach.best_chains(inputs.edge_counts(spark, data_dir), FOCUS))
+def strongest_chains(spark: SparkSession, data_dir: str, entity: str = FOCUS) -> DataFrame:
+    """How well supported the best chain of up to six steps from the entity to each code is."""
+    return _by_code(reach.best_chains(inputs.edge_counts(spark, data_dir), entity))
 
 
-def katz_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The focus code's possible links, scored by its walks of two, three and four steps."""
-    return _by_code(scores.katz_scores(adjacency_of(inputs.edges(spark, data_dir)), FOCUS))
+def katz_link_scores(spark: SparkSession, data_dir: str, entity: str = FOCUS) -> DataFrame:
+    """The entity's possible links, scored by its walks of two, three and four steps."""
+    return _by_code(scores.katz_scores(adjacency_of(inputs.edges(spark, data_dir)), entity))
 
 
-def restart_walk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unknown links of three codes, scored by random walks that keep returning to them."""
-    return _by_code(scores.restart_walk(inputs.edge_counts(spark, data_dir), WALK_STARTS))
+def restart_walk_ranking(
+    spark: SparkSession, data_dir: str, starts: tuple[str, ...] = WALK_STARTS
+) -> DataFrame:
+    """The unknown links of some codes, scored by random walks that keep returning to them."""
+    return _by_code(scores.restart_walk(inputs.edge_counts(spark, data_dir), starts))
 
 
 def node_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkscout.operators.discovery import discover
 from linkscout.operators.edges import adjacency_of, count_edges, line_edges
 from linkscout.sources.tables import read_table
 
-# The codes that the single-entity plans look at: the best-connected one and an ordinary one.
+# The codes that single-entity plans look at unless told otherwise: a hub and an ordinary one.
 HUB = "17"
 FOCUS = "12"
 
-# The last delivery that counts as the past when later ones are held out.
+# By default, the last delivery that counts as the past when later ones are held out.
 LAST_TRAINING_BATCH = 18
 
 DIAGNOSIS_ENDS = ("first_code", "second_code")
@@ -35,6 +36,11 @@ def novel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover(edge_counts(spark, data_dir))
 
 
+def one_entity(spark: SparkSession, entity: str) -> DataFrame:
+    """A table that holds just this ``entity``."""
+    return spark.range(0, 1, 1, 1).select(F.lit(entity).alias("entity"))
+
+
 def friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjacency of the social graph, with numeric ids."""
     return adjacency_of(read_table(spark, data_dir, "friendships"), *FRIEND_ENDS)

@@ -49,12 +49,14 @@ def incremental_novel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CHANGES)
 
 
-def edge_retraction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_retraction_refresh(
+    spark: SparkSession, data_dir: str, site: str = WITHDRAWN_SITE
+) -> DataFrame:
     """Store all discoveries, withdraw one site's edges, and return what that changed."""
     edges = inputs.edges(spark, data_dir)
     store = TableStore(spark, new_folder(spark, "discovery-store"))
     add_edges(store, edges, "all batches")
-    withdraw_edges(store, edges.where(edges.site == WITHDRAWN_SITE), WITHDRAWN_SITE)
+    withdraw_edges(store, edges.where(edges.site == site), site)
     return store.read(CHANGES)
 
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linkscout.functions.pairs import PAIR, WEIGHT, other_end, pair_of, touches
+from linkscout.functions.pairs import PAIR, WEIGHT, other_end, pair_of
 from linkscout.jobs.discovery import write_top_links
 from linkscout.jobs.export import export_strongest, publish_ranking
 from linkscout.operators import ranking
 from linkscout.operators.discovery import discover_for, known_relations
+from linkscout.operators.edges import merge_repeats
 from linkscout.operators.top_discoveries import strongest_discoveries
 from linkscout.plans import inputs
 from linkscout.plans.inputs import HUB
@@ -18,15 +18,16 @@ from linkscout.sources.csv_export import read_export
 from linkscout.sources.tables import read_table
 
 
-def incident_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known relations that have the hub at either end."""
-    known = known_relations(inputs.edge_counts(spark, data_dir))
-    return known.where(touches(HUB)).select(*PAIR, WEIGHT)
+def incident_filter(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """The known relations that have the entity at either end."""
+    edges = inputs.edges(spark, data_dir)
+    incident = edges.where((edges.src == entity) | (edges.dst == entity))
+    return known_relations(merge_repeats(incident)).select(*PAIR, WEIGHT)
 
 
-def opposite_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hub's partner in each of its known relations."""
-    return incident_filter(spark, data_dir).select(other_end(HUB).alias("other"), WEIGHT)
+def opposite_endpoint(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """The entity's partner in each of its known relations."""
+    return incident_filter(spark, data_dir, entity).select(other_end(entity).alias("other"), WEIGHT)
 
 
 def top_relations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +35,9 @@ def top_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest_discoveries(inputs.edge_counts(spark, data_dir))
 
 
-def top_for_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hub's four heaviest novel pairs, found from its own walks alone."""
-    hub = spark.range(1).select(F.lit(HUB).alias("entity"))
-    links = discover_for(inputs.edge_counts(spark, data_dir), hub)
+def top_for_entity(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """The entity's four heaviest novel pairs, found from its own walks alone."""
+    links = discover_for(inputs.edge_counts(spark, data_dir), inputs.one_entity(spark, entity))
     pairs = links.select(*pair_of("entity", "other"), WEIGHT)
     return ranking.strongest(pairs, ranking.LINKS_PER_ENTITY)
 

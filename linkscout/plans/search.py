@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscout.functions.columns import stack
+from linkscout.jobs import alerts
 from linkscout.jobs.search import QUARANTINE, REQUESTS, answer_backlog, take_in_posts
 from linkscout.operators import search
+from linkscout.operators.edges import count_edges
 from linkscout.operators.matching import searchable_names
 from linkscout.operators.ranking import describe_links
 from linkscout.operators.top_discoveries import strongest_links
 from linkscout.plans import inputs
 from linkscout.scratch import new_folder
+from linkscout.sources.store import TableStore
 from linkscout.sources.tables import read_table
 
 
@@ -58,6 +61,21 @@ def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def changed_answer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that the newest delivery moved into or out of each searcher's four strongest."""
+    newest = read_table(spark, data_dir, "edge_lines").agg(F.max("batch_no")).first()[0] or 0
+    edges, store = inputs.edges(spark, data_dir), TableStore(spark, new_folder(spark, "alerts"))
+    alerts.alert_searchers(
+        store,
+        read_table(spark, data_dir, "search_requests"),
+        read_table(spark, data_dir, "disease_names"),
+        count_edges(edges.where(edges.batch_no < newest)),
+        count_edges(edges),
+        f"batch {newest}",
+    )
+    return store.read(alerts.OUTBOX)
+
+
 def shadowed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary names that find the wrong entity even when typed in full."""
     return search.shadowed_names(read_table(spark, data_dir, "disease_names"))

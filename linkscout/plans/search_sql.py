@@ -1,6 +1,6 @@
 """What the search plans return, in DuckDB SQL."""
 
-from linkscout.plans.inputs_sql import TOP_LINKS
+from linkscout.plans.inputs_sql import DISCOVERY, TOP_LINKS, discovery_over
 
 NAMES = "names AS (SELECT lower(name) AS name, code FROM disease_names WHERE code IS NOT NULL)"
 
@@ -77,6 +77,29 @@ FROM (SELECT name, min(code) AS code FROM names GROUP BY name) LEFT JOIN finding
 BATCH_SEARCH = f"""WITH {FINDINGS}, {matches_of("search_requests")}
 {answers_to("search_requests", "request_id, recipient")}"""
 
+CHANGED_ANSWER_ALERTS = f"""WITH {DISCOVERY}, {matches_of("search_requests")},
+earlier AS (FROM edges WHERE batch_no < (SELECT max(batch_no) FROM edge_lines)),
+{discovery_over("earlier", "old_")},
+states AS (SELECT *, true AS is_new FROM novel UNION ALL SELECT *, false FROM old_novel),
+links AS (
+    SELECT a_node AS code, b_node AS other, _weight, is_new FROM states
+    UNION SELECT b_node, a_node, _weight, is_new FROM states),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY code, is_new ORDER BY _weight DESC, other) AS place
+    FROM links QUALIFY place <= 4),
+changed AS (FROM best QUALIFY count(*) OVER (PARTITION BY code, other) = 1),
+interests AS (
+    SELECT DISTINCT lower(trim(recipient, ' ')) AS person, code
+    FROM search_requests JOIN matches ON text = lower(content))
+SELECT person AS recipient, code, other,
+    CASE WHEN is_new THEN 'entered' WHEN e._weight < 10000 THEN 'confirmed'
+        ELSE 'dropped' END AS change,
+    place::INTEGER AS rank, changed._weight
+FROM interests JOIN changed USING (code)
+LEFT JOIN edge_totals e ON a_node = least(code, other) AND b_node = greatest(code, other)
+WHERE person <> ''
+"""
+
 SHADOWED_NAMES = f"""
 WITH typed AS (SELECT name AS content, code AS own_code FROM disease_names WHERE code IS NOT NULL),
 {matches_of("typed")}

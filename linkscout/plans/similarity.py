@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkscout.functions.lists import set_similarity
-from linkscout.functions.pairs import PAIR, WEIGHT
+from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
 from linkscout.operators import edges, similarity
-from linkscout.operators.discovery import discover
+from linkscout.operators.discovery import discover, discover_for
 from linkscout.operators.evidence import NEGATIVE, POSITIVE
 from linkscout.operators.ranking import most_specific_links, with_labels
 from linkscout.operators.similarity import SIMILARITY
@@ -22,9 +22,9 @@ def symmetrize_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.edges(spark, data_dir).select(edges.from_both_ends("src", "dst"))
 
 
-def ego_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything directly linked to the hub, labelled, with the edges in each direction."""
-    around = edges.ego_network(inputs.edges(spark, data_dir), HUB)
+def ego_neighbors(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """Everything directly linked to the entity, labelled, with the edges in each direction."""
+    around = edges.ego_network(inputs.edges(spark, data_dir), entity)
     labelled = with_labels(around, read_table(spark, data_dir, "disease_labels"), label="neighbor")
     return labelled.select("neighbor", "label", "out_edges", "in_edges")
 
@@ -39,16 +39,14 @@ def neighbor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.neighbor_pages(_text_friends(spark, data_dir), page_size=50)
 
 
-def neighbor_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each novel partner of the hub, all of its own novel partners."""
-    novel = materialize(inputs.novel_pairs(spark, data_dir))
-    return similarity.neighborhoods_of(novel, similarity.partners_of(novel, HUB))
+def neighbor_expand(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """For each novel partner of the entity, all of its own novel partners."""
+    return _novel_circles(spark, data_dir, entity)[1]
 
 
-def neighbor_set_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each novel partner of the hub, the sizes of both neighbourhoods and of their overlap."""
-    novel = materialize(inputs.novel_pairs(spark, data_dir))
-    return similarity.entity_overlap(novel, HUB).drop(SIMILARITY)
+def neighbor_set_pairing(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """For each novel partner of the entity, the sizes of both neighbourhoods and their overlap."""
+    return similarity.circle_overlap(*_novel_circles(spark, data_dir, entity)).drop(SIMILARITY)
 
 
 def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +67,15 @@ def order_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.most_similar_first(jaccard_similarity(spark, data_dir), *PAIR)
 
 
-def jaccard_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hub's novel links, by how far their ends' novel partners overlap."""
-    return similarity.rank_by_jaccard(materialize(inputs.novel_pairs(spark, data_dir)), *PAIR, HUB)
+def jaccard_rank(spark: SparkSession, data_dir: str, entity: str = HUB) -> DataFrame:
+    """The entity's novel links, by how far their ends' novel partners overlap.
+
+    The rows are those of ``rank_by_jaccard`` over all novel pairs, most of which it does not need.
+    """
+    circle, around = _novel_circles(spark, data_dir, entity)
+    scored = circle.join(similarity.circle_overlap(circle, around), "node")
+    ranked = scored.select(*pair_of("entity", "node"), WEIGHT, SIMILARITY)
+    return similarity.most_similar_first(materialize(ranked), *PAIR)
 
 
 def jaccard_rank_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,15 @@ def novel_rerank_by_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("entity", "rank", "other", WEIGHT, SIMILARITY)
 
 
+def _novel_circles(spark: SparkSession, data_dir: str, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Each novel partner (``node``) of the entity, and the adjacency of their own novel links."""
+    counts = inputs.edge_counts(spark, data_dir)
+    own = discover_for(counts, inputs.one_entity(spark, entity))
+    circle = materialize(own.withColumnRenamed("other", "node"))
+    theirs = discover_for(counts, circle.selectExpr("node AS entity"))
+    return circle, theirs.selectExpr("entity AS node", "other AS neighbor")
+
+
 def _text_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     links = edges.table_edges(read_table(spark, data_dir, "friendships"), *FRIEND_ENDS)
     return edges.adjacency_of(links, loops=True)

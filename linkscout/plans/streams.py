@@ -82,4 +82,4 @@ def request_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
     )
     await_streams(service)
-    return TableStore(spark, output).read(OUTBOX)
+    return TableStore(spark, output).read(OUTBOX).drop("received_on")

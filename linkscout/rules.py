@@ -8,8 +8,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from linkscout.functions.lists import item_count
-from linkscout.operators.evidence import Hooks, PythonWitness, Validator, Witness
+from linkscout.functions.lists import items
+from linkscout.operators.evidence import (
+    CountingValidator,
+    HookBundle,
+    Hooks,
+    PythonWitness,
+    Tally,
+    Validator,
+    Witness,
+)
 
 # The Python rules travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,9 +50,10 @@ def confident_date(stance: str, min_confidence: float = 0.5) -> Witness:
     return witness
 
 
-def majority(positive: Column, negative: Column) -> Column:
+@CountingValidator
+def majority(positive: Tally, negative: Tally) -> Column:
     """Accept more witnesses for than against, repeats included."""
-    return item_count(positive) > item_count(negative)
+    return positive.count() > negative.count()
 
 
 def distinct_majority(positive: Column, negative: Column) -> Column:
@@ -60,11 +69,24 @@ def last_word_supports(positive: Column, negative: Column) -> Column:
 
 def repeated(evidence: str, times: int) -> Validator:
     """A validator that wants this positive witness at least ``times`` times."""
+    return CountingValidator(lambda positive, negative: positive.count(evidence) >= times)
+
+
+def undisputed(times: int) -> Validator:
+    """A validator that wants at least ``times`` witnesses for, and none against."""
+    return CountingValidator(
+        lambda positive, negative: (positive.count() >= times) & (negative.count() == 0)
+    )
+
 
-    def validator(positive: Column, negative: Column) -> Column:
-        return F.size(positive) - F.size(F.array_remove(positive, evidence)) >= times
+def corroborated(positive: Column, negative: Column) -> Column:
+    """Accept two different witnesses, as exact text, that do not also testify against."""
+    return F.size(F.array_except(items(positive), items(negative))) >= 2
 
-    return validator
+
+def round_trip(row: Column) -> Column:
+    """A witness for every observation whose two ends are the same."""
+    return F.when(row["a_node"] == row["b_node"], "round trip")
 
 
 def note_marker(sign: str) -> PythonWitness:
@@ -104,3 +126,13 @@ def paper_stances() -> Hooks:
         field_when("paper_id", "stance", "refutes"),
         distinct_majority,
     )
+
+
+# For edge lists: two edges make a pair known, and ten walks between different ends propose it.
+WELL_TRODDEN = HookBundle(
+    known=Hooks(constant("edge"), validator=repeated("edge", 2)),
+    candidate=Hooks(constant("walk"), round_trip, undisputed(10)),
+)
+
+# For clinical findings: a majority of them establishes a pair, and two sites propose it.
+CORROBORATED_FINDINGS = HookBundle(clinical_findings(), Hooks(validator=corroborated))

@@ -9,23 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscout.functions.json_objects import as_integer_text, as_text, as_text_list, object_members
+from linkscout.functions.json_objects import as_integer_text, as_text, as_text_list, with_members
 from linkscout.operators.ordering import top_per_group
 from linkscout.scratch import materialize
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: its address as ``file_id`` and its text as ``body``."""
+def read_json_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``parse_files`` for the files under ``path``, each with its address as ``file_id``."""
     contents = spark.read.format("binaryFile").load(path)
     files = contents.selectExpr("_metadata.file_path AS file_id", "string(content) AS body")
+    parsed = with_members(files, keep_valid_bodies=False)
+    members, rejected = _split(parsed)
     # Spark lists an empty file but reads no row from it, which would leave it out of quarantine.
-    addresses = [address.replace(":///", ":/", 1) for address in contents.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_id": pa.array(addresses, pa.string())}))
-    return files.union(listed.join(files, "file_id", "left_anti").selectExpr("file_id", "''"))
+    # Its listing stays in the JVM, and is consulted only if a file is missing.
+    listing, jvm = contents._jdf.inputFiles(), spark._jvm
+    if len(listing) == parsed.count():
+        return members, rejected
+    addresses = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    listed = DataFrame(addresses.toDF(), spark).selectExpr("replace(value, ':///', ':/') file_id")
+    empty = listed.join(parsed, "file_id", "left_anti").selectExpr("file_id", "''")
+    return members, rejected.union(empty)
 
 
 def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,17 +42,7 @@ def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A member has the columns of its file but for the body, a ``key`` and an undecoded ``value``.
     """
-    about_file = [name for name in files.columns if name != "body"]
-    parsed = materialize(
-        files.withColumn("members", object_members("body")).selectExpr(
-            *about_file, "members", "if(members IS NULL, body, NULL) AS body"
-        )
-    )
-    members = parsed.select(*about_file, F.posexplode("members")).select(
-        *about_file, "pos", as_text(F.col("col.key")).alias("key"), "col.value"
-    )
-    last = top_per_group(members, ["file_id", "key"], [F.desc("pos")], 1).drop("pos", "rank")
-    return last, parsed.where("members IS NULL").drop("members")
+    return _split(with_members(files, keep_valid_bodies=False))
 
 
 def name_entries(members: DataFrame) -> DataFrame:
@@ -63,9 +62,9 @@ def label_entries(members: DataFrame) -> DataFrame:
     return members.select("file_id", F.col("key").alias("code"), label).where("label IS NOT NULL")
 
 
-def description_entries(members: DataFrame) -> DataFrame:
-    """Codes with their description ``lines``, in order and unchanged."""
-    lines = as_text_list(F.col("value")).alias("lines")
+def description_entries(members: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """Codes with their description ``lines``, in order; a null spoils its list unless skipped."""
+    lines = as_text_list(F.col("value"), skip_nulls).alias("lines")
     return members.select("file_id", F.col("key").alias("code"), lines).where("lines IS NOT NULL")
 
 
@@ -80,13 +79,26 @@ def read_dictionary(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The files under ``path`` as one dictionary of ``names``, ``labels`` or ``descriptions``.
 
     A broken file is an error here, since answers from part of a dictionary would mislead. Where
-    files disagree about a code, the one whose path sorts last wins.
+    files disagree about a code, the one whose path sorts last wins. A null among description lines
+    is no line.
     """
-    members, rejected = parse_files(read_json_files(spark, path))
+    members, rejected = read_json_files(spark, path)
     broken = rejected.select("file_id").first()
     if broken is not None:
         raise ValueError(f"{broken.file_id} does not hold exactly one JSON object")
-    entries = ENTRY_READERS[kind](members)
+    if kind == "descriptions":
+        entries = description_entries(members, skip_nulls=True)
+    else:
+        entries = ENTRY_READERS[kind](members)
     if kind != "names":
         entries = top_per_group(entries, ["code"], [F.desc("file_id")], 1)
     return materialize(entries.drop("file_id", "spellings", "rank"))
+
+
+def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    about_file = parsed.drop("body", "members").columns
+    members = parsed.select(*about_file, F.posexplode("members")).select(
+        *about_file, "pos", as_text(F.col("col.key")).alias("key"), "col.value"
+    )
+    last = top_per_group(members, ["file_id", "key"], [F.desc("pos")], 1).drop("pos", "rank")
+    return last, parsed.where("members IS NULL").select(*about_file, "body")

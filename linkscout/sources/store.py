@@ -4,6 +4,8 @@ Every change is written to a new folder, and a small commit file then names the
 up each table. A run that stops before its commit leaves the previous state readable. An upsert
 writes only the changed rows, and readers take the last version of each key.
 
+A table that is looked up by some columns names them as ``index_by`` in its changes.
+
 Nothing is ever deleted here, and a store has one writer at a time.
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 from linkscout import filesystem
 from linkscout.functions.columns import named, without_keys
 from linkscout.operators.ordering import top_per_group
+from linkscout.sources.indexes import PART, POINT, Index
 
 # When a table is spread over this many folders, its next change first merges the newer ones.
 MAX_FOLDERS = 32
@@ -32,6 +35,7 @@ class Replace:
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    index_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,7 @@ class Append:
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
+    index_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,7 @@ class Upsert:
     key: Sequence[str]
     delete: Column | None = None
     partition_by: Sequence[str] = ()
+    index_by: Sequence[str] = ()
 
 
 Change = Replace | Append | Upsert
@@ -60,6 +66,7 @@ class _Table:
     schema: dict
     key: list[str]
     folders: list[str]
+    index: dict | None = None
 
 
 class TableStore:
@@ -96,7 +103,7 @@ class TableStore:
 
         ``among`` keeps only the rows that match one of its own on its columns, which must be part
         of the key if there is one. It is applied at the scan, so a small update does not shuffle a
-        large table.
+        large table. If it has the indexed columns, the scan also skips the files of other keys.
         """
         if name not in self._tables:
             if like is None:
@@ -124,9 +131,15 @@ class TableStore:
         self.version, self._tables, self._applied = self.version + 1, tables, applied
 
     def _apply(self, name: str, change: Change) -> _Table:
+        index = Index.on(change.rows, change.index_by) if change.index_by else None
+
         def write(rows: DataFrame) -> str:
+            nonlocal index
             folder = f"{name}/_write={self.version + 1}-{uuid.uuid4().hex}"
-            rows.write.partitionBy(*change.partition_by).parquet(f"{self.path}/{folder}")
+            if index:
+                index = index.write(rows, f"{self.path}/{folder}")
+            else:
+                rows.write.partitionBy(*change.partition_by).parquet(f"{self.path}/{folder}")
             return folder
 
         rows, key, folders = change.rows, [], []
@@ -137,11 +150,12 @@ class TableStore:
         if name in self._tables and not isinstance(change, Replace):
             table = self._tables[name]
             _require_fit(name, table, change.rows.schema, key)
-            folders = table.folders
+            folders, index = table.folders, table.index and Index(**table.index)
             if len(folders) >= MAX_FOLDERS:
                 kept = self._folders_to_keep(folders)
                 folders = [*folders[:kept], write(self._merged(name, table, folders[kept:]))]
-        return _Table(change.rows.schema.jsonValue(), key, [*folders, write(rows)])
+        folders = [*folders, write(rows)]
+        return _Table(change.rows.schema.jsonValue(), key, folders, index and asdict(index))
 
     def _merged(
         self, name: str, table: _Table, folders: list[str], among: DataFrame | None = None
@@ -149,13 +163,17 @@ class TableStore:
         """The rows of consecutive folders; with a key, the last of each, deletions included."""
         schema = StructType.fromJson(table.schema)
         schema.add("_version", "integer").add("_deleted", "boolean")
+        columns, wanted = list(map(named, schema.names)), F.lit(True)
+        if table.index and among is not None and {*table.index["columns"]} <= {*among.columns}:
+            schema.add(POINT, "long").add(PART, "long")
+            wanted = Index(**table.index).condition(among)
 
         def scan(some: list[str]) -> DataFrame:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
             rows = reader.parquet(*[f"{self.path}/{folder}" for folder in some])
             if among is not None:
-                rows = rows.join(among, among.columns, "left_semi")
-            return rows.select(*map(named, schema.names))
+                rows = rows.where(wanted).join(among, among.columns, "left_semi")
+            return rows.select(*columns)
 
         if not table.key or len(folders) == 1:
             return scan(folders)

@@ -11,15 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
 from linkscout.jobs.refresh import refreshed_tables
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
-from linkscout.operators.edges import line_edges, malformed_lines, merge_repeats
-from linkscout.operators.walks import paths_between, steps_around
+from linkscout.operators.edges import (
+    directed_steps,
+    line_edges,
+    malformed_lines,
+    merge_repeats,
+    nodes_of,
+)
+from linkscout.operators.walks import paths_between
 from linkscout.scratch import materialize
-from linkscout.sources.store import Append, Change, TableStore, Upsert
+from linkscout.sources.store import Append, Change, Replace, TableStore, Upsert
 from linkscout.streaming.runner import start_into_store, stream_writer
 
 KNOWN = "known"
 ALERTS = "alerts"
-EDGE_LOG = "edge_log"
+STEP_LOG = "step_log"
+REPORTED = "reported"
+PROGRESS = "progress"
 
 
 def start_known_relations(
@@ -68,14 +76,25 @@ def start_confirmations(
 ) -> list[StreamingQuery]:
     """Append to the store's ``alerts`` each proposed link, when it is first reported directly.
 
-    Lines must arrive in order of ``batch_no``, but may be cut into micro-batches anywhere.
+    Lines must arrive in order of ``batch_no``, but may be cut into micro-batches anywhere. A line
+    of an earlier batch would change alerts that are already out, so it stops the stream.
     """
 
     def alert(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
-        confirmed = _confirmations(store.read(EDGE_LOG, like=arrived), arrived)
+        if PROGRESS in store:
+            _require_order(arrived, store.read(PROGRESS).first()[0])
+        first_batch = F.min("batch_no").alias("confirmed_batch")
+        seen = materialize(arrived.groupBy(*pair_of("src", "dst")).agg(first_batch))
+        seen_before = store.read(REPORTED, like=seen, among=seen.select(*PAIR))
+        fresh = materialize(seen.join(seen_before, PAIR, "left_anti"))
+        steps, ends = directed_steps(arrived), nodes_of(fresh.select(*PAIR).toDF("src", "dst"))
+        logged = store.read(STEP_LOG, like=steps, among=ends)
+        around = logged.unionByName(steps.join(ends, "node", "left_semi"))
         return {
-            ALERTS: Append(confirmed.where(within_cap("prior_weight", cap))),
-            EDGE_LOG: Append(arrived),
+            ALERTS: Append(_confirmations(fresh, around).where(within_cap("prior_weight", cap))),
+            REPORTED: Append(fresh, index_by=PAIR),
+            STEP_LOG: Append(steps, index_by=["node"]),
+            PROGRESS: Replace(arrived.agg(F.max("batch_no").alias("batch_no"))),
         }
 
     # A walk through a loop needs a direct edge, so loops play no part before a pair's first one.
@@ -84,19 +103,22 @@ def start_confirmations(
     return [start_into_store(edges, output, alert, interval, condense=by_batch)]
 
 
-def _confirmations(logged: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The pairs that are new in ``arrived``, with their walks over edges of earlier batches."""
-    first_batch = F.min("batch_no").alias("confirmed_batch")
-    seen = materialize(arrived.groupBy(*pair_of("src", "dst")).agg(first_batch))
-    seen_before = logged.select(*pair_of("src", "dst")).join(seen, PAIR, "left_semi")
-    fresh = materialize(seen.join(seen_before, PAIR, "left_anti"))
+def _require_order(arrived: DataFrame, reached: int | None) -> None:
+    (earliest,) = arrived.agg(F.min("batch_no")).first()
+    if reached is not None and earliest < reached:
+        raise ValueError(
+            f"lines of batch {earliest} arrived after batch {reached};"
+            " stream the files in order into a new output"
+        )
+
 
+def _confirmations(fresh: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``fresh`` pairs with their walks over those ``steps`` that belong to earlier batches."""
     # All that precedes this micro-batch is equally old, which keeps an edge's timeline short.
-    long_ago = arrived.agg(F.min("batch_no").cast("long") - 1).scalar()
+    long_ago = fresh.agg(F.min("confirmed_batch").cast("long") - 1).scalar()
     step = ["node", "neighbor", "forward"]
     timelines = (
-        steps_around(fresh, logged.unionByName(arrived))
-        .withColumn("batch_no", F.greatest("batch_no", long_ago))
+        steps.withColumn("batch_no", F.greatest("batch_no", long_ago))
         .repartition(*step)
         .groupBy(*step, "batch_no")
         .agg(F.sum("edges").alias("edges"))

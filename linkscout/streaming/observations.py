@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
-from linkscout.functions.times import micros, micros_between, utc_week_start
+from linkscout.functions.times import micros, micros_between, utc_day, utc_week_start
 from linkscout.operators.sequences import timed_walks
 from linkscout.scratch import materialize
 from linkscout.sources.store import Append, Change, TableStore, Upsert
@@ -20,6 +20,7 @@ WEEKS = "weeks"
 SET_ASIDE = "set_aside"
 WALKS = "walks"
 STEPS = "steps"
+SEEN = "seen"
 
 MAX_DELAY = timedelta(hours=168)
 MAX_WALK_GAP = timedelta(hours=720)
@@ -61,13 +62,16 @@ def start_weekly_relations(
 ) -> list[StreamingQuery]:
     """Keep the store's ``weeks`` of relations by event time; late rows go to ``set_aside``.
 
-    Rows must arrive in order of ``received_at``, give or take ``max_delay``; ids older than that
-    are forgotten. The watermark is on arrival, because one observation dated in the future would
-    push a watermark on event time past rows that are not late.
+    Files may come in any order: every ``obs_id`` is counted or set aside exactly once. Copies of a
+    row share its ``received_at``, so they are looked for among the stored ids of that day alone.
     """
     key = ["week_start", *PAIR]
 
     def add(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
+        identity = ["obs_id", utc_day("received_at").alias("received_on")]
+        if SEEN in store:
+            copies = store.read(SEEN, among=arrived.select(*identity))
+            arrived = materialize(arrived.join(copies, "obs_id", "left_anti").select(arrived.columns))
         rows = arrived.where("reason IS NULL").select(
             utc_week_start("observed_at").alias("week_start"),
             *pair_of("first_code", "second_code"),
@@ -84,16 +88,11 @@ def start_weekly_relations(
         return {
             WEEKS: Upsert(weekly.hint("rebalance", "week_start"), key, partition_by=["week_start"]),
             SET_ASIDE: Append(arrived.where("reason IS NOT NULL")),
+            SEEN: Append(arrived.select(*identity), index_by=["received_on"]),
         }
 
-    # A watermark starts at 1970, and would take anything that old for late.
-    checked = (
-        observations.selectExpr("*", "greatest(received_at, timestamp_seconds(1)) AS arrival")
-        .withWatermark("arrival", f"{micros(max_delay)} microseconds")
-        .dropDuplicates(["obs_id", "arrival"])
-        .select(*observations.columns, _flaw(max_delay).alias("reason"))
-    )
-    return [start_into_store(checked, output, add, interval)]
+    checked = observations.withColumn("reason", _flaw(max_delay))
+    return [start_into_store(checked, output, add, interval, condense=lambda it: it.distinct())]
 
 
 def start_patient_walks(

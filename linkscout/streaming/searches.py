@@ -12,6 +12,7 @@ from linkscout.functions.columns import stack
 from linkscout.functions.times import micros, micros_between, time_slot, utc_day
 from linkscout.jobs.search import OUTBOX, QUARANTINE
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
+from linkscout.operators.evidence import DEFAULT_BUNDLE, HookBundle
 from linkscout.operators.ordering import top_per_group
 from linkscout.operators.search import (
     answer_from_findings,
@@ -22,9 +23,11 @@ from linkscout.operators.search import (
 from linkscout.operators.top_discoveries import strongest_links
 from linkscout.scratch import materialize
 from linkscout.sources.store import Append, Change, TableStore, Upsert
+from linkscout.streaming.name_index import NameIndex
 from linkscout.streaming.runner import start_into_store
 
 SESSIONS = "sessions"
+SESSION_DAYS = "session_days"
 ACTIVITY = "activity"
 TRENDING = "trending"
 DEMAND = "demand"
@@ -40,29 +43,34 @@ def start_search_service(
     output: str,
     caps: Caps = DEFAULT_CAPS,
     interval: str | None = None,
+    hooks: HookBundle = DEFAULT_BUNDLE,
 ) -> list[StreamingQuery]:
     """Append one answer per ``post_id`` to the store's ``outbox``.
 
     An invalid post is answered with ``bad_request`` and kept in ``quarantine``. Discovery runs once
     at the start, so a micro-batch only resolves its texts and looks their findings up. The outbox
-    itself tells which posts are redelivered, so the stream keeps no state that grows.
+    of the day that a post was ``received_on`` tells whether it is redelivered, so the stream keeps
+    no state that grows.
     """
-    findings = entity_findings(strongest_links(edge_counts, caps=caps), descriptions)
+    findings = entity_findings(strongest_links(edge_counts, caps=caps, hooks=hooks), descriptions)
+    index, identity = NameIndex(names), ["post_id", "received_on"]
 
-    def parse_once(arrived: DataFrame) -> DataFrame:
-        return parse_posts(arrived.distinct())
-
-    def answer(parsed: DataFrame, store: TableStore) -> dict[str, Change]:
+    def answer(arrived: DataFrame, store: TableStore) -> dict[str, Change]:
         if OUTBOX in store:
-            answered = store.read(OUTBOX, among=parsed.select("post_id"))
-            parsed = materialize(parsed.join(answered, "post_id", "left_anti"))
-        valid = parsed.where("status = 'ok'").select("post_id", "recipient", "content")
-        invalid = parsed.where("status != 'ok'").select("post_id", "received_at", "body", "status")
-        answers = answer_from_findings(valid, names, findings).drop("content")
-        refusals = invalid.selectExpr("post_id", "'bad_request' AS status")
-        return {OUTBOX: Append(stack(answers, refusals)), QUARANTINE: Append(invalid)}
+            answered = store.read(OUTBOX, among=arrived.select(*identity))
+            arrived = arrived.join(answered, "post_id", "left_anti")
+        parsed = parse_posts(arrived)
+        valid = parsed.where("status = 'ok'").select(*identity, "recipient", "content")
+        invalid = parsed.where("status != 'ok'")
+        answers = answer_from_findings(valid, index.candidates(valid), findings).drop("content")
+        refusals = invalid.selectExpr(*identity, "'bad_request' AS status")
+        return {
+            OUTBOX: Append(stack(answers, refusals), index_by=["received_on"]),
+            QUARANTINE: Append(invalid.select("post_id", "received_at", "body", "status")),
+        }
 
-    return [start_into_store(posts, output, answer, interval, condense=parse_once)]
+    dated = posts.withColumn("received_on", utc_day("received_at"))
+    return [start_into_store(dated, output, answer, interval, condense=lambda it: it.distinct())]
 
 
 def start_sessions(
@@ -70,32 +78,49 @@ def start_sessions(
 ) -> list[StreamingQuery]:
     """Keep the store's ``sessions``: runs of a person's requests at most ``gap`` apart.
 
-    No request is too late. The sessions of the people in a micro-batch are derived anew from their
+    No request is too late. Only the sessions next to new requests are derived anew, from their own
     stored activity, and a session that a late request has joined to an earlier one is deleted.
     """
-    key = ["recipient", "started_at"]
+    key, person_day = ["recipient", "started_at"], ["recipient", "day"]
 
     def by_slot(arrived: DataFrame) -> DataFrame:
         slot = time_slot("received_at", gap).alias("slot")
-        return arrived.groupBy("recipient", slot, "text").agg(
+        return arrived.groupBy(*person_day, slot, "text").agg(
             F.min("received_at").alias("started_at"),
             F.max("received_at").alias("ended_at"),
             F.count("*").alias("requests"),
         )
 
+    def overlapping(store: TableStore, table: str, spans: DataFrame) -> DataFrame:
+        """The stored rows that meet the stretch which a person's ``spans`` cover on each day."""
+        stretch = [F.min("started_at").alias("since"), F.max("ended_at").alias("until")]
+        bounds = materialize(_by_day(spans).groupBy(*person_day).agg(*stretch))
+        stored = store.read(table, among=bounds.select(*person_day)).join(bounds, person_day)
+        return stored.where("ended_at >= since AND started_at <= until").drop("since", "until")
+
     def regroup(activity: DataFrame, store: TableStore) -> dict[str, Change]:
-        people = materialize(activity.select("recipient").distinct())
-        earlier = store.read(ACTIVITY, like=activity, among=people)
-        sessions = materialize(_sessions(activity.unionByName(earlier), gap))
-        stored = store.read(SESSIONS, like=sessions, among=people)
-        changed = sessions.join(stored, sessions.columns, "left_anti")
-        absorbed = stored.select(*key).join(sessions, key, "left_anti")
-        patch = stack(changed, absorbed)
-        return {SESSIONS: Upsert(patch, key, F.isnull("requests")), ACTIVITY: Append(activity)}
+        reopened, together = activity.select(*key, "ended_at").limit(0), activity
+        if SESSIONS in store:
+            pad = F.expr(f"INTERVAL {micros(gap)} MICROSECONDS")
+            margins = {"started_at": F.col("started_at") - pad, "ended_at": F.col("ended_at") + pad}
+            nearby = overlapping(store, SESSION_DAYS, activity.withColumns(margins))
+            reopened = materialize(nearby.drop("day").distinct())
+            together = activity.unionByName(materialize(overlapping(store, ACTIVITY, reopened)))
+        sessions = materialize(_sessions(together, gap))
+        patch = stack(sessions, reopened.join(sessions, key, "left_anti"))
+        days = _by_day(patch).withColumn("ended_at", F.expr("nvl2(requests, ended_at, NULL)"))
+        return {
+            SESSIONS: Upsert(patch, key, F.isnull("requests")),
+            SESSION_DAYS: Upsert(
+                days.drop("requests", "texts"), [*key, "day"], F.isnull("ended_at"), index_by=["day"]
+            ),
+            ACTIVITY: Append(activity, index_by=["day"]),
+        }
 
     searches = requests.selectExpr(
         "lower(trim(recipient)) AS recipient", "received_at", "lower(content) AS text"
     ).where("recipient != ''")
+    searches = searches.withColumn("day", utc_day("received_at"))
     return [start_into_store(searches, output, regroup, interval, condense=by_slot)]
 
 
@@ -103,13 +128,14 @@ def start_trending(
     requests: DataFrame, names: DataFrame, output: str, size: int = 10, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the store's ``trending`` list of the ``size`` most requested codes of each UTC day."""
-    key = ["search_day", "code"]
+    key, index = ["search_day", "code"], NameIndex(names)
 
     def by_day(arrived: DataFrame) -> DataFrame:
         return arrived.groupBy("search_day", "content").count()
 
     def recount(asked: DataFrame, store: TableStore) -> dict[str, Change]:
-        added = resolve_entities(asked, names).where("code IS NOT NULL").select(*key, "count")
+        resolved = resolve_entities(asked, index.candidates(asked))
+        added = resolved.where("code IS NOT NULL").select(*key, "count")
         days = materialize(asked.select("search_day").distinct())
         stored = store.read(DEMAND, like=added, among=days)
         demand = materialize(
@@ -122,13 +148,19 @@ def start_trending(
         trending = lists.selectExpr("search_day", "rank", "code", "count AS requests")
         return {
             TRENDING: Upsert(trending, ["search_day", "rank"]),
-            DEMAND: Upsert(demand.where("changed").drop("changed"), key),
+            DEMAND: Upsert(demand.where("changed").drop("changed"), key, index_by=["search_day"]),
         }
 
     searches = requests.select(utc_day("received_at").alias("search_day"), "content")
     return [start_into_store(searches, output, recount, interval, condense=by_day)]
 
 
+def _by_day(spans: DataFrame) -> DataFrame:
+    """Each row once for every UTC ``day`` from its ``started_at`` to its ``ended_at``."""
+    days = F.sequence(utc_day("started_at"), utc_day("ended_at"))
+    return spans.withColumn("day", F.explode(days))
+
+
 def _sessions(activity: DataFrame, gap: timedelta) -> DataFrame:
     """Sessions from activity in time slots as wide as the gap.
 

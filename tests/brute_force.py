@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable
@@ -91,6 +92,19 @@ def cores(edges: list[tuple]) -> list[tuple]:
     return sorted(rows)
 
 
+def comorbidity(novel: dict, carriers: dict) -> list[tuple]:
+    rows, chances, patients = [], [], len(set().union(*carriers.values()))
+    for (a, b), weight in novel.items():
+        if a != b and a in carriers and b in carriers:
+            sizes, both = (len(carriers[a]), len(carriers[b])), len(carriers[a] & carriers[b])
+            mean = math.prod(sizes) / patients
+            rows.append((a, b, weight, *sizes, both, both / mean))
+            tail = range(both, both + 300)
+            chances.append(sum(math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in tail))
+    passing = [p for rank, p in enumerate(sorted(chances), 1) if p <= 0.05 * rank / len(rows)]
+    return [(*row, chance <= max(passing, default=-1)) for row, chance in zip(rows, chances)]
+
+
 def area_under_curve(scores: Iterable[float], outcomes: Iterable[bool]) -> float:
     ranks, positive = pd.Series(list(scores)).rank(), pd.Series(list(outcomes), dtype=bool)
     hits, misses = positive.sum(), (~positive).sum()

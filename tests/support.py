@@ -19,6 +19,8 @@ from linkscout.sources.tables import SCHEMAS, table_path
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables of one size, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -8,10 +8,11 @@ import pytest
 from linkscout import Caps, EdgeList, TableStore, rules
 from linkscout.cli import main
 from linkscout.jobs import dictionaries, discovery, export, history, refresh, relation_store, search
+from linkscout.plans.evidence import sql_surface
 from linkscout.sources.csv_export import read_export
 from tests import brute_force
 from tests.brute_force import random_edges
-from tests.support import counts_of, frame, keyed, rows_of
+from tests.support import counts_of, frame, keyed, rows_of, sample_dir
 from tests.test_discovery import EDGES, LINES
 
 NAMES = {"Red Bolt": "10", "Blue Bolt": "3", "Lone Ring": "77", "Bare Nut": "4"}
@@ -181,3 +182,16 @@ def test_label_revisions_may_come_late_or_twice(spark, at):
         labels = dictionaries.revise_labels(store, table)
         assert rows_of(labels) == [("10", "red bolt", None), ("2", "new", 2)]
     assert rows_of(store.read("quarantine"), "file_id") == [(3,)]
+
+
+def test_a_callers_sql_is_passed_on_with_its_braces(spark):
+    statement = "SELECT DISTINCT length(a_node) FROM my_validated WHERE a_node RLIKE '^[0-9]{2}$'"
+    assert rows_of(sql_surface(spark, sample_dir("sf0.001"), statement, prefix="my")) == [(2,)]
+
+
+def test_a_plan_takes_its_arguments_from_the_command_line(spark, at):
+    command = ["plan", "--name", "incident_filter", "--data-dir", sample_dir("sf0.001")]
+    main([*command, "--argument", "entity=12", "--output", at("incident")])
+    assert {"12" in ends for ends in keyed(spark.read.parquet(at("incident")))} == {True}
+    with pytest.raises(ValueError, match="not 'site'"):
+        main([*command, "--argument", "site=fen", "--output", at("incident")])

@@ -5,13 +5,16 @@ from datetime import timedelta
 import pytest
 
 from linkscout import adjacency_of
-from linkscout.learning import cold_start, evidence_models
-from linkscout.learning.classifier import TermModel
-from linkscout.learning.latent_links import LatentLinkModel
-from linkscout.plans import learning
+from linkscout.cli import main
+from linkscout.jobs import models
+from linkscout.learning import cold_start, evidence_models, latent_links
+from linkscout.learning.classifier import NumericModel, TermModel
+from linkscout.learning.latent_links import FEATURES, LatentLinkModel
+from linkscout.plans import inputs, learning
+from linkscout.sources.tables import table_path
 from tests import brute_force
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import counts_of, frame, keyed, rows_of
+from tests.support import counts_of, frame, keyed, rows_of, sample_dir
 
 WITNESSES = "_positive_witness array<string>, _negative_witness array<string>, verdict boolean"
 
@@ -58,6 +61,58 @@ def test_latent_suggestions_fill_every_list_that_can_be_filled(spark, tmp_path):
         assert len(set(offered) & eligible) == len(offered) == min(4, len(eligible))
 
 
+@pytest.mark.parametrize("weights", [None, (-3.0, -0.5)], ids=["learned", "reversed"])
+def test_latent_suggestions_are_the_models_best_of_all_pairs(spark, monkeypatch, weights):
+    monkeypatch.setattr(latent_links, "FIRST_VISITS", 3)
+    adjacency = adjacency_of(inputs.edges(spark, sample_dir("sf0.001")))
+    model = LatentLinkModel.fit(adjacency)
+    if weights:
+        model = LatentLinkModel(model.traits, NumericModel(1.0, dict(zip(FEATURES, weights))))
+    around = brute_force.neighbors(rows_of(adjacency))
+    strangers = [(a, b) for a, near in around.items() for b in around.keys() - near - {a}]
+    scores = keyed(model.score(frame(spark, strangers, "a_node string, b_node string")))
+    expected = []
+    for node, near in sorted(around.items()):
+        best = sorted((-scores[node, it], it) for it in around.keys() - near - {node})[:4]
+        expected += [(node, rank, it, -score) for rank, (score, it) in enumerate(best, 1)]
+    assert rows_of(model.suggest(adjacency), "node", "rank", "other", "score") == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "plan", "table", "columns"),
+    [
+        ("links", learning.link_classifier, "friendships", "*"),
+        ("latent", learning.latent_link_suggestions, "past", "node rank other score"),
+        ("validator", learning.learned_validator, "curated_relations", None),
+        ("witness", learning.learned_witness, "paper_mentions", None),
+    ],
+)
+def test_a_job_gets_the_plans_own_scores_from_its_model(spark, tmp_path, kind, plan, table, columns):
+    data_dir, model = write_tables(odd_rows(), str(tmp_path)), str(tmp_path / "model")
+    inputs.edges(spark, data_dir).where("batch_no <= 18").write.parquet(table_path(data_dir, "past"))
+    command = ["score", "--model-kind", kind, "--model", model, "--output", str(tmp_path / "out")]
+    command += ["--table", table_path(data_dir, table), "--now", str(learning.FRIENDSHIP_CUTOFF)]
+    with pytest.raises(FileNotFoundError, match="holds no model"):
+        main(command)
+    own = plan(spark, data_dir, model_path=model)
+    main(command)
+    scored = spark.read.parquet(str(tmp_path / "out"))
+    assert set() < {*rows_of(own)} <= {*rows_of(scored, *columns.split() if columns else own.columns)}
+
+
+def test_discovery_counts_the_stances_that_the_saved_witness_reads(spark, tmp_path):
+    data_dir, model = sample_dir("sf0.001"), str(tmp_path / "model")
+    found = rows_of(learning.learned_hook_discovery(spark, data_dir, model_path=model))
+    mentions, curated = (table_path(data_dir, it) for it in ("paper_mentions", "curated_relations"))
+    known, stances = set(rows_of(spark.read.parquet(curated), "a_node", "b_node")), {}
+    for row in models.read_mentions(spark.read.parquet(mentions), model).collect():
+        ends, day = (row.subject_code, row.object_code), row.published_on or learning.LABEL_CUTOFF
+        if None not in ends and day >= learning.LABEL_CUTOFF:
+            stances.setdefault(brute_force.pair(*ends), []).append(row.predicted_stance)
+    counts = {k: (len(it), it.count("supports"), it.count("refutes")) for k, it in stances.items()}
+    assert found == sorted((*k, *it, it[1] > it[2]) for k, it in counts.items() if k not in known)
+
+
 def test_a_specific_word_beats_a_common_one(spark):
     organs = {f"{organ}{n}": organ for organ in ("duct", "lobe") for n in range(5)}
     names = [(f"Fever of the {organ}", code) for code, organ in organs.items()]

@@ -1,13 +1,18 @@
-"""Every plan against its SQL: on sample tables, on awkward rows and on empty tables."""
+"""Every plan against its SQL: on sample tables, on awkward rows and on empty tables.
+
+A plan without SQL must give rows, and none twice; its values are tested by brute force elsewhere.
+"""
 
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkscout.operators.skew import TILE_ROWS_SETTING
 from linkscout.plans.catalog import all_plans
+from linkscout.sources.tables import table_path
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_matches_sql, sample_dir
 
@@ -25,7 +30,9 @@ def sql_of(name: str) -> str | None:
 def check(session, name: str, data_dir: str) -> None:
     result, statement = PLANS[name](session, data_dir), sql_of(name)
     if statement is None:
-        result.toArrow()
+        rows = result.toArrow()
+        has_input = pq.read_metadata(table_path(data_dir, "edge_lines")).num_rows > 0
+        assert result.distinct().count() == rows.num_rows >= has_input
     else:
         assert_matches_sql(result, statement, data_dir)
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkscout import EdgeList
-from linkscout.functions.json_objects import as_integer_text, as_text, as_text_list, object_members
+from linkscout.functions.json_objects import as_integer_text, as_text, as_text_list, with_members
 from linkscout.jobs.dictionaries import load_dictionary_files
+from linkscout.operators.search import parse_posts
 from linkscout.sources.csv_export import SCHEMA, read_export, write_export
 from linkscout.sources.dictionaries import read_dictionary
 from tests.support import frame, keyed, rows_of
@@ -59,7 +60,8 @@ def python_members(text: str) -> list[tuple] | None:
     ]
 
 
-def test_json_objects_are_read_as_strictly_as_by_python(spark):
+@pytest.mark.parametrize("oversized", ["", f'"long": 1.{"0" * 1100}, '], ids=["plain", "oversized"])
+def test_json_objects_are_read_as_strictly_as_by_python(spark, oversized):
     seeds = [
         r'{"a": "x\"y\\", "a": -12, "": ["s", "é\n"], "e": [], "f": [1], "$1": "$0"}',
         '{"n": null, "t": true, "o": {"k": 1, "k": "2"}, "r": 1.0, "x": 1e2, "s": "17"}',
@@ -79,12 +81,30 @@ def test_json_objects_are_read_as_strictly_as_by_python(spark):
         readers = (as_text, as_integer_text, as_text_list)
         return F.struct(as_text(entry["key"]), *[read(entry["value"]) for read in readers])
 
-    bodies = frame(spark, [(text,) for text in texts], "body string")
-    decoded = bodies.select("body", F.transform(object_members("body"), decode))
+    texts = [(text.replace("{", "{" + oversized, 1),) for text in texts]
+    bodies = with_members(frame(spark, texts, "body string"))
+    decoded = bodies.select("body", F.transform("members", decode))
     for body, members in decoded.collect():
         assert members == python_members(body), body
 
 
+def test_no_size_of_a_further_member_spoils_a_post(spark):
+    extras = [f'"{"k" * 60_000}": 1', f'"n": {"9" * 1100}', f'"d": {"[" * 50_000}{"]" * 50_000}']
+    bodies = [f'{{"to": "a@x", {extra}, "content": "é"}}' for extra in extras]
+    rows = enumerate([*bodies, bodies[2].replace("]", "}", 1), bodies[1].replace('"to"', '"To"')])
+    parsed = parse_posts(frame(spark, rows, "post_id bigint, body string"))
+    assert rows_of(parsed, "post_id", "status", "content") == [
+        *[(n, "ok", "é") for n in range(3)],
+        (3, "bad_json", None),
+        (4, "bad_member", None),
+    ]
+
+
+def test_a_null_is_no_description_line(spark, tmp_path):
+    (tmp_path / "1.json").write_text('{"1": ["x", null, "y"], "2": ["x", 1]}')
+    assert keyed(read_dictionary(spark, str(tmp_path), "descriptions")) == {"1": ["x", "y"]}
+
+
 def test_dictionary_files_are_loaded_or_rejected_whole(spark, tmp_path):
     folder = tmp_path / "the names é"
     folder.mkdir()

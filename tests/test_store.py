@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from linkscout.sources import indexes
 from linkscout.sources import store as store_module
 from linkscout.sources.store import Append, Replace, TableStore, Upsert
-from tests.support import frame, keyed
+from tests.support import frame, keyed, settings
 
 
 @pytest.fixture
@@ -52,6 +53,21 @@ def test_a_partitioned_table_may_start_empty_and_be_merged(rows, reopen, monkeyp
         assert keyed(reopen().read("t")) == expected
 
 
+@pytest.mark.parametrize("max_points", [1, 100])
+def test_a_lookup_finds_its_keys_in_folders_with_any_number_of_buckets(
+    spark, rows, reopen, monkeypatch, max_points
+):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(indexes, "MAX_POINTS", max_points)
+    wanted = rows(dict.fromkeys(["0", "5", "20", "absent"])).select("key")
+    with settings(spark, {indexes.BUCKET_ROWS_SETTING: 4}):
+        for size in (30, 0, 9, 1):
+            patch = rows({str(n): size for n in range(size)})
+            reopen().commit({"t": Upsert(patch, ["key"], index_by=["key"])})
+    assert keyed(reopen().read("t", among=wanted)) == {"0": 1, "5": 9, "20": 30}
+    assert reopen().read("t").count() == 30
+
+
 def test_a_change_must_fit_the_columns_and_key_of_its_table(rows, reopen):
     reopen().commit({"t": Upsert(rows({"a": 1}), ["key"])})
     for change in (Upsert(rows({"b": 2}).drop("value"), ["key"]), Append(rows({"b": 2}))):

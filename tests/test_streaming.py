@@ -22,7 +22,7 @@ JOBS = {
     "stream-novel": ("edge_lines", None, "novel", streams_sql.STREAM_NOVEL_PAIRS),
     "stream-alerts": ("edge_lines", BATCH_NO, "alerts", streams_sql.STREAM_CONFIRMED_PREDICTIONS),
     "stream-verdicts": ("co_diagnoses", None, "verdicts", streams_sql.STREAM_VALIDATED_RELATIONS),
-    "stream-weeks": ("co_diagnoses", RECEIVED_AT, "weeks", streams_sql.STREAM_PAIR_WINDOWS),
+    "stream-weeks": ("co_diagnoses", None, "weeks", streams_sql.STREAM_PAIR_WINDOWS),
     "stream-walks": ("co_diagnoses", RECEIVED_AT, "walks", streams_sql.STREAM_PATIENT_WALKS),
     "stream-sessions": ("search_requests", None, "sessions", streams_sql.STREAM_SEARCH_SESSIONS),
     "stream-trending": ("search_requests", None, "trending", streams_sql.STREAM_TRENDING_ENTITIES),
@@ -72,7 +72,7 @@ def test_table_is_right_after_every_arrival_and_restart(spark, tmp_path, job):
         pq.write_table(arrow_table(arrival, SCHEMAS[source]), inbox / f"{part}.parquet")
         main(command)
         store = TableStore(spark, str(output))
-        assert_matches_sql(store.read(table), statement, data_dir)
+        assert_matches_sql(store.read(table).drop("received_on"), statement, data_dir)
         forget_that_the_last_batch_finished(output)
 
     assert not store.read(table).isEmpty()
@@ -85,6 +85,20 @@ def test_table_is_right_after_every_arrival_and_restart(spark, tmp_path, job):
         assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "line") == malformed
 
 
+def test_a_late_batch_stops_the_alerts(spark, tmp_path):
+    inbox = Path(table_path(str(tmp_path), "edge_lines"))
+    inbox.mkdir()
+
+    def deliver(batch: int, *lines: str) -> None:
+        rows = arrow_table([(0, batch, "fen", line) for line in lines], SCHEMAS["edge_lines"])
+        pq.write_table(rows, inbox / f"{batch}.parquet")
+        main(["stream-alerts", "--data-dir", str(tmp_path), "--output", str(tmp_path / "output")])
+
+    deliver(2, "a c")
+    with pytest.raises(Exception, match="lines of batch 1 arrived after batch 2"):
+        deliver(1, "a b", "b c")
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     inbox, output = Path(table_path(str(tmp_path), "edge_lines")), str(tmp_path / "output")
     inbox.mkdir()

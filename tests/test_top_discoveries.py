@@ -25,6 +25,7 @@ GRAPHS = {
     "all ties": (with_crossroads(1, 1, [1]), Caps()),
     "two hubs": (with_crossroads(2, 2, [0, 1, 1, 2, 3, 5]), Caps(None, None)),
     "low caps": (with_crossroads(3, 1, [0, 1, 1, 2, 3, 9]), Caps(4, 7)),
+    "many hubs": (with_crossroads(4, 9, [0, 0, 0, 0, 1, 1, 1, 2]), Caps(4, 12)),
 }
 
 
@@ -33,7 +34,7 @@ def graph(request, spark, monkeypatch):
     """Edge counts, caps and all novel pairs; a full discovery is out of bounds meanwhile."""
     edges, caps = GRAPHS[request.param]
     monkeypatch.delattr(top_discoveries, "discover")
-    monkeypatch.delattr(top_discoveries, "discover_for")
+    monkeypatch.delattr(top_discoveries, "novel_links")
     novel = brute_force.novel(edges, caps.known or 10**9, caps.candidate or 10**9)
     with settings(spark, {TILE_ROWS_SETTING: 900}):
         yield counts_of(spark, edges), caps, sorted(novel.items(), key=lambda it: (-it[1], it[0]))
