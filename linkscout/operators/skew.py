@@ -23,6 +23,9 @@ TILE_ROWS = 1_000_000
 MAX_PARTITIONS = 100_000
 MAX_BROADCAST_ROWS = 500_000
 
+# Fewer hot keys than this are passed on with the plan; more are written as a table.
+_GATHERED_KEYS = 10_000
+
 # Key sizes are gauged on enough rows that the side of a square tile shows about this many times.
 _SIGHTINGS_PER_BAND = 30
 
@@ -92,8 +95,13 @@ class Tiling:
         is_hot = F.col("_left_rows") * F.col("_right_rows") > budget
         # One row for each hot key, and one for all others together.
         loads = sizes.groupBy(F.when(is_hot, hot_key).alias("hot")).agg(F.expr("sum(_work) work"))
-        loads = materialize(loads)
-        work, hot_count = loads.selectExpr("nvl(sum(work), 0)", "count(hot)").first()
+        gathered = loads.limit(_GATHERED_KEYS).toArrow()
+        if len(gathered) < _GATHERED_KEYS:
+            work, hot_count = sum(gathered["work"].to_pylist()), len(gathered["hot"].drop_null())
+            loads = left.sparkSession.createDataFrame(gathered, loads.schema) if hot_count else None
+        else:
+            loads = materialize(loads)
+            work, hot_count = loads.selectExpr("sum(work)", "count(hot)").first()
         hot_keys = loads.where("hot IS NOT NULL").select("hot.*") if hot_count else None
         return cls(keys, task_count(left, work), hot_keys, hot_count)
 

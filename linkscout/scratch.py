@@ -53,7 +53,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/linkscout/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a written table, in ``session`` if given.
 
     This cuts the lineage, lets several consumers share one computation, and tells Spark the true
@@ -62,7 +64,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     folder = f"{_tables_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.options(**_WITHOUT_EXTRAS).parquet(folder)
+    rows.write.options(**_WITHOUT_EXTRAS).parquet(folder, compression=compression)
     scoped = _scoped_tables.get()
     if scoped is not None:
         scoped.append((spark, folder))
