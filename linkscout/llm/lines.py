@@ -17,8 +17,12 @@ from linkscout.llm.groups import TILE, linked_groups, with_group_minimum
 _LANES, _LANE_BITS = 4, 11
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 
-# Lines longer than this are first compared in parts of this length.
-_PART_CHARS = 512
+# A gap between words that is not already one space. Trying a to z first is faster.
+_GAP = r"[^a-z\p{L}\p{N}\p{M}]"
+_IRREGULAR_GAP = f"{_GAP}(?:{_GAP}+|(?<! ))"
+
+# Long lines are first compared in parts of this length.
+_PART_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ class LineSimilarity:
 
 def normalised(line: Column | str) -> Column:
     """A line in lower case, with one space between its runs of letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}\p{M}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _IRREGULAR_GAP, " "))
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -105,23 +109,32 @@ def simhash(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def edit_similar(one: Column, other: Column, threshold: float) -> Column:
     """Whether 1 - edit distance / longer length reaches ``threshold``.
 
-    The exact distance takes quadratic time. Two bounds spare it where they can: it is at least the
-    difference in length, and at most the total distance between corresponding parts.
+    The exact distance takes quadratic time, and bounds spare it where they can. It is at least the
+    difference in length, and at most the cost of editing word by word, or part by part.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(F.round(longer * (1 - threshold), 6)).cast("int")
+    words = [F.split(text, " ") for text in (one, other)]
     parts = [F.regexp_extract_all(t, F.lit(f"(?s).{{1,{_PART_CHARS}}}"), 0) for t in (one, other)]
-    distances = F.zip_with(
-        *parts, lambda a, b: F.levenshtein(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
-    )
-    at_most = F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
     return (
         F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when((longer > 4 * _PART_CHARS) & (at_most <= allowed), True)
+        .when(_piecewise_distance(*words) <= allowed, True)
+        .when((longer > 4 * _PART_CHARS) & (_piecewise_distance(*parts) <= allowed), True)
         .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
     )
 
 
+def _piecewise_distance(pieces: Column, others: Column) -> Column:
+    """Enough edits to turn each piece into its counterpart; a lone piece may bring a separator."""
+
+    def edits(one: Column, other: Column) -> Column:
+        rewriting = F.greatest(F.length(one), F.length(other)) + 1
+        editing = F.when(rewriting <= _PART_CHARS + 1, F.levenshtein(one, other))
+        return F.when(one == other, 0).otherwise(F.coalesce(editing, rewriting))
+
+    return F.aggregate(F.zip_with(pieces, others, edits), F.lit(0), lambda total, it: total + it)
+
+
 @self_contained
 def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document ``key``: the numbers of the lines ``kept``, and whether any ``has_words``."""
