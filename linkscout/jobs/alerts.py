@@ -26,7 +26,7 @@ def alert_searchers(
     delivery: str,
     caps: Caps = DEFAULT_CAPS,
 ) -> bool:
-    """Append to ``outbox`` the changes to each searcher's entity; ``False`` if that is done already.
+    """Append to ``outbox`` the changes to each searcher's entity; ``False`` if done already.
 
     The edge counts are those before and after the named ``delivery``.
     """

@@ -1,8 +1,8 @@
 """Keeping stored discoveries current as edges are delivered and withdrawn.
 
 The store holds ``edges`` (edge counts, and again as ``edges_by_target``), ``pairs`` (edges and
-walks, also of capped pairs, which may fall below the cap again), ``novel``, and the ``changes`` that
-the last delivery made to it.
+walks, also of capped pairs, which may fall below the cap again), ``novel``, and the ``changes``
+that the last delivery made to it.
 """
 
 from __future__ import annotations

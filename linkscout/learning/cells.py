@@ -67,7 +67,9 @@ def promising_cells(nodes: DataFrame, cells: DataFrame, weight: float, limit: in
 
     def deal(rows: DataFrame, key: str, own: str, parts: int, other: str, visits: int):
         dealt = rows.selectExpr(
-            "*", f"pmod(hash({key}), {parts}) AS {own}", f"explode(sequence(0, {visits - 1})) {other}"
+            "*",
+            f"pmod(hash({key}), {parts}) AS {own}",
+            f"explode(sequence(0, {visits - 1})) AS {other}",
         )
         return spread(dealt.toDF(*dealt.columns), "block", "shard").groupBy("block", "shard")
 

@@ -36,7 +36,8 @@ def comorbidity(pairs: DataFrame, histories: DataFrame, false_share: float = 0.0
             excess_chance(F.col("shared"), expected).alias("chance"),
         )
     )
-    ranked = with_global_rank(tested.where(F.col("chance") <= false_share), ["chance", *pairs.columns])
+    unlikely = tested.where(F.col("chance") <= false_share)
+    ranked = with_global_rank(unlikely, ["chance", "a_node", "b_node"])
     passing = ranked.where(F.col("chance") <= false_share * F.col("rank") / max(tested.count(), 1))
     limit = F.lit(passing.agg(F.max("chance")).first()[0])
     significant = (F.col("chance") <= limit).eqNullSafe(True)

@@ -40,9 +40,9 @@ def best_through_hubs(
     """A shortlist (``node``, ``other``, ``weight``) with each node's ``k`` best allowed partners.
 
     Args:
-        ties: one row per ``node`` and ``hub``, with equally long lists of ``outward`` and ``inward``
-            weights, one for each way through a hub. One node reaches another by the dot product of
-            its outward and the other's inward weights, added up over all their hubs.
+        ties: one row per ``node`` and ``hub``, with lists of ``outward`` and ``inward`` weights,
+            one for each way through a hub. One node reaches another by the dot product of its
+            outward and the other's inward weights, added up over all their hubs.
         barred: the (``node``, ``other``) combinations that must not be offered. No node is offered
             itself.
         k: how many partners each node needs, by weight and then by the smaller ``other``.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkscout.functions.columns import without_keys
 from linkscout.functions.pairs import DEFAULT_CAP, PAIR, WEIGHT, pair_of, within_cap
 from linkscout.functions.times import micros, micros_between, utc_day, utc_week_start
 from linkscout.operators.sequences import timed_walks
@@ -71,7 +72,7 @@ def start_weekly_relations(
         identity = ["obs_id", utc_day("received_at").alias("received_on")]
         if SEEN in store:
             copies = store.read(SEEN, among=arrived.select(*identity))
-            arrived = materialize(arrived.join(copies, "obs_id", "left_anti").select(arrived.columns))
+            arrived = materialize(without_keys(arrived, copies, ["obs_id"]))
         rows = arrived.where("reason IS NULL").select(
             utc_week_start("observed_at").alias("week_start"),
             *pair_of("first_code", "second_code"),

@@ -108,12 +108,10 @@ def start_sessions(
             together = activity.unionByName(materialize(overlapping(store, ACTIVITY, reopened)))
         sessions = materialize(_sessions(together, gap))
         patch = stack(sessions, reopened.join(sessions, key, "left_anti"))
-        days = _by_day(patch).withColumn("ended_at", F.expr("nvl2(requests, ended_at, NULL)"))
+        days = _by_day(patch).selectExpr(*key, "nvl2(requests, ended_at, NULL) AS ended_at", "day")
         return {
             SESSIONS: Upsert(patch, key, F.isnull("requests")),
-            SESSION_DAYS: Upsert(
-                days.drop("requests", "texts"), [*key, "day"], F.isnull("ended_at"), index_by=["day"]
-            ),
+            SESSION_DAYS: Upsert(days, [*key, "day"], F.isnull("ended_at"), index_by=["day"]),
             ACTIVITY: Append(activity, index_by=["day"]),
         }
 

@@ -100,7 +100,8 @@ def comorbidity(novel: dict, carriers: dict) -> list[tuple]:
             mean = math.prod(sizes) / patients
             rows.append((a, b, weight, *sizes, both, both / mean))
             tail = range(both, both + 300)
-            chances.append(sum(math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in tail))
+            logs = [n * math.log(mean) - mean - math.lgamma(n + 1) for n in tail]
+            chances.append(sum(map(math.exp, logs)))
     passing = [p for rank, p in enumerate(sorted(chances), 1) if p <= 0.05 * rank / len(rows)]
     return [(*row, chance <= max(passing, default=-1)) for row, chance in zip(rows, chances)]
 

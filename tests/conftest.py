@@ -1,4 +1,7 @@
-"""One local Spark session for all tests."""
+"""One local Spark session for all tests, which those marked ``side_by_side`` use at once."""
+
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +10,8 @@ from linkscout.session import local_session
 
 pytest.register_assert_rewrite("tests.support")
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,3 +30,35 @@ def session(request, spark):
     strained.conf.set(TILE_ROWS_SETTING, "16")
     strained.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return strained
+
+
+@pytest.fixture(autouse=True)
+def run_side_by_side(request, tmp_path_factory):
+    """Run a module's marked tests together when the first is due; each mostly waits for Spark.
+
+    They may take parameters, ``tmp_path``, and fixtures that last at least as long as the module.
+    """
+    if not request.node.get_closest_marker("side_by_side") or OUTCOME in request.node.stash:
+        return
+
+    def argument(item: pytest.Function, name: str):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("own")
+        return request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(6) as pool:
+        for item in request.session.items:
+            if item.module is request.module and item.get_closest_marker("side_by_side"):
+                names = inspect.signature(item.obj).parameters
+                item.stash[OUTCOME] = pool.submit(item.obj, *[argument(item, it) for it in names])
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has run already."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

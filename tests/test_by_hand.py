@@ -44,7 +44,8 @@ def weight_cap_audit():
 def cap_sensitivity():
     edges, walks = edge_weights(EDGES), walk_weights(EDGES)
     for cap in (2, 10, 100, 1000, CAP, 0):
-        known, proposed = ({k for k, n in it.items() if n < cap or not cap} for it in (edges, walks))
+        limit = cap or math.inf
+        known, proposed = ({ends for ends in it if it[ends] < limit} for it in (edges, walks))
         novel = proposed - known
         yield cap, len(known), len(proposed), len(novel), len(novel & edges.keys())
 
@@ -67,7 +68,7 @@ def edge_feed_quality():
         deliveries[batch, site].append(tokens)
     for delivery, lines in deliveries.items():
         edges = [tokens for tokens in lines if len(tokens) > 1]
-        flaws = [("" in it[:2], len(it) > 2, it[0] == it[1], not {*it[:2]} <= listed) for it in edges]
+        flaws = [("" in (a, b), more != [], a == b, not {a, b} <= listed) for a, b, *more in edges]
         yield *delivery, len(lines), len(lines) - len(edges), *map(sum, zip(*flaws))
 
 

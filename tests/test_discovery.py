@@ -20,23 +20,27 @@ def weights(text: str) -> dict:
     return {(a, b): int(n) for a, b, n in (item.split() for item in text.split(","))}
 
 
+@pytest.mark.side_by_side
 def test_known_relations_join_both_directions_and_sort_ids_as_text(spark):
     known = discovery.known_relations(counts_of(spark, EDGES))
     assert keyed(known, *WEIGHTS) == weights("1 2 2, 1 3 1, 10 2 1, 10 3 1, 10 9 2, 2 3 1, 2 4 1")
     assert rows_of(known.select("_positive_witness", "_negative_witness").distinct()) == [([], [])]
 
 
+@pytest.mark.side_by_side
 def test_candidates_follow_the_direction_of_edges(spark):
     candidates = keyed(discovery.candidate_relations(counts_of(spark, EDGES)), *WEIGHTS)
     expected = "1 10 3, 1 3 2, 10 10 1, 10 2 1, 10 4 1, 2 9 1, 3 4 1, 3 9 1, 9 9 1"
     assert candidates == weights(expected)
 
 
+@pytest.mark.side_by_side
 def test_novel_pairs_are_the_candidates_that_are_not_known(spark):
     novel = keyed(discovery.discover(counts_of(spark, EDGES)))
     assert novel == weights("1 10 3, 10 10 1, 10 4 1, 2 9 1, 3 4 1, 3 9 1, 9 9 1")
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("caps", "expected"),
     [(Caps(3, 3), {}), (Caps(2, 2), {("a", "c"): 1}), (Caps(None, 2), {}), (Caps(2, 1), {})],
@@ -80,11 +84,13 @@ def test_walks_between_given_pairs(session):
     assert keyed(walks.walks_between(pairs, counts_of(session, edges))) == expected
 
 
+@pytest.mark.side_by_side
 def test_candidates_borrow_unset_witnesses_from_the_known_side(spark):
     hooks = HookBundle(Hooks(rules.constant("seen")), Hooks(validator=rules.repeated("seen", 2)))
     assert keyed(discovery.discover(counts_of(spark, EDGES), hooks)) == weights("1 10 3")
 
 
+@pytest.mark.side_by_side
 def test_a_known_pair_that_fails_validation_counts_as_unknown(spark):
     known = Hooks(validator=lambda positive, negative: F.lit(False))
     candidate = Hooks(
@@ -95,6 +101,7 @@ def test_a_known_pair_that_fails_validation_counts_as_unknown(spark):
     assert keyed(novel) == weights("1 10 3, 1 3 2")
 
 
+@pytest.mark.side_by_side
 def test_edges_flooded_beyond_any_product_do_not_overflow(spark):
     rows = [("a", "a", 10**13), ("a", "b", 10**12), ("b", "c", 1), ("c", "d", 2)]
     edges = frame(spark, rows, "src string, dst string, edges bigint")

@@ -15,6 +15,7 @@ from tests.support import counts_of, frame, rows_of
 NAMES = "name string, code string"
 
 
+@pytest.mark.side_by_side
 def test_significance_follows_the_poisson_tail_and_the_share_of_false_findings(spark):
     rng, carriers = random.Random(1), {}
     for n in range(30):
@@ -40,6 +41,7 @@ def test_nested_overlapping_and_equally_worded_names_all_count(session):
     )
 
 
+@pytest.mark.side_by_side
 def test_a_delivery_alerts_each_searcher_once(spark, tmp_path):
     old = [("a", "x"), *[("x", str(n)) for n in range(1, 5)]]
     new = [*old, ("1", "a"), *[("x", code) for code in "889999"]]

@@ -17,6 +17,7 @@ def test_circles_have_no_depth_limit(session):
     assert rows_of(reach.circles(counts_of(session, EDGES), "0")) == brute_force.circles(EDGES, "0")
 
 
+@pytest.mark.side_by_side
 def test_an_entity_that_leads_nowhere_has_no_circles(spark):
     assert reach.circles(counts_of(spark, EDGES), "loop").isEmpty()
 
@@ -40,12 +41,14 @@ def test_small_circles_are_counted_exactly(session):
     assert rows_of(reach.circle_sizes(counts_of(session, EDGES))) == expected
 
 
+@pytest.mark.side_by_side
 def test_a_weak_last_step_makes_the_shorter_chain_just_as_strong(spark):
     edges = [("s", "m")] + [("s", "a"), ("a", "m")] * 5 + [("m", "t"), ("t", "s")]
     chains = reach.best_chains(counts_of(spark, edges), "s")
     assert rows_of(chains) == [("a", 5, 1), ("m", 5, 2), ("t", 1, 2)]
 
 
+@pytest.mark.side_by_side
 def test_pagerank_shares_the_score_of_dead_ends(spark):
     ranks = keyed(scores.pagerank(counts_of(spark, [("a", "b")]), iterations=2, damping=0.5))
     assert ranks == pytest.approx({"a": 13 / 32, "b": 19 / 32})

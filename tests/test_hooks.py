@@ -8,7 +8,6 @@ import pytest
 from linkscout import HookBundle, Hooks, TableStore, discover, discover_for, load_hooks, rules
 from linkscout.cli import main
 from linkscout.sources.csv_export import read_export
-from linkscout.sources.tables import SCHEMAS, table_path
 from tests import brute_force
 from tests.odd_tables import START, write_tables
 from tests.support import arrow_table, counts_of, frame, keyed, rows_of
@@ -37,7 +36,8 @@ def at(tmp_path):
     }
     write_tables(tables, str(tmp_path))
     (tmp_path / "edges").write_text("\n".join(LINES))
-    for name, content in {"names": {"ache": "a"}, "labels": {}, "descriptions": DESCRIPTIONS}.items():
+    dictionaries = {"names": {"ache": "a"}, "labels": {}, "descriptions": DESCRIPTIONS}
+    for name, content in dictionaries.items():
         (tmp_path / name).write_text(json.dumps(content))
     return lambda name: str(tmp_path / name)
 
@@ -77,7 +77,7 @@ def test_discovery_runs_again_from_two_stored_tables_alone(spark, at):
         main([*command, *hooks])
         assert rows_of(spark.read.parquet(at("output")), "b_node") == expected
     with pytest.raises(ValueError, match="lacks a_node, b_node, _positive_witness"):
-        main([*command, "--known", table_path(at(""), next(iter(SCHEMAS)))])
+        main([*command, "--known", at("observed")])
 
 
 @pytest.mark.parametrize("address", ["no_such_module", "json", "linkscout.rules:majority", ""])

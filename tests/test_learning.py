@@ -19,6 +19,7 @@ from tests.support import counts_of, frame, keyed, rows_of, sample_dir
 WITNESSES = "_positive_witness array<string>, _negative_witness array<string>, verdict boolean"
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("plan", [learning.link_classifier, learning.node_embeddings])
 def test_later_rows_and_row_order_change_nothing(spark, tmp_path_factory, plan):
     rows = odd_rows()["friendships"]
@@ -30,6 +31,7 @@ def test_later_rows_and_row_order_change_nothing(spark, tmp_path_factory, plan):
     assert before and before == after
 
 
+@pytest.mark.side_by_side
 def test_a_saved_validator_knows_whom_to_trust_however_they_are_spelt(spark, tmp_path):
     judged = [(["sound"], ["noisy"], True), (["noisy"], ["sound"], False)] * 20
     evidence_models.fit_validator(frame(spark, judged, WITNESSES)).save(str(tmp_path / "model"))
@@ -40,6 +42,7 @@ def test_a_saved_validator_knows_whom_to_trust_however_they_are_spelt(spark, tmp
     assert verdicts[0].probability == verdicts[1].probability
 
 
+@pytest.mark.side_by_side
 def test_a_witness_reads_whole_sentences_in_any_case(spark):
     labelled = [("x causes y", "supports"), ("x never causes y", "refutes"), ("x and y", "neutral")]
     schema = "sentence string, stance string"
@@ -49,6 +52,7 @@ def test_a_witness_reads_whole_sentences_in_any_case(spark):
     assert [row.predicted_stance for row in read] == [stance for _, stance in new[:-1]]
 
 
+@pytest.mark.side_by_side
 def test_latent_suggestions_fill_every_list_that_can_be_filled(spark, tmp_path):
     edges = [("hub", f"leaf{n}") for n in range(150)] + [("x", "y"), ("loop", "loop")]
     adjacency = adjacency_of(counts_of(spark, edges))
@@ -78,6 +82,7 @@ def test_latent_suggestions_are_the_models_best_of_all_pairs(spark, monkeypatch,
     assert rows_of(model.suggest(adjacency), "node", "rank", "other", "score") == expected
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("kind", "plan", "table", "columns"),
     [
@@ -87,9 +92,10 @@ def test_latent_suggestions_are_the_models_best_of_all_pairs(spark, monkeypatch,
         ("witness", learning.learned_witness, "paper_mentions", None),
     ],
 )
-def test_a_job_gets_the_plans_own_scores_from_its_model(spark, tmp_path, kind, plan, table, columns):
+def test_a_reloaded_model_gives_the_plans_own_scores(spark, tmp_path, kind, plan, table, columns):
     data_dir, model = write_tables(odd_rows(), str(tmp_path)), str(tmp_path / "model")
-    inputs.edges(spark, data_dir).where("batch_no <= 18").write.parquet(table_path(data_dir, "past"))
+    past = inputs.edges(spark, data_dir).where("batch_no <= 18")
+    past.write.parquet(table_path(data_dir, "past"))
     command = ["score", "--model-kind", kind, "--model", model, "--output", str(tmp_path / "out")]
     command += ["--table", table_path(data_dir, table), "--now", str(learning.FRIENDSHIP_CUTOFF)]
     with pytest.raises(FileNotFoundError, match="holds no model"):
@@ -97,9 +103,11 @@ def test_a_job_gets_the_plans_own_scores_from_its_model(spark, tmp_path, kind, p
     own = plan(spark, data_dir, model_path=model)
     main(command)
     scored = spark.read.parquet(str(tmp_path / "out"))
-    assert set() < {*rows_of(own)} <= {*rows_of(scored, *columns.split() if columns else own.columns)}
+    scored = scored.select(columns.split() if columns else own.columns)
+    assert set() < set(rows_of(own)) <= set(rows_of(scored))
 
 
+@pytest.mark.side_by_side
 def test_discovery_counts_the_stances_that_the_saved_witness_reads(spark, tmp_path):
     data_dir, model = sample_dir("sf0.001"), str(tmp_path / "model")
     found = rows_of(learning.learned_hook_discovery(spark, data_dir, model_path=model))
@@ -113,6 +121,7 @@ def test_discovery_counts_the_stances_that_the_saved_witness_reads(spark, tmp_pa
     assert found == sorted((*k, *it, it[1] > it[2]) for k, it in counts.items() if k not in known)
 
 
+@pytest.mark.side_by_side
 def test_a_specific_word_beats_a_common_one(spark):
     organs = {f"{organ}{n}": organ for organ in ("duct", "lobe") for n in range(5)}
     names = [(f"Fever of the {organ}", code) for code, organ in organs.items()]

@@ -1,6 +1,7 @@
-"""Work that must follow what is asked or delivered, and not the size of the graph or the history."""
+"""Work that must follow what is asked or delivered, not the size of the graph or the history."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,10 +12,11 @@ from linkscout import TableStore, adjacency_of, strongest_links
 from linkscout.operators.skew import TILE_ROWS_SETTING, Tiling
 from linkscout.operators.undirected import suggest_neighbors
 from linkscout.plans import ranking, search, similarity
-from linkscout.sources.indexes import Index
+from linkscout.sources.indexes import BUCKET_ROWS_SETTING
 from linkscout.sources.tables import SCHEMAS, table_path
 from linkscout.streaming import edges as edge_streams
 from linkscout.streaming import searches
+from linkscout.streaming.name_index import NameIndex
 from tests import brute_force
 from tests.odd_tables import START, odd_rows, write_tables
 from tests.support import arrow_table, counts_of, frame, rows_of, sample_dir, settings
@@ -87,7 +89,7 @@ def deliveries(table: str, day: int) -> list[tuple]:
     moment = START + timedelta(days=day, hours=12)
     return [
         {
-            "edge_lines": (10 * day + n, 2 * day + n // 3, "fen", f"{day}-{n % 3} {day}-{n % 2 + 1}"),
+            "edge_lines": (n, 2 * day + n // 3, "fen", f"{day}-{n % 3} {day}-{n % 2 + 1}"),
             "search_requests": (10 * day + n, moment, f"{n % 2}@x", "fever"),
             "request_posts": (10 * day + n, moment, '{"to": "a@x", "content": "fever"}'),
         }[table]
@@ -95,17 +97,50 @@ def deliveries(table: str, day: int) -> list[tuple]:
     ]
 
 
-def scanned_rows(rows) -> int:
-    """The rows that come out of the stored files when ``rows`` are computed."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+def scanned_rows(rows, session) -> int:
+    """The rows that come out of a store's files when ``rows`` are computed in ``session``."""
+    plan = session._jvm.org.apache.spark.sql.classic.Dataset.ofRows(
+        session._jsparkSession, rows._jdf.logicalPlan()
+    )
+    plan.collect()
+    leaves = plan.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(n) for n in range(leaves.size())]
-    stored = [it for it in scans if it.nodeName().startswith("Scan parquet")]
-    indexed = [it for it in stored if "_write" in it.relation().partitionSchema().toString()]
-    assert all(it.partitionFilters().nonEmpty() for it in indexed)
-    return sum(it.metrics().apply("numOutputRows").value() for it in indexed)
+    files = [it for it in scans if it.nodeName().startswith("Scan parquet")]
+    stored = [it for it in files if "_write" in it.relation().partitionSchema().toString()]
+    assert all(it.partitionFilters().nonEmpty() for it in stored)
+    return sum(it.metrics().apply("numOutputRows").value() for it in stored)
 
 
+@pytest.fixture(scope="module")
+def lookups(spark):
+    """The rows that lookups have scanned, by store and its version at the time."""
+    scanned, read, plain = Counter(), TableStore.read, spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def counting(self, name, like=None, among=None):
+        found = read(self, name, like, among)
+        if among is not None and name in self:
+            rows = scanned_rows(found, plain)
+            scanned[self.path, self.version] += rows
+        return found
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableStore, "read", counting)
+        yield scanned
+
+
+def test_the_name_index_is_written_once_and_skips_other_names(spark, lookups):
+    names = [(f"name {n} of many", str(n)) for n in range(200)]
+    index, before = NameIndex(frame(spark, names, SCHEMAS["disease_names"])), Counter(lookups)
+    asked = frame(spark, [("NAME 123 OF",), (None,), ("",)], "content string")
+    with settings(spark, {BUCKET_ROWS_SETTING: 1000}):
+        found = [rows_of(index.candidates(asked), "name", "code") for _ in range(3)]
+    assert found == [sorted(names), [names[123]], [names[123]]]
+    (scanned,) = (lookups - before).values()
+    assert scanned < 4000
+
+
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("module", "start", "table"),
     [
@@ -118,36 +153,22 @@ def scanned_rows(rows) -> int:
     ids=["novel", "alerts", "sessions", "trending", "service"],
 )
 def test_the_stored_rows_that_a_trigger_reads_do_not_grow(
-    spark, tmp_path, monkeypatch, module, start, table
+    spark, tmp_path, lookups, module, start, table
 ):
-    inbox, read, indexes = Path(table_path(str(tmp_path), table)), [0] * 10, []
+    inbox, output = Path(table_path(str(tmp_path), table)), str(tmp_path / "output")
     inbox.mkdir()
     names = frame(spark, [("Fever", "0-0"), ("Rash", "0-1")], SCHEMAS["disease_names"])
     graph = [counts_of(spark, [("0-0", "0-1")]), frame(spark, [], SCHEMAS["disease_descriptions"])]
     static = {"start_trending": [names], "start_search_service": [names, *graph]}.get(start, [])
-    look_up, write = TableStore.read, Index.write
-
-    def counting(self, name, like=None, among=None):
-        found = look_up(self, name, like, among)
-        if among is not None and name in self:
-            with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-                read[day] += scanned_rows(found.select("*"))
-        return found
-
-    def recording(self, rows, path):
-        indexes.append(self.columns)
-        return write(self, rows, path)
-
-    monkeypatch.setattr(TableStore, "read", counting)
-    monkeypatch.setattr(Index, "write", recording)
     rows = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
-    (query,) = getattr(module, start)(rows, *static, str(tmp_path / "out"), interval="0 seconds")
+    (query,) = getattr(module, start)(rows, *static, output, interval="0 seconds")
     try:
-        for day in range(len(read)):
+        for day in range(10):
             pq.write_table(arrow_table(deliveries(table, day), SCHEMAS[table]), tmp_path / "draft")
             (tmp_path / "draft").rename(inbox / f"{day}.parquet")
             query.processAllAvailable()
     finally:
         query.stop()
-    assert TableStore(spark, str(tmp_path / "out")).version == len(read)
-    assert max(read) == read[1] and indexes.count(["anchor"]) == bool(static)
+    assert TableStore(spark, output).version == 10
+    assert all((output, version) in lookups for version in range(1, 10))
+    assert max(lookups[output, version] for version in range(10)) == lookups[output, 1]

@@ -64,6 +64,7 @@ def test_attributes_all_come_from_one_row(observations, order, expected):
     assert rows_of(relations.where("a_node = '1'"), "qty", "tag") == [expected]
 
 
+@pytest.mark.side_by_side
 def test_attributes_may_have_awkward_names_and_types(spark):
     table = spark.sql("SELECT 2 AS `from.id`, 1 AS `to id`, map('k', 1) AS extra, 4 AS `unit.cost`")
     relations = build_relations(table, "from.id", "to id", aggregates=["_sum_unit.cost"])
@@ -114,6 +115,7 @@ def test_witness_lists_need_a_cap(observations):
         build_relations(observations, "src", "dst", COLUMN_HOOKS, cap=None)
 
 
+@pytest.mark.side_by_side
 def test_samples_do_not_depend_on_row_order(spark):
     rows = [(None, None, n, "confirmed") for n in range(50)] + [("x", None, 99, "ruled_out")]
     schema = "src string, dst string, id bigint, finding string"
@@ -149,6 +151,7 @@ def test_analysts_reach_hooks_from_sql_under_their_own_names(spark, observations
     assert rows_of(unopposed) == [(None,), ("7",)]
 
 
+@pytest.mark.side_by_side
 def test_similarity_is_the_same_from_sql_and_from_columns(spark):
     rows = [(["a", "a", "b", None], ["b", "c", None]), ([], None), (["a"], [])]
     lists = frame(spark, rows, "x array<string>, y array<string>")

@@ -16,6 +16,7 @@ KNOWN = [("1", "2"), ("1", "3"), ("10", "2"), ("10", "3"), ("10", "9"), ("2", "3
 NOVEL = [("1", "10"), ("10", "10"), ("10", "4"), ("2", "9"), ("3", "4"), ("3", "9"), ("9", "9")]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("links", "entity", "expected"),
     [
@@ -37,6 +38,7 @@ def test_ranking_every_row_keeps_repeats_and_drops_null_ends(session):
     assert [tuple(row) for row in ranked.collect()] == sorted(expected, key=lambda r: (-r[2], r))
 
 
+@pytest.mark.side_by_side
 def test_scores_sort_as_numbers(spark):
     scores = frame(spark, [(0.9,), (0.0005,), (1.0,)], "jaccard_sim double")
     assert [score for (score,) in most_similar_first(scores).collect()] == [1.0, 0.9, 0.0005]

@@ -15,10 +15,12 @@ from tests.support import counts_of, frame, keyed, rows_of
 COUNTS_BY_GRAPH = "graph string, src string, dst string, edges bigint"
 
 
+@pytest.mark.side_by_side
 def test_no_edges_still_give_an_overall_size(spark):
     assert rows_of(discovery_size(frame(spark, [], COUNTS_BY_GRAPH), "graph")) == [(None, 0, 0, 0)]
 
 
+@pytest.mark.side_by_side
 def test_a_pair_is_heavy_from_exactly_its_share_in_both_directions(spark):
     edges = [("", "é")] * 50 + [("é", "")] * 50 + [("x", "x")] * 99
     edges += [(str(n), "hub") for n in range(801)]
@@ -26,12 +28,14 @@ def test_a_pair_is_heavy_from_exactly_its_share_in_both_directions(spark):
     assert keyed(found) == {("", "é"): 100}
 
 
+@pytest.mark.side_by_side
 def test_quantiles_are_weights_that_occur_and_skip_an_empty_side(spark):
     edges = [(f"from{n}", f"to{n}") for n in range(1, 11) for _ in range(n * n)]
     found = weight_quantiles(counts_of(spark, edges), [450, 999])
     assert rows_of(found) == [("known", 450, 25, 10), ("known", 999, 100, 10)]
 
 
+@pytest.mark.side_by_side
 def test_overlap_estimates_are_close_when_no_neighbourhood_fits_its_sketch(spark):
     pairs = sorted({brute_force.pair(*edge) for edge in random_edges(6, nodes=150, size=12_000)})
     around = brute_force.neighbors(pairs, loops=True)
@@ -40,6 +44,7 @@ def test_overlap_estimates_are_close_when_no_neighbourhood_fits_its_sketch(spark
     assert 0 < sum(errors) / len(errors) < 0.5 / 48**0.5
 
 
+@pytest.mark.side_by_side
 def test_candidates_are_estimated_from_a_sample_even_where_routes_repeat_pairs(spark):
     graphs = {"sparse": random_edges(7, 3000, 6000, hubs=300), "dense": random_edges(8, 100, 6000)}
     rows = [(name, *edge, 1) for name, edges in graphs.items() for edge in set(edges)]

@@ -51,6 +51,7 @@ def forget_that_the_last_batch_finished(output: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", JOBS)
 def test_table_is_right_after_every_arrival_and_restart(spark, tmp_path, job):
     source, ordered_by, table, statement = JOBS[job]
@@ -85,6 +86,7 @@ def test_table_is_right_after_every_arrival_and_restart(spark, tmp_path, job):
         assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "line") == malformed
 
 
+@pytest.mark.side_by_side
 def test_a_late_batch_stops_the_alerts(spark, tmp_path):
     inbox = Path(table_path(str(tmp_path), "edge_lines"))
     inbox.mkdir()
@@ -99,6 +101,7 @@ def test_a_late_batch_stops_the_alerts(spark, tmp_path):
         deliver(1, "a b", "b c")
 
 
+@pytest.mark.side_by_side
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     inbox, output = Path(table_path(str(tmp_path), "edge_lines")), str(tmp_path / "output")
     inbox.mkdir()
