@@ -28,6 +28,11 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        """The rule as it is reported, such as ``example.org/es/``."""
+        return self.host + self.path
+
     def fits(self, host: Column, path: Column) -> Column:
         """Whether the rule applies to a URL."""
         on_host = (host == self.host) | host.endswith(f".{self.host}")
@@ -73,8 +78,8 @@ def filter_urls(
     urls = staged(parsed.withColumn("shape", shape))
 
     deciding = [
-        F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.host + rule.path, rule.verdict]))
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        F.when(rule.fits(F.col("host"), F.col("path")), F.lit([rule.name, rule.verdict]))
+        for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     ruling = F.coalesce(*deciding, F.lit(None).cast("array<string>"))
     learned = F.when(F.col("purity") >= policy.reject_at, "block").otherwise("allow")

@@ -15,6 +15,7 @@ _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _FIELDS = re.compile(rb"(?:[!-9;-~]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+\r\n")
 _MEMBER_OR_VERSION = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION.pattern)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_LENGTH = re.compile("[0-9]{1,18}")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 1 << 14
 
@@ -100,7 +101,7 @@ def _parse_record(data: bytes, start: int) -> tuple[dict, int]:
         raise Damage("bad_header")
     lines = re.sub(r"\r\n[ \t]+", " ", head[0].decode(errors="replace")).split("\r\n")[:-2]
     fields = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
-    if _REQUIRED_FIELDS - fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    if _REQUIRED_FIELDS - fields.keys() or not _LENGTH.fullmatch(fields["content-length"]):
         raise Damage("bad_header")
     end = head.end() + int(fields["content-length"])
     if not data.startswith(_BLANK_LINE, end):
