@@ -95,14 +95,15 @@ class Tiling:
         is_hot = F.col("_left_rows") * F.col("_right_rows") > budget
         # One row for each hot key, and one for all others together.
         loads = sizes.groupBy(F.when(is_hot, hot_key).alias("hot")).agg(F.expr("sum(_work) work"))
+        loads = loads.select("hot.*", "work")
         gathered = loads.limit(_GATHERED_KEYS).toArrow()
         if len(gathered) < _GATHERED_KEYS:
-            work, hot_count = sum(gathered["work"].to_pylist()), len(gathered["hot"].drop_null())
+            work, hot_count = sum(gathered["work"].to_pylist()), len(gathered["_work"].drop_null())
             loads = left.sparkSession.createDataFrame(gathered, loads.schema) if hot_count else None
         else:
             loads = materialize(loads)
-            work, hot_count = loads.selectExpr("sum(work)", "count(hot)").first()
-        hot_keys = loads.where("hot IS NOT NULL").select("hot.*") if hot_count else None
+            work, hot_count = loads.selectExpr("sum(work)", "count(_work)").first()
+        hot_keys = loads.where("_work IS NOT NULL").drop("work") if hot_count else None
         return cls(keys, task_count(left, work), hot_keys, hot_count)
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
