@@ -39,7 +39,7 @@ def cut_documents(docs: DataFrame, vocabulary: BytePairs, capacity: int, end_id:
     end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(texts: list[bytes]) -> tuple[list[int], list[list[bytes]]]:
-        encoded = [vocabulary.encode(text) + end for text in texts]
+        encoded = [ids.tobytes() + end for ids in vocabulary.encode(texts)]
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
         return [len(ids) // ID_BYTES for ids in encoded], pieces
 
@@ -56,14 +56,16 @@ def cut_documents(docs: DataFrame, vocabulary: BytePairs, capacity: int, end_id:
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row, by its ``length``, a ``sequence_id`` and its gapless ``offset`` there.
 
-    Pieces of one length take the places for that length in the order of their other columns, so
-    reruns agree, and repeated rows get a place each. All columns are passed on, except any that
-    has one of the two new names. An empty table gives no rows. A length that is null, or not from
-    1 to ``capacity``, is refused.
+    Pieces of one length take the places for that length by a hash of their other columns, so
+    reruns agree, and repeated rows get a place each. Those columns are shuffled only once, and all
+    are passed on, except any that has one of the two new names. An empty table gives no rows. A
+    length that is null, or not from 1 to ``capacity``, is refused.
     """
     pieces = pieces.drop("sequence_id", "offset")
     spreader = F.xxhash64(*map(named, sortable_columns(pieces))).alias("tie")
-    sized = staged(pieces.select("length", spreader, F.struct("*").alias("piece")))
+    number = F.monotonically_increasing_id().alias("number")
+    whole = staged(pieces.select(number, "length", spreader, F.struct("*").alias("piece")), "zstd")
+    sized = whole.drop("piece")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(sized.groupBy(fitting).count().collect())
     if None in histogram:
@@ -72,16 +74,17 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = list(_slots(shortest_pack_first(histogram, capacity), histogram))
     columns = [pa.array([slot[i] for slot in slots], pa.int64()) for i in range(len(_SLOT_COLUMNS))]
     plan = pieces.sparkSession.createDataFrame(pa.table(columns, names=_SLOT_COLUMNS))
-    return (
+    places = (
         with_global_rank(sized, ["length", "tie"])
         .join(lookup_side(plan, len(slots)), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            "piece.*",
+            "number",
             "first_sequence + (rank - first_rank) div repeats AS sequence_id",
             "first_offset + (rank - first_rank) % repeats * length AS offset",
         )
     )
+    return whole.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:

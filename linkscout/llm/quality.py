@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from linkscout.llm.corpus import boxed, lookup, map_texts, row_key, staged
 from linkscout.llm.vocabularies import (
     BYTE_PAIRS,
-    ID_TYPE,
     SENTENCE_PIECES,
     BytePairs,
     SentencePieces,
@@ -128,7 +127,7 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 
 
 def _quartiles(measured: DataFrame, bands: Sequence[Band]) -> DataFrame:
-    """The ``quartiles`` of length and measures per script and language, and ``pooled`` per script."""
+    """``quartiles`` of length and measures per script and language, and ``pooled`` per script."""
     # An exact percentile keeps one count per distinct value, and rounding keeps those few.
     rounded = {band.measure: F.round(band.measure, 2) for band in bands}
     rounded["n_words"] = F.exp(F.round(F.ln("n_words"), 1))
@@ -150,35 +149,36 @@ class _Meter:
     pieces: SentencePieces
 
     def __call__(self, texts: list[bytes]) -> list[tuple]:
-        hashes, counts = Words(texts).windows(REPEAT_WINDOW)
-        return list(zip(*map(self._measure, texts, np.split(hashes, offsets(counts)[1:-1]))))
-
-    def _measure(self, text: bytes, windows: np.ndarray) -> tuple:
-        words = text.split()
+        words = Words(texts)
+        hashes, counts = words.windows(REPEAT_WINDOW)
+        spaced = [b" ".join([b"", *text.split()]) for text in texts]
+        ids = self.pairs.encode(spaced), self.pieces.encode(spaced)
+        windows = np.split(hashes, offsets(counts)[1:-1])
+        return list(zip(*map(self._measure, texts, words.counts, windows, *ids)))
+
+    def _measure(self, text: bytes, n_words: int, windows: np.ndarray, *ids: np.ndarray) -> tuple:
         characters = text.translate(None, _BLANKS).decode(errors="replace")
         lines = [line for line in text.split(b"\n") if line.strip()]
         return (
-            len(words),
+            n_words,
             len(characters),
             len(text) - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)),
             _repeated_words(windows),
             self._main_script(characters),
-            *self._fertility(words, len(characters) + len(words)),
+            *self._fertility(len(characters) + n_words, *ids),
         )
 
-    def _fertility(self, words: list[bytes], characters: int) -> tuple:
-        if not words:
+    def _fertility(self, characters: int, tokens: np.ndarray, pieces: np.ndarray) -> tuple:
+        if not characters:
             return None, None, None, None
-        tokens = np.frombuffer(self.pairs.encode_words(words), ID_TYPE)
-        pieces = np.frombuffer(self.pieces.encode_words(words), ID_TYPE)
         counts = np.unique(tokens, return_counts=True)[1]
         # One imagined pair of equal tokens keeps the estimate finite.
         pairs, equal_pairs = math.comb(len(tokens), 2) + 1, (counts * (counts - 1) // 2).sum() + 1
         return (
             characters / len(tokens),
             characters / max(len(pieces), 1),
-            np.count_nonzero(self._is_fallback[pieces]) / max(len(pieces), 1),
+            np.count_nonzero(self.pieces.is_byte[pieces]) / max(len(pieces), 1),
             math.log2(pairs / equal_pairs),
         )
 
@@ -187,10 +187,6 @@ class _Meter:
         counts = np.bincount(self._script_numbers[units], minlength=len(SCRIPTS) + 2)
         return [*SCRIPTS, "Other"][counts[:-1].argmax()]
 
-    @cached_property
-    def _is_fallback(self) -> np.ndarray:
-        return np.array(self.pieces.is_byte)
-
     @cached_property
     def _script_numbers(self) -> np.ndarray:
         """For each 16-bit code: its place in ``SCRIPTS``, then other letters, then the rest."""

@@ -1,35 +1,45 @@
-"""Public tokenizer vocabularies, read once and sent to the tasks with the job."""
+"""Public tokenizer vocabularies, read once and sent to the tasks with the job.
+
+No token spans the start of a word, so a batch of texts is cut there and each distinct word is
+tokenised once. That gives the libraries' own ids several times faster.
+"""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-import struct
-from collections.abc import Callable, Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
 
+from linkscout.llm.words import offsets
+
 BYTE_PAIRS = "byte_bpe_50k.json"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 
-# Token ids are passed around as bytes: little-endian unsigned 32-bit integers.
+# Token ids are little-endian unsigned 32-bit integers.
 ID_TYPE, ID_BYTES = "<u4", 4
+_ID_LISTS = pa.list_(pa.uint32())
 
 # How byte-level BPE splits a text before it merges.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space always starts a piece, unless the next byte could begin more white space.
-_SAFE_CUT = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+# The bytes that can begin a white-space character in UTF-8. A space before any other starts a word.
+_MAY_BE_BLANK = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
-# Short words of one- and two-byte characters, whose classes all Unicode tables agree on.
-_PLAIN_WORD = re.compile(rb"[\x00-\xdf]{0,64}")
+# A short word of one- and two-byte characters, whose classes all Unicode tables agree on.
+_PLAIN_WORD = r"^ [\x21-\x7f\xc3-\xdf][\x00-\xdf]{0,62}$"
 
-_CACHED_WORDS, _CACHED_WORD_BYTES = 300_000, 32
+# A task remembers the first short words that it meets, among which are all the frequent ones.
+_KNOWN_WORDS, _KNOWN_WORD_BYTES = 200_000, 32
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -37,58 +47,63 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _WordCache(dict):
-    """The ids of the first words that a task meets, among which are all the frequent ones."""
-
-    def __init__(self, encode: Callable[[bytes], Sequence[int]]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = _packed(self._encode(word))
-        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
-class Vocabulary:
+class Vocabulary(ABC):
     """The content of a vocabulary file; each task parses it when it first needs it."""
 
     def __init__(self, path: str):
         self._content = Path(path).read_bytes()
-
-    def encode_words(self, words: Iterable[bytes]) -> bytes:
-        """The ids of UTF-8 words, each encoded as it is after a space."""
-        return b"".join(map(self._cache.__getitem__, words))
-
-    @cached_property
-    def _cache(self) -> _WordCache:
-        return _WordCache(self._encode_word)
-
-    _encode_word: Callable[[bytes], Sequence[int]]
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each whole UTF-8 text, with no special token added to them."""
+        texts = [text.decode(errors="replace").encode() for text in texts]
+        joined, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
+        data = np.frombuffer(joined, np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == 32)
+        is_cut[spaces] = np.isin(data[spaces + 1], _MAY_BE_BLANK, invert=True)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        ids = self._look_up(pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers))
+        id_bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return np.split(ids.values.to_numpy().astype(ID_TYPE, copy=False), id_bounds)[1:-1]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        known = len(self._known)
+        coded = pa.concat_arrays([self._known, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[known:])])
+        if known < _KNOWN_WORDS:
+            is_short = pc.less_equal(pc.binary_length(coded.dictionary), _KNOWN_WORD_BYTES)
+            self._known, self._known_ids = coded.dictionary.filter(is_short), ids.filter(is_short)
+        return ids.take(coded.indices[known:])
+
+    @abstractmethod
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, which has its leading space unless it begins a text."""
 
 
 class SentencePieces(Vocabulary):
     """A SentencePiece model, which falls back on bytes for characters that it lacks."""
 
     @cached_property
-    def is_byte(self) -> list[bool]:
+    def is_byte(self) -> np.ndarray:
         """For every id, whether it is a fallback byte."""
-        return self._model.is_byte(list(range(len(self._model))))
+        return np.array(self._model.is_byte(list(range(len(self._model)))))
 
     @cached_property
     def _model(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._content)
 
-    def _encode_word(self, word: bytes) -> list[int]:
-        return self._model.encode(word.decode(errors="replace"))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        bare = [word.removeprefix(b" ") for word in words.to_pylist()]
+        return pa.array(self._model.encode(bare, num_threads=1), _ID_LISTS)
 
 
 class BytePairs(Vocabulary):
-    """A byte-level BPE file of the ``tokenizers`` library, which gives that library's ids.
+    """A byte-level BPE file of the ``tokenizers`` library, whose ids are in the order of merging.
 
-    It gets there several times faster: frequent words are looked up, and other plain words are
-    merged by ``tiktoken`` with the same ranks.
+    Plain words are merged by ``tiktoken`` with the same ranks, all in one call.
     """
 
     def __init__(self, path: str):
@@ -100,37 +115,46 @@ class BytePairs(Vocabulary):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         self._added = [token["content"].encode() for token in described["added_tokens"]]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole UTF-8 text, with no special token added to them."""
-        if any(token in text for token in self._added):
-            return _packed(self._encode_slowly(text))
-        first, *words = _SAFE_CUT.split(text)
-        return _packed(self._encode_part(first)) + self.encode_words(words)
-
-    def _encode_word(self, word: bytes) -> list[int]:
-        return self._encode_part(b" " + word)
-
-    def _encode_part(self, part: bytes) -> list[int]:
-        if _PLAIN_WORD.fullmatch(part):
-            return self._merger.encode_ordinary(part.decode(errors="replace"))
-        return self._encode_slowly(part)
-
-    def _encode_slowly(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """As in the library, a special token that a text spells out gets its own id."""
+        return [
+            self._encode_alone(text) if any(token in text for token in self._added) else ids
+            for text, ids in zip(texts, super().encode(texts))
+        ]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        word_bounds = offsets(pc.binary_length(plain).to_numpy())
+        joined = plain.buffers()[2][: word_bounds[-1]].to_pybytes().decode()
+        merged = self._merger.encode_to_numpy(joined, disallowed_special=())
+        id_bounds = np.searchsorted(offsets(self._token_bytes[merged]), word_bounds)
+        alone = pa.array([self._encode_alone(word) for word in others.to_pylist()], _ID_LISTS)
+        ids = pa.concat_arrays([pa.ListArray.from_arrays(id_bounds, merged), alone])
+        ranks = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum())
+        return ids.take(ranks - 1)
+
+    def _encode_alone(self, text: bytes) -> np.ndarray:
+        encoded = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
         return tokenizers.Tokenizer.from_buffer(self._content)
 
     @cached_property
-    def _merger(self) -> tiktoken.Encoding:
+    def _ranks(self) -> dict[bytes, int]:
         # The file writes visible bytes as themselves, and the others as the characters from 256 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         to_bytes = dict(enumerate(hidden, 256))
-        tokens = json.loads(self._content)["model"]["vocab"]
-        ranks = {token.translate(to_bytes).encode("latin-1"): id_ for token, id_ in tokens.items()}
-        return tiktoken.Encoding("pairs", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        tokens = self._tokenizer.get_vocab().items()
+        return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in tokens}
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.array([len(token) for token in sorted(self._ranks, key=self._ranks.get)])
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        ranks = self._ranks
+        return tiktoken.Encoding("pairs", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})

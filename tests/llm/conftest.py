@@ -20,9 +20,9 @@ def staged_plans(monkeypatch):
     """The physical plans of all tables that are staged during a test."""
     plans, materialize = [], corpus.materialize
 
-    def recording(rows):
+    def recording(rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return materialize(rows)
+        return materialize(rows, **options)
 
     monkeypatch.setattr(corpus, "materialize", recording)
     return plans

@@ -22,7 +22,7 @@ from linkscout.llm.vocabularies import BYTE_PAIRS, ID_TYPE, BytePairs, vocabular
 from tests.llm.made_up import documents, odd_texts, sample_rows, with_clashes
 from tests.support import frame, in_order, keyed, rows_of, sample_dir
 
-PARTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'s", "'", "é", "7", "."]
+PARTS = [*" \n\t\x1c\x85\xa0\u2003\u3000'é7.", "  ", "'s"]
 TEXTS = st.lists(st.sampled_from([*PARTS, "the", "<|endoftext|>"]) | st.text(max_size=3))
 EXAMPLES = settings(deadline=None, database=None, derandomize=True, max_examples=500)
 
@@ -60,9 +60,10 @@ def fill_of(placed, capacity: int) -> float:
 
 
 @EXAMPLES
-@given(TEXTS.map("".join))
-def test_ids_are_those_of_the_tokenizers_library(vocabulary, ids_of, text):
-    assert list(np.frombuffer(vocabulary.encode(text.encode()), ID_TYPE)) == ids_of(text)
+@given(st.lists(TEXTS.map("".join), max_size=4))
+def test_ids_are_those_of_the_tokenizers_library(vocabulary, ids_of, texts):
+    encoded = vocabulary.encode([text.encode() for text in texts])
+    assert [list(ids) for ids in encoded] == [ids_of(text) for text in texts]
 
 
 def test_another_kind_of_vocabulary_is_refused():
@@ -89,6 +90,7 @@ def test_the_plan_for_a_trillion_pieces_is_small():
     assert len(shortest_pack_first(histogram, 1024)) <= 3 * 1024
 
 
+@pytest.mark.side_by_side
 def test_all_ids_of_odd_rows_come_back_from_their_sequences(strained, vocabulary, ids_of):
     rows = [*odd_texts(), *[(7, "same short text")] * 40]
     placed = pack_pieces(cut_documents(documents(strained, rows), vocabulary, 100, 0), 100)
@@ -101,6 +103,7 @@ def test_all_ids_of_odd_rows_come_back_from_their_sequences(strained, vocabulary
     assert in_order(found) == in_order(expected_pieces(rows, ids_of, 100))
 
 
+@pytest.mark.side_by_side
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     rows = [(n, 0, n, bytes(4 * n)) for n in (3, 4)]
     placed = frame(spark, rows, "sequence_id bigint, offset bigint, length bigint, ids binary")
@@ -108,6 +111,7 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     assert padded == {3: np.array([0, 0, 0, 9, 9, 9], ID_TYPE).tobytes(), 4: bytes(16)}
 
 
+@pytest.mark.side_by_side
 def test_the_sample_corpus_is_packed_with_little_padding(spark, ids_of):
     placed = queries.packed_pieces(spark, sample_dir("sf0.01"))
     pieces = expected_pieces(sample_rows("documents", "doc_id", "text"), ids_of, 1024)
@@ -117,6 +121,7 @@ def test_the_sample_corpus_is_packed_with_little_padding(spark, ids_of):
     assert fill_of(placed, 1024) > 0.99
 
 
+@pytest.mark.side_by_side
 def test_empty_tables_clashing_columns_and_impossible_lengths(spark):
     assert queries.packing_layout(documents(spark, [])).isEmpty()
     assert fill_of(pack_pieces(with_clashes(frame(spark, [(2,)] * 4, "length int")), 4), 4) == 1
