@@ -42,12 +42,13 @@ def odd_texts(first_id: int = 1000, long_words: int = 60_000) -> list[tuple]:
     """(doc_id, text) with nulls, blanks, a very long text, repeated rows and repeated ids."""
     rng = random.Random(first_id)
     twice, shared = (" ".join(prose(rng, 40)) for _ in range(2))
-    texts = [None, "", " \t\n\v\f\r", "one", "Two words", "two  WORDS", "a\xa0b \x1c c\0d \U0001f912"]
-    texts += [" ".join(prose(rng, long_words)), shared]
+    texts = [None, "", " \t\n\v\f\r", "one", "Two words", "two  WORDS"]
+    texts += ["a\xa0b \x1c c\0d \U0001f912", " ".join(prose(rng, long_words)), shared]
     rows = list(enumerate(texts, first_id))
     rows += [(first_id + 20, twice)] * 2
     rows += [(first_id + 21, " ".join(prose(rng, 30))) for _ in range(2)]
-    return [*rows, (None, shared), (None, " ".join(prose(rng, 30))), (None, None), (-(2**62), "low")]
+    rows += [(None, shared), (None, " ".join(prose(rng, 30))), (None, None)]
+    return [*rows, (-(2**62), "low")]
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

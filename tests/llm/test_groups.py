@@ -3,6 +3,7 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkscout.llm.groups import TILE, components, linked_groups
@@ -20,7 +21,8 @@ def group_numbers(spark, values: dict[int, int], entries: list[tuple]) -> tuple[
 
     def load(wanted):
         texts = [(node, str(value)) for node, value in values.items()]
-        buckets = table.join(wanted, "node").groupBy("node").agg(F.expr("array_agg(bucket) buckets"))
+        buckets = table.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        buckets = buckets.join(wanted, "node")
         return frame(spark, texts, "node bigint, text string").join(buckets, "node")
 
     def link(left, right):
@@ -33,6 +35,7 @@ def group_numbers(spark, values: dict[int, int], entries: list[tuple]) -> tuple[
     return keyed(roots), compared
 
 
+@pytest.mark.side_by_side
 def test_components_of_a_long_chain_a_hub_and_loops(strained):
     rng = random.Random(1)
     chain = rng.sample(range(200), 200)
@@ -40,6 +43,7 @@ def test_components_of_a_long_chain_a_hub_and_loops(strained):
     assert keyed(components(frame(strained, links, "a bigint, b bigint"))) == smaller_roots(links)
 
 
+@pytest.mark.side_by_side
 def test_groups_are_those_of_all_pairs_in_all_buckets(strained):
     rng = random.Random(2)
     values = {node: rng.randrange(150) for node in range(150)}
@@ -52,6 +56,7 @@ def test_groups_are_those_of_all_pairs_in_all_buckets(strained):
     assert group_numbers(strained, values, entries)[0] == smaller_roots(links)
 
 
+@pytest.mark.side_by_side
 def test_a_crowd_of_near_copies_takes_linear_work_in_small_tiles(spark):
     values = {node: 5 for node in range(3000)} | {-1: 80, -2: 81}
     entries = [(node, bucket) for node in values for bucket in range(4)]

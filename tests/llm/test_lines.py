@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ def blocks_of(spark, lines, similarity: LineSimilarity) -> dict[str, list[int]]:
     return keyed(simhash(table, similarity))
 
 
+@pytest.mark.side_by_side
 def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     line = " ".join(prose(random.Random(0), 3000))
     distinct = frame(spark, [(word,) for word in set(line.split())], "word string")
@@ -48,11 +50,15 @@ def test_each_bit_is_the_majority_of_the_distinct_words(spark):
     assert blocks_of(spark, [line], LineSimilarity(blocks=2, block_bits=44)) == {line: expected}
 
 
+@pytest.mark.side_by_side
 def test_edit_similarity_is_exact_whichever_bound_decides(spark):
     rng = random.Random(1)
     long = " ".join(prose(rng, 500))
     pairs = [("abcdéfghij", "abcdéfghiX"), ("abcdéfghi", "abcdéfghX"), ("a", "a" * 30)]
     pairs += [(long, other) for other in (long[1:], long[200:], long[400:], long[::-1])]
+    line = prose(rng, 20)
+    variants = [edited(rng, line, rng.randint(0, 4))[: rng.randint(18, 20)] for _ in range(200)]
+    pairs += {(" ".join(line), " ".join(variant)) for variant in variants}
     similar = edit_similar(F.col("one"), F.col("other"), 0.9)
     found = keyed(frame(spark, pairs, "one string, other string").withColumn("similar", similar))
     assert found == {pair: is_similar(*pair) for pair in pairs}
@@ -82,6 +88,7 @@ def test_one_occurrence_of_each_connected_group_stays(strained, staged_plans):
     assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(staged_plans))
 
 
+@pytest.mark.side_by_side
 def test_odd_rows_keep_their_lines_unless_an_earlier_row_has_them(spark):
     rows = odd_texts(long_words=20_000)
     texts = dict(rows)
@@ -95,5 +102,6 @@ def test_odd_rows_keep_their_lines_unless_an_earlier_row_has_them(spark):
     assert rows_of(found.where("emptied"), "doc.doc_id") == [(None,), (1005,)]
 
 
+@pytest.mark.side_by_side
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

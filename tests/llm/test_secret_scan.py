@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from linkscout import TableStore
 from linkscout.llm import queries
 from linkscout.llm.secret_scan import BASE_RULES, BlobLedger, SecretRule
@@ -29,6 +31,7 @@ def base_findings(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda finding: finding[1])
 
 
+@pytest.mark.side_by_side
 def test_findings_of_random_and_odd_texts(strained, tmp_path):
     rng = random.Random(0)
     parts = ["Token", "ſecret", "api_key", "=", " : ", '"', "AKIA", "AB12CD", "0a1b2c3d" * 2]
@@ -40,6 +43,7 @@ def test_findings_of_random_and_odd_texts(strained, tmp_path):
     assert {kind for _, findings in found for kind, _, _ in findings} == {"assign", "access", "hex"}
 
 
+@pytest.mark.side_by_side
 def test_only_unseen_pairs_of_content_and_rule_version_are_scanned(spark, tmp_path):
     def scan(rules: list[SecretRule], rows: list[tuple]) -> tuple[int, dict]:
         store = TableStore(spark, str(tmp_path))
@@ -60,6 +64,7 @@ def test_only_unseen_pairs_of_content_and_rule_version_are_scanned(spark, tmp_pa
     assert scan([longer_pin, key], history) == (9, stricter)
 
 
+@pytest.mark.side_by_side
 def test_further_rules_add_spans(spark, tmp_path):
     texts = {
         "private_key": "-----BEGIN EXAMPLE PRIVATE KEY-----",
@@ -72,6 +77,7 @@ def test_further_rules_add_spans(spark, tmp_path):
     assert keyed(found, "path", "findings.kind") == {kind: [kind] for kind in texts}
 
 
+@pytest.mark.side_by_side
 def test_the_sample_corpus_is_counted_and_digested(spark):
     expected = []
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
@@ -82,5 +88,6 @@ def test_the_sample_corpus_is_counted_and_digested(spark):
     assert rows_of(queries.secret_findings(spark, sample_dir("sf0.01"))) == expected
 
 
+@pytest.mark.side_by_side
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert BlobLedger(TableStore(spark, str(tmp_path))).scan(documents(spark, [])).isEmpty()
