@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkscout.filesystem import hadoop_path
 from linkscout.llm.corpus import content_address, lookup, one_per, or_empty
 from linkscout.llm.warc_records import build_record, gzip_member, salvage_records, sha1_base32
 from linkscout.llm.words import BATCH_BYTES, small_batches
@@ -38,7 +39,7 @@ _ENTRY_BYTES = 1024
 def write_archives(
     pages: DataFrame, path: str, captured_at: datetime | None = None, file_bytes: int = 64 << 20
 ) -> None:
-    """Write one gzipped record per row of ``pages`` into archives in the new folder ``path``.
+    """Write one record per row of ``pages`` to ``.warc.gz`` files in the new folder ``path``.
 
     Of the pages with equal ``html``, that with the smallest ``page_id`` is a response and the
     others revisit it. An archive holds about ``file_bytes`` of payloads, and none is ever cut.
@@ -66,6 +67,10 @@ def write_archives(
     writer = placed.mapInArrow(lines, "value binary").selectExpr("string(value)").write
     rows_per_file = max(file_bytes // BATCH_BYTES, 1)
     writer.option("maxRecordsPerFile", rows_per_file).text(path, compression="none", lineSep="\0")
+    fs, written = hadoop_path(pages.sparkSession, path)
+    for file in (status.getPath() for status in fs.listStatus(written)):
+        if file.getName().endswith(".txt"):
+            fs.rename(file, written.suffix(f"/{file.getName().removesuffix('.txt')}.warc.gz"))
 
 
 def scan_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:

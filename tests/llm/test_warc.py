@@ -91,7 +91,7 @@ def test_odd_pages_come_back_exactly_from_standard_gzip_files(strained, tmp_path
     rows = [(page_id, urls[n % 3], html) for n, (page_id, html) in enumerate(pages)]
     folder = tmp_path / "archives"
     warc.write_archives(with_clashes(frame(strained, rows, SCHEMAS["pages"])), str(folder))
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*"))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("part-*.warc.gz"))
     assert plain.count(b"\r\nWARC-Target-URI: ") == len(pages) and plain.count(b"\nhot\r") == 2
 
     entries = warc.scan_archives(strained, str(folder))
