@@ -109,4 +109,4 @@ def map_texts(
             columns = [*(batch[field.name] for field in passed), *map(pa.array, derived, types)]
             yield pa.record_batch(columns, names=schema.names)
 
-    return rows.withColumn("text", or_empty().cast("binary")).mapInArrow(run, schema)
+    return rows.withColumn("text", F.expr("nvl(binary(text), X'')")).mapInArrow(run, schema)

@@ -24,12 +24,15 @@ TILE_SIDE = 128
 _ITEM_BYTES = 8192
 
 _LAST_TURN = 2**63 - 1
+_IS_STRAY = f"turn < {_LAST_TURN}"
 
-Load = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 Link = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def linked_groups(entries: DataFrame, load: Load, link: Link) -> DataFrame:
+def linked_groups(
+    entries: DataFrame, load: Step, link: Link, loners: Step | None = None
+) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest of its group (``root``).
 
     Args:
@@ -38,6 +41,8 @@ def linked_groups(entries: DataFrame, load: Load, link: Link) -> DataFrame:
         link: takes the left and the right members of tiles. Of the pairs in one ``TILE`` whose
             roots differ and whose left ``turn`` is the smaller, it returns the two ``root`` values
             of those that are similar, or of enough of them to connect the same groups.
+        loners: takes the members of circles with more strays than fit in a tile, and returns each
+            ``pivot`` and ``node`` that provably has no link among them. These skip the tiles.
     """
     circles = staged(_circles(entries))
     members = staged(circles.join(load(circles.select("node").distinct()), "node"))
@@ -53,7 +58,11 @@ def linked_groups(entries: DataFrame, load: Load, link: Link) -> DataFrame:
     is_stray = F.col("root") != F.coalesce("pivot_root", "pivot")
     turn = F.when(is_stray, F.col("node")).otherwise(_LAST_TURN)
     rest = staged(rooted.withColumn("turn", turn).drop("pivot_root"))
-    return components(_links_in_tiles(rest, f"turn < {_LAST_TURN}", "true", link).union(roots))
+    crowded = rest.where(_IS_STRAY).groupBy("pivot").count().where(f"count > {_tile_side(rest)}")
+    if loners and crowded.count():
+        ruled_out = staged(loners(staged(lookup(rest, crowded, "pivot", how="left_semi"))))
+        rest = rest.join(ruled_out, ["pivot", "node"], "left_anti")
+    return components(_links_in_tiles(rest, _IS_STRAY, "true", link).union(roots))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -82,6 +91,10 @@ def with_group_minimum(nodes: DataFrame, roots: DataFrame, value: str) -> DataFr
     return lookup(grouped, minima, "root").drop("root")
 
 
+def _tile_side(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TILE_SIDE_SETTING, str(TILE_SIDE)))
+
+
 def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
@@ -104,7 +117,7 @@ def _circles(entries: DataFrame) -> DataFrame:
 
 def _links_in_tiles(members: DataFrame, is_left: str, is_right: str, link: Link) -> DataFrame:
     """Let every left member meet every right member of its circle, in tiles of bounded size."""
-    side = int(members.sparkSession.conf.get(TILE_SIDE_SETTING, str(TILE_SIDE)))
+    side = _tile_side(members)
     items = f"greatest(octet_length(text) / {_ITEM_BYTES}, 1)"
     grids = members.groupBy("pivot").agg(
         F.expr(f"ceil(sum(if({is_left}, {items}, 0)) / {side}) AS tile_rows"),

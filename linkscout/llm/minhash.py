@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkscout.llm.corpus import (
     boxed,
     content_address,
+    lookup,
     map_texts,
     one_per,
     row_key,
@@ -45,6 +46,11 @@ class Similarity:
     miss_rate: float = 1e-6
     max_coordinates: int = 384
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in integers, which no rounding can tip."""
+        return Fraction(self.threshold).limit_denominator()
+
     def banding(self) -> tuple[int, int]:
         """The number of bands, and the most coordinates per band that meet the miss rate."""
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -118,7 +124,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         tiles = left.groupBy(*TILE).cogroup(right.groupBy(*TILE))
         return tiles.applyInArrow(lambda a, b: _confirm(a, b, similarity), "a bigint, b bigint")
 
-    roots = linked_groups(nodes.select("node", F.explode("bands").alias("bucket")), load, link)
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    roots = linked_groups(entries, load, link, partial(_loners, similarity=similarity))
     linked = with_group_minimum(nodes.select("node", "doc_id"), roots, "doc_id").drop("doc_id")
     classes = nodes.join(linked, "node", "left").selectExpr("content", "nvl(minimum, doc_id) first")
     return (
@@ -144,17 +151,45 @@ class _Sketcher:
         self.minhash = CirculantMinHash(self.bands * self.rows)
 
     def __call__(self, texts: list[bytes]) -> tuple[list[int], list[np.ndarray]]:
-        words = Words([text.lower() for text in texts])
-        hashes, counts = words.windows(self.width)
-        sets = np.split(hashes, offsets(counts)[1:-1])
-        for short in np.flatnonzero((counts == 0) & (words.counts > 0)):
-            sets[short], _ = Words([texts[short].lower()]).windows(words.counts[short])
-        sizes = [len(found) and 1 + np.count_nonzero(np.diff(np.sort(found))) for found in sets]
+        sets = _hashed_shingles(texts, self.width)
         signatures = np.array([self.minhash.signature(found) for found in sets], np.uint64)
         keys = mix(np.arange(1, self.bands + 1, dtype=np.uint64))
         for row in range(self.rows):
             keys = mix(keys + signatures[:, row :: self.rows])
-        return sizes, list(keys.view(np.int64))
+        return [len(found) for found in sets], list(keys.view(np.int64))
+
+
+def _hashed_shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """The distinct 64-bit hashes of each text's shingles."""
+    words = Words([text.lower() for text in texts])
+    hashes, counts = words.windows(width)
+    sets = [np.sort(found) for found in np.split(hashes, offsets(counts)[1:-1])]
+    for short in np.flatnonzero((counts == 0) & (words.counts > 0)):
+        sets[short], _ = Words([texts[short].lower()]).windows(words.counts[short])
+    return [np.append(found[:1], found[1:][found[1:] != found[:-1]]) for found in sets]
+
+
+def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with too many shingles of their own to reach the threshold with any other.
+
+    Documents that merely share a long passage are settled this way, in linear work.
+    """
+
+    def signed(texts: list[bytes]) -> list[list[np.ndarray]]:
+        return [[it.view(np.int64) for it in _hashed_shingles(texts, similarity.shingle_words)]]
+
+    distinct = one_per(members.select("node", "text"), ["node"])
+    sets = map_texts(distinct, signed, "shingles array<bigint>")
+    holders = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) shingle")
+    sole = holders.groupBy("shingle").agg(F.count("*"), F.min("node"), F.min("size"))
+    own = sole.toDF("shingle", "holders", "node", "size").where("holders = 1")
+    counts = own.groupBy("node", "size").agg(F.count("*").alias("own"))
+    counted = staged(members.select("pivot", "node").join(counts, "node", "left").fillna(0, "own"))
+    fewest = counted.groupBy("pivot").agg(F.min("own").alias("fewest"))
+    most_shared, least_union = F.expr("size - own"), F.expr("size + fewest")
+    ratio = similarity.ratio
+    is_alone = most_shared * ratio.denominator < least_union * ratio.numerator
+    return lookup(counted, fewest, "pivot").where(is_alone).select("pivot", "node")
 
 
 def _confirm(left: pa.Table, right: pa.Table, similarity: Similarity) -> pa.Table:
@@ -166,7 +201,7 @@ def _confirm(left: pa.Table, right: pa.Table, similarity: Similarity) -> pa.Tabl
     width = similarity.shingle_words
     sets = [_numbered_shingles(text, width, numbers) for text in tile["text"].to_pylist()]
     sizes = np.array([len(found) for found in sets])
-    least = Fraction(similarity.threshold).limit_denominator()
+    least = similarity.ratio
     is_right = np.arange(len(tile)) >= len(left)
 
     links = []

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linkscout.llm import queries
+from linkscout.llm import groups, queries
 from linkscout.llm.minhash import (
     CirculantMinHash,
     Similarity,
@@ -32,14 +32,14 @@ def exact_groups(rows: list[tuple], width: int, percent: int) -> list[tuple]:
         for shingle in found:
             holders[shingle].append(row)
     overlapping = {pair for same in holders.values() for pair in combinations(same, 2)}
-    groups = groups_of(
+    linked = groups_of(
         (a, b)
         for a, b in overlapping
         if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))
     )
     result = []
     for row, (doc_id, _) in enumerate(rows):
-        first = min({rows[other][0] for other in groups.get(row, [row])} - {None}, default=None)
+        first = min({rows[other][0] for other in linked.get(row, [row])} - {None}, default=None)
         result.append((doc_id, len(sets[row]), first, doc_id == first))
     return in_order(result)
 
@@ -75,6 +75,7 @@ def test_groups_of_crowds_chains_ties_and_odd_rows(strained):
     at_threshold, below = [numbered, numbered[:19]], [numbered[::-1], numbered[:3:-1]]
     cases = [["É", "x", "Y"], ["É", "X", "y"], ["é", "x", "y"]]
     crowd = [edited(rng, base, rng.randint(0, 4)) for _ in range(70)]
+    crowd += [chain[0][::-1] + prose(rng, rng.randint(4, 30)) for _ in range(40)]
     texts = [" ".join(text) for text in [*crowd, *chain, *at_threshold, *below, *cases]]
     rows = [*zip(rng.sample(range(500), len(texts)), texts), *odd_texts()]
     rows.append((999, max((text or "" for _, text in rows), key=len) + " more"))
@@ -82,6 +83,20 @@ def test_groups_of_crowds_chains_ties_and_odd_rows(strained):
     assert rows_of(found, *COLUMNS) == exact_groups(rows, 3, 85)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_pairwise(spark, monkeypatch):
+    rng, tiled, links_in_tiles = random.Random(5), [], groups._links_in_tiles
+
+    def counting(members, *others):
+        tiled.append(members.groupBy("pivot").count().selectExpr("sum(count * count)").first()[0])
+        return links_in_tiles(members, *others)
+
+    monkeypatch.setattr(groups, "_links_in_tiles", counting)
+    passage = prose(rng, 80)
+    rows = [(n, " ".join(passage + prose(rng, 12))) for n in range(1500)]
+    assert near_duplicates(documents(spark, rows), Similarity(3, 0.85)).where("NOT kept").isEmpty()
+    assert (tiled[-1] or 0) < 10 * len(rows)
+
+
 @pytest.mark.side_by_side
 def test_the_sample_corpus_is_grouped_exactly(spark):
     found = queries.near_duplicate_groups(spark, sample_dir("sf0.01"))
