@@ -55,15 +55,13 @@ _GRAMMAR = {
 }
 
 
-def with_members(rows: DataFrame, keep_valid_bodies: bool = True) -> DataFrame:
-    """Add the ``members`` of each ``body`` as ``object_members`` does, but without any limit.
+def with_members(rows: DataFrame) -> DataFrame:
+    """Add the ``members`` of each ``body`` as ``object_members`` does, but without any limit."""
+    return reread_oversized(materialize(rows.withColumn("members", object_members("body"))))
 
-    The result is materialized. A valid body becomes null unless it is to be kept.
-    """
-    parsed = rows.withColumn("members", object_members("body"))
-    if not keep_valid_bodies:
-        parsed = parsed.withColumn("body", F.when(F.isnull("members"), F.col("body")))
-    parsed = materialize(parsed)
+
+def reread_oversized(parsed: DataFrame) -> DataFrame:
+    """Parse each long ``body`` again that has no ``members``; ``parsed`` is read several times."""
     doubtful = F.expr(f"members IS NULL AND nvl(octet_length(body), 0) >= {_LIMITLESS_BYTES}")
     if parsed.where(doubtful).isEmpty():
         return parsed

@@ -12,7 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscout.functions.json_objects import as_integer_text, as_text, as_text_list, with_members
+from linkscout.functions.json_objects import (
+    as_integer_text,
+    as_text,
+    as_text_list,
+    object_members,
+    reread_oversized,
+)
 from linkscout.operators.ordering import top_per_group
 from linkscout.scratch import materialize
 
@@ -21,13 +27,13 @@ def read_json_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     """``parse_files`` for the files under ``path``, each with its address as ``file_id``."""
     contents = spark.read.format("binaryFile").load(path)
     files = contents.selectExpr("_metadata.file_path AS file_id", "string(content) AS body")
-    parsed = with_members(files, keep_valid_bodies=False)
-    members, rejected = _split(parsed)
+    parsed, listing = _parsed(files), contents._jdf.inputFiles()
+    if parsed.where("body IS NULL").count() == len(listing):
+        members, rejected = _split(parsed)
+        return members, rejected.limit(0)
+
     # Spark lists an empty file but reads no row from it, which would leave it out of quarantine.
-    # Its listing stays in the JVM, and is consulted only if a file is missing.
-    listing, jvm = contents._jdf.inputFiles(), spark._jvm
-    if len(listing) == parsed.count():
-        return members, rejected
+    (members, rejected), jvm = _split(reread_oversized(parsed)), spark._jvm
     addresses = spark._jsparkSession.createDataset(
         jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing),
         jvm.org.apache.spark.sql.Encoders.STRING(),
@@ -42,7 +48,7 @@ def parse_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A member has the columns of its file but for the body, a ``key`` and an undecoded ``value``.
     """
-    return _split(with_members(files, keep_valid_bodies=False))
+    return _split(reread_oversized(_parsed(files)))
 
 
 def name_entries(members: DataFrame) -> DataFrame:
@@ -95,6 +101,12 @@ def read_dictionary(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return materialize(entries.drop("file_id", "spellings", "rank"))
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    """Each file with its ``members`` or, if it has none, still with its ``body``."""
+    parsed = files.withColumn("members", object_members("body"))
+    return materialize(parsed.withColumn("body", F.when(F.isnull("members"), F.col("body"))))
+
+
 def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     about_file = parsed.drop("body", "members").columns
     members = parsed.select(*about_file, F.posexplode("members")).select(

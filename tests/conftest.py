@@ -1,6 +1,7 @@
 """One local Spark session for all tests, which those marked ``side_by_side`` use at once."""
 
 import inspect
+import threading
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -10,6 +11,7 @@ from linkscout.session import local_session
 
 pytest.register_assert_rewrite("tests.support")
 
+LOSSES = 3
 OUTCOME = pytest.StashKey[Future]()
 
 
@@ -32,6 +34,26 @@ def session(request, spark):
     return strained
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Forget all that the executor holds a few times, fewer than Spark retries a stage."""
+    env, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if finished.wait(1.5):
+                return
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                env.blockManager().removeRdd(rdd_id)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(autouse=True)
 def run_side_by_side(request, tmp_path_factory):
     """Run a module's marked tests together when the first is due; each mostly waits for Spark.

@@ -1,35 +1,11 @@
 """Results must not change when shuffle output and cached blocks vanish, as with a lost executor."""
 
-import threading
-
 import pytest
 
 from linkscout.operators.skew import TILE_ROWS_SETTING
 from tests.support import sample_dir
 from tests.test_plans import check
 
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_executors(spark):
-    """Forget all that the executor holds a few times, fewer than Spark retries a stage."""
-    env, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if finished.wait(1.5):
-                return
-            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
-            for rdd_id in spark._jsc.getPersistentRDDs():
-                env.blockManager().removeRdd(rdd_id)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["export_all_relations", "friend_communities"])
 def test_plans_survive(spark, losing_executors, name):
