@@ -72,8 +72,7 @@ def test_passages_are_cut_only_where_the_graph_branches(spark):
     assert unitigs.select("words").distinct().count() == 5
 
 
-@pytest.mark.side_by_side
-def test_the_sample_corpus_loses_exactly_its_repeats(spark):
+def test_the_sample_corpus_loses_exactly_its_repeats(spark, losing_executors):
     expected = [
         (doc_id, size, size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, size, kept in exactly_kept(sample_rows("documents", "doc_id", "text"), 13)
