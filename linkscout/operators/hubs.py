@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkscout.functions.lists import dot
 from linkscout.functions.pairs import within_cap
 from linkscout.operators.ordering import first_allowed, top_per_group, with_global_rank
-from linkscout.operators.skew import spread, tiled_join
+from linkscout.operators.skew import Tiling, spread, tiled_join
 from linkscout.scratch import materialize
 
 # A long run of ranks is listed in pieces of this size, so that no single array is large.
@@ -31,6 +31,9 @@ SUBSET_HUBS = 10
 # A queue up to this length is cut before the shuffle; Spark does that for no greater limit.
 _SHORT_QUEUE = 1000
 
+# The most ways through a hub, for each of which two profiles meet once when compared pairwise.
+_WAYS = 2
+
 _REACHED = ["queue", "needed", "first", "size", "head"]
 
 
@@ -83,6 +86,8 @@ def _reached(ties: DataFrame, cap: int | None) -> DataFrame:
     ties = materialize(ties.join(kinds, "queue"))
     simple, others = ties.where("simple"), ties.where("NOT simple")
     reached = _reached_by_subsets(simple)
+    if reached is None:
+        return _reached_pairwise(ties, ties).where(within_cap("weight", cap))
     if others.isEmpty():
         return reached
     pairwise = _reached_pairwise(others, ties).union(_reached_pairwise(simple, others))
@@ -97,12 +102,14 @@ def _reached_pairwise(seeking: DataFrame, sought: DataFrame) -> DataFrame:
     return met.agg(F.expr("sum(outward * inward) AS weight"))
 
 
-def _reached_by_subsets(ties: DataFrame) -> DataFrame:
+def _reached_by_subsets(ties: DataFrame) -> DataFrame | None:
     """Reach profiles through *classes*: all that have the same inward weights at a set of hubs.
 
     A seeker with those hubs reaches everyone in a class by at least the same weight, and by exactly
     that weight if they share no other hub. So it needs only the first few of each class, and
     nothing of a class that is lighter than one which could fill its queue alone.
+
+    The result is ``None`` if weights vary so much that comparing profiles pairwise costs less.
     """
     own = F.sort_array(F.collect_list(F.struct("hub", "outward", "inward"))).alias("ties")
     profiles = spread(ties, "queue").groupBy(*_REACHED).agg(own)
@@ -111,10 +118,14 @@ def _reached_by_subsets(ties: DataFrame) -> DataFrame:
     classes = listed.groupBy("hubs", "inward").agg(
         F.min("rank").alias("first"), F.count("*").alias("profiles"), F.sum("size").alias("nodes")
     )
-    wants = _subsets(profiles, "outward").select("queue", "needed", "hubs", "outward")
+    wants = materialize(_subsets(profiles, "outward").select("queue", "needed", "hubs", "outward"))
+    classes = materialize(classes)
+    tiling = Tiling.gauge(wants, classes, ["hubs"])
+    if tiling.work > _WAYS * Tiling.gauge(ties, ties, ["hub"]).work:
+        return None
     weight = "aggregate(zip_with(outward, inward, (x, y) -> x * y), 0L, (sum, it) -> sum + it)"
     met = materialize(
-        tiled_join(materialize(wants), materialize(classes), ["hubs"]).selectExpr(
+        tiling.join(wants, classes).selectExpr(
             "queue",
             "needed",
             f"{weight} AS weight",

@@ -69,7 +69,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 @dataclass(frozen=True)
 class Tiling:
-    """How a join is spread: over how many ``tasks``, and in how many bands for its ``hot_keys``.
+    """How a join's ``work`` in rows is spread: over ``tasks``, and in bands for its ``hot_keys``.
 
     The left rows of a hot key are dealt into bands and the right rows likewise. Every left band
     meets every right band in a tile of its own, so each pair of rows meets exactly once whatever
@@ -77,6 +77,7 @@ class Tiling:
     """
 
     keys: list[str]
+    work: float
     tasks: int
     hot_keys: DataFrame | None = None
     hot_key_count: int = 0
@@ -104,7 +105,7 @@ class Tiling:
             loads = materialize(loads)
             work, hot_count = loads.selectExpr("sum(work)", "count(_work)").first()
         hot_keys = loads.where("_work IS NOT NULL").drop("work") if hot_count else None
-        return cls(keys, task_count(left, work), hot_keys, hot_count)
+        return cls(keys, work, task_count(left, work), hot_keys, hot_count)
 
     def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Join all rows of the two sides."""

@@ -26,7 +26,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(params=["whole", "tiled"])
 def session(request, spark):
     """A session as it comes, and one that treats tiny groups as hot and broadcasts nothing."""
-    if request.param == "whole":
+    return session_of_kind(spark, request.param)
+
+
+def session_of_kind(spark, kind: str):
+    if kind == "whole":
         return spark
     strained = spark.newSession()
     strained.conf.set(TILE_ROWS_SETTING, "16")
@@ -58,12 +62,17 @@ def losing_executors(spark):
 def run_side_by_side(request, tmp_path_factory):
     """Run a module's marked tests together when the first is due; each mostly waits for Spark.
 
-    They may take parameters, ``tmp_path``, and fixtures that last at least as long as the module.
+    They may take parameters, ``session``, ``tmp_path``, ``record_property``, and fixtures that last
+    at least as long as the module.
     """
     if not request.node.get_closest_marker("side_by_side") or OUTCOME in request.node.stash:
         return
 
     def argument(item: pytest.Function, name: str):
+        if name == "session":
+            return session_of_kind(request.getfixturevalue("spark"), item.callspec.params[name])
+        if name == "record_property":
+            return lambda *entry: item.user_properties.append(entry)
         if hasattr(item, "callspec") and name in item.callspec.params:
             return item.callspec.params[name]
         if name == "tmp_path":
