@@ -68,8 +68,9 @@ class Band:
         return self.side * (F.col(self.measure) - median) > F.greatest(allowance, F.lit(self.slack))
 
 
+# The slacks leave room for a text that quotes another language, or holds some numbers.
 BANDS = (
-    Band("chars_per_token", side=-1, slack=0.2),
+    Band("chars_per_token", side=-1, slack=0.5),
     Band("chars_per_token", side=1, slack=4.0),
     Band("chars_per_piece", side=-1, slack=0.5, spreads=10.0),
     Band("fallback_share", side=1, slack=0.2),
