@@ -62,7 +62,9 @@ def with_members(rows: DataFrame) -> DataFrame:
 
 def reread_oversized(parsed: DataFrame) -> DataFrame:
     """Parse each long ``body`` again that has no ``members``; ``parsed`` is read several times."""
-    doubtful = F.expr(f"members IS NULL AND nvl(octet_length(body), 0) >= {_LIMITLESS_BYTES}")
+    is_long = F.expr(f"nvl(octet_length(body), 0) >= {_LIMITLESS_BYTES}")
+    is_closed = F.btrim("body", F.lit(" \t\n\r")).endswith("}")
+    doubtful = F.isnull("members") & is_long & is_closed
     if parsed.where(doubtful).isEmpty():
         return parsed
     reread = F.udf(limitless_members, "array<struct<key: string, value: string>>", useArrow=True)
