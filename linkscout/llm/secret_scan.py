@@ -16,7 +16,7 @@ from linkscout.sources.store import Append, TableStore
 
 @dataclass(frozen=True)
 class SecretRule:
-    """Leftmost non-overlapping matches of a ``pattern`` whose ``group`` has ``min_length``."""
+    """The ``group`` of each leftmost non-overlapping match, if it has ``min_length``."""
 
     kind: str
     pattern: str
@@ -29,18 +29,19 @@ class SecretRule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The start and the exclusive end of each whole match, in code points."""
+        """The start and the exclusive end of each secret, in code points."""
         for found in re.finditer(self.pattern, text, re.ASCII):
-            if found.end(self.group) - found.start(self.group) >= self.min_length:
-                yield found.span()
+            start, end = found.span(self.group)
+            if end - start >= self.min_length:
+                yield start, end
 
 
-# Assignments to telling names, cloud access key ids, and long hexadecimal strings.
+# Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=1,
         min_length=8,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
@@ -52,8 +53,8 @@ RULES = (
     *BASE_RULES,
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
-    SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
+    SecretRule("bearer", r"Bearer ([\w.~+/-]{20,}=*)", group=1),
+    SecretRule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", group=1),
 )
 
 _FINDINGS = "findings array<struct<rule: string, start: bigint, end: bigint>>"

@@ -23,7 +23,7 @@ VERSIONS = "path string, revision int, text string"
 
 def base_findings(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, length in PLAIN_RULES
         for match in pattern.finditer(text or "")
         if len(match[group]) >= length
@@ -77,6 +77,16 @@ def test_further_rules_add_spans(spark, tmp_path):
     assert keyed(found, "path", "findings.kind") == {kind: [kind] for kind in texts}
 
 
+@pytest.mark.side_by_side
+def test_a_span_is_the_secret_without_its_name(spark, tmp_path):
+    rows = [("a", 1, f"é token: '{'0f' * 16}'"), ("b", 1, "db://someone:made-up@host.example/")]
+    found = BlobLedger(TableStore(spark, str(tmp_path))).scan(frame(spark, rows, VERSIONS))
+    assert rows_of(found, "path", "findings") == [
+        ("a", [("assign", 10, 42), ("hex", 10, 42)]),
+        ("b", [("url_password", 13, 20)]),
+    ]
+
+
 @pytest.mark.side_by_side
 def test_the_sample_corpus_is_counted_and_digested(spark):
     expected = []
