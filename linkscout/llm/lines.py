@@ -24,6 +24,9 @@ _IRREGULAR_GAP = f"{_GAP}(?:{_GAP}+|(?<! ))"
 # Long lines are first compared in parts of this length.
 _PART_CHARS = 256
 
+# A line with too few words to vote on its blocks is cut into pieces of this length instead.
+_PIECE_CHARS = 3
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -35,11 +38,13 @@ class LineSimilarity:
             pigeonhole principle includes all that differ in fewer bits than there are blocks.
         block_bits: a multiple of 4, up to 44. Unrelated lines rarely meet while 2 to this power
             is well above the number of distinct lines.
+        min_voters: the fewest words, or pieces, left to vote on a block that skips a section.
     """
 
     threshold: float = 0.9
     blocks: int = 4
     block_bits: int = 32
+    min_voters: int = 6
 
     def __post_init__(self) -> None:
         if self.blocks < 1 or self.block_bits not in range(_LANES, _LANES * _LANE_BITS + 1, _LANES):
@@ -81,12 +86,16 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 def simhash(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace the normalised ``text`` by the ``blocks`` of the SimHash of its distinct words.
 
+    A line has as many sections as blocks, and each block skips one of them. One changed word flips
+    many bits of a short line, but it leaves the block that skips it as it was.
+
     The other columns must identify a line.
     """
     keys = [name for name in lines.columns if name != "text"]
     blocks, shifts = range(similarity.blocks), range(similarity.block_bits // _LANES)
-    words = lines.selectExpr(*keys, "explode(array_distinct(split(text, ' '))) AS word")
-    hashed = words.selectExpr(*keys, *[f"xxhash64({b}, word) AS hash_{b}" for b in blocks])
+    hashed = _voters(lines, keys, similarity).selectExpr(
+        *keys, *[f"nvl2(voter_{b}, xxhash64({b}, voter_{b}), NULL) AS hash_{b}" for b in blocks]
+    )
     votes = [
         F.expr(f"sum((shiftright(hash_{b}, {s}) & {_LANE_ONES}) * 2 - {_LANE_ONES}) votes_{b}_{s}")
         for b in blocks
@@ -124,6 +133,30 @@ def edit_similar(one: Column, other: Column, threshold: float) -> Column:
     )
 
 
+def _voters(lines: DataFrame, keys: list[str], similarity: LineSimilarity) -> DataFrame:
+    """The distinct voters on each block, side by side as ``voter_0`` and on, padded with nulls."""
+    blocks, others = range(similarity.blocks), similarity.blocks - 1
+
+    def section(units: str) -> str:
+        return f"int(size({units}) div {similarity.blocks})"
+
+    def suffice(units: str) -> str:
+        return f"{section(units)} * {others} >= {max(similarity.min_voters, 1)}"
+
+    def around_section(block: int) -> str:
+        # Counted from both ends, the voters mostly stay the same when a word is added or removed.
+        before = f"if({suffice('units')}, {section('units')} * {block}, size(units))"
+        after = f"{section('units')} * {others - block}"
+        last = f"slice(units, size(units) - {after} + 1, {after})"
+        return f"array_union(slice(units, 1, {before}), {last})"
+
+    pieces = f"regexp_extract_all(text, '.{{1,{_PIECE_CHARS}}}', 0)"
+    worded = lines.withColumn("words", F.split("text", " "))
+    cut = worded.selectExpr(*keys, f"if({suffice('words')}, words, {pieces}) AS units")
+    voters = F.inline_outer(F.arrays_zip(*[F.expr(around_section(b)) for b in blocks]))
+    return cut.select(*keys, voters.alias(*[f"voter_{b}" for b in blocks]))
+
+
 def _piecewise_distance(pieces: Column, others: Column) -> Column:
     """Enough edits to turn each piece into its counterpart; a lone piece may bring a separator."""
 

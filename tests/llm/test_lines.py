@@ -38,16 +38,45 @@ def blocks_of(spark, lines, similarity: LineSimilarity) -> dict[str, list[int]]:
 
 
 @pytest.mark.side_by_side
-def test_each_bit_is_the_majority_of_the_distinct_words(spark):
-    line = " ".join(prose(random.Random(0), 3000))
-    distinct = frame(spark, [(word,) for word in set(line.split())], "word string")
-    hashes = np.array(distinct.selectExpr("xxhash64(0, word)", "xxhash64(1, word)").collect())
-    expected = [
-        sum(1 << bit for bit in range(44) if (hashes[:, block] >> bit & 1).mean() > 0.5)
-        + (block << 44)
-        for block in range(2)
-    ]
-    assert blocks_of(spark, [line], LineSimilarity(blocks=2, block_bits=44)) == {line: expected}
+def test_each_bit_is_the_majority_of_the_distinct_words_outside_a_section(spark):
+    words, expected = prose(random.Random(0), 3000), []
+    for block, voters in enumerate([words[1000:], words[:1000] + words[2000:], words[:2000]]):
+        distinct = frame(spark, [(word,) for word in set(voters)], "word string")
+        hashes = np.array(distinct.selectExpr(f"xxhash64({block}, word)").collect())
+        bits = [bit for bit in range(44) if (hashes >> bit & 1).mean() > 0.5]
+        expected.append(sum(1 << bit for bit in bits) + (block << 44))
+    line = " ".join(words)
+    assert blocks_of(spark, [line], LineSimilarity(blocks=3, block_bits=44)) == {line: expected}
+
+
+@pytest.mark.side_by_side
+def test_lines_one_edit_apart_meet_and_unrelated_lines_do_not(spark):
+    rng = random.Random(3)
+    originals = [prose(rng, size) for size in range(8, 108) for _ in range(3)]
+    replaced = [(" ".join(words), " ".join(edited(rng, words, 1))) for words in originals]
+    extended, mistyped = [], []
+    for words in originals:
+        at = rng.randint(0, len(words))
+        extended.append((" ".join(words), " ".join([*words[:at], "added", *words[at:]])))
+        short = " ".join("".join(prose(rng, 3)).ljust(7, "o") for _ in range(rng.randint(3, 7)))
+        at = rng.randrange(len(short))
+        mistyped.append((short, f"{short[:at]}7{short[at + 1 :]}"))
+    lines = {line for pair in replaced + extended + mistyped for line in pair}
+    blocks = blocks_of(spark, lines, LineSimilarity())
+
+    def recall(pairs: list[tuple[str, str]]) -> float:
+        return np.mean([bool(set(blocks[one]) & set(blocks[other])) for one, other in pairs])
+
+    assert recall(replaced) == recall(mistyped) == 1 and recall(extended) >= 0.75
+    unrelated = [block for line, _ in replaced + mistyped for block in blocks[line]]
+    assert len(set(unrelated)) == len(unrelated)
+
+
+@pytest.mark.side_by_side
+def test_a_footer_stays_once_whatever_its_year(spark):
+    rows = [(n, f"Copyright {2020 + n} Example Press\n{'abc'[n] * 30}") for n in range(3)]
+    found = keyed(dedup_lines(documents(spark, rows)), "doc.doc_id", "text")
+    assert found == {0: rows[0][1], 1: "b" * 30, 2: "c" * 30}
 
 
 @pytest.mark.side_by_side
