@@ -6,7 +6,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkscout.llm.corpus import lookup, or_empty, self_contained, staged
@@ -103,7 +103,8 @@ def learn_templates(urls: DataFrame, policy: TemplatePolicy) -> DataFrame:
         .withColumn("leaf", F.monotonically_increasing_id())
     )
     steps = _merge_similar(staged(_tree(_generalise(shapes, policy.min_support))), policy.max_z)
-    paths = _reassembled(steps, "leaf").selectExpr("leaf", "array_join(segments, '/') AS template")
+    segments = F.sort_array(F.collect_list(F.struct("depth", "segment")))["segment"]
+    paths = steps.groupBy("leaf").agg(F.array_join(segments, "/").alias("template"))
     templated = staged(shapes.join(paths, "leaf"))
 
     def smoothed(prior: Column) -> Column:
@@ -118,23 +119,21 @@ def learn_templates(urls: DataFrame, policy: TemplatePolicy) -> DataFrame:
 
 
 def _generalise(shapes: DataFrame, min_support: int) -> DataFrame:
-    """Each leaf's ``segments``, with a wildcard for those that are rare at their depth."""
+    """Each leaf's ``segment`` at each ``depth``, or a wildcard where it is rare there."""
     steps = shapes.select(
         "leaf", "host", *_TALLIES, F.posexplode(F.split("shape", "/")).alias("depth", "segment")
     )
     place = ["host", "depth", "segment"]
     support = steps.groupBy(*place).agg(F.sum("pages").alias("support"))
     general = F.expr(f"if(support >= {min_support} OR segment = '', segment, '*')")
-    steps = lookup(steps, support, *place).withColumn("segment", general)
-    return _reassembled(steps, "leaf", "host", *_TALLIES)
+    return lookup(steps, support, *place).withColumn("segment", general)
 
 
-def _tree(leaves: DataFrame) -> DataFrame:
-    """One row per leaf and depth, with the ``segment`` there and a hash of all before it."""
-    before = "transform(segments, (segment, depth) -> xxhash64(host, slice(segments, 1, depth)))"
-    steps = f"posexplode(zip_with(segments, {before}, (segment, parent) -> (segment, parent)))"
-    exploded = leaves.selectExpr("leaf", *_TALLIES, f"{steps} AS (depth, step)")
-    return exploded.select("leaf", *_TALLIES, "depth", "step.*")
+def _tree(steps: DataFrame) -> DataFrame:
+    """Give each step its ``parent``: a running hash of the host and of all segments before it."""
+    before = Window.partitionBy("leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    parent = F.xxhash64("host", F.bit_xor(F.xxhash64("depth", "segment")).over(before))
+    return steps.select("leaf", *_TALLIES, "depth", "segment", parent.alias("parent"))
 
 
 def _merge_similar(steps: DataFrame, max_z: float) -> DataFrame:
@@ -152,10 +151,5 @@ def _merge_similar(steps: DataFrame, max_z: float) -> DataFrame:
     return lookup(steps, merged, "parent", "segment").withColumn("segment", segment)
 
 
-def _reassembled(steps: DataFrame, *keys: str) -> DataFrame:
-    segments = F.sort_array(F.collect_list(F.struct("depth", "segment")))["segment"]
-    return steps.groupBy(*keys).agg(segments.alias("segments"))
-
-
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _TALLIES])
