@@ -12,7 +12,7 @@ from linkscout.llm.corpus import boxed, one_per, row_key, self_contained, staged
 from linkscout.llm.groups import TILE, linked_groups, with_group_minimum
 
 # One 64-bit sum tallies the votes on four bits, in lanes of 11 bits. Votes of +1 and -1 mostly
-# cancel, so a lane serves some 100,000 distinct words. Beyond that it wraps into its neighbour,
+# cancel, so a lane serves some 100,000 distinct pairs. Beyond that it wraps into its neighbour,
 # alike for similar lines, and the sum itself cannot overflow.
 _LANES, _LANE_BITS = 4, 11
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
@@ -47,8 +47,9 @@ class LineSimilarity:
     min_voters: int = 6
 
     def __post_init__(self) -> None:
-        if self.blocks < 1 or self.block_bits not in range(_LANES, _LANES * _LANE_BITS + 1, _LANES):
-            raise ValueError(f"{self} needs at least one block of 4, 8, ... or 44 bits")
+        widths = range(_LANES, _LANES * _LANE_BITS + 1, _LANES)
+        if not 1 <= self.blocks <= 63 or self.block_bits not in widths:
+            raise ValueError(f"{self} needs 1 to 63 blocks of 4, 8, ... or 44 bits")
 
 
 def normalised(line: Column | str) -> Column:
@@ -84,7 +85,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 
 def simhash(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace the normalised ``text`` by the ``blocks`` of the SimHash of its distinct words.
+    """Replace the normalised ``text`` by the ``blocks`` of the SimHash of its distinct word pairs.
 
     A line has as many sections as blocks, and each block skips one of them. One changed word flips
     many bits of a short line, but it leaves the block that skips it as it was.
@@ -93,11 +94,12 @@ def simhash(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     keys = [name for name in lines.columns if name != "text"]
     blocks, shifts = range(similarity.blocks), range(similarity.block_bits // _LANES)
-    hashed = _voters(lines, keys, similarity).selectExpr(
-        *keys, *[f"nvl2(voter_{b}, xxhash64({b}, voter_{b}), NULL) AS hash_{b}" for b in blocks]
-    )
+    ones = [F.expr(f"sum(shiftright(hash, {s}) & {_LANE_ONES}) AS ones_{s}") for s in shifts]
+    # Pairs that vote on the same blocks are counted once, and not once for each block.
+    stretches = _voters(lines, keys, similarity).groupBy(*keys, "ballot")
+    counted = stretches.agg(F.expr(f"count(*) * {_LANE_ONES} AS voters"), *ones)
     votes = [
-        F.expr(f"sum((shiftright(hash_{b}, {s}) & {_LANE_ONES}) * 2 - {_LANE_ONES}) votes_{b}_{s}")
+        F.expr(f"sum(getbit(ballot, {b}) * (2 * ones_{s} - voters)) AS votes_{b}_{s}")
         for b in blocks
         for s in shifts
     ]
@@ -111,7 +113,7 @@ def simhash(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         " | ".join([f"{b << _LANES * _LANE_BITS}L", *[majorities(b, s) for s in shifts]])
         for b in blocks
     ]
-    tallies = hashed.groupBy(*keys).agg(*votes)
+    tallies = counted.groupBy(*keys).agg(*votes)
     return tallies.selectExpr(*keys, f"array({', '.join(numbered)}) AS blocks")
 
 
@@ -134,27 +136,31 @@ def edit_similar(one: Column, other: Column, threshold: float) -> Column:
 
 
 def _voters(lines: DataFrame, keys: list[str], similarity: LineSimilarity) -> DataFrame:
-    """The distinct voters on each block, side by side as ``voter_0`` and on, padded with nulls."""
-    blocks, others = range(similarity.blocks), similarity.blocks - 1
+    """The ``hash`` of each pair of adjacent words, and as a ``ballot`` the blocks it votes on.
 
-    def section(units: str) -> str:
-        return f"int(size({units}) div {similarity.blocks})"
+    A pair counts only where it first occurs, or a repeated phrase would outvote the rest of a line.
+    """
+    blocks, others = similarity.blocks, similarity.blocks - 1
 
     def suffice(units: str) -> str:
-        return f"{section(units)} * {others} >= {max(similarity.min_voters, 1)}"
+        return f"size({units}) div {blocks} * {others} >= {max(similarity.min_voters, 1)}"
 
-    def around_section(block: int) -> str:
+    def vote(block: int) -> str:
         # Counted from both ends, the voters mostly stay the same when a word is added or removed.
-        before = f"if({suffice('units')}, {section('units')} * {block}, size(units))"
-        after = f"{section('units')} * {others - block}"
-        last = f"slice(units, size(units) - {after} + 1, {after})"
-        return f"array_union(slice(units, 1, {before}), {last})"
+        before, after = f"at < section * {block}", f"at > size(pairs) - section * {others - block}"
+        return f"if(section = 0 OR {before} OR {after}, {1 << block}, 0)"
 
     pieces = f"regexp_extract_all(text, '.{{1,{_PIECE_CHARS}}}', 0)"
-    worded = lines.withColumn("words", F.split("text", " "))
-    cut = worded.selectExpr(*keys, f"if({suffice('words')}, words, {pieces}) AS units")
-    voters = F.inline_outer(F.arrays_zip(*[F.expr(around_section(b)) for b in blocks]))
-    return cut.select(*keys, voters.alias(*[f"voter_{b}" for b in blocks]))
+    pairs = "transform(units, (unit, at) -> xxhash64(get(units, at - 1), unit))"
+    ballot = " + ".join(map(vote, range(blocks)))
+    return (
+        lines.withColumn("words", F.split("text", " "))
+        .selectExpr(*keys, f"if({suffice('words')}, words, {pieces}) AS units")
+        .selectExpr(*keys, f"array_distinct({pairs}) AS pairs")
+        .selectExpr("*", f"if({suffice('pairs')}, size(pairs) div {blocks}, 0) AS section")
+        .selectExpr("*", "posexplode_outer(pairs) AS (at, hash)")
+        .selectExpr(*keys, "hash", f"{ballot} AS ballot")
+    )
 
 
 def _piecewise_distance(pieces: Column, others: Column) -> Column:

@@ -38,11 +38,14 @@ def blocks_of(spark, lines, similarity: LineSimilarity) -> dict[str, list[int]]:
 
 
 @pytest.mark.side_by_side
-def test_each_bit_is_the_majority_of_the_distinct_words_outside_a_section(spark):
+def test_each_bit_is_the_majority_of_the_distinct_pairs_outside_a_section(spark):
     words, expected = prose(random.Random(0), 3000), []
-    for block, voters in enumerate([words[1000:], words[:1000] + words[2000:], words[:2000]]):
-        distinct = frame(spark, [(word,) for word in set(voters)], "word string")
-        hashes = np.array(distinct.selectExpr(f"xxhash64({block}, word)").collect())
+    pairs = list(dict.fromkeys(zip([None, *words], words)))
+    section = len(pairs) // 3
+    for block in range(3):
+        voters = pairs[: section * block] + pairs[len(pairs) - section * (2 - block) + 1 :]
+        table = frame(spark, voters, "before string, word string")
+        hashes = np.array(table.selectExpr("xxhash64(before, word)").collect())
         bits = [bit for bit in range(44) if (hashes >> bit & 1).mean() > 0.5]
         expected.append(sum(1 << bit for bit in bits) + (block << 44))
     line = " ".join(words)
@@ -72,6 +75,14 @@ def test_lines_one_edit_apart_meet_and_unrelated_lines_do_not(spark):
     assert len(set(unrelated)) == len(unrelated)
 
 
+@pytest.mark.side_by_side
+def test_a_repeated_phrase_does_not_bring_different_lines_together(spark):
+    rng = random.Random(4)
+    lines = [" ".join(prose(rng, 80) + ["buy", "now"] * 300) for _ in range(100)]
+    blocks = sum(blocks_of(spark, lines, LineSimilarity()).values(), [])
+    assert len(set(blocks)) == len(blocks)
+
+
 @pytest.mark.side_by_side
 def test_a_footer_stays_once_whatever_its_year(spark):
     rows = [(n, f"Copyright {2020 + n} Example Press\n{'abc'[n] * 30}") for n in range(3)]
