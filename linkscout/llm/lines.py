@@ -21,8 +21,8 @@ _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 _GAP = r"[^a-z\p{L}\p{N}\p{M}]"
 _IRREGULAR_GAP = f"{_GAP}(?:{_GAP}+|(?<! ))"
 
-# Long lines are first compared in parts of this length.
-_PART_CHARS = 256
+# Long lines are first compared in parts of this length, and in a band of this many edits.
+_PART_CHARS, _FEW_EDITS = 256, 24
 
 # A line with too few words to vote on its blocks is cut into pieces of this length instead.
 _PIECE_CHARS = 3
@@ -120,19 +120,47 @@ def simhash(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def edit_similar(one: Column, other: Column, threshold: float) -> Column:
     """Whether 1 - edit distance / longer length reaches ``threshold``.
 
-    The exact distance takes quadratic time, and bounds spare it where they can. It is at least the
-    difference in length, and at most the cost of editing word by word, or part by part.
+    The exact distance takes quadratic time, so the common start and end are cut off, which leaves
+    it the same, and bounds spare it where they can. It is at least the difference in length, and at
+    most the cost of rewriting what is left: whole, word by word, or part by part.
     """
     longer = F.greatest(F.length(one), F.length(other))
     allowed = F.floor(F.round(longer * (1 - threshold), 6)).cast("int")
-    words = [F.split(text, " ") for text in (one, other)]
-    parts = [F.regexp_extract_all(t, F.lit(f"(?s).{{1,{_PART_CHARS}}}"), 0) for t in (one, other)]
-    return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(_piecewise_distance(*words) <= allowed, True)
-        .when((longer > 4 * _PART_CHARS) & (_piecewise_distance(*parts) <= allowed), True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
-    )
+
+    def is_close(middles: Column) -> Column:
+        texts = middles[0], middles[1]
+        size = F.greatest(*map(F.length, texts))
+        words = [F.split(text, " ") for text in texts]
+        parts = [F.regexp_extract_all(it, F.lit(f"(?s).{{1,{_PART_CHARS}}}"), 0) for it in texts]
+
+        def within(edits: Column) -> Column:
+            return F.call_function("levenshtein", *texts, edits) >= 0
+
+        return (
+            (size <= allowed)
+            | (_piecewise_distance(*words) <= allowed)
+            | ((size > 16 * _PART_CHARS) & (_piecewise_distance(*parts) <= allowed))
+            | ((allowed > 2 * _FEW_EDITS) & within(F.lit(_FEW_EDITS)))
+            | within(allowed)
+        )
+
+    middles = computed_once(computed_once(F.array(one, other), _reversed_rest), _reversed_rest)
+    too_unequal = F.abs(F.length(one) - F.length(other)) > allowed
+    return F.when(too_unequal, False).otherwise(computed_once(middles, is_close))
+
+
+def _reversed_rest(texts: Column) -> Column:
+    """Two texts without their common start, which is found by halving, and each reversed."""
+
+    def extend(common: Column, bit: Column) -> Column:
+        more = common + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.left(texts[0], more) == F.left(texts[1], more), more).otherwise(common)
+
+    def rests(common: Column) -> Column:
+        return F.transform(texts, lambda text: F.reverse(F.substr(text, common + 1)))
+
+    bits = F.sequence(F.log2(F.octet_length(texts[0]) + 1).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), extend, rests)
 
 
 def _voters(lines: DataFrame, keys: list[str], similarity: LineSimilarity) -> DataFrame:
