@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,9 @@ from linkscout.llm.groups import TILE, linked_groups, with_group_minimum
 _LANES, _LANE_BITS = 4, 11
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 
-# A gap between words that is not already one space. Trying a to z first is faster.
-_GAP = r"[^a-z\p{L}\p{N}\p{M}]"
-_IRREGULAR_GAP = f"{_GAP}(?:{_GAP}+|(?<! ))"
+# A gap between words, from its first character but a space. Ruling out a to z first is faster.
+_GAP = r"[^\p{L}\p{N}\p{M}]"
+_IRREGULAR_GAP = f"[[^ {string.ascii_lowercase}]&&{_GAP}]{_GAP}*"
 
 # Long lines are first compared in parts of this length, and in a band of this many edits.
 _PART_CHARS, _FEW_EDITS = 256, 24
@@ -54,7 +55,12 @@ class LineSimilarity:
 
 def normalised(line: Column | str) -> Column:
     """A line in lower case, with one space between its runs of letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(line), _IRREGULAR_GAP, " "))
+
+    def single_spaced(text: Column) -> Column:
+        return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+
+    spaced = F.regexp_replace(F.lower(line), _IRREGULAR_GAP, " ")
+    return F.trim(computed_once(spaced, single_spaced))
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:

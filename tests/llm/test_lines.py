@@ -8,7 +8,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from linkscout.llm.lines import LineSimilarity, dedup_lines, edit_similar, simhash
+from linkscout.llm.lines import LineSimilarity, dedup_lines, edit_similar, normalised, simhash
 from tests.llm.made_up import documents, edited, groups_of, odd_texts, prose
 from tests.support import frame, in_order, keyed, rows_of
 
@@ -37,6 +37,14 @@ def blocks_of(spark, lines, similarity: LineSimilarity) -> dict[str, list[int]]:
     return keyed(simhash(table, similarity))
 
 
+@pytest.mark.side_by_side
+def test_any_gap_between_words_becomes_one_space(spark):
+    rng, characters = random.Random(5), "aZé7  ,\t\xa0\u0301\U00020000\U0001f912"
+    lines = {"".join(rng.choices(characters, k=n)) for n in range(99)}
+    table = frame(spark, [(line,) for line in lines], "line string")
+    assert keyed(table.withColumn("text", normalised("line"))) == {it: normal(it) for it in lines}
+
+
 @pytest.mark.side_by_side
 def test_each_bit_is_the_majority_of_the_distinct_pairs_outside_a_section(spark):
     words, expected = prose(random.Random(0), 3000), []
