@@ -1,4 +1,8 @@
-"""Fuzzy line deduplication by SimHash and edit distance, in DataFrame functions alone."""
+"""Fuzzy line deduplication by SimHash and edit distance, in DataFrame functions alone.
+
+SimHash blocks settle crowds of close copies without listing their pairs. An exhaustive search then
+finds every link between the groups that this leaves, so the result does not depend on the hashes.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,9 @@ from pyspark.sql import functions as F
 
 from linkscout.functions.columns import computed_once
 from linkscout.llm.corpus import boxed, one_per, row_key, self_contained, staged
-from linkscout.llm.groups import TILE, linked_groups, with_group_minimum
+from linkscout.llm.edit_candidates import allowed_edits, candidate_pairs
+from linkscout.llm.groups import TILE, components, linked_groups, with_group_minimum
+from linkscout.operators.skew import spread
 
 # One 64-bit sum tallies the votes on four bits, in lanes of 11 bits. Votes of +1 and -1 mostly
 # cancel, so a lane serves some 100,000 distinct pairs. Beyond that it wraps into its neighbour,
@@ -31,7 +37,7 @@ _PIECE_CHARS = 3
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two normalised lines count as the same.
+    """When two normalised lines count as the same. Only ``threshold`` affects the result.
 
     Attributes:
         threshold: the least value of 1 - edit distance / length of the longer line.
@@ -51,6 +57,8 @@ class LineSimilarity:
         widths = range(_LANES, _LANES * _LANE_BITS + 1, _LANES)
         if not 1 <= self.blocks <= 63 or self.block_bits not in widths:
             raise ValueError(f"{self} needs 1 to 63 blocks of 4, 8, ... or 44 bits")
+        if not 0 < self.threshold <= 1:
+            raise ValueError(f"{self} needs a threshold above 0 and up to 1")
 
 
 def normalised(line: Column | str) -> Column:
@@ -131,7 +139,7 @@ def edit_similar(one: Column, other: Column, threshold: float) -> Column:
     most the cost of rewriting what is left: whole, word by word, or part by part.
     """
     longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(F.round(longer * (1 - threshold), 6)).cast("int")
+    allowed = allowed_edits(longer, threshold)
 
     def is_close(middles: Column) -> Column:
         texts = middles[0], middles[1]
@@ -211,27 +219,34 @@ def _piecewise_distance(pieces: Column, others: Column) -> Column:
 @self_contained
 def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document ``key``: the numbers of the lines ``kept``, and whether any ``has_words``."""
-    texts = docs.select(row_key(), "text")
-    signed = simhash(_first_occurrences(texts), similarity)
-    nodes = staged(
-        signed.selectExpr(
-            "monotonically_increasing_id() AS node",
-            "struct(doc_id, version) AS key",
-            "line",
-            "has_words",
-            "blocks",
-        )
+    firsts = _first_occurrences(docs.select(row_key(), "text")).selectExpr(
+        "monotonically_increasing_id() AS node",
+        "struct(doc_id, version) AS key",
+        "line",
+        "has_words",
+        "text",
+        "length(text) AS size",
+    )
+    nodes = staged(firsts, compression="zstd")
+    lines = nodes.where("has_words").select("node", "text", "size")
+    roots = _completed_groups(lines, _simhash_groups(lines, similarity), similarity.threshold)
+    ordered = nodes.selectExpr("node", "struct(key.doc_id IS NULL AS last, key, line) AS place")
+    later = with_group_minimum(ordered, roots, "place").where("place != minimum")
+    return (
+        nodes.join(later, "node", "left_anti")
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(line)) AS kept"), F.expr("any(has_words) has_words"))
     )
 
+
+@self_contained
+def _simhash_groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """(``node``, ``root``) for the groups of similar lines that share SimHash blocks."""
+    texts = lines.select("node", "text")
+    signed = staged(simhash(texts.repartition("node"), similarity))
+
     def load(wanted: DataFrame) -> DataFrame:
-        places = F.collect_list(F.struct("node", "blocks", "line")).alias("places")
-        sought = texts.join(nodes.join(wanted, "node").groupBy("key").agg(places), "key")
-        found = computed_once(
-            F.split("text", "\n"),
-            lambda lines: F.transform("places", lambda at: at.withField("text", lines[at["line"]])),
-        )
-        distinct = one_per(sought.select(F.inline_outer(found)), ["node"])
-        return staged(distinct.select("node", "blocks", normalised("text").alias("text")))
+        return staged(signed.join(wanted, "node").join(texts, "node"))
 
     def link(left: DataFrame, right: DataFrame) -> DataFrame:
         due = F.expr("a.turn < b.turn AND a.root != b.root AND arrays_overlap(a.blocks, b.blocks)")
@@ -239,15 +254,35 @@ def _surviving_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         pairs = left.alias("a").join(right.alias("b").hint("merge"), TILE)
         return pairs.where(due & similar).select("a.root", "b.root")
 
-    entries = nodes.where("has_words").select("node", F.explode("blocks").alias("bucket"))
-    roots = linked_groups(entries, load, link)
-    ordered = nodes.selectExpr("node", "struct(key.doc_id IS NULL AS last, key, line) AS place")
-    later = with_group_minimum(ordered, roots, "place").where("place != minimum")
-    return (
-        nodes.join(later, "node", "left_anti")
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list(line)) AS kept"), F.expr("any(has_words) has_words"))
-    )
+    return linked_groups(signed.select("node", F.explode("blocks").alias("bucket")), load, link)
+
+
+@self_contained
+def _completed_groups(lines: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """The groups ``roots``, merged and extended by every pair of similar ``lines``."""
+
+    def rooted(rows: DataFrame, known: DataFrame, node: str, root: str) -> DataFrame:
+        joined = rows.join(known.toDF(node, root), node, "left")
+        return joined.withColumn(root, F.coalesce(root, node))
+
+    texts = staged(rooted(lines, roots, "node", "root"), compression="zstd")
+    pairs = candidate_pairs(texts, threshold)
+    ends = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
+    involved = staged(texts.join(ends, "node").select("node", "text"))
+
+    def merged(known: DataFrame, due: DataFrame) -> DataFrame:
+        both = due.join(involved, "node").join(involved.toDF("other", "other_text"), "other")
+        similar = edit_similar(F.col("text"), F.col("other_text"), threshold).alias("similar")
+        # As a filter, the comparison would be pushed back into the join, before it is spread.
+        judged = staged(spread(both, "node", "other").select("node", "other", similar))
+        return components(judged.where("similar").select("node", "other").union(known))
+
+    # One partner for each line links most of a crowd, whose other pairs then need no comparison.
+    tried = staged(pairs.groupBy("node").agg(F.min("other").alias("other")))
+    roots = merged(roots, tried)
+    rest = pairs.join(tried, ["node", "other"], "left_anti")
+    rest = rooted(rooted(rest, roots, "node", "root"), roots, "other", "other_root")
+    return merged(roots, rest.where("root != other_root").select("node", "other"))
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from linkscout.llm.lines import LineSimilarity, dedup_lines, edit_similar, normalised, simhash
+from linkscout.operators.skew import TILE_ROWS_SETTING
 from tests.llm.made_up import documents, edited, groups_of, odd_texts, prose
 from tests.support import frame, in_order, keyed, rows_of
 
@@ -37,6 +38,50 @@ def blocks_of(spark, lines, similarity: LineSimilarity) -> dict[str, list[int]]:
     return keyed(simhash(table, similarity))
 
 
+def with_typos(rng: random.Random, line: str, edits: int, kinds: str) -> str:
+    """Made-up damage for the tests: evenly spread insertions, deletions or substitutions."""
+    for at in [len(line) * (2 * n + 1) // (2 * edits) for n in reversed(range(edits))]:
+        kind, letter = rng.choice(kinds), rng.choice("7ж\U00020000")
+        line = line[:at] + letter * (kind != "d") + line[at + (kind != "i") :]
+    return normal(line)
+
+
+def assert_same_as_all_pairs(spark, lines: list[str], percent: int = 90) -> None:
+    rows = list(enumerate(dict.fromkeys(lines)))
+    table = frame(spark, rows, "n long, text string")
+    pairs = table.crossJoin(F.broadcast(table.toDF("m", "other"))).where("n < m")
+    longer = "greatest(length(text), length(other))"
+    similar = pairs.where(f"100 * levenshtein(text, other) <= {100 - percent} * {longer}")
+    later = {n for n, group in groups_of(rows_of(similar, "n", "m")).items() if n > min(group)}
+    found = dedup_lines(documents(spark, rows), LineSimilarity(threshold=percent / 100))
+    assert len(rows) / 4 < len(later)
+    assert {n for (n,) in rows_of(found.where("n_removed = 1"), "doc.doc_id")} == later
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("percent", [90, 70])
+def test_edits_scattered_up_to_the_threshold_are_all_found(spark, percent):
+    rng, lines = random.Random(6), []
+    for size in [*range(8, 30), 40, 60, 100]:
+        for kinds in ("i", "d", "s", "ids"):
+            line = " ".join(prose(rng, size))
+            most = len(line) * (100 - percent) // (percent if kinds == "i" else 100)
+            lines += [line, *[with_typos(rng, line, most + more, kinds) for more in (0, 1)]]
+        line = " ".join(prose(rng, size))
+        most = len(line) * (100 - percent) // 100
+        lines += [line, normal(line[most:]), normal(line[:-most])]
+        lines += [normal(("7" * (most // 2) + line)[: len(line)])]
+    assert_same_as_all_pairs(spark, lines, percent)
+
+
+@pytest.mark.side_by_side
+def test_lines_of_one_length_meet_across_many_tiles(spark):
+    session, rng = spark.newSession(), random.Random(7)
+    session.conf.set(TILE_ROWS_SETTING, "80")
+    lines = [" ".join(prose(rng, 30))[:69] + "x" for _ in range(50)]
+    assert_same_as_all_pairs(session, lines + [with_typos(rng, it, 7, "s") for it in lines])
+
+
 @pytest.mark.side_by_side
 def test_any_gap_between_words_becomes_one_space(spark):
     rng, characters = random.Random(5), "aZé7  ,\t\xa0\u0301\U00020000\U0001f912"
@@ -118,10 +163,8 @@ def test_one_occurrence_of_each_connected_group_stays(strained, staged_plans):
     pool = [" ".join(edited(rng, rng.choice(bases), rng.randint(0, 3))) for _ in range(90)]
     pool += [" ".join(bases[0][::-1]), " ".join(bases[1]).upper() + "!", "", "-- * --"]
     rows = [(n, "\n".join(rng.choices(pool, k=rng.randint(1, 6)))) for n in range(60)]
-    blocks = blocks_of(strained, {normal(line) for line in pool} - {""}, similarity)
-    used = blocks.keys() & {normal(line) for _, text in rows for line in text.split("\n")}
-    met = [(a, b) for a, b in combinations(used, 2) if set(blocks[a]) & set(blocks[b])]
-    groups = groups_of(pair for pair in met if is_similar(*pair))
+    used = {normal(line) for _, text in rows for line in text.split("\n")} - {""}
+    groups = groups_of(pair for pair in combinations(used, 2) if is_similar(*pair))
     assert len(groups) > 15
 
     seen, expected = set(), []
