@@ -4,7 +4,8 @@ An edit spoils at most one segment of the longer text, so with k edits all but k
 the shorter one, near their own place (Li et al., "Pass-Join", 2011). No similar pair is missed.
 
 Segments are short, and some recur by chance. Few such pairs come out, since at least two segments
-must recur, but the work grows with the square of the number of texts of about one length.
+must recur, but the work grows with the square of the number of texts of about one length. Texts
+that allow a single edit would have the shortest segments, and meet by deleting a character instead.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscout.llm.corpus import staged
-from linkscout.operators.skew import tile_rows
+from linkscout.operators.skew import tile_rows, tiled_join
 
 _SPARE_SEGMENTS = 2
 
@@ -65,7 +66,7 @@ def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """
     spark = texts.sparkSession
     texts = texts.withColumn("edits", allowed_edits(F.col("size"), threshold))
-    found = [spark.range(0).selectExpr("id AS node", "id AS other")]
+    found = [staged(_one_edit_apart(texts))]
     bands = _bands(texts)
     tiles = bands[-1].end_tile if bands else 0
     step = _TILES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -75,6 +76,19 @@ def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _one_edit_apart(texts: DataFrame) -> DataFrame:
+    """The pairs that allow one edit, and are equal once each has lost at most one character."""
+    # The last place lies past the end, and leaves the text whole.
+    shortened = "concat(left(text, at), substring(text, at + 2))"
+    keys = staged(
+        texts.where("edits <= 1")
+        .selectExpr("*", "explode(sequence(if(edits = 1, 0, size), size)) AS at")
+        .selectExpr("node", "root", f"xxhash64({shortened}) AS key")
+    )
+    pairs = tiled_join(keys, keys.toDF("other", "other_root", "key"), ["key"])
+    return pairs.where("node > other AND root != other_root").select("node", "other").distinct()
+
+
 def _bands(texts: DataFrame) -> list[_Band]:
     """Cut the lengths into bands of one tile's worth, or of many where a single length has more."""
     # There are few lengths: n different ones take n * n / 2 characters.
@@ -87,7 +101,7 @@ def _bands(texts: DataFrame) -> list[_Band]:
 
     widths, runs, filled = {}, [], 0
     for at, (size, edits, chars) in enumerate(lengths):
-        if edits < 1:
+        if edits <= 1:
             continue
         width = widths.setdefault(edits, max(size // (edits + _SPARE_SEGMENTS), 1))
         if not runs or runs[-1][0] != width or filled + chars > min(capacity(width), share):

@@ -74,6 +74,21 @@ def test_edits_scattered_up_to_the_threshold_are_all_found(spark, percent):
     assert_same_as_all_pairs(spark, lines, percent)
 
 
+@pytest.mark.side_by_side
+def test_short_lines_are_found_whatever_the_edit_and_its_place(spark):
+    # Made-up page furniture; the last pair has seven and eight words.
+    lines = ["9 comments posted under this article", "10 comments posted under this article"]
+    lines += ["subscribe to our weekly newsletter", "subscribe to your weekly newsletter"]
+    lines += ["send this story to friend by mail", "send this story to a friend by mail"]
+    rng = random.Random(8)
+    for size in range(8, 23):
+        for at in range(size):
+            for added, dropped in (("ж", 0), ("", 1), ("ж", 1)):
+                line = "".join(prose(rng, size))[:size]
+                lines += [line, line[:at] + added + line[at + dropped :]]
+    assert_same_as_all_pairs(spark, lines)
+
+
 @pytest.mark.side_by_side
 def test_lines_of_one_length_meet_across_many_tiles(spark):
     session, rng = spark.newSession(), random.Random(7)
