@@ -65,6 +65,26 @@ def test_latent_suggestions_fill_every_list_that_can_be_filled(spark, tmp_path):
         assert len(set(offered) & eligible) == len(offered) == min(4, len(eligible))
 
 
+def test_a_hub_costs_latent_suggestions_no_further_pass_across_tiles(spark, monkeypatch):
+    session, scored, score = spark.newSession(), [], LatentLinkModel._scored
+    session.conf.set("spark.linkscout.tileRows", "1500")
+    adjacency = adjacency_of(counts_of(session, [("hub", f"leaf{n}") for n in range(600)]))
+    traits = latent_links.embed_nodes(adjacency, iterations=1)
+    model = LatentLinkModel(traits, NumericModel(0.0, dict(zip(FEATURES, (4.0, 1.0)))))
+    leaves = traits.where("node != 'hub'").select("node")
+    strangers = leaves.toDF("a_node").crossJoin(leaves.toDF("b_node")).where("a_node != b_node")
+    rank = "row_number() OVER (PARTITION BY a_node ORDER BY score DESC, b_node) AS rank"
+    expected = rows_of(model.score(strangers).selectExpr("*", rank).where("rank <= 4"))
+
+    def counting(self, compared):
+        scored.append(compared.where("'hub' IN (a_node, b_node) OR a_node = b_node").count())
+        return score(self, compared)
+
+    monkeypatch.setattr(LatentLinkModel, "_scored", counting)
+    assert rows_of(model.suggest(adjacency), "node", "other", "score", "rank") == expected
+    assert scored == [0]
+
+
 @pytest.mark.parametrize("weights", [None, (-3.0, -0.5)], ids=["learned", "reversed"])
 def test_latent_suggestions_are_the_models_best_of_all_pairs(spark, monkeypatch, weights):
     monkeypatch.setattr(latent_links, "FIRST_VISITS", 3)
