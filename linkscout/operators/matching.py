@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.operators.skew import lookup_side, spread
+from linkscout.operators.sieve import sparse_lookup
+from linkscout.operators.skew import spread
 from linkscout.scratch import materialize
 
 # A text is looked for by its first bytes: as many as the greatest of these that it has.
@@ -89,8 +90,7 @@ def _likely_substrings(texts: DataFrame, names: DataFrame) -> DataFrame:
     by_anchor = texts.selectExpr("binary(text) AS bytes").groupBy(leading_anchor(F.col("bytes")))
     anchors = materialize(by_anchor.agg(F.collect_set(F.length("bytes")).alias("lengths")))
     return (
-        name_anchors(searchable_names(names))
-        .join(lookup_side(anchors, anchors.count()), "anchor")
+        sparse_lookup(name_anchors(searchable_names(names)), anchors, "anchor")
         .selectExpr("*", "explode(lengths) AS size")
         .where("start + size - 1 <= length(bytes)")
         .selectExpr("string(substr(bytes, start, size)) AS text", "name", "code")
