@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from linkscout.operators.literature import named_codes
 from linkscout.operators.search import shadowed_names
 from tests.support import frame, rows_of
 
@@ -57,3 +58,14 @@ def test_a_large_dictionary_is_not_shuffled_once_per_character(large, tmp_path,
         found = rows_of(shadowed_names(frame(large, rows, "name string, code string")))
     assert found == [(words[0], words[0], *rows[-1])]
     assert moved["rows"] < 20 * len(rows)
+
+
+def test_phrases_that_name_nothing_are_not_shuffled(large, tmp_path):
+    words = made_up_words(20_000, 8)
+    sentences = [(at, " ".join(words[at : at + 100])) for at in range(0, len(words), 100)]
+    names = [(" ".join(words[100 * n : 101 * n]), str(n)) for n in range(1, 6)]
+    mentions = frame(large, sentences, "mention_id long, sentence string")
+    with traffic(large, tmp_path) as moved:
+        found = rows_of(named_codes(mentions, frame(large, names, "name string, code string")))
+    assert found == [(100 * n, str(n)) for n in range(1, 6)]
+    assert moved["rows"] < 5 * len(sentences)
