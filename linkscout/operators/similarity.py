@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,20 @@ SIMILARITY = "jaccard_sim"
 LISTED_DEGREE = 128
 
 
-def common_neighbors(sized_pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+def common_neighbors(
+    sized_pairs: DataFrame,
+    adjacency: DataFrame,
+    passed: Sequence[str] = (),
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """One row per pair and ``neighbor`` that both its ends have.
 
     ``sized_pairs`` also holds ``a_degree`` and ``b_degree``. Only the end with fewer neighbours is
     expanded, and each of them is looked up at the other end, so pairing a hub with a leaf costs
     what the leaf costs. Further adjacency columns come along as ``near_*`` and ``far_*``.
+
+    So do the columns ``passed`` of the pairs. ``condense`` may filter the expanded rows and shrink
+    their ``near_*`` values, before they are shuffled to the other end.
     """
     carried = [name for name in adjacency.columns if name not in ("node", "neighbor")]
 
@@ -36,12 +46,15 @@ def common_neighbors(sized_pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
         "a_degree <= b_degree AS from_a",
         "if(from_a, a_node, b_node) AS near",
         "if(from_a, b_node, a_node) AS far",
+        *passed,
     )
     probes = tiled_join(oriented, seen_from("near"), ["near"])
+    probes = condense(probes) if condense else probes
     return probes.join(seen_from("far"), ["far", "neighbor"]).selectExpr(
         "if(from_a, near, far) AS a_node",
         "if(from_a, far, near) AS b_node",
         "neighbor",
+        *passed,
         *[f"{end}_{name}" for name in carried for end in ("near", "far")],
     )
 

@@ -87,13 +87,17 @@ def start_confirmations(
         seen = materialize(arrived.groupBy(*pair_of("src", "dst")).agg(first_batch))
         seen_before = store.read(REPORTED, like=seen, among=seen.select(*PAIR))
         fresh = materialize(seen.join(seen_before, PAIR, "left_anti"))
-        steps, ends = directed_steps(arrived), nodes_of(fresh.select(*PAIR).toDF("src", "dst"))
-        logged = store.read(STEP_LOG, like=steps, among=ends)
-        around = logged.unionByName(steps.join(ends, "node", "left_semi"))
+        (latest,) = arrived.agg(F.max("batch_no")).first()
+        timelines = materialize(_timelines(arrived, ["src", "dst"], fresh))
+        log = _log_entries(timelines, F.lit(latest).cast(arrived.schema["batch_no"].dataType))
+        steps = directed_steps(timelines)
+        if STEP_LOG in store:
+            logged = store.read(STEP_LOG, among=nodes_of(fresh.select(*PAIR).toDF("src", "dst")))
+            steps = steps.unionByName(_timelines(logged, ["node", "neighbor", "forward"], fresh))
         return {
-            ALERTS: Append(_confirmations(fresh, around).where(within_cap("prior_weight", cap))),
+            ALERTS: Append(_confirmations(fresh, steps).where(within_cap("prior_weight", cap))),
             REPORTED: Append(fresh, index_by=PAIR),
-            STEP_LOG: Append(steps, index_by=["node"]),
+            STEP_LOG: Append(directed_steps(log), index_by=["node"]),
             PROGRESS: Replace(arrived.agg(F.max("batch_no").alias("batch_no"))),
         }
 
@@ -112,24 +116,46 @@ def _require_order(arrived: DataFrame, reached: int | None) -> None:
         )
 
 
-def _confirmations(fresh: DataFrame, steps: DataFrame) -> DataFrame:
-    """The ``fresh`` pairs with their walks over those ``steps`` that belong to earlier batches."""
-    # All that precedes this micro-batch is equally old, which keeps an edge's timeline short.
+def _timelines(counts: DataFrame, link: list[str], fresh: DataFrame) -> DataFrame:
+    """Each ``link`` with the ``timeline`` of its edges by batch."""
+    # All that precedes the fresh pairs is equally old, which keeps an edge's timeline short.
     long_ago = fresh.agg(F.min("confirmed_batch").cast("long") - 1).scalar()
-    step = ["node", "neighbor", "forward"]
-    timelines = (
-        steps.withColumn("batch_no", F.greatest("batch_no", long_ago))
-        .repartition(*step)
-        .groupBy(*step, "batch_no")
+    return (
+        counts.withColumn("batch_no", F.greatest("batch_no", long_ago))
+        .repartition(*link)
+        .groupBy(*link, "batch_no")
         .agg(F.sum("edges").alias("edges"))
-        .groupBy(*step)
-        .agg(F.collect_list(F.struct("batch_no", "edges")).alias("timeline"))
+        .groupBy(*link)
+        .agg(F.sort_array(F.collect_list(F.struct("batch_no", "edges"))).alias("timeline"))
     )
-    walks = _edges_before("near_timeline") * _edges_before("far_timeline")
-    routes = paths_between(fresh, timelines).join(fresh, PAIR)
+
+
+def _log_entries(timelines: DataFrame, latest: Column) -> DataFrame:
+    """Edge counts of the ``latest`` batch, which may still go on, and of all before it as one."""
+    current = _total(F.filter("timeline", lambda entry: entry["batch_no"] == latest))
+    eras = [(F.try_subtract(latest, F.lit(1)), _total("timeline") - current), (latest, current)]
+    entries = [F.struct(batch.alias("batch_no"), edges.alias("edges")) for batch, edges in eras]
+    return timelines.select("src", "dst", F.inline(F.array(*entries))).where("edges > 0")
+
+
+def _confirmations(fresh: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``fresh`` pairs with their walks over those ``steps`` that belong to earlier batches.
+
+    A step's timeline may come in several parts, whose walks add up.
+    """
+
+    def count_near_edges(probes: DataFrame) -> DataFrame:
+        counted = probes.where("near_timeline[0].batch_no < confirmed_batch")
+        return counted.withColumn("near_timeline", _edges_before("near_timeline"))
+
+    routes = paths_between(fresh, steps, ["confirmed_batch"], count_near_edges)
+    walks = F.col("near_timeline") * _edges_before("far_timeline")
     return routes.groupBy(*PAIR, "confirmed_batch").agg(F.sum(walks).alias("prior_weight"))
 
 
 def _edges_before(timeline: str) -> Column:
-    earlier = F.filter(timeline, lambda entry: entry["batch_no"] < F.col("confirmed_batch"))
-    return F.aggregate(earlier, F.lit(0).cast("long"), lambda total, entry: total + entry["edges"])
+    return _total(F.filter(timeline, lambda entry: entry["batch_no"] < F.col("confirmed_batch")))
+
+
+def _total(timeline: Column | str) -> Column:
+    return F.aggregate(timeline, F.lit(0).cast("long"), lambda total, entry: total + entry["edges"])

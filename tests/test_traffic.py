@@ -9,7 +9,8 @@ import pytest
 
 from linkscout.operators.literature import named_codes
 from linkscout.operators.search import shadowed_names
-from tests.support import frame, rows_of
+from linkscout.plans import streams, streams_sql
+from tests.support import assert_matches_sql, frame, rows_of, sample_dir
 
 
 @pytest.fixture
@@ -69,3 +70,10 @@ def test_phrases_that_name_nothing_are_not_shuffled(large, tmp_path):
         found = rows_of(named_codes(mentions, frame(large, names, "name string, code string")))
     assert found == [(100 * n, str(n)) for n in range(1, 6)]
     assert moved["rows"] < 5 * len(sentences)
+
+
+def test_confirmations_carry_counts_instead_of_timelines(large, tmp_path):
+    with traffic(large, tmp_path) as moved:
+        alerts = streams.stream_confirmed_predictions(large, sample_dir("sf0.01"))
+    assert_matches_sql(alerts, streams_sql.STREAM_CONFIRMED_PREDICTIONS, sample_dir("sf0.01"))
+    assert moved["bytes"] < 8_500_000
