@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero, stack
+from linkscout.functions.columns import named, or_zero, stack
 from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
 from linkscout.operators.edges import by_end, directed_steps, with_both_ends
 from linkscout.operators.evaluation import weights_by_side
-from linkscout.operators.ordering import top_per_group
+from linkscout.operators.ordering import top_per_group, with_global_rank
 from linkscout.operators.skew import tiled_join
 from linkscout.operators.walks import pair_counts
 from linkscout.scratch import materialize
 
-_GREATEST_HASH = 2**63 - 1
+_LAST_PLACE = 2**31 - 1
 _COUNTERS_PER_HEAVY_PAIR = 64
 
 
@@ -24,24 +24,41 @@ def estimate_overlap(relations: DataFrame, sketch_size: int = 256) -> DataFrame:
     A node is summed up by the smallest hashes of its neighbours. Up to the lower of two nodes'
     cut-offs both summaries are complete, and so a uniform sample of their union. The standard
     error is at most ``0.5 / sqrt(sketch_size)``, and 0 when both nodes fit.
+
+    A hash is replaced by its place among those of all nodes, which has half its size, and only the
+    shorter of a pair's summaries travels with it.
     """
-    relations = materialize(relations)
-    hashed = by_end(relations.select(*PAIR)).select("node", F.xxhash64("neighbor").alias("h"))
-    cutoff = F.when(F.count("*") == sketch_size, F.max("h")).otherwise(_GREATEST_HASH)
+    relations = materialize(relations, compression="zstd")
+    nodes = materialize(by_end(relations.select(*PAIR)).groupBy("node").count())
+    places = with_global_rank(nodes, [F.xxhash64("node"), "node"])
+    placed = with_both_ends(relations, places.selectExpr("node", "count", "int(rank) AS place"))
+    carried = [named(name) for name in relations.drop(*PAIR).columns]
+    ends = ["if(_from_a, a_place, b_place) AS near", "if(_from_a, b_place, a_place) AS far"]
+    oriented = placed.select(*carried, *map(F.expr, ["a_count <= b_count AS _from_a", *ends]))
+    pairs = materialize(oriented, compression="zstd")
+
+    adjacency = by_end(pairs.select("near", "far").toDF(*PAIR), "place", "h")
+    cutoff = F.when(F.count("*") == sketch_size, F.max("h")).otherwise(_LAST_PLACE)
     sketches = materialize(
-        top_per_group(hashed, ["node"], ["h"], sketch_size)
-        .groupBy("node")
+        top_per_group(adjacency, ["place"], ["h"], sketch_size)
+        .groupBy("place")
         .agg(F.collect_list("h").alias("hashes"), cutoff.alias("cutoff"))
+        .join(places.selectExpr("int(rank) AS place", "node"), "place")
     )
 
+    def at(end: str) -> DataFrame:
+        return sketches.toDF(end, *[f"{end}_{name}" for name in sketches.columns[1:]])
+
     def sampled(own: str, other: str) -> Column:
         limit = F.col(f"{other}_cutoff")
         clipped = F.size(F.filter(f"{own}_hashes", lambda h: h <= limit))
         return F.when(F.col(f"{own}_cutoff") <= limit, F.size(f"{own}_hashes")).otherwise(clipped)
 
-    both = with_both_ends(relations, sketches)
-    shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    estimate = shared / (sampled("a", "b") + sampled("b", "a") - shared)
+    names = {"a_node": "near_node, far_node", "b_node": "far_node, near_node"}
+    both = pairs.join(at("near"), "near").join(at("far"), "far")
+    both = both.withColumns({end: F.expr(f"if(_from_a, {it})") for end, it in names.items()})
+    shared = F.size(F.array_intersect("near_hashes", "far_hashes"))
+    estimate = shared / (sampled("near", "far") + sampled("far", "near") - shared)
     return both.select(*relations.columns, estimate.alias("jaccard_estimate"))
 
 

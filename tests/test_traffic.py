@@ -9,6 +9,7 @@ import pytest
 
 from linkscout.operators.literature import named_codes
 from linkscout.operators.search import shadowed_names
+from linkscout.operators.sketches import estimate_overlap
 from linkscout.plans import streams, streams_sql
 from tests.support import assert_matches_sql, frame, rows_of, sample_dir
 
@@ -77,3 +78,12 @@ def test_confirmations_carry_counts_instead_of_timelines(large, tmp_path):
         alerts = streams.stream_confirmed_predictions(large, sample_dir("sf0.01"))
     assert_matches_sql(alerts, streams_sql.STREAM_CONFIRMED_PREDICTIONS, sample_dir("sf0.01"))
     assert moved["bytes"] < 8_500_000
+
+
+def test_the_summary_of_a_hub_does_not_travel_with_its_pairs(large, tmp_path):
+    large.conf.set("spark.sql.shuffle.partitions", "64")
+    pairs = large.range(5000).selectExpr("'hub' || id % 20 AS a_node", "'leaf' || id AS b_node")
+    with traffic(large, tmp_path) as moved:
+        found = rows_of(estimate_overlap(pairs))
+    assert found == [(*pair, 0.0) for pair in rows_of(pairs)]
+    assert moved["bytes"] < 1_500_000
