@@ -87,7 +87,10 @@ def jaccard_rank_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def novel_rerank_by_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's four novel links with the most overlap in the original graph."""
     counts = inputs.edge_counts(spark, data_dir)
+    numbers = edges.node_numbers(counts)
+    counts = materialize(edges.translated(counts, numbers, "src", "dst"))
     best = most_specific_links(discover(counts), edges.adjacency_of(counts))
+    best = edges.translated(best, numbers.select("number", "node"), "entity", "other")
     return best.select("entity", "rank", "other", WEIGHT, SIMILARITY)
 
 

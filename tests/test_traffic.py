@@ -10,7 +10,7 @@ import pytest
 from linkscout.operators.literature import named_codes
 from linkscout.operators.search import shadowed_names
 from linkscout.operators.sketches import estimate_overlap
-from linkscout.plans import streams, streams_sql
+from linkscout.plans import similarity, similarity_sql, streams, streams_sql
 from tests.support import assert_matches_sql, frame, rows_of, sample_dir
 
 
@@ -87,3 +87,10 @@ def test_the_summary_of_a_hub_does_not_travel_with_its_pairs(large, tmp_path):
         found = rows_of(estimate_overlap(pairs))
     assert found == [(*pair, 0.0) for pair in rows_of(pairs)]
     assert moved["bytes"] < 1_500_000
+
+
+def test_reranking_moves_numbers_instead_of_codes(large, tmp_path):
+    with traffic(large, tmp_path) as moved:
+        best = similarity.novel_rerank_by_jaccard(large, sample_dir("sf0.01"))
+        assert_matches_sql(best, similarity_sql.NOVEL_RERANK_BY_JACCARD, sample_dir("sf0.01"))
+    assert moved["bytes"] < 4_800_000
