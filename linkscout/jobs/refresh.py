@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkscout.functions.columns import or_zero
-from linkscout.functions.pairs import PAIR, WEIGHT
+from linkscout.functions.columns import or_zero, stack
+from linkscout.functions.pairs import PAIR, WEIGHT, pair_of
 from linkscout.operators.discovery import DEFAULT_CAPS, Caps
 from linkscout.operators.edges import count_edges
-from linkscout.operators.walks import pair_count_changes, pair_counts, saturate
+from linkscout.operators.skew import tile_rows
+from linkscout.operators.walks import pair_count_changes, pair_counts, route_changes, saturate
 from linkscout.scratch import materialize, scratch_scope
 from linkscout.sources.store import Change, Replace, TableStore, Upsert
 
@@ -24,6 +25,9 @@ PAIRS = "pairs"
 NOVEL = "novel"
 CHANGES = "changes"
 
+# A changed edge moves about this many pairs, or more.
+_PAIRS_PER_EDGE = 10
+
 
 @scratch_scope()
 def add_edges(
@@ -46,7 +50,8 @@ def refreshed_tables(
 ) -> dict[str, Change]:
     """The changes to the store's tables when the signed edge counts ``delta`` are added.
 
-    Stored edges and pairs are looked up by index, so the work follows the size of the delta.
+    Stored edges and pairs are looked up by index, so the work follows the size of the delta. One
+    that moves too many pairs to look up is instead totalled with the stored pairs in one shuffle.
     """
     store.require_setting("caps", [caps.known, caps.candidate])
     edges = _edge_counts_before_and_after(store, delta)
@@ -78,6 +83,23 @@ def refreshed_tables(
     }
 
 
+def _looked_up_pairs(store: TableStore, moves: DataFrame) -> DataFrame:
+    """The ``moves`` of some pairs, with their stored ``old_edges`` and ``old_walks``."""
+    stored = store.read(PAIRS, among=moves.select(*PAIR)).toDF(*PAIR, "old_edges", "old_walks")
+    return moves.join(stored, PAIR, "left")
+
+
+def _merged_pairs(store: TableStore, routes: DataFrame) -> DataFrame:
+    """The same for the pairs that changed ``routes`` move."""
+    stored = store.versions(PAIRS).selectExpr(
+        "a_node AS src", "b_node AS dst", "edges AS old_edges", "walks AS old_walks", "_version"
+    )
+    moves = [or_zero(F.sum(name)).alias(name) for name in ("edges", "walks")]
+    latest = [F.max_by(name, "_version").alias(name) for name in ("old_edges", "old_walks")]
+    totals = stack(routes, stored).groupBy(*pair_of("src", "dst")).agg(*moves, *latest)
+    return totals.where("edges != 0 OR walks != 0")
+
+
 def _apply_once(store: TableStore, edges: DataFrame, source: str, sign: int, caps: Caps) -> bool:
     if store.has_applied(source):
         return False

@@ -7,11 +7,15 @@ from contextlib import contextmanager
 
 import pytest
 
+from linkscout import TableStore
+from linkscout.jobs import refresh
+from linkscout.operators.discovery import discover
 from linkscout.operators.literature import named_codes
 from linkscout.operators.search import shadowed_names
 from linkscout.operators.sketches import estimate_overlap
+from linkscout.operators.skew import TILE_ROWS_SETTING
 from linkscout.plans import similarity, similarity_sql, streams, streams_sql
-from tests.support import assert_matches_sql, frame, rows_of, sample_dir
+from tests.support import assert_matches_sql, counts_of, frame, rows_of, sample_dir
 
 
 @pytest.fixture
@@ -94,3 +98,21 @@ def test_reranking_moves_numbers_instead_of_codes(large, tmp_path):
         best = similarity.novel_rerank_by_jaccard(large, sample_dir("sf0.01"))
         assert_matches_sql(best, similarity_sql.NOVEL_RERANK_BY_JACCARD, sample_dir("sf0.01"))
     assert moved["bytes"] < 4_800_000
+
+
+def test_large_changes_meet_the_stored_pairs_without_a_lookup(spark, tmp_path, monkeypatch):
+    session, rng = spark.newSession(), random.Random(1)
+    session.conf.set(TILE_ROWS_SETTING, "900")
+    edges = [(str(rng.randrange(90)), str(rng.randrange(90))) for _ in range(400)]
+    store, tables = TableStore(session, str(tmp_path)), []
+
+    def read(name, **options):
+        tables.append(name)
+        return TableStore.read(store, name, **options)
+
+    monkeypatch.setattr(store, "read", read)
+    refresh.add_edges(store, frame(session, edges, "src string, dst string"), "all")
+    refresh.withdraw_edges(store, frame(session, edges[:200], "src string, dst string"), "half")
+    refresh.add_edges(store, frame(session, edges[80:200], "src string, dst string"), "restored")
+    assert rows_of(store.read(refresh.NOVEL)) == rows_of(discover(counts_of(spark, edges[80:])))
+    assert refresh.PAIRS not in tables
