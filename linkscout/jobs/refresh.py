@@ -61,16 +61,17 @@ def refreshed_tables(
         before = store.read(EDGES_BY_TARGET, among=moved.selectExpr("src AS dst").distinct())
         after = store.read(EDGES, among=moved.selectExpr("dst AS src").distinct())
         adjoining = (saturate(counts, caps.highest) for counts in (before, after))
-        moves = materialize(pair_count_changes(moved, *adjoining))
-        stored = store.read(PAIRS, among=moves.select(*PAIR)).toDF(*PAIR, "old_edges", "old_walks")
-        touched = moves.join(stored, PAIR, "left")
+        if moved.count() * _PAIRS_PER_EDGE > tile_rows(moved):
+            touched = _merged_pairs(store, route_changes(moved, *adjoining))
+        else:
+            touched = _looked_up_pairs(store, materialize(pair_count_changes(moved, *adjoining)))
     else:
         touched = pair_counts(moved).selectExpr("*", "0L AS old_edges", "0L AS old_walks")
-    pairs = materialize(
-        touched.fillna(0, ["old_edges", "old_walks"]).withColumns(
-            {name: F.col(name) + F.col(f"old_{name}") for name in ("edges", "walks")}
-        )
+    updated = touched.fillna(0, ["old_edges", "old_walks"]).withColumns(
+        {name: F.col(name) + F.col(f"old_{name}") for name in ("edges", "walks")}
     )
+    # In order, the pairs compress better, here and in the tables that are written from them.
+    pairs = materialize(updated.sortWithinPartitions(*PAIR), compression="zstd")
     changes = _novelty_changes(pairs, caps)
     novel = changes.select(*PAIR, F.col("new_weight").alias(WEIGHT))
     counts, totals = edges.drop("before"), pairs.select(*PAIR, "edges", "walks")

@@ -15,6 +15,7 @@ from linkscout.operators.search import shadowed_names
 from linkscout.operators.sketches import estimate_overlap
 from linkscout.operators.skew import TILE_ROWS_SETTING
 from linkscout.plans import similarity, similarity_sql, streams, streams_sql
+from linkscout.sources.store import Append
 from tests.support import assert_matches_sql, counts_of, frame, rows_of, sample_dir
 
 
@@ -116,3 +117,12 @@ def test_large_changes_meet_the_stored_pairs_without_a_lookup(spark, tmp_path, m
     refresh.add_edges(store, frame(session, edges[80:200], "src string, dst string"), "restored")
     assert rows_of(store.read(refresh.NOVEL)) == rows_of(discover(counts_of(spark, edges[80:])))
     assert refresh.PAIRS not in tables
+
+
+def test_an_index_writes_its_hashes_without_shuffling_them(large, tmp_path):
+    store, size = TableStore(large, str(tmp_path / "store")), 100_000
+    with traffic(large, tmp_path) as moved:
+        store.commit({"ids": Append(large.range(size), index_by=["id"])})
+    assert rows_of(store.read("ids", among=large.range(7, 9))) == [(7,), (8,)]
+    written = sum(it.stat().st_size for it in tmp_path.rglob("*.parquet"))
+    assert moved["bytes"] - written < 8 * size
