@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkscout.graph.propagation import ITERATIONS_PER_PLAN, iterate, placed, with_loops
@@ -68,24 +68,34 @@ def best_chains(edge_counts: DataFrame, entity: str, max_hops: int = 6) -> DataF
 def circle_sizes(edge_counts: DataFrame, max_steps: int = 4) -> DataFrame:
     """Estimate how many nodes each ``node`` reaches ``within_<n>`` steps, itself included.
 
-    A node's set is a HyperLogLog sketch, and grows by merging those of the nodes it points to.
+    A node's set is a HyperLogLog sketch: itself, merged with the last sets of the nodes it points
+    to. Those cover its own last set, so to itself it sends only its seed and its sizes so far.
     """
     nodes = nodes_of(edge_counts)
     backward = _steps(edge_counts).selectExpr("neighbor AS node", "node AS neighbor")
-    size = F.hll_sketch_estimate("sketch")
+    size, is_own = F.hll_sketch_estimate("sketch"), F.col("node") == F.col("sender")
     with placed(with_loops(backward, nodes)) as graph:
-        members = graph.send(nodes.select("node", F.xxhash64("node").alias("member")))
-        reach = members.groupBy("node").agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch"))
-        reach = materialize(reach.withColumn("size", size))
-        sizes = reach.select("node", F.col("size").alias("within_1"))
-        for steps in range(2, max_steps + 1):
-            merged = graph.send(reach.drop("size")).groupBy("node")
-            reach = merged.agg(F.hll_union_agg("sketch").alias("sketch")).withColumn("size", size)
-            reach = materialize(reach if steps < max_steps else reach.drop("sketch"))
-            sizes = sizes.join(reach, "node").select(
-                *sizes.columns, F.greatest(f"within_{steps - 1}", "size").alias(f"within_{steps}")
-            )
-    return sizes
+
+        def received(values: DataFrame) -> GroupedData:
+            return graph.send(values.withColumn("sender", F.col("node"))).groupBy("node")
+
+        def widen(reach: DataFrame) -> DataFrame:
+            offer = F.when(is_own, F.col("seed")).otherwise(F.col("sketch"))
+            own = [F.max(F.when(is_own, F.col(name))).alias(name) for name in ("seed", "sizes")]
+            merged = received(reach).agg(F.hll_union_agg(offer).alias("sketch"), *own)
+            grown = F.greatest(F.element_at("sizes", -1), size)
+            return merged.withColumn("sizes", F.array_append("sizes", grown))
+
+        member = F.xxhash64("sender")
+        first = received(nodes).agg(
+            F.hll_sketch_agg(member, SKETCH_BITS).alias("sketch"),
+            F.hll_sketch_agg(F.when(is_own, member), SKETCH_BITS).alias("seed"),
+        )
+        reach = first.withColumn("sizes", F.array(size))
+        for done in range(1, max_steps):
+            reach = widen(reach if done % ITERATIONS_PER_PLAN else materialize(reach))
+        within = [F.col("sizes")[n].alias(f"within_{n + 1}") for n in range(max(max_steps, 1))]
+        return materialize(reach.select("node", *within))
 
 
 def _steps(edge_counts: DataFrame) -> DataFrame:

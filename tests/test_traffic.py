@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from linkscout import TableStore
+from linkscout.graph import reach
 from linkscout.jobs import refresh
 from linkscout.operators.discovery import discover
 from linkscout.operators.literature import named_codes
@@ -126,3 +127,17 @@ def test_an_index_writes_its_hashes_without_shuffling_them(large, tmp_path):
     assert rows_of(store.read("ids", among=large.range(7, 9))) == [(7,), (8,)]
     written = sum(it.stat().st_size for it in tmp_path.rglob("*.parquet"))
     assert moved["bytes"] - written < 8 * size
+
+
+def test_circle_sizes_write_no_sketches(large, monkeypatch):
+    types, materialize = set(), reach.materialize
+
+    def recording(rows):
+        types.update(kind for _, kind in rows.dtypes)
+        return materialize(rows)
+
+    monkeypatch.setattr(reach, "materialize", recording)
+    chain = counts_of(large, [(str(n + 1), str(n)) for n in range(6)])
+    expected = [(str(n), *[min(n, steps) + 1 for steps in range(1, 5)]) for n in range(7)]
+    assert rows_of(reach.circle_sizes(chain)) == expected
+    assert "binary" not in types
