@@ -194,6 +194,14 @@ def test_one_occurrence_of_each_connected_group_stays(strained, staged_plans):
     assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(staged_plans))
 
 
+def test_lines_are_not_shuffled_to_learn_their_few_groups(strained, staged_plans):
+    line = " ".join(prose(random.Random(9), 30))
+    found = dedup_lines(documents(strained, [(1, line), (2, line + "s")]))
+    assert keyed(found, "doc.doc_id", "n_removed") == {1: 0, 2: 1}
+    (packing,) = [plan for plan in staged_plans if "REBALANCE" in plan]
+    assert packing.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_keep_their_lines_unless_an_earlier_row_has_them(spark):
     rows = odd_texts(long_words=20_000)
