@@ -71,3 +71,26 @@ def test_the_rows_moved_grow_no_faster_than_the_texts(spark, tmp_path_factory):
         return moved["rows"]
 
     assert rows_moved(300) < 6 * rows_moved(60)
+
+
+def test_zones_too_large_to_slice_lose_no_pair(spark, staged_plans):
+    rng = random.Random(3)
+    sizes = [70] * 150 + [*range(100, 220, 12)]
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=size)) for size in sizes]
+    texts += [damaged(rng, text, len(text) // 10) for text in texts]
+    assert_no_pair_is_missed(texts_of(with_tile_rows(spark, 40), texts), 90)
+    waves = [plan for plan in staged_plans if "ShuffledHashJoin" in plan]
+    assert {"ShuffledHashJoin [lot" in plan for plan in waves} == {True, False}
+
+
+def test_no_plan_grows_with_the_number_of_waves(spark, staged_plans):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=70)) for _ in range(300)]
+
+    def plans_and_most_scans(session) -> tuple[int, int]:
+        staged_plans.clear()
+        candidate_pairs(texts_of(session, texts), 0.9)
+        return len(staged_plans), max(plan.count("FileScan") for plan in staged_plans)
+
+    few, many = plans_and_most_scans(spark), plans_and_most_scans(with_tile_rows(spark, 150))
+    assert many[0] >= few[0] + 3 and many[1] == few[1]
