@@ -172,6 +172,15 @@ def test_edit_similarity_is_exact_whichever_bound_decides(spark):
     assert found == {pair: is_similar(*pair) for pair in pairs}
 
 
+def test_unrelated_lines_are_told_apart_without_an_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.raise_error("compared").cast("int"))
+    rng = random.Random(10)
+    pairs = [tuple(" ".join(prose(rng, n))[:n] for _ in range(2)) for n in range(40, 240, 10)]
+    table = frame(spark, pairs, "one string, other string")
+    similar = edit_similar(F.col("one"), F.col("other"), 0.9)
+    assert keyed(table.withColumn("similar", similar)) == dict.fromkeys(pairs, False)
+
+
 def test_one_occurrence_of_each_connected_group_stays(strained, staged_plans):
     rng, similarity = random.Random(2), LineSimilarity(blocks=6, block_bits=12)
     bases = [prose(rng, 14) for _ in range(3)]
